@@ -5,10 +5,10 @@ operator. On tables with seventy derived columns that saves seconds of planning
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 # The dollar sign is escaped because Spark would expand ${...} inside a string literal.
@@ -68,6 +68,12 @@ def as_cells(expressions: Iterable[str], kind: str, index: str = "slot") -> str:
     return f"posexplode(CAST(array({values}) AS ARRAY<{kind}>)) AS ({index}, value)"
 
 
+def null_cells(spark: SparkSession, slots: int, kind: str) -> DataFrame:
+    """One null cell per slot. Added to ``as_cells``, it gives even an empty table every slot."""
+    cells = spark.range(slots, numPartitions=1)
+    return cells.selectExpr("int(id) AS slot", f"CAST(NULL AS {kind}) AS value")
+
+
 def named(expressions: Mapping[str, str]) -> list[str]:
     """``expression AS name`` for every entry."""
     return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]
@@ -79,9 +85,15 @@ def as_rows(rows: Sequence[Mapping[str, str]]) -> str:
     return f"inline(array({structs}))"
 
 
+def only(definitions: Mapping, names: Collection[str]) -> dict:
+    """Those of the definitions that are named, in their own order."""
+    return {name: definition for name, definition in definitions.items() if name in names}
+
+
 def derive(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Add or replace the named columns."""
-    return df.withColumns({name: F.expr(text) for name, text in expressions.items()})
+    columns = {name: F.expr(text) for name, text in expressions.items()}
+    return df.withColumns(columns) if columns else df
 
 
 def aggregate(data: DataFrame | GroupedData, expressions: Mapping[str, str]) -> DataFrame:

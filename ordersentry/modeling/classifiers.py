@@ -13,7 +13,7 @@ from ordersentry.columns import ORDER_ID, TARGET
 from ordersentry.functions.sql import as_cells, derive, double, element
 from ordersentry.modeling.preprocessing import FEATURES
 from ordersentry.operators.sampling import ClassCounts, balanced_weight, class_counts
-from ordersentry.session import concurrently
+from ordersentry.session import map_concurrently
 from ordersentry.sources.storage import checkpoint_folder
 
 WEIGHT = "weight"
@@ -23,6 +23,8 @@ MODEL_OUTPUTS = ("rawPrediction", "probability", "prediction")
 MIN_PARTITION_ROWS = 2_000
 MAX_PARTITION_ROWS = 500_000
 
+PARALLEL_FITS = 10
+
 _DEEPEST_TREE = 30
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -79,7 +81,7 @@ class Logistic:
     """Minimises the class-balanced log loss plus half the sum of squared coefficients."""
 
     max_iterations: int = 1000
-    tolerance: float = 1e-6
+    tolerance: float = 1e-4
 
     def fit(self, train: TrainingSet, seed: int) -> Model:
         rows, total_weight = train.weighted()
@@ -170,10 +172,13 @@ CLASSIFIERS: dict[str, Classifier] = {
 }
 
 
-def fit_all(classifiers: Mapping[str, Classifier], train: TrainingSet, seed: int) -> dict[str, Model]:
+def fit_all(
+    classifiers: Mapping[str, Classifier], train: TrainingSet, seed: int
+) -> dict[str, Model]:
     """Fit the classifiers side by side on the same rows."""
-    jobs = [lambda each=each: each.fit(train, seed) for each in classifiers.values()]
-    return dict(zip(classifiers, concurrently(train.rows.sparkSession, jobs)))
+    spark = train.rows.sparkSession
+    models = map_concurrently(spark, lambda each: each.fit(train, seed), classifiers.values())
+    return dict(zip(classifiers, models))
 
 
 def with_probability(rows: DataFrame, model: Model, name: str = "risk_probability") -> DataFrame:

@@ -76,26 +76,31 @@ class ModelInputs:
         """'train', 'test' or 'outside' the modelling window, for a row of the featured table."""
         return f"IF({is_modeling_row(self.settings)}, {dataset_name(self.split)}, 'outside')"
 
-    @cached_property
+    def _vectors(self, condition: str) -> DataFrame:
+        # Spark does not push filters below the vector assembler, so rows are chosen first.
+        vectors = self.preprocessing.transform(self.rows.where(condition))
+        return vectors.select(ORDER_ID, TARGET, FEATURES)
+
+    @property
     def vectors(self) -> DataFrame:
         """All modelling rows, transformed."""
-        return self.preprocessing.transform(self.rows).select(ORDER_ID, TARGET, FEATURES)
+        return self._vectors("true")
 
     @property
     def test(self) -> DataFrame:
         """The held-out rows, never resampled."""
-        return self.vectors.where(f"{self.split.part} = {TEST}")
+        return self._vectors(f"{self.split.part} = {TEST}")
 
     @property
     def train_full(self) -> DataFrame:
         """The training rows at their real class ratio."""
-        return self.vectors.where(f"{self.split.part} <> {TEST}")
+        return self._vectors(f"{self.split.part} <> {TEST}")
 
     @cached_property
     def train(self) -> DataFrame:
         """The training rows after resampling."""
         if self.settings.resampling == "undersample":
-            return self.vectors.where(f"{self.split.part} = {SAMPLED}")
+            return self._vectors(f"{self.split.part} = {SAMPLED}")
         if self.settings.resampling == "none":
             return self.train_full
         problems = self.train_full.where(f"{TARGET} = 1")

@@ -1,51 +1,77 @@
-"""A readable risk model: the effect of each scaled numeric feature on the odds of a problem."""
+"""A readable risk model: the effect of each scaled numeric feature on the odds of a problem.
+
+Here the coefficients are the result, and several features are almost exact sums of others.
+Gradient methods need hundreds of passes over the rows to settle those; Newton's method needs
+about ten, each of which reduces the rows to one small matrix.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ordersentry.columns import ORDER_ID, TARGET
-from ordersentry.functions.sql import aggregate, as_rows, double, literal, quoted
-from ordersentry.modeling.classifiers import Logistic, TrainingSet
-from ordersentry.modeling.preprocessing import FEATURES
-from ordersentry.operators.sampling import CLASSES
+from ordersentry.columns import TARGET
+from ordersentry.functions.sql import aggregate, as_cells, element, named, quoted
+from ordersentry.kernels.logistic import LOSS_TERMS_SCHEMA, loss_terms
+from ordersentry.operators.sampling import CLASSES, balanced_weight
 from ordersentry.sources.storage import local_table
 
-# Several features are nearly collinear, so coefficients settle long after the loss does.
-_TO_CONVERGENCE = Logistic(max_iterations=10_000, tolerance=1e-12)
+_MAX_PASSES = 100
+_SETTLED_STEP = 1e-4
+_LOSS_PRECISION = 1e-12
+
+
+def _minimiser(design: DataFrame, penalised: np.ndarray) -> np.ndarray:
+    """Minimise the loss of ``design`` plus half the squares of the penalised coefficients."""
+    size = len(penalised)
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        partial = design.mapInArrow(lambda batches: loss_terms(batches, point), LOSS_TERMS_SCHEMA)
+        sums = aggregate(partial.groupBy("term"), {"value": "sum(value)"}).toArrow().sort_by("term")
+        (loss,), gradient, hessian = np.split(sums["value"].to_numpy(), [1, 1 + size])
+        curvature = hessian.reshape(size, size) + np.diag(penalised)
+        newton_step = -np.linalg.solve(curvature, gradient + penalised * point)
+        return loss + penalised @ point**2 / 2, newton_step
+
+    best = np.zeros(size)
+    lowest, step = objective(best)
+    for _ in range(_MAX_PASSES):
+        loss, next_step = objective(best + step)
+        if loss > lowest * (1 + _LOSS_PRECISION):
+            step = step / 2
+            continue
+        best, lowest, step = best + step, loss, next_step
+        if np.abs(step).max() < _SETTLED_STEP:
+            return best + step
+    raise RuntimeError(f"The logistic fit did not converge in {_MAX_PASSES} passes")
 
 
 def feature_effects(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Coefficient, odds ratio and importance of each feature and the intercept.
+    """Coefficient, odds ratio and importance of each feature in a class-balanced ridge model.
 
-    Importance is the mean absolute contribution to the log-odds. Nulls count as 0. There is no
-    model, and so no row, unless both classes occur.
+    Importance is the mean absolute contribution to the log-odds; the unpenalised intercept has
+    none. Nulls count as 0. There is no model, and so no row, unless both classes occur.
     """
-    values = [f"coalesce({quoted(name)}, 0D)" for name in features]
-    class_sizes = (f"count_if({TARGET} = {label})" for label in CLASSES)
-    normal, problems, *means = rows.selectExpr(*class_sizes, *(f"avg({v})" for v in values)).first()
+    values = {name: f"coalesce(double({quoted(name)}), 0D)" for name in features}
+    class_sizes = [f"count_if({TARGET} = {label})" for label in CLASSES]
+    averages = [f"avg({value})" for value in values.values()]
+    normal, problems, *means = rows.selectExpr(*class_sizes, *averages).first()
     if not normal or not problems:
         schema = "term string, coefficient double, odds_ratio double, importance double"
         return local_table(rows.sparkSession, [], schema)
 
-    vector = array_to_vector(F.expr(f"array({', '.join(values)})")).alias(FEATURES)
-    train = TrainingSet.of(rows.select(ORDER_ID, TARGET, vector), {0: normal, 1: problems})
-    model = _TO_CONVERGENCE.fit(train, seed=0)
+    terms = {**values, "intercept": "1D"}
+    weight = balanced_weight(TARGET, {0: normal, 1: problems})
+    design = rows.selectExpr(TARGET, f"{weight} AS _weight", *named(terms))
+    fitted = _minimiser(design, penalised=np.array([1.0] * len(features) + [0.0]))
 
-    deviations = {
-        f"deviation{index}": f"avg(abs({value} - {double(mean)}))"
-        for index, (value, mean) in enumerate(zip(values, means))
+    coefficient = element(fitted.tolist(), "slot", "double")
+    deviation = f"abs(value - {element([*means, None], 'slot', 'double')})"
+    effects = {
+        "term": element(terms, "slot"),
+        "coefficient": coefficient,
+        "odds_ratio": f"exp({coefficient})",
+        "importance": f"abs({coefficient}) * avg({deviation})",
     }
-    terms = [*zip(features, model.coefficients, deviations), ("intercept", model.intercept, "NULL")]
-    effects = [
-        {
-            "term": literal(term),
-            "coefficient": double(coefficient),
-            "odds_ratio": f"exp({double(coefficient)})",
-            "importance": f"{double(abs(coefficient))} * {deviation}",
-        }
-        for term, coefficient, deviation in terms
-    ]
-    return aggregate(rows, deviations).selectExpr(as_rows(effects))
+    cells = rows.selectExpr(as_cells(terms.values(), "double"))
+    return aggregate(cells.groupBy("slot"), effects).drop("slot")

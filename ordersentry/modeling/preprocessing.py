@@ -112,7 +112,7 @@ class Preprocessing:
         """Add the ``features`` vector. It has no nulls; an unseen category sets no indicator."""
         parts = {}
         if self.scales:
-            numbers = ", ".join(f"coalesce({scale.expression}, 0D)" for scale in self.scales)
+            numbers = ", ".join(f"coalesce({scale.quotient}, 0D)" for scale in self.scales)
             df = df.withColumn("_numbers", array_to_vector(F.expr(f"array({numbers})")))
             parts["_numbers"] = len(self.scales)
         terms = [f"{i}:{value}" for i, block in enumerate(self.blocks) for value in block.values]

@@ -7,7 +7,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersentry.columns import MEASURED_FEATURES, ORDER_ID, TARGET, TEXT_FEATURES
+from ordersentry.columns import MEASURED_FEATURES, ORDER_ID, PURCHASE_TIME, TARGET, TEXT_FEATURES
 from ordersentry.evaluation.ranking import DEFAULT_THRESHOLD
 from ordersentry.functions.sql import derive, double, flag, lookup, named
 from ordersentry.modeling import encoding, smote
@@ -31,8 +31,7 @@ from ordersentry.modeling.linear import feature_effects
 from ordersentry.modeling.preprocessing import FEATURES
 from ordersentry.modeling.scaling import Scale, fit_scales
 from ordersentry.operators.sampling import balanced_weight, class_counts, deal, undersampling_quotas
-from ordersentry.orders.features import featured_orders, is_modeling_row
-from ordersentry.orders.labels import labelled_orders
+from ordersentry.orders.features import featured_orders, is_modeling_row, order_columns
 from ordersentry.plans.training import train_and_save
 from ordersentry.serving.model import RiskModel
 from ordersentry.settings import Settings
@@ -46,13 +45,17 @@ def _featured(spark: SparkSession, data_dir: str) -> DataFrame:
     return featured_orders(Shop.from_parquet(spark, data_dir))
 
 
+def _stored(spark: SparkSession, data_dir: str, *features: str) -> DataFrame:
+    names = [ORDER_ID, TARGET, PURCHASE_TIME, *features]
+    return order_columns(Shop.from_parquet(spark, data_dir), names, reused=True)
+
+
 def _modeling_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = labelled_orders(Shop.from_parquet(spark, data_dir))
-    return orders.where(is_modeling_row()).select(ORDER_ID, TARGET)
+    return _stored(spark, data_dir).where(is_modeling_row()).select(ORDER_ID, TARGET)
 
 
 def _scaled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Scale]]:
-    featured = _featured(spark, data_dir)
+    featured = _stored(spark, data_dir, *MEASURED_FEATURES)
     scales = fit_scales(featured.where(is_modeling_row()), MEASURED_FEATURES)
     columns = {"is_training": is_modeling_row()} | {s.feature: s.expression for s in scales}
     return featured.selectExpr(ORDER_ID, TARGET, *named(columns)), scales
@@ -104,7 +107,7 @@ def impute_and_scale(spark: SparkSession, data_dir: str, output_dir: Folder = No
 
 def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: Folder = None) -> DataFrame:
     """All labelled orders' text features as indicator positions learned from modelling orders."""
-    workspace, featured = Workspace(spark, output_dir), _featured(spark, data_dir)
+    workspace, featured = Workspace(spark, output_dir), _stored(spark, data_dir, *TEXT_FEATURES)
     vocabulary = encoding.fit_vocabulary(featured.where(is_modeling_row()), TEXT_FEATURES)
     vocabulary = workspace.write_table("vocabulary", vocabulary)
     workspace.write_report("indicator_names", encoding.indicator_names(vocabulary))

@@ -20,13 +20,17 @@ class Scale:
     median: float | None
     spread: float | None
 
+    @property
+    def quotient(self) -> str:
+        """``(value - median) / spread``. Outliers are not capped."""
+        return f"(({quoted(self.feature)} - {double(self.median)}) / {double(self.spread)})"
+
     @property
     def expression(self) -> str:
-        """``(value - median) / spread``, so that an imputed null is 0. Outliers are not capped."""
+        """The quotient, with 0 for an imputed null and for rounding noise around the median."""
         if self.median is None:
             return double(None)
-        scaled = f"({quoted(self.feature)} - {double(self.median)}) / {double(self.spread)}"
-        return f"IF(abs({scaled}) > {double(_NOISE)}, {scaled}, 0D)"
+        return f"IF(abs({self.quotient}) > {double(_NOISE)}, {self.quotient}, 0D)"
 
 
 def fit_scales(train: DataFrame, features: Sequence[str], rows: int | None = None) -> list[Scale]:

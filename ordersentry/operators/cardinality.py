@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from ordersentry.functions.sql import aggregate, as_rows, literal, quoted
+from ordersentry.functions.sql import aggregate, as_cells, element, null_cells, quoted
 
 # Numbers with fewer values are categories; text with more values is high-cardinality.
 MIN_NUMERIC_VALUES = 10
@@ -33,36 +33,36 @@ def cardinality_profile(df: DataFrame, sketch_bits: int = 8) -> DataFrame:
     holds them all and counts exactly, so the groups are exact. Above, its standard error is
     ``2 ** (-sketch_bits / 2)``. Sketches are merged in two steps to spare the last task.
     """
-    texts = text_columns(df)
-    columns = [name for name in df.columns if name in {*texts, *number_columns(df)}]
-    sketches, merged, rows = {}, {}, []
-    for index, name in enumerate(columns):
-        # Hashing first makes empty text a value, which the sketch itself would skip.
-        hashed = f"IF({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
-        sketches[f"n{index}"] = f"count({quoted(name)})"
-        sketches[f"d{index}"] = f"theta_sketch_agg({hashed}, {sketch_bits})"
-        merged[f"n{index}"] = f"coalesce(sum(n{index}), 0)"
-        merged[f"d{index}"] = f"theta_sketch_estimate(theta_union_agg(d{index}, {sketch_bits}))"
-        if name in texts:
-            group = f"IF(d{index} > {MAX_CATEGORY_VALUES}, 'cat_but_car', 'cat')"
-        else:
-            group = f"IF(d{index} < {MIN_NUMERIC_VALUES}, 'num_but_cat', 'num')"
-        rows.append(
-            {
-                "column_name": literal(name),
-                "value_count": f"n{index}",
-                "distinct_estimate": f"d{index}",
-                "variable_group": group,
-            }
-        )
-    partial = aggregate(df.groupBy(F.expr(f"spark_partition_id() % {_MERGING_TASKS}")), sketches)
-    return aggregate(partial, merged).selectExpr(as_rows(rows))
+    texts, numbers = text_columns(df), number_columns(df)
+    columns = [name for name in df.columns if name in texts or name in numbers]
+
+    # Hashing first makes empty text a value, which the sketch itself would skip.
+    hashes = (f"IF({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))" for name in columns)
+    cells = df.selectExpr(as_cells(hashes, "bigint"))
+    cells = cells.unionByName(null_cells(df.sparkSession, len(columns), "bigint"))
+    partial = aggregate(
+        cells.groupBy("slot", F.expr(f"spark_partition_id() % {_MERGING_TASKS}")),
+        {"n": "count(value)", "sketch": f"theta_sketch_agg(value, {sketch_bits})"},
+    )
+    counts = {
+        "value_count": "sum(n)",
+        "distinct_estimate": f"theta_sketch_estimate(theta_union_agg(sketch, {sketch_bits}))",
+    }
+    is_text = element((name in texts for name in columns), "slot", "boolean")
+    text_group = f"IF(distinct_estimate > {MAX_CATEGORY_VALUES}, 'cat_but_car', 'cat')"
+    number_group = f"IF(distinct_estimate < {MIN_NUMERIC_VALUES}, 'num_but_cat', 'num')"
+    return aggregate(partial.groupBy("slot"), counts).selectExpr(
+        f"{element(columns, 'slot')} AS column_name",
+        *counts,
+        f"IF({is_text}, {text_group}, {number_group}) AS variable_group",
+    )
 
 
 def variable_groups(df: DataFrame) -> dict[str, str]:
     """The variable group of every text or number column, in column order."""
     profile = cardinality_profile(df).select("column_name", "variable_group")
-    return dict(map(tuple, profile.collect()))
+    groups = dict(map(tuple, profile.collect()))
+    return {name: groups[name] for name in df.columns if name in groups}
 
 
 def columns_in(groups: dict[str, str], wanted: Sequence[str]) -> list[str]:

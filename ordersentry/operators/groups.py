@@ -48,7 +48,8 @@ def summarize(
     if not has_large_group(df if probe is None else probe, key):
         in_memory = {name: f"size(collect_set({column})) + 0L" for name, column in distinct.items()}
         in_memory |= {name: f"mode({column}, true)" for name, column in modes.items()}
-        return aggregate(df.groupBy(key), {**aggregates, **in_memory})
+        # Plain rows are cheaper to shuffle than partly filled sets, which would hardly be fewer.
+        return aggregate(df.repartition(key).groupBy(key), {**aggregates, **in_memory})
     counted = _from_value_counts(df, key, distinct, modes)
     return aggregate(df.groupBy(key), aggregates).join(counted, key) if aggregates else counted
 

@@ -111,17 +111,17 @@ class OrderStatistics:
             searches = [(r, finer[b].bin_at(b.series, b.start, r)) for r, b in unsettled]
 
     def quantiles(
-        self, probabilities: Sequence[float], rank_error: float = 0.0
+        self, probabilities: Mapping[Hashable, Sequence[float]], rank_error: float = 0.0
     ) -> dict[Hashable, list[float | None]]:
-        """Linearly interpolated quantiles of every series; null for a series without values."""
+        """Linearly interpolated quantiles of each series; null for a series without values."""
         ranks = {
-            name: [rank for p in probabilities for rank in quantile_ranks(count, p)]
-            for name, count in self.counts.items()
+            name: [rank for p in wanted for rank in quantile_ranks(self.counts[name], p)]
+            for name, wanted in probabilities.items()
         }
         values = self.at(ranks, rank_error)
         return {
-            name: [interpolate(values[name], count, p) for p in probabilities]
-            for name, count in self.counts.items()
+            name: [interpolate(values[name], self.counts[name], p) for p in wanted]
+            for name, wanted in probabilities.items()
         }
 
     def _split(self, bins: list[_Bin]) -> dict[_Bin, _Histogram]:

@@ -4,15 +4,23 @@ Lines, payments and reviews are reduced to one row per order before they are joi
 multiplies rows. Jobs name the facts they need, and only the tables behind those are read.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
 from ordersentry.columns import ORDER_ID
-from ordersentry.functions.sql import aggregate, derive, flag, literal
+from ordersentry.functions.sql import aggregate, derive, flag, literal, only
 from ordersentry.functions.text import sorted_list
 from ordersentry.operators.groups import summarize
-from ordersentry.sources.schemas import CUSTOMERS, ITEMS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
+from ordersentry.sources.schemas import (
+    CUSTOMERS,
+    ITEMS,
+    PAYMENTS,
+    PRODUCTS,
+    REVIEWS,
+    SELLERS,
+    Export,
+)
 from ordersentry.sources.shop import Shop
 
 UNKNOWN_CATEGORY = "unknown"
@@ -102,10 +110,15 @@ _FACTS_BY_SOURCE = (
     (PAYMENTS, PAYMENT_FACTS),
     (REVIEWS, REVIEW_FACTS),
 )
+FACTS = (*CUSTOMER_FACTS, *LINE_FACTS, *PAYMENT_FACTS, *REVIEW_FACTS)
 
 
-def _only(definitions: Mapping, names: Collection[str]) -> dict:
-    return {name: definition for name, definition in definitions.items() if name in names}
+def sources_of(names: Collection[str]) -> list[Export]:
+    """The exports behind the named facts."""
+    unknown = set(names).difference(FACTS)
+    if unknown:
+        raise ValueError(f"Unknown order facts: {', '.join(sorted(unknown))}")
+    return [export for export, facts in _FACTS_BY_SOURCE if set(facts) & set(names)]
 
 
 def line_facts(
@@ -113,32 +126,29 @@ def line_facts(
 ) -> DataFrame:
     """The named line facts per order, from lines that carry their product and seller columns."""
     definitions = (_LINE_AGGREGATES, _LINE_DISTINCT_COUNTS, _LINE_MODES)
-    return summarize(lines, ORDER_ID, *(_only(each, names) for each in definitions), probe=probe)
+    return summarize(lines, ORDER_ID, *(only(each, names) for each in definitions), probe=probe)
 
 
 def payment_facts(payments: DataFrame, names: Collection[str] = PAYMENT_FACTS) -> DataFrame:
     """The named payment facts per order that has payments."""
-    return aggregate(payments.groupBy(ORDER_ID), _only(PAYMENT_FACTS, names))
+    return aggregate(payments.groupBy(ORDER_ID), only(PAYMENT_FACTS, names))
 
 
 def review_facts(reviews: DataFrame, names: Collection[str] = REVIEW_FACTS) -> DataFrame:
     """The latest review values per order that has reviews."""
-    return aggregate(reviews.groupBy(ORDER_ID), _only(REVIEW_FACTS, names))
+    return aggregate(reviews.groupBy(ORDER_ID), only(REVIEW_FACTS, names))
 
 
 def attach(orders: DataFrame, facts: DataFrame) -> DataFrame:
     """Left-join per-order facts and fill in their defaults."""
-    defaults = _only(_DEFAULTS, facts.columns)
+    defaults = only(_DEFAULTS, facts.columns)
     filled = {name: f"coalesce({name}, {literal(value)})" for name, value in defaults.items()}
     return derive(orders.join(facts, ORDER_ID, "left"), filled)
 
 
 def with_facts(orders: DataFrame, shop: Shop, names: Collection[str]) -> DataFrame:
     """Add the named customer, line, payment and review facts to ``orders``."""
-    unknown = set(names).difference(*(facts for _, facts in _FACTS_BY_SOURCE))
-    if unknown:
-        raise ValueError(f"Unknown order facts: {', '.join(sorted(unknown))}")
-    sources = [export for export, facts in _FACTS_BY_SOURCE if set(facts) & set(names)]
+    sources = sources_of(names)
     shop.validate(*sources)
 
     # The customer comes first, so that all later joins share one partitioning by order.

@@ -1,35 +1,32 @@
 """The features of an order: only what is known when it is placed.
 
+Features come in four layers, each built on those before: facts from the other exports, row
+features, histories, and flags. Jobs name the columns they want, and only the joins, windows and
+passes behind those are run.
+
 Four values look at the whole labelled period rather than only at the past: the median approval
 delay, the two high-risk limits and a seller's total volume.
 """
 
+import re
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
-from ordersentry.columns import (
-    FEATURED_COLUMNS,
-    ORDER_ID,
-    PURCHASE_TIME,
-    TARGET,
-    feature_columns,
-)
+from ordersentry.columns import FEATURED_COLUMNS, ORDER_ID, PURCHASE_TIME, TARGET, feature_columns
 from ordersentry.functions.numbers import ratio_or_zero, steady
-from ordersentry.functions.sql import derive, double, flag, literal
+from ordersentry.functions.sql import derive, double, flag, literal, only
 from ordersentry.functions.times import days_between, hours_between, time_literal
 from ordersentry.operators.quantiles import OrderStatistics
-from ordersentry.orders.facts import CUSTOMER_FACTS, LINE_FACTS, PAYMENT_FACTS, UNKNOWN_CATEGORY
-from ordersentry.orders.history import CATEGORY, CUSTOMER, DIMENSIONS, SELLER, with_history
-from ordersentry.orders.labels import labelled_orders
+from ordersentry.orders.facts import FACTS, UNKNOWN_CATEGORY
+from ordersentry.orders.history import CATEGORY, CUSTOMER, DIMENSIONS, SELLER, history_tables
+from ordersentry.orders.labels import DELIVERY_OUTCOME, labelled_orders
 from ordersentry.settings import Settings
 from ordersentry.sources.schemas import ORDERS
 from ordersentry.sources.shop import MissingColumnsError, Shop
 from ordersentry.sources.storage import materialize
 
-URGENT_SHIPPING_DAYS = 3
-NEW_SELLER_ORDERS = 5
-HEAVY_FREIGHT_RATIO = 0.3
-LONG_DELIVERY_DAYS = 20
-
 TIME_FEATURES = {
     "purchase_year": f"year({PURCHASE_TIME})",
     "purchase_month": f"month({PURCHASE_TIME})",
@@ -39,7 +36,6 @@ TIME_FEATURES = {
     "is_night_order": flag(f"hour({PURCHASE_TIME}) <= 6"),
 }
 
-VALUE_FACTS = ("total_price", "total_freight_value")
 _ORDER_VALUE = "coalesce(total_price, 0D) + coalesce(total_freight_value, 0D)"
 MONEY_FEATURES = {
     "order_total_value": _ORDER_VALUE,
@@ -51,85 +47,116 @@ MONEY_FEATURES = {
 }
 
 _SHIPPING_DAYS = days_between(PURCHASE_TIME, "earliest_shipping_limit")
-LOGISTICS_FEATURES = {
-    "estimated_delivery_days": days_between(PURCHASE_TIME, "order_estimated_delivery_date"),
-    "approval_delay_hours": hours_between(PURCHASE_TIME, "order_approved_at"),
-    "shipping_limit_days": _SHIPPING_DAYS,
-    "is_urgent_shipping": flag(f"{_SHIPPING_DAYS} <= {URGENT_SHIPPING_DAYS}"),
-}
 
-# The features that follow from an order's own columns and facts.
+# What follows from an order's own columns and facts.
 ROW_FEATURES = {
     **TIME_FEATURES,
     **MONEY_FEATURES,
-    **LOGISTICS_FEATURES,
+    "estimated_delivery_days": days_between(PURCHASE_TIME, "order_estimated_delivery_date"),
+    "recorded_approval_hours": hours_between(PURCHASE_TIME, "order_approved_at"),
+    "shipping_limit_days": _SHIPPING_DAYS,
+    "is_urgent_shipping": flag(f"{_SHIPPING_DAYS} <= 3"),
     "same_customer_seller_state": flag("customer_state = seller_state_mode"),
     "is_unknown_category": flag(f"main_product_category = {literal(UNKNOWN_CATEGORY)}"),
 }
 
-# The quantile of all labelled orders that fills, or is compared with, each of these columns.
-CUTOFF_QUANTILES = {"approval_delay_hours": 0.5, SELLER.rate: 0.75, CATEGORY.rate: 0.75}
-
-
-def with_row_features(orders: DataFrame, *names: str) -> DataFrame:
-    """Add the named ``ROW_FEATURES`` to orders that carry the facts behind them."""
-    return derive(orders, {name: ROW_FEATURES[name] for name in names})
+# Exact quantiles over all labelled orders: the column and the probability.
+CUTOFFS = {
+    "median_approval_hours": ("recorded_approval_hours", 0.5),
+    "risky_seller_rate": (SELLER.rate, 0.75),
+    "risky_category_rate": (CATEGORY.rate, 0.75),
+}
 
+_RISKY_SELLER = f"{SELLER.rate} >= risky_seller_rate"
+RISK_FLAGS = {
+    "is_first_order": flag(f"{CUSTOMER.orders} = 0"),
+    "is_high_risk_seller": flag(_RISKY_SELLER),
+    "is_high_risk_category": flag(f"{CATEGORY.rate} >= risky_category_rate"),
+    "is_new_seller": flag(f"{SELLER.orders} <= 5"),
+    "heavy_multiitem_order": flag(f"is_multi_item_order = 1 AND {steady('freight_ratio')} > 0.3D"),
+    "risky_long_delivery": flag(f"estimated_delivery_days > 20 AND {_RISKY_SELLER}"),
+}
 
-def cutoffs(orders: DataFrame, *columns: str) -> dict[str, float | None]:
-    """The exact ``CUTOFF_QUANTILES`` of the given columns over the labelled orders."""
-    labelled = orders.where(f"{TARGET} IS NOT NULL")
-    probabilities = sorted({CUTOFF_QUANTILES[name] for name in columns})
-    found = OrderStatistics(labelled, {name: name for name in columns}).quantiles(probabilities)
-    return {name: found[name][probabilities.index(CUTOFF_QUANTILES[name])] for name in columns}
+# What follows once histories and cut-offs are known.
+FINAL_FEATURES = {
+    "approval_delay_hours": "coalesce(recorded_approval_hours, median_approval_hours)",
+    **RISK_FLAGS,
+}
 
 
-def filled_approval_delay(limits: dict[str, float | None]) -> dict[str, str]:
-    """The approval delay, with the median in place of unknown values."""
-    median = double(limits["approval_delay_hours"])
-    return {"approval_delay_hours": f"coalesce(approval_delay_hours, {median})"}
+def _with_inputs(names: Collection[str], definitions: Mapping[str, str]) -> set[str]:
+    """``names`` and every word in the definitions of those that have one."""
+    return {*names, *re.findall(r"\w+", " ".join(only(definitions, names).values()))}
 
 
-def risk_flags(limits: dict[str, float | None]) -> dict[str, str]:
-    """Flags for first orders, new or risky sellers and categories, and risky combinations."""
-    risky_seller = f"{SELLER.rate} >= {double(limits[SELLER.rate])}"
-    heavy_freight = f"{steady('freight_ratio')} > {double(HEAVY_FREIGHT_RATIO)}"
-    long_delivery = f"estimated_delivery_days > {LONG_DELIVERY_DAYS}"
-    return {
-        "is_first_order": flag(f"{CUSTOMER.orders} = 0"),
-        "is_high_risk_seller": flag(risky_seller),
-        "is_high_risk_category": flag(f"{CATEGORY.rate} >= {double(limits[CATEGORY.rate])}"),
-        "is_new_seller": flag(f"{SELLER.orders} <= {NEW_SELLER_ORDERS}"),
-        "heavy_multiitem_order": flag(f"is_multi_item_order = 1 AND {heavy_freight}"),
-        "risky_long_delivery": flag(f"{long_delivery} AND {risky_seller}"),
-    }
+def _needed_after_row_features(names: Collection[str]) -> set[str]:
+    needed = _with_inputs([ORDER_ID, TARGET, *names], FINAL_FEATURES)
+    for dimension in DIMENSIONS:
+        if needed & {*dimension.columns, dimension.all_orders}:
+            needed |= {dimension.rate, dimension.key, PURCHASE_TIME}
+    return needed
 
 
-def with_features(orders: DataFrame, at_most: int | None = None, keep: tuple = ()) -> DataFrame:
-    """Turn orders with a target and all their facts into the featured table.
+def with_features(
+    orders: DataFrame, names: Sequence[str], at_most: int | None = None, reused: bool = False
+) -> DataFrame:
+    """Exactly the named columns, from orders that have a target and the facts behind them.
 
-    Histories that ``orders`` already has are not computed again. Everything but the featured
-    columns and ``keep`` is dropped, the post-order columns above all. The result is a
-    projection of a stored table, so it is cheap to read many times.
+    Histories that ``orders`` already has are kept. ``at_most`` is a known upper bound on its
+    rows. Say ``reused`` if the result will be read more than once; it is then stored.
+    """
+    needed = _needed_after_row_features(names)
+    orders = derive(orders, only(ROW_FEATURES, needed))
+    orders = orders.select(*(name for name in orders.columns if name in needed))
+    dimensions = [d for d in DIMENSIONS if d.rate in needed and d.rate not in orders.columns]
+    cutoffs = only(CUTOFFS, needed)
+
+    tables = history_tables(orders, dimensions, at_most, stored=bool(cutoffs))
+    joined = reduce(lambda left, right: left.join(right.drop(TARGET), ORDER_ID, "left"), tables)
+    if cutoffs:
+        joined = derive(joined, _cutoff_values(tables, cutoffs))
+    result = derive(joined, only(FINAL_FEATURES, names)).select(*names)
+    is_stored = bool(cutoffs) and len(tables) == 1
+    return materialize(result) if reused and not is_stored else result
+
+
+def _cutoff_values(tables: Sequence[DataFrame], cutoffs: Mapping[str, tuple]) -> dict[str, str]:
+    """The cut-offs as literals, found in shared passes over the tables that hold their columns."""
+    series = {name: column for name, (column, _) in cutoffs.items()}
+    holders = [
+        table.where(f"{TARGET} IS NOT NULL").select(*held)
+        for table in tables
+        if (held := [column for column in series.values() if column in table.columns])
+    ]
+    values = reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), holders)
+    found = OrderStatistics(values, series).quantiles({n: [p] for n, (_, p) in cutoffs.items()})
+    return {name: double(value) for name, (value,) in found.items()}
+
+
+def order_columns(
+    shop: Shop, names: Sequence[str], include_open: bool = False, reused: bool = False
+) -> DataFrame:
+    """The named order columns, facts, features and histories of each labelled order.
+
+    With ``include_open``, open orders come along with a null target. They enter no history,
+    total or quantile, so the labelled rows do not change. ``reused`` is as in ``with_features``.
     """
-    missing = [dimension for dimension in DIMENSIONS if dimension.rate not in orders.columns]
-    columns = (*FEATURED_COLUMNS, *keep)
-    facts = [name for name in orders.columns if name in {*columns, *LINE_FACTS}]
-    histories = with_history(orders.select(*facts), missing, at_most)
-    table = materialize(with_row_features(histories, *ROW_FEATURES))
-    limits = cutoffs(table, *CUTOFF_QUANTILES)
-    return derive(table, filled_approval_delay(limits) | risk_flags(limits)).select(*columns)
+    needed = _with_inputs(_needed_after_row_features(names), ROW_FEATURES)
+    facts = [name for name in FACTS if name in needed]
+    orders = labelled_orders(shop, *facts, include_open=include_open)
+    has_history = any(dimension.rate in needed for dimension in DIMENSIONS)
+    at_most = shop.row_count(ORDERS) if has_history else None
+    return with_features(derive(orders, only(DELIVERY_OUTCOME, names)), names, at_most, reused)
 
 
-def featured_orders(shop: Shop, include_open: bool = False) -> DataFrame:
-    """The featured table, straight from the exports.
+def featured_orders(shop: Shop, reused: bool = True) -> DataFrame:
+    """The featured table, straight from the exports."""
+    return order_columns(shop, FEATURED_COLUMNS, reused=reused)
 
-    With ``include_open``, open orders are featured too, with a null target, and ``order_status``
-    is kept. They enter no history, total or quantile, so the labelled rows do not change.
-    """
-    facts = (*CUSTOMER_FACTS, *LINE_FACTS, *PAYMENT_FACTS)
-    orders = labelled_orders(shop, *facts, include_open=include_open)
-    return with_features(orders, shop.row_count(ORDERS), ("order_status",) if include_open else ())
+
+def featured_with_open_orders(shop: Shop, reused: bool = False) -> DataFrame:
+    """The featured table plus the open orders, which ``order_status`` tells apart."""
+    return order_columns(shop, [*FEATURED_COLUMNS, "order_status"], True, reused)
 
 
 def is_modeling_row(settings: Settings = Settings()) -> str:

@@ -9,13 +9,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ordersentry.columns import ORDER_ID, POST_ORDER_COLUMNS, PURCHASE_TIME, TARGET
+from ordersentry.columns import ORDER_ID, PURCHASE_TIME, TARGET
 from ordersentry.functions.numbers import ratio_or_zero
 from ordersentry.functions.sql import derive, flag
 from ordersentry.operators.running import fits_one_slice, running_totals
-from ordersentry.orders.labels import labelled_orders
-from ordersentry.sources.schemas import ORDERS
-from ordersentry.sources.shop import Shop
+from ordersentry.session import map_concurrently
 from ordersentry.sources.storage import materialize
 
 _SEQUENCE = (f"{PURCHASE_TIME} IS NULL", PURCHASE_TIME, ORDER_ID)
@@ -63,41 +61,42 @@ DIMENSIONS = (CUSTOMER, SELLER, CATEGORY)
 HISTORY_KEYS = tuple(dimension.key for dimension in DIMENSIONS)
 
 
-def with_history(
-    orders: DataFrame, dimensions: Sequence[Dimension], at_most: int | None = None
-) -> DataFrame:
-    """Add earlier orders, earlier problems and their rate for each dimension.
+def history_tables(
+    orders: DataFrame,
+    dimensions: Sequence[Dimension],
+    at_most: int | None = None,
+    stored: bool = False,
+) -> list[DataFrame]:
+    """Tables that, joined by order id, hold ``orders`` with the history of each dimension.
 
-    Orders with a null target get a history but count in none. A null key gives null counts and
-    a rate of 0. ``at_most`` is a known upper bound on the number of orders.
+    For many orders and several dimensions, each history is a narrow table of its own, so that
+    the wide rows are shuffled once rather than once per dimension. Otherwise there is a single
+    table. With ``stored``, all of them are materialized.
     """
-    if len(dimensions) == 1 or fits_one_slice(at_most):
+    finish = materialize if stored else lambda table: table
+    if len(dimensions) <= 1 or fits_one_slice(at_most):
         for dimension in dimensions:
-            orders = _with_dimension(orders, dimension, at_most=at_most)
-        return orders
+            orders = with_history(orders, dimension, at_most)
+        return [finish(orders)]
 
-    # Only four columns travel through each dimension's sort; the wide rows move once.
-    result = orders = materialize(orders)
-    for dimension in dimensions:
-        inputs = (PURCHASE_TIME, TARGET, dimension.key)
-        history = _with_dimension(orders.select(ORDER_ID, *inputs), dimension, stored=True)
-        result = result.join(history.drop(*inputs), ORDER_ID, "left")
-    return result
+    orders = materialize(orders)
 
+    def narrow(dimension: Dimension) -> DataFrame:
+        timeline = orders.select(ORDER_ID, TARGET, PURCHASE_TIME, dimension.key)
+        history = with_history(timeline, dimension, stored=True)
+        return finish(history.drop(PURCHASE_TIME, dimension.key))
 
-def orders_with_history(
-    shop: Shop, dimensions: Sequence[Dimension], *facts: str, include_open: bool = False
-) -> DataFrame:
-    """``labelled_orders`` with the named facts and the key and history of each dimension."""
-    keys = (dimension.key for dimension in dimensions)
-    orders = labelled_orders(shop, *keys, *facts, include_open=include_open)
-    orders = orders.drop(*POST_ORDER_COLUMNS)
-    return with_history(orders, dimensions, shop.row_count(ORDERS))
+    return [orders, *map_concurrently(orders.sparkSession, narrow, dimensions)]
 
 
-def _with_dimension(
+def with_history(
     orders: DataFrame, dimension: Dimension, at_most: int | None = None, stored: bool = False
 ) -> DataFrame:
+    """Add the earlier orders, earlier problems and their rate in one dimension.
+
+    Orders with a null target get a history but count in none. A null key gives null counts and
+    a rate of 0. ``at_most`` and ``stored`` describe ``orders`` as in ``running_totals``.
+    """
     labelled = flag(f"{TARGET} IS NOT NULL")
     before = {dimension.problems: TARGET, dimension.orders: labelled}
     overall = {dimension.all_orders: labelled} if dimension.all_orders else {}

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from ordersentry.columns import TARGET
 from ordersentry.functions.sql import derive, flag, one_of
 from ordersentry.functions.times import days_between
-from ordersentry.orders.facts import with_facts
+from ordersentry.orders.facts import sources_of, with_facts
 from ordersentry.sources.schemas import ORDERS
 from ordersentry.sources.shop import Shop
 
@@ -50,9 +50,10 @@ def labelled_orders(shop: Shop, *facts: str, include_open: bool = False) -> Data
     With ``include_open``, orders that are still under way come along with a null target.
     """
     statuses = (*LABELLED_STATUSES, *OPEN_STATUSES) if include_open else LABELLED_STATUSES
+    shop.validate(ORDERS, *sources_of(facts))
     orders = shop.table(ORDERS).where(one_of("order_status", statuses))
     orders = derive(orders, {TARGET: f"IF({IS_LABELLED}, {flag(HAS_PROBLEM_STATUS)}, NULL)"})
-    return with_facts(orders, shop, facts) if facts else orders
+    return with_facts(orders, shop, facts)
 
 
 def with_labels(orders: DataFrame, policy: str = "status") -> DataFrame:

@@ -3,30 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersentry.columns import ORDER_ID, TARGET
-from ordersentry.functions.sql import derive, named
 from ordersentry.orders import facts, features, grains
-from ordersentry.orders.history import (
-    CATEGORY,
-    CUSTOMER,
-    DIMENSIONS,
-    HISTORY_KEYS,
-    SELLER,
-    Dimension,
-    orders_with_history,
-)
-from ordersentry.orders.labels import labelled_orders
+from ordersentry.orders.history import CATEGORY, CUSTOMER, DIMENSIONS, HISTORY_KEYS, SELLER
 from ordersentry.sources.schemas import ITEMS, PAYMENTS, REVIEWS
 from ordersentry.sources.shop import Shop
-from ordersentry.sources.storage import materialize
 
 
-def _labelled(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    return labelled_orders(Shop.from_parquet(spark, data_dir), *names)
-
-
-def _history(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
-    orders = orders_with_history(Shop.from_parquet(spark, data_dir), [dimension])
-    return orders.select(ORDER_ID, dimension.key, *dimension.columns)
+def _per_order(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    return features.order_columns(Shop.from_parquet(spark, data_dir), [ORDER_ID, *names])
 
 
 def order_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,87 +37,80 @@ def wide_item_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year, month, weekday (Monday is 0), hour, weekend and night flags of each purchase."""
-    return _labelled(spark, data_dir).selectExpr(ORDER_ID, *named(features.TIME_FEATURES))
+    return _per_order(spark, data_dir, *features.TIME_FEATURES)
 
 
 def order_money_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order value, freight ratio, mean item price, and basket and instalment flags."""
-    basket = ("item_count", "seller_count", "payment_installments_max")
-    orders = _labelled(spark, data_dir, *features.VALUE_FACTS, *basket)
-    return orders.selectExpr(ORDER_ID, *named(features.MONEY_FEATURES))
+    return _per_order(spark, data_dir, *features.MONEY_FEATURES)
 
 
 def order_logistics_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quoted delivery days, approval delay (the median if unknown) and shipping urgency."""
-    shop = Shop.from_parquet(spark, data_dir)
-    orders = labelled_orders(shop)
-    delays = features.with_row_features(orders, "approval_delay_hours")
-    limits = features.cutoffs(delays, "approval_delay_hours")
-    orders = facts.with_facts(orders, shop, ["earliest_shipping_limit"])
-    logistics = orders.selectExpr(ORDER_ID, *named(features.LOGISTICS_FEATURES))
-    return derive(logistics, features.filled_approval_delay(limits))
+    names = (
+        "estimated_delivery_days",
+        "approval_delay_hours",
+        "shipping_limit_days",
+        "is_urgent_shipping",
+    )
+    return _per_order(spark, data_dir, *names)
 
 
 def order_location_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main seller and seller state, spread of seller locations, and the same-state flag."""
-    sellers = ("main_seller_id", "seller_state_mode", "seller_city_nunique", "seller_state_nunique")
-    orders = _labelled(spark, data_dir, "customer_state", *sellers)
-    orders = features.with_row_features(orders, "same_customer_seller_state")
-    return orders.select(ORDER_ID, *sellers, "same_customer_seller_state")
+    names = (
+        "main_seller_id",
+        "seller_state_mode",
+        "seller_city_nunique",
+        "seller_state_nunique",
+        "same_customer_seller_state",
+    )
+    return _per_order(spark, data_dir, *names)
 
 
 def order_category_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main category, number of categories and the unknown-category flag."""
-    categories = ("main_product_category", "category_count")
-    orders = _labelled(spark, data_dir, *categories).select(ORDER_ID, *categories)
-    return features.with_row_features(orders, "is_unknown_category")
+    return _per_order(spark, data_dir, CATEGORY.key, "category_count", "is_unknown_category")
 
 
 def order_physical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight, volume, photos and description length of each order's products."""
-    return _labelled(spark, data_dir, *facts.PHYSICAL_FACTS).select(ORDER_ID, *facts.PHYSICAL_FACTS)
+    return _per_order(spark, data_dir, *facts.PHYSICAL_FACTS)
 
 
 def order_payment_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of payment types, and whether a voucher or a bank slip was used."""
-    flags = ("payment_type_count", "has_voucher", "has_boleto")
-    return _labelled(spark, data_dir, *flags).select(ORDER_ID, *flags)
+    return _per_order(spark, data_dir, "payment_type_count", "has_voucher", "has_boleto")
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyer's earlier orders, problems and problem rate for each labelled order."""
-    return _history(spark, data_dir, CUSTOMER)
+    return _per_order(spark, data_dir, CUSTOMER.key, *CUSTOMER.columns)
 
 
 def seller_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main seller's earlier orders, problems and problem rate for each labelled order."""
-    return _history(spark, data_dir, SELLER)
+    return _per_order(spark, data_dir, SELLER.key, *SELLER.columns)
 
 
 def category_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main category's earlier orders, problems and problem rate for each labelled order."""
-    return _history(spark, data_dir, CATEGORY)
+    return _per_order(spark, data_dir, CATEGORY.key, *CATEGORY.columns)
 
 
 def open_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyer, seller and category history of each order that is still open."""
-    orders = orders_with_history(Shop.from_parquet(spark, data_dir), DIMENSIONS, include_open=True)
-    columns = [name for dimension in DIMENSIONS for name in dimension.columns]
-    return orders.where(f"{TARGET} IS NULL").select(ORDER_ID, *HISTORY_KEYS, *columns)
+    names = [ORDER_ID, TARGET, *HISTORY_KEYS, *(name for d in DIMENSIONS for name in d.columns)]
+    orders = features.order_columns(Shop.from_parquet(spark, data_dir), names, include_open=True)
+    return orders.where(f"{TARGET} IS NULL").drop(TARGET)
 
 
 def order_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seller's total volume and the flags for new, risky and heavy orders."""
-    shop = Shop.from_parquet(spark, data_dir)
-    inputs = ("freight_ratio", "is_multi_item_order", "estimated_delivery_days")
-    histories = (CUSTOMER.orders, SELLER.orders, SELLER.all_orders, SELLER.rate, CATEGORY.rate)
-    orders = orders_with_history(shop, DIMENSIONS, *features.VALUE_FACTS, "item_count")
-    orders = features.with_row_features(orders, *inputs)
-    orders = materialize(orders.select(ORDER_ID, TARGET, *inputs, *histories))
-    flags = features.risk_flags(features.cutoffs(orders, SELLER.rate, CATEGORY.rate))
-    return orders.selectExpr(ORDER_ID, SELLER.all_orders, *named(flags))
+    return _per_order(spark, data_dir, SELLER.all_orders, *features.RISK_FLAGS)
 
 
 def modeling_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id, target and 60 model features of the orders in the modelling window."""
-    return features.modeling_rows(features.featured_orders(Shop.from_parquet(spark, data_dir)))
+    featured = features.featured_orders(Shop.from_parquet(spark, data_dir), reused=False)
+    return features.modeling_rows(featured)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordersentry.operators.cardinality import variable_groups
 from ordersentry.reports import insights, outcomes, profile, segments
-from ordersentry.session import concurrently, observed
+from ordersentry.session import map_concurrently, observed
 from ordersentry.sources.storage import local_table
 from ordersentry.sources.workspace import Workspace
 
@@ -55,5 +55,5 @@ def explore(workspace: Workspace) -> DataFrame:
         workspace.write_report(name, report)
         return name, figures.get["rows"]
 
-    sizes = concurrently(workspace.spark, [lambda name=name: write(name) for name in reports])
+    sizes = map_concurrently(workspace.spark, write, reports)
     return local_table(workspace.spark, sizes, "report string, row_count bigint")

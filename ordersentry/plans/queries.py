@@ -46,7 +46,7 @@ def build_featured_orders(
     spark: SparkSession, data_dir: str, output_dir: Folder = None
 ) -> DataFrame:
     """Store and return the featured table: every labelled order with its target and features."""
-    featured = featured_orders(Shop.from_parquet(spark, data_dir))
+    featured = featured_orders(Shop.from_parquet(spark, data_dir), reused=False)
     return Workspace(spark, output_dir).write_table("featured", featured)
 
 
@@ -55,7 +55,7 @@ def prepare_model_inputs(
 ) -> DataFrame:
     """Store split, transformed and resampled model inputs; return one row that describes them."""
     workspace = Workspace(spark, output_dir)
-    workspace.write_table("featured", featured_orders(Shop.from_parquet(spark, data_dir)))
+    build_featured_orders(spark, data_dir, workspace.root)
     return data.prepare(workspace, settings)
 
 

@@ -1,5 +1,6 @@
 """The training stages: tune, benchmark, validate and explain."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,8 @@ from ordersentry.session import concurrently
 from ordersentry.settings import Settings
 from ordersentry.sources.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
 TUNED_MODEL = "boosted_weighted"
 
 Classifiers = Mapping[str, Classifier]
@@ -62,8 +65,13 @@ def tune(
     return trials
 
 
-def with_tuned_settings(workspace: Workspace, classifiers: Classifiers = CLASSIFIERS) -> Classifiers:
-    """The classifiers, with the weighted booster replaced by the best stored trial."""
+def with_tuned_settings(
+    workspace: Workspace, classifiers: Classifiers = CLASSIFIERS
+) -> Classifiers:
+    """The classifiers, with the best stored trial, if any, in place of the weighted booster."""
+    if not workspace.has_document("best_trial"):
+        logger.warning("No tuning result is stored, so %s keeps its preset", TUNED_MODEL)
+        return classifiers
     return {**classifiers, TUNED_MODEL: Boosted(**workspace.document("best_trial"))}
 
 

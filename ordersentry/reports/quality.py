@@ -9,7 +9,7 @@ from ordersentry.functions.times import parse_time, time_literal
 from ordersentry.operators.cardinality import cardinality_profile, number_columns, text_columns
 from ordersentry.orders import grains
 from ordersentry.reports.profile import outlier_limits
-from ordersentry.session import concurrently
+from ordersentry.session import map_concurrently
 from ordersentry.sources.schemas import EXPORTS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, TIME, Export
 from ordersentry.sources.shop import Shop
 
@@ -105,9 +105,11 @@ def distinct_profile(shop: Shop) -> DataFrame:
 
 def measure_limits(shop: Shop) -> DataFrame:
     """Estimated quantiles and outlier limits of the raw money and product measures."""
-    exports = (ITEMS, PAYMENTS, PRODUCTS)
-    tables = [shop.validate(*exports).table(export) for export in exports]
-    jobs = [lambda t=t: outlier_limits(t, number_columns(t), QUANTILE_RANK_ERROR) for t in tables]
-    return union_all(concurrently(shop.spark, jobs)).select(
+
+    def limits(export: Export) -> DataFrame:
+        table = shop.table(export)
+        return outlier_limits(table, number_columns(table), QUANTILE_RANK_ERROR)
+
+    return union_all(map_concurrently(shop.spark, limits, (ITEMS, PAYMENTS, PRODUCTS))).select(
         "variable", "value_count", "q05", "q50", "q95", "low_limit", "up_limit", "outlier_count"
     )

@@ -2,29 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersentry.columns import FEATURED_COLUMNS, TARGET
-from ordersentry.functions.sql import derive
+from ordersentry.columns import FEATURED_COLUMNS, PURCHASE_TIME, TARGET
 from ordersentry.operators.cardinality import variable_groups
 from ordersentry.orders import grains
-from ordersentry.orders.features import VALUE_FACTS, featured_orders, with_row_features
-from ordersentry.orders.history import CATEGORY, CUSTOMER, SELLER, orders_with_history
+from ordersentry.orders.features import featured_orders, order_columns
+from ordersentry.orders.history import CATEGORY, CUSTOMER, SELLER
 from ordersentry.orders.labels import DELIVERY_OUTCOME, LABEL_COLUMNS, labelled_orders, with_labels
 from ordersentry.reports import dashboard, insights, outcomes, profile, quality, segments
 from ordersentry.sources.schemas import ORDERS
 from ordersentry.sources.shop import Shop
-from ordersentry.sources.storage import materialize
 
 
-def _orders(spark: SparkSession, data_dir: str, *facts: str) -> DataFrame:
-    return labelled_orders(Shop.from_parquet(spark, data_dir), *facts)
+def _orders(spark: SparkSession, data_dir: str, *names: str, reused: bool = False) -> DataFrame:
+    return order_columns(Shop.from_parquet(spark, data_dir), [TARGET, *names], reused=reused)
 
 
 def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_labels(_orders(spark, data_dir, "review_score"))
+    return with_labels(labelled_orders(Shop.from_parquet(spark, data_dir), "review_score"))
 
 
-def _featured(spark: SparkSession, data_dir: str) -> DataFrame:
-    return featured_orders(Shop.from_parquet(spark, data_dir))
+def _featured(spark: SparkSession, data_dir: str, reused: bool = True) -> DataFrame:
+    return featured_orders(Shop.from_parquet(spark, data_dir), reused)
 
 
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +58,7 @@ def target_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class counts, the severity of their imbalance, and delivery figures."""
     shop = Shop.from_parquet(spark, data_dir)
-    orders = derive(labelled_orders(shop), DELIVERY_OUTCOME)
+    orders = order_columns(shop, [TARGET, *DELIVERY_OUTCOME])
     return outcomes.class_balance(orders, shop.row_count(ORDERS))
 
 
@@ -81,17 +79,17 @@ def label_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_bucket_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The problem rate by how late orders arrived."""
-    return outcomes.delay_bucket_risk(derive(_orders(spark, data_dir), DELIVERY_OUTCOME))
+    return outcomes.delay_bucket_risk(_orders(spark, data_dir, "delivery_delay_days"))
 
 
 def monthly_problem_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order volume and problem rate per calendar month."""
-    return segments.monthly_problem_rate(_orders(spark, data_dir))
+    return segments.monthly_problem_rate(_orders(spark, data_dir, PURCHASE_TIME))
 
 
 def month_of_year_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasonal problem percentage per month of the year."""
-    return segments.month_of_year_risk(_orders(spark, data_dir))
+    return segments.month_of_year_risk(_orders(spark, data_dir, PURCHASE_TIME))
 
 
 def category_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,14 +112,13 @@ def payment_type_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Problem rate and mean historical rate of each seller with at least 20 orders."""
-    return segments.seller_risk(orders_with_history(Shop.from_parquet(spark, data_dir), [SELLER]))
+    return segments.seller_risk(_orders(spark, data_dir, SELLER.key, SELLER.rate))
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures in one row."""
-    orders = _orders(spark, data_dir, "customer_state", *VALUE_FACTS)
-    orders = with_row_features(orders, "freight_ratio", "estimated_delivery_days")
-    return dashboard.headline_figures(orders)
+    names = ("customer_state", "freight_ratio", "estimated_delivery_days")
+    return dashboard.headline_figures(_orders(spark, data_dir, *names))
 
 
 def top_risky_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,25 +133,19 @@ def risk_context_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freight_segment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of the top quarter of orders by freight ratio against the rest."""
-    orders = with_row_features(_orders(spark, data_dir, *VALUE_FACTS), "freight_ratio")
-    return insights.freight_segment_risk(materialize(orders.select(TARGET, "freight_ratio")))
+    return insights.freight_segment_risk(_orders(spark, data_dir, "freight_ratio", reused=True))
 
 
 def numeric_features_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight ratio, shipping days and historical rates of normal against problem orders."""
-    shop = Shop.from_parquet(spark, data_dir)
-    orders = orders_with_history(shop, [SELLER, CATEGORY], *VALUE_FACTS, "earliest_shipping_limit")
-    orders = with_row_features(orders, "freight_ratio", "shipping_limit_days")
-    stored = materialize(orders.select(TARGET, *insights.COMPARED_FEATURES))
-    return insights.features_by_target(stored)
+    orders = _orders(spark, data_dir, *insights.COMPARED_FEATURES, reused=True)
+    return insights.features_by_target(orders)
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-width histograms of freight ratio, shipping days and seller problem rates."""
-    values = ("freight_ratio", "shipping_limit_days")
-    orders = _orders(spark, data_dir, SELLER.key, *VALUE_FACTS, "earliest_shipping_limit")
-    orders = with_row_features(orders, *values).select(TARGET, SELLER.key, *values)
-    return insights.feature_histograms(materialize(orders))
+    names = (SELLER.key, "freight_ratio", "shipping_limit_days")
+    return insights.feature_histograms(_orders(spark, data_dir, *names, reused=True))
 
 
 def leakage_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,12 +156,13 @@ def leakage_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_level_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The problem rate across seven flags and the buckets of seven numeric features."""
-    return insights.feature_level_insights(_featured(spark, data_dir))
+    orders = _orders(spark, data_dir, *insights.FLAG_FEATURES, *insights.BUCKET_LIMITS)
+    return insights.feature_level_insights(orders)
 
 
 def variable_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The role of each text or number column of the featured table."""
-    return profile.variable_types(_featured(spark, data_dir))
+    return profile.variable_types(_featured(spark, data_dir, reused=False))
 
 
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +172,7 @@ def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
         {
             "item_level": grains.item_level(shop),
             "order_level": grains.order_level(shop),
-            "featured": featured_orders(shop),
+            "featured": featured_orders(shop, reused=False),
         }
     )
 

@@ -6,15 +6,14 @@ need a model first train and save the logistic baseline there.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersentry.columns import MODEL_FEATURES, ORDER_ID
+from ordersentry.columns import MODEL_FEATURES, ORDER_ID, TARGET
 from ordersentry.functions.sql import derive
 from ordersentry.orders.features import (
-    VALUE_FACTS,
     featured_orders,
+    featured_with_open_orders,
     modeling_rows,
-    with_row_features,
+    order_columns,
 )
-from ordersentry.orders.history import CATEGORY, SELLER, orders_with_history
 from ordersentry.orders.labels import labelled_orders
 from ordersentry.plans.training import train_and_save
 from ordersentry.serving import monitoring, reasons, requests, scoring
@@ -28,14 +27,12 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "prediction_logs")
 
 
-def _featured(spark: SparkSession, data_dir: str, include_open: bool = False) -> DataFrame:
-    return featured_orders(Shop.from_parquet(spark, data_dir), include_open)
+def _featured(spark: SparkSession, data_dir: str, reused: bool = True) -> DataFrame:
+    return featured_orders(Shop.from_parquet(spark, data_dir), reused)
 
 
 def _rule_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    facts = (*VALUE_FACTS, "seller_count", "payment_count")
-    orders = orders_with_history(Shop.from_parquet(spark, data_dir), [SELLER, CATEGORY], *facts)
-    return with_row_features(orders, "freight_ratio", "estimated_delivery_days")
+    return order_columns(Shop.from_parquet(spark, data_dir), [ORDER_ID, TARGET, *reasons.INPUTS])
 
 
 def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,13 +44,14 @@ def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def export_request_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each modelling order's features as the JSON body of a scoring request."""
-    rows = modeling_rows(_featured(spark, data_dir))
+    rows = modeling_rows(_featured(spark, data_dir, reused=False))
     return requests.request_payloads(rows, MODEL_FEATURES, ORDER_ID)
 
 
 def incomplete_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled orders whose score would rest on imputed values, and the features concerned."""
-    _, incomplete = requests.split_by_completeness(_featured(spark, data_dir), MODEL_FEATURES)
+    featured = _featured(spark, data_dir, reused=False)
+    _, incomplete = requests.split_by_completeness(featured, MODEL_FEATURES)
     return incomplete.select(ORDER_ID, "null_features")
 
 
@@ -74,16 +72,18 @@ def score_featured_orders(
     """Score every labelled order with the saved model; ``dataset`` says what the model saw."""
     workspace, featured = Workspace(spark, output_dir), _featured(spark, data_dir)
     inputs = train_and_save(featured, workspace)
-    return scoring.score_orders(derive(featured, {"dataset": inputs.dataset}), workspace, "dataset")
+    featured = derive(featured, {"dataset": inputs.dataset})
+    return scoring.score_orders(featured, RiskModel.load(workspace), workspace, "dataset")
 
 
 def open_order_review_queue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score the orders that are still open and rank them for manual review."""
-    workspace, featured = Workspace(spark, output_dir), _featured(spark, data_dir, include_open=True)
+    shop, workspace = Shop.from_parquet(spark, data_dir), Workspace(spark, output_dir)
+    featured = featured_with_open_orders(shop, reused=True)
     train_and_save(featured, workspace)
-    return scoring.review_queue(featured, workspace)
+    return scoring.review_queue(featured, RiskModel.load(workspace), workspace)
 
 
 def risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,14 @@ RULES = {
     "multi_seller": "seller_count > 1",
     "many_payments": "payment_count > 3",
 }
+INPUTS = (
+    "freight_ratio",
+    "estimated_delivery_days",
+    "seller_historical_problem_rate",
+    "category_historical_problem_rate",
+    "seller_count",
+    "payment_count",
+)
 
 
 def triggered_rules(orders: DataFrame) -> DataFrame:

@@ -67,15 +67,16 @@ def logged_scores(workspace: Workspace) -> DataFrame:
     return log.select("request_id", "received_at", *SCORE_COLUMNS)
 
 
-def score_orders(featured: DataFrame, workspace: Workspace, *keep: str) -> DataFrame:
-    """Score every row of a featured table with the saved model and store the result."""
-    scored = RiskModel.load(workspace).score(featured)
-    return workspace.write_table("scored_orders", scored.select(ORDER_ID, TARGET, *keep, *SCORE_COLUMNS))
+def score_orders(
+    featured: DataFrame, model: RiskModel, workspace: Workspace, *keep: str
+) -> DataFrame:
+    """Score every row of a featured table and store the result, with the ``keep`` columns."""
+    scored = model.score(featured).select(ORDER_ID, TARGET, *keep, *SCORE_COLUMNS)
+    return workspace.write_table("scored_orders", scored)
 
 
-def review_queue(featured: DataFrame, workspace: Workspace) -> DataFrame:
-    """Score the open orders of a featured table and store them, riskiest first."""
-    scored = RiskModel.load(workspace).score(featured.where(IS_OPEN))
-    scores = scored.select(ORDER_ID, "order_status", *SCORE_COLUMNS)
+def review_queue(featured: DataFrame, model: RiskModel, workspace: Workspace) -> DataFrame:
+    """Score the open orders of a featured table and store them, numbered riskiest first."""
+    scores = model.score(featured.where(IS_OPEN)).select(ORDER_ID, "order_status", *SCORE_COLUMNS)
     queue = number_rows(scores, "queue_position", ["-risk_probability", ORDER_ID])
     return workspace.write_table("review_queue", queue)

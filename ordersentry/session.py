@@ -14,6 +14,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash joins need no sort on the text ids; Spark uses them only where partitions are small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM never compiles larger methods, which seventy-column projections easily become.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
 }
 
@@ -35,6 +39,9 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable], width: int = 8)
     Executors that one job leaves idle then work on another. Job groups and tags are inherited,
     so cancelling the caller cancels these jobs too. After a failure no further job is started.
     """
+    jobs = list(jobs)
+    if len(jobs) <= 1:
+        return [job() for job in jobs]
     with ThreadPoolExecutor(width) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         try:
@@ -43,6 +50,11 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable], width: int = 8)
             pool.shutdown(cancel_futures=True)
 
 
+def map_concurrently(spark: SparkSession, job: Callable, items: Iterable, width: int = 8) -> list:
+    """``concurrently`` for one job on many items."""
+    return concurrently(spark, [lambda item=item: job(item) for item in items], width)
+
+
 def observed(df: DataFrame, aggregates: dict[str, str]) -> tuple[DataFrame, Observation]:
     """Have the next action on ``df`` compute these aggregates too, without another pass."""
     observation = Observation()

@@ -1,6 +1,7 @@
 """The choices that a run of the stages can make."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from ordersentry.columns import FEATURE_SETS
 
@@ -46,6 +47,9 @@ class Settings:
         for name, options in CHOICES.items():
             if getattr(self, name) not in options:
                 raise ValueError(f"{name} must be one of {', '.join(options)}")
+        start, end = (d and datetime.fromisoformat(d) for d in (self.train_start, self.train_end))
+        if start and end and start >= end:
+            raise ValueError("train_start must lie before train_end")
         if not 0 < self.test_share < 1:
             raise ValueError("test_share must lie between 0 and 1")
         if self.folds < 2 or self.trials < 1:

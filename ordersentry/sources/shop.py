@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersentry.functions.sql import derive
 from ordersentry.functions.times import parse_time
-from ordersentry.session import concurrently
+from ordersentry.session import map_concurrently
 from ordersentry.sources.csv_files import read_csv
 from ordersentry.sources.schemas import EXPORTS, TIME, Export
 from ordersentry.sources.storage import child, read_table
@@ -90,5 +90,5 @@ class Shop:
     def validate(self, *exports: Export) -> "Shop":
         """Open and check the given exports, or all seven, before any work starts."""
         pending = [export for export in exports or EXPORTS if export.name not in self._opened]
-        concurrently(self.spark, [lambda export=export: self.raw(export) for export in pending])
+        map_concurrently(self.spark, self.raw, pending)
         return self

@@ -13,6 +13,13 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Scratch tables are read whole a few times, so dictionaries and statistics would not pay off.
+_SCRATCH_FORMAT = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 
 def child(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be a URI."""
@@ -78,7 +85,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def _store_in(folder: str, df: DataFrame) -> DataFrame:
     path = child(folder, "table")
-    df.write.parquet(path)
+    df.write.options(**_SCRATCH_FORMAT).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

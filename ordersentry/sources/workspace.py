@@ -100,6 +100,10 @@ class Workspace:
         """Store fitted parameters or decisions beside the models."""
         write_document(self.spark, self.model_path(f"{name}.json"), document)
 
+    def has_document(self, name: str) -> bool:
+        """Whether a document of this name is stored."""
+        return exists(self.spark, self.model_path(f"{name}.json"))
+
     def document(self, name: str) -> dict:
         """A stored document."""
         self.require(documents=[name])
@@ -108,8 +112,8 @@ class Workspace:
     def require(self, tables=(), documents=()) -> None:
         """Fail with the names of all absent hand-offs and of the stages that make them."""
         absent = [name for name in tables if not is_complete(self.spark, self.table_path(name))]
-        absent += [n for n in documents if not exists(self.spark, self.model_path(f"{n}.json"))]
+        absent += [name for name in documents if not self.has_document(name)]
         if absent:
             stages = dict.fromkeys(stage for name, stage in PRODUCERS.items() if name in absent)
-            advice = "".join(f"; run the '{stage}' stage first" for stage in stages)
+            advice = f"; run the {' and '.join(map(repr, stages))} stage first" if stages else ""
             raise MissingOutputError(f"{self.root} lacks {', '.join(absent)}{advice}")

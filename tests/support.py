@@ -24,7 +24,8 @@ def run_sql(folder: str, sql: str) -> pa.Table:
 
 
 def _in_canonical_order(table: pa.Table) -> pa.Table:
-    doubles_last = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    sortable = (field for field in table.schema if not pa.types.is_nested(field.type))
+    doubles_last = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in doubles_last])
 
 
