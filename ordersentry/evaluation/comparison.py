@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from ordersentry.evaluation.ranking import DEFAULT_THRESHOLD, score_metrics
+from ordersentry.evaluation.thresholds import MIN_RECALL, threshold_sweep
 from ordersentry.functions.confusion import COUNTS, METRICS, confusion_counts
 from ordersentry.functions.numbers import ratio_or_zero, steady
 from ordersentry.functions.sql import aggregate, as_rows, derive, double, literal, named
-from ordersentry.evaluation.ranking import DEFAULT_THRESHOLD, score_metrics
-from ordersentry.evaluation.thresholds import MIN_RECALL, threshold_sweep
 
 MODEL = "model_name"
 AREAS = ("roc_auc", "pr_auc")
@@ -100,4 +100,5 @@ def compare_models(scores: DataFrame, at_most: int | None = None) -> DataFrame:
         "meets_target": MEETS_TARGET,
     }
     order = f"meets_target DESC, {steady('business_score')} DESC, {MODEL}"
-    return derive(derive(compared, verdicts), {"model_rank": f"row_number() OVER (ORDER BY {order})"})
+    rank = {"model_rank": f"row_number() OVER (ORDER BY {order})"}
+    return derive(derive(compared, verdicts), rank)

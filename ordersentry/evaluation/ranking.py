@@ -20,7 +20,9 @@ SCORE_BANDS = 2048
 _CLASS_COUNTS = {"pos": "count_if(y_true = 1)", "neg": "count_if(y_true <> 1)"}
 
 
-def _descending(levels: DataFrame, keys: Sequence[str], level: str, at_most: int | None) -> DataFrame:
+def _descending(
+    levels: DataFrame, keys: Sequence[str], level: str, at_most: int | None
+) -> DataFrame:
     above = {"pos_above": "pos", "neg_above": "neg"}
     return running_totals(levels, keys, [f"-{level}"], above, at_most=at_most)
 
@@ -70,7 +72,8 @@ def estimated_ranking_metrics(scores: DataFrame, keys: Sequence[str]) -> DataFra
     """
     shares = ", ".join(double(step / SCORE_BANDS) for step in range(SCORE_BANDS + 1))
     sketch = f"percentile_approx(y_proba, array({shares}), {8 * SCORE_BANDS})"
-    edges = aggregate(scores.where("y_true = 1").groupBy(*keys), {"cuts": f"array_distinct({sketch})"})
+    positives = scores.where("y_true = 1")
+    edges = aggregate(positives.groupBy(*keys), {"cuts": f"array_distinct({sketch})"})
 
     placed = scores.join(materialize(edges), list(keys), "left")
     placed = with_search_position(placed, "passed", F.col("cuts"), "y_proba", SCORE_BANDS + 1)

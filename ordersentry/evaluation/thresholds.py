@@ -23,7 +23,8 @@ def threshold_sweep(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     nearest = "int(y_proba * 100 + 0.5D)"
     reached = derive(scores, {"reached": f"{nearest} - IF(y_proba >= {nearest} / 100D, 0, 1)"})
     tallies = aggregate(reached.groupBy(*keys, "reached", "y_true"), {"n": "count(*)"})
-    lists = aggregate(tallies.groupBy(*keys), {"tallies": "collect_list(struct(reached, y_true, n))"})
+    as_list = {"tallies": "collect_list(struct(reached, y_true, n))"}
+    lists = aggregate(tallies.groupBy(*keys), as_list)
 
     def total(actual: str, predicted: str) -> str:
         matches = f"t.y_true {actual} 1 AND t.reached {predicted} threshold_percent"

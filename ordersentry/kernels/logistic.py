@@ -23,5 +23,6 @@ def loss_terms(batches: Iterator[pa.RecordBatch], coefficients: np.ndarray):
         probability = np.exp(margin - softplus)
         terms[0] += weight @ (softplus - label * margin)
         terms[1 : 1 + size] += inputs @ (weight * (probability - label))
-        terms[1 + size :] += (inputs * (weight * probability * (1 - probability)) @ inputs.T).ravel()
+        curvature = weight * probability * (1 - probability)
+        terms[1 + size :] += ((inputs * curvature) @ inputs.T).ravel()
     yield pa.record_batch({"term": np.arange(len(terms)), "value": terms})

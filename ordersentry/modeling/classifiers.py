@@ -5,15 +5,20 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersentry.columns import ORDER_ID, TARGET
 from ordersentry.functions.sql import as_cells, derive, double, element
 from ordersentry.modeling.preprocessing import FEATURES
 from ordersentry.operators.sampling import ClassCounts, balanced_weight, class_counts
-from ordersentry.session import map_concurrently
+from ordersentry.session import concurrently
 from ordersentry.sources.storage import checkpoint_folder
 
 WEIGHT = "weight"
@@ -22,8 +27,7 @@ MODEL_OUTPUTS = ("rawPrediction", "probability", "prediction")
 # Learners make hundreds of passes, so a task needs this many rows to be worth its overhead.
 MIN_PARTITION_ROWS = 2_000
 MAX_PARTITION_ROWS = 500_000
-
-PARALLEL_FITS = 10
+MAX_PARALLEL_FITS = 10
 
 _DEEPEST_TREE = 30
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -59,6 +63,12 @@ class TrainingSet:
     def size(self) -> int:
         return sum(self.counts.values())
 
+    @property
+    def parallel_fits(self) -> int:
+        """How many fits may run side by side, given that each caches its own copy of the rows."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(1, min(cores * MAX_PARTITION_ROWS // self.size, MAX_PARALLEL_FITS))
+
     def weighted(self, problem_weight: float | None = None) -> tuple[DataFrame, float]:
         """The rows with a weight, and its total. Without a ``problem_weight`` classes balance."""
         if problem_weight is None:
@@ -176,14 +186,21 @@ def fit_all(
     classifiers: Mapping[str, Classifier], train: TrainingSet, seed: int
 ) -> dict[str, Model]:
     """Fit the classifiers side by side on the same rows."""
-    spark = train.rows.sparkSession
-    models = map_concurrently(spark, lambda each: each.fit(train, seed), classifiers.values())
-    return dict(zip(classifiers, models))
+    fits = [lambda each=each: each.fit(train, seed) for each in classifiers.values()]
+    return dict(zip(classifiers, concurrently(train.rows.sparkSession, fits, train.parallel_fits)))
+
+
+def apply_model(rows: DataFrame, model: Model) -> DataFrame:
+    """Add the ``MODEL_OUTPUTS`` to rows that have a ``features`` vector."""
+    if not isinstance(model, LogisticRegressionModel):
+        # Trees look up one position per node, which in a sparse vector is a binary search.
+        rows = rows.withColumn(FEATURES, array_to_vector(vector_to_array(FEATURES)))
+    return model.transform(rows)
 
 
 def with_probability(rows: DataFrame, model: Model, name: str = "risk_probability") -> DataFrame:
     """Add the model's probability of a problem to rows that have a ``features`` vector."""
-    scored = model.transform(rows).withColumn(name, vector_to_array("probability")[1])
+    scored = apply_model(rows, model).withColumn(name, vector_to_array("probability")[1])
     return scored.drop(*MODEL_OUTPUTS)
 
 

@@ -69,7 +69,8 @@ class ModelInputs:
         (numeric, categorical), split = concurrently(rows.sparkSession, jobs)
         train = rows.where(f"{split.part} <> {TEST}").drop(ORDER_ID, TARGET)
         train_rows = sum(split.counts(SAMPLED, UNSAMPLED).values())
-        return cls(rows, split, Preprocessing.fit(train, numeric, categorical, train_rows), settings)
+        preprocessing = Preprocessing.fit(train, numeric, categorical, train_rows)
+        return cls(rows, split, preprocessing, settings)
 
     @property
     def dataset(self) -> str:

@@ -112,7 +112,9 @@ def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: Folder = None
     vocabulary = workspace.write_table("vocabulary", vocabulary)
     workspace.write_report("indicator_names", encoding.indicator_names(vocabulary))
     return encoding.with_positions(featured, vocabulary, TEXT_FEATURES).selectExpr(
-        ORDER_ID, *(f"{name}_index" for name in TEXT_FEATURES), f"{vocabulary.count()} AS vector_size"
+        ORDER_ID,
+        *(f"{name}_index" for name in TEXT_FEATURES),
+        f"{vocabulary.count()} AS vector_size",
     )
 
 
@@ -127,7 +129,12 @@ def smote_oversample(spark: SparkSession, data_dir: str, output_dir: Folder = No
         for index, scale in enumerate(scales)
     }
     synthetic = smote.synthesize(problems, class_counts(train, TARGET), Settings().seed).selectExpr(
-        "synthetic_id", f"1 AS {TARGET}", "base_order_id", "neighbour_order_id", "gap", *named(values)
+        "synthetic_id",
+        f"1 AS {TARGET}",
+        "base_order_id",
+        "neighbour_order_id",
+        "gap",
+        *named(values),
     )
     together = train.unionByName(synthetic, allowMissingColumns=True)
     stored = Workspace(spark, output_dir).write_table("oversampled_train", together)
@@ -161,7 +168,8 @@ def order_top_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     train = TrainingSet.of(inputs.train, inputs.train_counts)
     model = CLASSIFIERS["logistic_regression"].fit(train, inputs.settings.seed)
     top = Explainer.of(model, inputs.preprocessing, train.rows).top_contributions(inputs.vectors)
-    return top.selectExpr(ORDER_ID, "contribution_rank", f"* EXCEPT ({ORDER_ID}, contribution_rank)")
+    key = (ORDER_ID, "contribution_rank")
+    return top.select(*key, *(name for name in top.columns if name not in key))
 
 
 def tree_shapley_values(spark: SparkSession, data_dir: str, output_dir: Folder = None) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: featured_numbers, modeling_frame
 WITH cells AS (
-    SELECT id AS order_id, id IN (SELECT order_id FROM modeling_frame) AS is_training, variable, value
+    SELECT id AS order_id, id IN (SELECT order_id FROM modeling_frame) AS is_training,
+           variable, value
     FROM featured_numbers
 ), medians AS (
     SELECT variable, median(value) FILTER (is_training) AS middle FROM cells GROUP BY variable

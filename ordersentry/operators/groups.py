@@ -46,14 +46,32 @@ def summarize(
     if not aggregates and len({*distinct.values(), *modes.values()}) == 1:
         return _from_value_counts(df, key, distinct, modes)
     if not has_large_group(df if probe is None else probe, key):
-        in_memory = {name: f"size(collect_set({column})) + 0L" for name, column in distinct.items()}
-        in_memory |= {name: f"mode({column}, true)" for name, column in modes.items()}
-        # Plain rows are cheaper to shuffle than partly filled sets, which would hardly be fewer.
+        in_memory = {name: _distinct_count(column) for name, column in distinct.items()}
+        in_memory |= {name: _most_frequent(column) for name, column in modes.items()}
+        # Plain rows are cheaper to shuffle than partly filled lists, which would hardly be fewer.
         return aggregate(df.repartition(key).groupBy(key), {**aggregates, **in_memory})
     counted = _from_value_counts(df, key, distinct, modes)
     return aggregate(df.groupBy(key), aggregates).join(counted, key) if aggregates else counted
 
 
+def _distinct_count(column: str) -> str:
+    return f"bigint(size(array_distinct(collect_list({column}))))"
+
+
+def _most_frequent(column: str) -> str:
+    """Like ``mode``, but sharing one list with ``_distinct_count``, which is twice as fast."""
+    values = f"collect_list({column})"
+    run = "IF(value <=> seen.last, seen.run + 1, 1)"
+    longest_run = (
+        f"aggregate(sort_array({values}), "
+        "struct(string(NULL) AS last, 0 AS run, string(NULL) AS best, 0 AS longest), "
+        f"(seen, value) -> struct(value AS last, {run} AS run, "
+        f"IF({run} > seen.longest, value, seen.best) AS best, "
+        f"greatest({run}, seen.longest) AS longest)).best"
+    )
+    return f"IF(array_min({values}) <> array_max({values}), {longest_run}, array_min({values}))"
+
+
 def _from_value_counts(
     df: DataFrame, key: str, distinct: Mapping[str, str], modes: Mapping[str, str]
 ) -> DataFrame:

@@ -34,8 +34,9 @@ def nearest_neighbours(points: DataFrame, count: int, reach: float = 1.0) -> Dat
     rows = points.count()
 
     # Beyond the first few, copies of a point cannot be nearer to anything than those are.
-    numbered = derive(points, {"copy": "row_number() OVER (PARTITION BY vector ORDER BY id)"})
-    candidates = numbered.where(f"copy <= {wanted}").select("id", "vector", "copy")
+    points = derive(points, {"spot": "hex(xxhash64(vector)) || '/' || hex(xxhash64(1, vector))"})
+    numbered = derive(points, {"copy": "row_number() OVER (PARTITION BY spot ORDER BY id)"})
+    candidates = numbered.where(f"copy <= {wanted}").select("id", "vector", "spot", "copy")
 
     if rows <= BLOCK_ROWS:
         candidates = materialize(derive(candidates, {"cell": "0L"}))
@@ -43,7 +44,7 @@ def nearest_neighbours(points: DataFrame, count: int, reach: float = 1.0) -> Dat
         found = _search_blocks(queries, candidates, ["cell"], wanted)
     else:
         centres = points.sparkSession.sparkContext.broadcast(_fit_centres(points, rows))
-        schema = "id bigint, vector array<double>, copy int, cell bigint"
+        schema = "id bigint, vector array<double>, spot string, copy int, cell bigint"
         candidates = materialize(
             candidates.mapInArrow(lambda batches: with_home_cell(batches, centres.value), schema)
         )
@@ -61,8 +62,8 @@ def nearest_neighbours(points: DataFrame, count: int, reach: float = 1.0) -> Dat
         found = _nearest(at_home.unionByName(_search_cells(visits, candidates, wanted)), wanted)
 
     ranked = "sort_array(collect_list(struct(distance, neighbour))).neighbour"
-    by_vector = queries.join(aggregate(found.groupBy("id"), {"nearest": ranked}), "id")
-    return points.join(by_vector.select("vector", "nearest"), "vector").selectExpr(
+    by_spot = queries.join(aggregate(found.groupBy("id"), {"nearest": ranked}), "id")
+    return points.join(by_spot.select("spot", "nearest"), "spot").selectExpr(
         "id", f"slice(array_remove(nearest, id), 1, {count}) AS neighbours"
     )
 
@@ -105,7 +106,8 @@ def _search_blocks(
 ) -> DataFrame:
     # Fresh column identities, because both sides may come from one table.
     names = [*block, "id", "vector"]
-    left, right = (side.select(*names).toDF(*names).groupBy(*block) for side in (queries, candidates))
+    sides = (side.select(*names).toDF(*names) for side in (queries, candidates))
+    left, right = (side.groupBy(*block) for side in sides)
     return left.cogroup(right).applyInArrow(
         lambda asking, offered: nearest_in_block(asking, offered, count),
         "id bigint, neighbour bigint, distance double",

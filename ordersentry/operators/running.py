@@ -57,7 +57,8 @@ def running_totals(
 
     def sliced(rows: DataFrame) -> DataFrame:
         placed = derive(rows, {"_place": place})
-        return with_search_position(placed, "_slice", cuts.scalar(), "_place", slices).drop("_place")
+        found = with_search_position(placed, "_slice", cuts.scalar(), "_place", slices)
+        return found.drop("_place")
 
     key_fields = dict(list(fields.items())[: len(keys)])
     same_group = [F.expr(f"{key} <=> {field}") for field, key in key_fields.items()]
@@ -104,7 +105,8 @@ def with_search_position(
     for power in reversed(range(max_length.bit_length())):
         step = 1 << power
         reached = F.get(ascending, F.expr(f"{name} + {step - 1}")) <= F.expr(value)
-        df = df.withColumn(name, F.when(reached, F.expr(f"{name} + {step}")).otherwise(F.expr(name)))
+        advanced = F.when(reached, F.expr(f"{name} + {step}")).otherwise(F.expr(name))
+        df = df.withColumn(name, advanced)
     return df
 
 

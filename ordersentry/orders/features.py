@@ -19,13 +19,14 @@ from ordersentry.functions.numbers import ratio_or_zero, steady
 from ordersentry.functions.sql import derive, double, flag, literal, only
 from ordersentry.functions.times import days_between, hours_between, time_literal
 from ordersentry.operators.quantiles import OrderStatistics
+from ordersentry.operators.running import fits_one_slice
 from ordersentry.orders.facts import FACTS, UNKNOWN_CATEGORY
 from ordersentry.orders.history import CATEGORY, CUSTOMER, DIMENSIONS, SELLER, history_tables
 from ordersentry.orders.labels import DELIVERY_OUTCOME, labelled_orders
 from ordersentry.settings import Settings
 from ordersentry.sources.schemas import ORDERS
 from ordersentry.sources.shop import MissingColumnsError, Shop
-from ordersentry.sources.storage import materialize
+from ordersentry.sources.storage import materialize_result
 
 TIME_FEATURES = {
     "purchase_year": f"year({PURCHASE_TIME})",
@@ -97,13 +98,10 @@ def _needed_after_row_features(names: Collection[str]) -> set[str]:
     return needed
 
 
-def with_features(
-    orders: DataFrame, names: Sequence[str], at_most: int | None = None, reused: bool = False
-) -> DataFrame:
+def with_features(orders: DataFrame, names: Sequence[str], at_most: int | None = None) -> DataFrame:
     """Exactly the named columns, from orders that have a target and the facts behind them.
 
-    Histories that ``orders`` already has are kept. ``at_most`` is a known upper bound on its
-    rows. Say ``reused`` if the result will be read more than once; it is then stored.
+    Histories that ``orders`` already has are kept. ``at_most`` is a known upper bound on its rows.
     """
     needed = _needed_after_row_features(names)
     orders = derive(orders, only(ROW_FEATURES, needed))
@@ -115,9 +113,7 @@ def with_features(
     joined = reduce(lambda left, right: left.join(right.drop(TARGET), ORDER_ID, "left"), tables)
     if cutoffs:
         joined = derive(joined, _cutoff_values(tables, cutoffs))
-    result = derive(joined, only(FINAL_FEATURES, names)).select(*names)
-    is_stored = bool(cutoffs) and len(tables) == 1
-    return materialize(result) if reused and not is_stored else result
+    return derive(joined, only(FINAL_FEATURES, names)).select(*names)
 
 
 def _cutoff_values(tables: Sequence[DataFrame], cutoffs: Mapping[str, tuple]) -> dict[str, str]:
@@ -139,14 +135,20 @@ def order_columns(
     """The named order columns, facts, features and histories of each labelled order.
 
     With ``include_open``, open orders come along with a null target. They enter no history,
-    total or quantile, so the labelled rows do not change. ``reused`` is as in ``with_features``.
+    total or quantile, so the labelled rows do not change. Say ``reused`` if the result will be
+    read more than once; it is then stored.
     """
     needed = _with_inputs(_needed_after_row_features(names), ROW_FEATURES)
     facts = [name for name in FACTS if name in needed]
     orders = labelled_orders(shop, *facts, include_open=include_open)
+    orders = derive(orders, only(DELIVERY_OUTCOME, names))
     has_history = any(dimension.rate in needed for dimension in DIMENSIONS)
     at_most = shop.row_count(ORDERS) if has_history else None
-    return with_features(derive(orders, only(DELIVERY_OUTCOME, names)), names, at_most, reused)
+
+    # Finding the cut-offs of few orders already leaves them in one stored table.
+    if not reused or (needed & CUTOFFS.keys() and fits_one_slice(at_most)):
+        return with_features(orders, names, at_most)
+    return materialize_result(shop.spark, lambda: with_features(orders, names, at_most))
 
 
 def featured_orders(shop: Shop, reused: bool = True) -> DataFrame:

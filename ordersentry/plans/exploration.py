@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordersentry.operators.cardinality import variable_groups
 from ordersentry.reports import insights, outcomes, profile, segments
 from ordersentry.session import map_concurrently, observed
-from ordersentry.sources.storage import local_table
+from ordersentry.sources.storage import local_table, scratch_scope
 from ordersentry.sources.workspace import Workspace
 
 _PROFILED_TABLES = ("item_level", "order_level", "featured")
@@ -21,6 +21,7 @@ def _in_reading_order(name: str, report: DataFrame) -> DataFrame:
     return report.orderBy(*map(F.desc, measures), *report.columns[:2])
 
 
+@scratch_scope()
 def explore(workspace: Workspace) -> DataFrame:
     """Write all reports from the stored stage tables; return each one's name and row count."""
     workspace.require(tables=["labelled", *_PROFILED_TABLES])

@@ -14,6 +14,7 @@ from ordersentry.orders.labels import LABEL_COLUMNS
 from ordersentry.plans import chain, data, exploration, training
 from ordersentry.settings import Settings
 from ordersentry.sources.shop import Shop
+from ordersentry.sources.storage import scratch_scope
 from ordersentry.sources.workspace import Workspace
 
 Folder = str | None
@@ -21,7 +22,8 @@ Folder = str | None
 
 def _with_model_inputs(spark: SparkSession, data_dir: str, output_dir: Folder) -> Workspace:
     workspace = Workspace(spark, output_dir)
-    data.prepare(workspace, featured=featured_orders(Shop.from_parquet(spark, data_dir)))
+    with scratch_scope():
+        data.prepare(workspace, featured=featured_orders(Shop.from_parquet(spark, data_dir)))
     return workspace
 
 
@@ -46,8 +48,9 @@ def build_featured_orders(
     spark: SparkSession, data_dir: str, output_dir: Folder = None
 ) -> DataFrame:
     """Store and return the featured table: every labelled order with its target and features."""
-    featured = featured_orders(Shop.from_parquet(spark, data_dir), reused=False)
-    return Workspace(spark, output_dir).write_table("featured", featured)
+    shop, workspace = Shop.from_parquet(spark, data_dir), Workspace(spark, output_dir)
+    with scratch_scope():
+        return workspace.write_table("featured", featured_orders(shop, reused=False))
 
 
 def prepare_model_inputs(

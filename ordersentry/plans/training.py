@@ -26,6 +26,7 @@ from ordersentry.plans.data import feature_names
 from ordersentry.serving.model import RiskModel
 from ordersentry.session import concurrently
 from ordersentry.settings import Settings
+from ordersentry.sources.storage import scratch_scope
 from ordersentry.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -41,7 +42,7 @@ def train_and_save(
     name: str = "logistic_regression",
     settings: Settings = Settings(),
 ) -> ModelInputs:
-    """The short way to a saved model: fit one classifier and take its best test threshold for F2."""
+    """The short way to a saved model: one classifier, at its best test threshold for F2."""
     inputs = ModelInputs.prepare(featured, settings)
     model = CLASSIFIERS[name].fit(TrainingSet.of(inputs.train, inputs.train_counts), settings.seed)
     sweep = threshold_sweep(score_table(inputs.test, {name: model}), [MODEL])
@@ -51,6 +52,7 @@ def train_and_save(
     return inputs
 
 
+@scratch_scope()
 def tune(
     workspace: Workspace, settings: Settings = Settings(), space: SearchSpace = SearchSpace()
 ) -> DataFrame:
@@ -59,7 +61,8 @@ def tune(
     train, held_out = workspace.table("train"), workspace.table("test")
     if settings.tune_on == "validation":
         train, held_out = validation_split(train, workspace.table("train_full"), settings)
-    trials = workspace.write_table("trials", search(TrainingSet.of(train), held_out, settings, space))
+    trials = search(TrainingSet.of(train), held_out, settings, space)
+    trials = workspace.write_table("trials", trials)
     best = trials.where("is_best").select(*TUNED_SETTINGS).first()
     workspace.write_document("best_trial", best.asDict())
     return trials
@@ -75,6 +78,7 @@ def with_tuned_settings(
     return {**classifiers, TUNED_MODEL: Boosted(**workspace.document("best_trial"))}
 
 
+@scratch_scope()
 def benchmark(
     workspace: Workspace, settings: Settings = Settings(), classifiers: Classifiers = CLASSIFIERS
 ) -> DataFrame:
@@ -110,6 +114,7 @@ def benchmark(
     return results
 
 
+@scratch_scope()
 def validate(
     workspace: Workspace, settings: Settings = Settings(), classifiers: Classifiers = CLASSIFIERS
 ) -> DataFrame:
@@ -120,6 +125,7 @@ def validate(
     return folds
 
 
+@scratch_scope()
 def explain(
     workspace: Workspace, settings: Settings = Settings(), classifiers: Classifiers = CLASSIFIERS
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from ordersentry.functions.numbers import percent, ratio
 from ordersentry.functions.sql import aggregate, as_cells, derive, element, literal
 from ordersentry.functions.text import display_name
 from ordersentry.orders.facts import UNKNOWN_CATEGORY
+from ordersentry.reports.segments import MIN_RANKED_ORDERS
 from ordersentry.sources.storage import local_table
 
 SEGMENT_FACTS = ("main_product_category", "customer_state", "main_seller_id")
@@ -26,14 +27,20 @@ BRIEFING_DIMENSIONS = {
     "state": ("customer_state", 0),
     "seller": ("main_seller_id", 20),
 }
+CHART_DIMENSIONS = {
+    "category": ("main_product_category", MIN_RANKED_ORDERS),
+    "state": ("customer_state", MIN_RANKED_ORDERS),
+}
+
+_RANKED_COLUMNS = ("dimension", "risk_rank", "segment", "total_orders", "risk_rate")
 
 Dimensions = Mapping[str, tuple[str, int]]
 
 
-def _segment_cells(orders: DataFrame, dimensions: Dimensions) -> DataFrame:
+def _segment_cells(orders: DataFrame, dimensions: Dimensions, keep_null: bool = False) -> DataFrame:
     segments = as_cells((segment for segment, _ in dimensions.values()), "string")
     cells = orders.selectExpr(segments, "1 AS orders", f"{TARGET} AS problems")
-    return cells.where("value IS NOT NULL")
+    return cells if keep_null else cells.where("value IS NOT NULL")
 
 
 def _riskiest(cells: DataFrame, dimensions: Dimensions, top: int) -> DataFrame:
@@ -49,7 +56,7 @@ def _riskiest(cells: DataFrame, dimensions: Dimensions, top: int) -> DataFrame:
         f"{ratio('problems', 'total_orders')} AS risk_rate",
     )
     # Spark cuts each partition down to its own top rows before this window shuffles.
-    rank = "row_number() OVER (PARTITION BY dimension ORDER BY risk_rate DESC, segment)"
+    rank = "row_number() OVER (PARTITION BY dimension ORDER BY risk_rate DESC, segment NULLS LAST)"
     return derive(rates, {"risk_rank": rank}).where(f"risk_rank <= {top}")
 
 
@@ -73,7 +80,13 @@ def risk_briefing(orders: DataFrame, top: int = 5) -> DataFrame:
         orders.sparkSession, [(0, "all", 0, 0)], "slot int, value string, orders int, problems int"
     )
     ranked = _riskiest(cells.unionByName(no_orders), BRIEFING_DIMENSIONS, top)
-    return ranked.select("dimension", "risk_rank", "segment", "total_orders", "risk_rate")
+    return ranked.select(*_RANKED_COLUMNS)
+
+
+def top_risk_chart(orders: DataFrame, top: int = 15) -> DataFrame:
+    """The top of the category and state risk reports, unknown category and state included."""
+    cells = _segment_cells(orders, CHART_DIMENSIONS, keep_null=True)
+    return _riskiest(cells, CHART_DIMENSIONS, top).select(*_RANKED_COLUMNS)
 
 
 def headline_figures(orders: DataFrame) -> DataFrame:

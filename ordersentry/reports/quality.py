@@ -65,7 +65,7 @@ def source_quality(shop: Shop) -> DataFrame:
 
 
 def load_audit(shop: Shop) -> DataFrame:
-    """Rows against distinct orders at both grains, which exposes fan-out, and the reference date."""
+    """Rows against distinct orders at both grains, which shows fan-out, and the reference date."""
     moment = grains.reference_date(shop.validate().table(ORDERS))
     tables = {"item_level": grains.item_level(shop), "order_level": grains.order_level(shop)}
     counts = _by_table({name: grains.grain_counts(table) for name, table in tables.items()})

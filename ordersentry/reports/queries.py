@@ -105,6 +105,11 @@ def customer_state_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.customer_state_risk(orders, shop.row_count(ORDERS))
 
 
+def top_risk_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen riskiest categories and customer states among those with 100 orders or more."""
+    return dashboard.top_risk_chart(_orders(spark, data_dir, CATEGORY.key, "customer_state"))
+
+
 def payment_type_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The problem rate of each combination of payment types with at least 10 orders."""
     return segments.payment_type_risk(_orders(spark, data_dir, "payment_type"))
@@ -183,6 +188,12 @@ def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.outlier_summary(featured, variable_groups(featured))
 
 
+def profile_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty featured columns with the most nulls, and the twenty with the most outliers."""
+    featured = _featured(spark, data_dir)
+    return profile.highlights(featured, variable_groups(featured))
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlations among the numeric features and the target."""
     featured = _featured(spark, data_dir)

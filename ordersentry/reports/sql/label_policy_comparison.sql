@@ -2,7 +2,8 @@
 WITH marks AS (
     SELECT problematic_order,
            label_problematic_status AS status,
-           greatest(label_problematic_status, label_severe_delivery_delay) AS status_or_severe_delay,
+           greatest(label_problematic_status, label_severe_delivery_delay)
+               AS status_or_severe_delay,
            (s.risk_score >= 2)::INT AS risk_score
     FROM label_signals s
 )

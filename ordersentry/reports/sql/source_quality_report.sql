@@ -1,7 +1,8 @@
 -- uses: export_cells
 SELECT table_name, column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
        CASE WHEN regexp_matches(column_name, '_(date|at|timestamp)$') THEN
-           count(value) - count(try_strptime(value, '%Y-%m-%d %H:%M:%S')) FILTER (length(value) = 19)
+           count(value)
+           - count(try_strptime(value, '%Y-%m-%d %H:%M:%S')) FILTER (length(value) = 19)
        END AS bad_time_count,
        CASE WHEN column_name = CASE table_name WHEN 'shop_customers' THEN 'customer_id'
                                                WHEN 'shop_products' THEN 'product_id'

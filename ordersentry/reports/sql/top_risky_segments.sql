@@ -1,6 +1,7 @@
 -- uses: segment_totals
 SELECT dimension,
-       row_number() OVER (PARTITION BY dimension ORDER BY risk_rate DESC, segment)::INT AS risk_rank,
+       row_number() OVER (PARTITION BY dimension ORDER BY risk_rate DESC, segment)::INT
+           AS risk_rank,
        segment,
        CASE WHEN dimension = 'category' THEN replace(array_to_string(
            [if(regexp_matches(segment[i - 1], '\pL'), lower(segment[i]), upper(segment[i]))

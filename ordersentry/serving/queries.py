@@ -35,7 +35,9 @@ def _rule_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_columns(Shop.from_parquet(spark, data_dir), [ORDER_ID, TARGET, *reasons.INPUTS])
 
 
-def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Check every request for the model features and quarantine the bad ones with reasons."""
     deliveries = read_table(spark, data_dir, "score_requests")
     checked = scoring.triage_requests(deliveries, MODEL_FEATURES, Workspace(spark, output_dir))

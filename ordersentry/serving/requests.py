@@ -35,7 +35,8 @@ def check_requests(deliveries: DataFrame, features: Sequence[str]) -> DataFrame:
     shape = "body array<struct<input_data: map<string, string>>>, closed boolean"
     parsed = derive(requests, {"_parsed": f"from_json({envelope}, '{shape}', {_STRICT_JSON})"})
     is_complete = "_parsed.closed AND size(_parsed.body) = 1"
-    keyed = derive(parsed, {"_keys": f"IF({is_complete}, map_keys(_parsed.body[0].input_data), NULL)"})
+    keys = f"IF({is_complete}, map_keys(_parsed.body[0].input_data), NULL)"
+    keyed = derive(parsed, {"_keys": keys})
 
     required = f"array({', '.join(map(literal, features))})"
     reasons = {

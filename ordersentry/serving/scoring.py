@@ -10,7 +10,7 @@ from ordersentry.orders.labels import IS_OPEN
 from ordersentry.serving.model import SCORE_COLUMNS, RiskModel
 from ordersentry.serving.requests import IS_ACCEPTED, check_requests, with_request_features
 from ordersentry.session import concurrently
-from ordersentry.sources.storage import temporarily_stored
+from ordersentry.sources.storage import materialize, scratch_scope
 from ordersentry.sources.workspace import Workspace
 
 PREDICTION_LOG = "prediction_log"
@@ -24,41 +24,46 @@ def triage_requests(deliveries: DataFrame, features: list[str], workspace: Works
     return workspace.write_table("checked_requests", checked.selectExpr("*", outcome), "outcome")
 
 
+def _log_entries(accepted: DataFrame, model: RiskModel) -> DataFrame:
+    return model.score(with_request_features(accepted, model.features)).selectExpr(
+        "request_id AS log_id",
+        "request_id",
+        "received_at",
+        f"{literal(model.name)} AS model_version",
+        "get_json_object(request_body, '$.input_data') AS input_data",
+        *SCORE_COLUMNS,
+        "convert_timezone('UTC', localtimestamp()) AS created_at",
+    )
+
+
+@scratch_scope()
 def serve_requests(deliveries: DataFrame, model: RiskModel, workspace: Workspace) -> None:
     """Score the acceptable requests into the prediction log and quarantine the others.
 
     Both tables only grow, and a request that one already holds is not added again. The job can
     therefore be repeated after any failure, and late or repeated deliveries do no harm.
     """
-    with temporarily_stored(check_requests(deliveries, model.features)) as checked:
-        # Copies of a request share their time, so only this span of the tables can hold any.
-        first, last = checked.selectExpr("string(min(received_at))", "string(max(received_at))").first()
-        span = f"received_at BETWEEN {time_literal(first)} AND {time_literal(last)}"
-
-        def unseen(requests: DataFrame, table: str) -> DataFrame:
-            seen = workspace.appended_table(table)
-            if seen is None:
-                return requests
-            return requests.join(seen.where(span).select("request_id"), "request_id", "left_anti")
-
-        def log() -> None:
-            accepted = unseen(checked.where(IS_ACCEPTED), PREDICTION_LOG)
-            entries = model.score(with_request_features(accepted, model.features)).selectExpr(
-                "request_id AS log_id",
-                "request_id",
-                "received_at",
-                f"{literal(model.name)} AS model_version",
-                "get_json_object(request_body, '$.input_data') AS input_data",
-                *SCORE_COLUMNS,
-                "convert_timezone('UTC', localtimestamp()) AS created_at",
-            )
-            workspace.append_table(PREDICTION_LOG, entries)
-
-        def quarantine() -> None:
-            rejected = unseen(checked.where(f"NOT ({IS_ACCEPTED})"), QUARANTINE)
-            workspace.append_table(QUARANTINE, rejected.drop("deliveries"))
-
-        concurrently(deliveries.sparkSession, [log, quarantine])
+    checked = materialize(check_requests(deliveries, model.features))
+
+    # Copies of a request share their time, so only this span of the tables can hold any.
+    span = checked.selectExpr("string(min(received_at))", "string(max(received_at))").first()
+    in_span = f"received_at BETWEEN {' AND '.join(map(time_literal, span))}"
+
+    def unseen(condition: str, table: str) -> DataFrame:
+        requests, seen = checked.where(condition), workspace.appended_table(table)
+        if seen is None:
+            return requests
+        return requests.join(seen.where(in_span).select("request_id"), "request_id", "left_anti")
+
+    def log() -> None:
+        accepted = unseen(IS_ACCEPTED, PREDICTION_LOG)
+        workspace.append_table(PREDICTION_LOG, _log_entries(accepted, model))
+
+    def quarantine() -> None:
+        rejected = unseen(f"NOT ({IS_ACCEPTED})", QUARANTINE)
+        workspace.append_table(QUARANTINE, rejected.drop("deliveries"))
+
+    concurrently(deliveries.sparkSession, [log, quarantine])
 
 
 def logged_scores(workspace: Workspace) -> DataFrame:
@@ -75,6 +80,7 @@ def score_orders(
     return workspace.write_table("scored_orders", scored)
 
 
+@scratch_scope()
 def review_queue(featured: DataFrame, model: RiskModel, workspace: Workspace) -> DataFrame:
     """Score the open orders of a featured table and store them, numbered riskiest first."""
     scores = model.score(featured.where(IS_OPEN)).select(ORDER_ID, "order_status", *SCORE_COLUMNS)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM never compiles larger methods, which seventy-column projections easily become.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -43,7 +45,8 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable], width: int = 8)
     if len(jobs) <= 1:
         return [job() for job in jobs]
     with ThreadPoolExecutor(width) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = map(inheritable_thread_target(spark), jobs)
+        futures = [pool.submit(copy_context().run, job) for job in inheriting]
         try:
             return [future.result() for future in futures]
         finally:

@@ -52,5 +52,7 @@ class Settings:
             raise ValueError("train_start must lie before train_end")
         if not 0 < self.test_share < 1:
             raise ValueError("test_share must lie between 0 and 1")
+        if (self.resampling, self.tune_on) == ("smote", "validation"):
+            raise ValueError("Synthetic rows would leak a validation slice into the fit")
         if self.folds < 2 or self.trials < 1:
             raise ValueError("At least two folds and one trial are needed")

@@ -28,7 +28,8 @@ def read_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFr
     if line_breaks:
         # Left to guess the end of a record, Spark would also rewrite CRLF inside quoted values.
         header = spark.read.text(path, lineSep="\n").first()
-        reader = reader.option("lineSep", "\r\n" if header and header.value.endswith("\r") else "\n")
+        uses_crlf = header is not None and header.value.endswith("\r")
+        reader = reader.option("lineSep", "\r\n" if uses_crlf else "\n")
     table = reader.csv(path)
     return derive(table, {name: f"nullif({quoted(name)}, '')" for name in table.columns})
 

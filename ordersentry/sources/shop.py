@@ -66,7 +66,7 @@ class Shop:
         return cls(spark, frames.__getitem__)
 
     def raw(self, export: Export) -> DataFrame:
-        """The export as given. Fails with the table and column names if a required one is absent."""
+        """The export as given. Fails with the names of absent required columns."""
         if export.name not in self._opened:
             table = self._open_export(export.name)
             missing = [column for column in export.required if column not in table.columns]

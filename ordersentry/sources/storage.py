@@ -3,8 +3,9 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ _SCRATCH_FORMAT = {
     "parquet.size.statistics.enabled": "false",
 }
 
+_SCOPE_FOLDERS: ContextVar[list] = ContextVar("scratch_scope")
+
 
 def child(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be a URI."""
@@ -75,18 +78,30 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty shared folder that is removed when the application ends."""
+    """Make a new, empty shared folder. It lasts for its ``scratch_scope``, or the application."""
     path = child(checkpoint_folder(spark), f"ordersentry-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _SCOPE_FOLDERS.get([]).append((file_system, location))
     return path
 
 
-def _store_in(folder: str, df: DataFrame) -> DataFrame:
-    path = child(folder, "table")
-    df.write.options(**_SCRATCH_FORMAT).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within this block, or decorated function, when it ends.
+
+    Stages and micro-batches use it, so a long-lived application does not pile up scratch tables.
+    """
+    made = []
+    outer = _SCOPE_FOLDERS.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE_FOLDERS.reset(outer)
+        for file_system, location in made:
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -94,22 +109,16 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Later passes read only the columns they need, and losing an executor loses none of it.
     """
-    return _store_in(scratch_folder(df.sparkSession), df)
+    return materialize_result(df.sparkSession, lambda: df)
 
 
-@contextmanager
-def temporarily_stored(df: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the scratch folder made here is removed when the block ends.
-
-    This suits streams, which would otherwise leave one table per batch.
-    """
-    folder = scratch_folder(df.sparkSession)
-    try:
-        yield _store_in(folder, df)
-    finally:
-        file_system, location = _locate(df.sparkSession, folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the scratch tables it made on the way."""
+    path = child(scratch_folder(spark), "table")
+    with scratch_scope():
+        df = build()
+        df.write.options(**_SCRATCH_FORMAT).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def write_parquet(df: DataFrame, path: str, *partition_by: str) -> None:

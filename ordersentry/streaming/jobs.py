@@ -141,12 +141,16 @@ def track_history_totals(
 
     def add(orders: DataFrame, batch_id: int) -> None:
         # Only the lines and customers of this batch's orders are grouped and joined.
-        frames = {ORDERS.name: orders, PRODUCTS.name: shop.raw(PRODUCTS)}
-        for export in (ITEMS, CUSTOMERS):
-            wanted = orders.select(export.key).distinct()
-            frames[export.name] = wanted.join(shop.raw(export), export.key)
+        buyers = orders.select(CUSTOMERS.key).distinct()
+        frames = {
+            ORDERS.name: orders,
+            ITEMS.name: shop.raw(ITEMS).join(orders.select(ORDER_ID), ORDER_ID, "left_semi"),
+            CUSTOMERS.name: shop.raw(CUSTOMERS).join(buyers, CUSTOMERS.key, "left_semi"),
+            PRODUCTS.name: shop.raw(PRODUCTS),
+        }
         labelled = labelled_orders(Shop.from_frames(orders.sparkSession, frames), *HISTORY_KEYS)
-        changes = labelled.selectExpr(segments, "1 AS order_count", f"{TARGET} AS problematic_count")
+        counts = ("1 AS order_count", f"{TARGET} AS problematic_count")
+        changes = labelled.selectExpr(segments, *counts)
         totals.upsert(changes.where("segment IS NOT NULL"), batch_id)
 
     writer = feed.read(workspace, ORDERS.raw_schema).writeStream.foreachBatch(add)

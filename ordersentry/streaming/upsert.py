@@ -4,14 +4,16 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordersentry.functions.sql import aggregate, derive, one_of
+from ordersentry.functions.sql import aggregate, derive
 from ordersentry.sources.storage import (
     child,
     exists,
     is_complete,
     local_table,
-    temporarily_stored,
+    materialize,
+    scratch_scope,
     write_parquet,
 )
 
@@ -41,20 +43,20 @@ class MergedTable:
         The merged buckets are first staged whole under the batch's id, and only then replace
         the current ones. A repeat that finds its staged copy complete just publishes it again.
         """
-        spark, staged = changes.sparkSession, child(self.folder, "staged")
-        batch = f"batch={batch_id}"
+        spark, batch = changes.sparkSession, f"batch={batch_id}"
+        staged, current = child(self.folder, "staged"), child(self.folder, "current")
         if not (is_complete(spark, staged) and exists(spark, child(staged, batch))):
-            with temporarily_stored(self._merged(changes)) as news:
-                touched = [row.bucket for row in news.select("bucket").distinct().collect()]
-                if not touched:
-                    return
-                current = self._read(spark, "current").where(one_of("bucket", touched))
-                merged = self._merged(current.unionByName(news).repartition(self.buckets, *self.keys))
-                write_parquet(derive(merged, {"batch": f"{batch_id}L"}), staged, "batch", "bucket")
+            with scratch_scope():
+                merged = derive(self._touched_buckets(changes), {"batch": f"{batch_id}L"})
+                write_parquet(merged, staged, "batch", "bucket")
         writer = self._read(spark, "staged", batch).write.partitionBy("bucket")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            child(self.folder, "current"), mode="overwrite"
-        )
+        writer.option("partitionOverwriteMode", "dynamic").parquet(current, mode="overwrite")
+
+    def _touched_buckets(self, changes: DataFrame) -> DataFrame:
+        news = materialize(self._merged(changes))
+        touched = [row.bucket for row in news.select("bucket").distinct().collect()]
+        current = self._read(changes.sparkSession, "current").where(F.col("bucket").isin(touched))
+        return self._merged(current.unionByName(news).repartition(self.buckets, *self.keys))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         # The same hash as Spark's partitioning, so that each task writes a single bucket.

@@ -42,7 +42,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         if pa.types.is_floating(wanted.type):
             assert found.is_null().equals(wanted.is_null()), name
             np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-11, err_msg=name)
-        else:
+        elif not found.equals(wanted):
             assert found.to_pylist() == wanted.to_pylist(), name
 
 

@@ -52,7 +52,8 @@ def test_estimates_hold_for_tied_crowded_and_one_sided_scores(spark):
         "no_negatives": (labels[:50] * 0 + 1, smooth[:50]),
     }
     frame = pd.concat(
-        pd.DataFrame({"model_name": name, "y_true": y, "y_proba": p}) for name, (y, p) in cases.items()
+        pd.DataFrame({"model_name": name, "y_true": y, "y_proba": p})
+        for name, (y, p) in cases.items()
     )
     scores = spark.createDataFrame(pa.Table.from_pandas(frame, preserve_index=False))
     keys = ["model_name"]

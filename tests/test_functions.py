@@ -12,7 +12,8 @@ def evaluate(spark, expressions) -> list:
 
 
 def test_literals_come_back_unchanged(spark):
-    values = ["it's", "back\\slash\\", "${spark.master}", "two\nlines", "", "é\U0001f9f8", "\\u0041"]
+    values = ["it's", "back\\slash\\", "${spark.master}", "two\nlines"]
+    values += ["", "é\U0001f9f8", "\\u0041"]
     values += [0.1, 1e-300, -2.5e17, float("inf"), 7, True, None]
     assert evaluate(spark, map(sql.literal, values)) == values
 

@@ -26,7 +26,8 @@ from tests.support import assert_same_rows, by_key, pairwise_auc, run_sql, sampl
 
 def loss_gradient(x: np.ndarray, y: np.ndarray, coefficients, intercept: float) -> np.ndarray:
     """The gradient of the class-balanced log loss plus half the squared coefficients."""
-    errors = len(y) / (2 * np.bincount(y)[y]) * (1 / (1 + np.exp(-x @ coefficients - intercept)) - y)
+    weights = len(y) / (2 * np.bincount(y)[y])
+    errors = weights * (np.exp(-np.logaddexp(0, -x @ coefficients - intercept)) - y)
     return np.append(x.T @ errors + coefficients, errors.sum())
 
 
@@ -76,7 +77,8 @@ def test_a_shortened_model_equals_a_shorter_fit(spark, inputs, training_set):
     longer = Boosted(7, 2, 0.2, row_share=0.7, feature_share=0.7)
     shortened = tuning.first_trees(spark, longer.fit(training_set, 42), 4)
     shorter = replace(longer, tree_count=4).fit(training_set, 42)
-    assert_same_rows(*(score_table(inputs.test, {"m": m}, "order_id") for m in (shortened, shorter)))
+    scores = (score_table(inputs.test, {"m": m}, "order_id") for m in (shortened, shorter))
+    assert_same_rows(*scores)
 
 
 @pytest.mark.parametrize("count", [1, 7, 50])
@@ -93,7 +95,8 @@ def test_proposals_are_distinct_and_within_range(count):
 def test_a_validation_slice_is_kept_out_of_the_fit(inputs):
     parts = tuning.validation_split(inputs.train, inputs.train_full, Settings())
     fitted, judged, test = (
-        {row.order_id for row in rows.select("order_id").collect()} for rows in (*parts, inputs.test)
+        {row.order_id for row in rows.select("order_id").collect()}
+        for rows in (*parts, inputs.test)
     )
     assert fitted and len(judged) == pytest.approx(0.8 * len(test), abs=2)
     assert not fitted & judged and not (fitted | judged) & test
@@ -102,7 +105,8 @@ def test_a_validation_slice_is_kept_out_of_the_fit(inputs):
 def assert_is_the_minimum(effects, frame: pd.DataFrame, names: list[str]) -> None:
     terms, x = by_key(effects, "term"), frame[names].fillna(0).to_numpy()
     coefficients = np.array([terms[name].coefficient for name in names])
-    gradient = loss_gradient(x, frame[TARGET].to_numpy(), coefficients, terms["intercept"].coefficient)
+    intercept = terms["intercept"].coefficient
+    gradient = loss_gradient(x, frame[TARGET].to_numpy(), coefficients, intercept)
     assert np.abs(gradient).max() < 1e-4
     assert len(terms) == len(names) + 1 and terms["intercept"].importance is None
     importances = np.abs(coefficients * (x - x.mean(axis=0))).mean(axis=0)

@@ -67,7 +67,9 @@ def test_draws_repeat_for_rows_in_any_order(spark, vectors):
     rows = [(f"o{n}", vector) for n, vector in enumerate(vectors[:20].tolist())]
     runs = [
         smote.synthesize(
-            local_table(spark, ordered, "order_id string, vector array<double>"), {0: 400, 1: 20}, 42
+            local_table(spark, ordered, "order_id string, vector array<double>"),
+            counts={0: 400, 1: 20},
+            seed=42,
         )
         for ordered in (rows, rows[::-1])
     ]

@@ -16,7 +16,12 @@ def rows():
     draw = random.Random(1)
     keys = ["hot"] * 6 + [None] * 2 + list("abcd")
     return [
-        (n, draw.choice([*keys, f"lone{n}"]), draw.choice([5, 5, 5, None, n]), draw.choice([0, 3, None]))
+        (
+            n,
+            draw.choice([*keys, f"lone{n}"]),
+            draw.choice([5, 5, 5, None, n]),
+            draw.choice([0, 3, None]),
+        )
         for n in range(900)
     ]
 

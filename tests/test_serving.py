@@ -48,7 +48,10 @@ def test_statuses_and_reasons(spark):
     }
     sent = deliveries(spark, dict(enumerate(cases)))
     checked = by_key(requests.check_requests(sent.union(sent), ["b", "a"]), "request_id")
-    found = {r.request_body: (r.status, r.missing_columns, r.extra_columns) for r in checked.values()}
+    found = {
+        row.request_body: (row.status, row.missing_columns, row.extra_columns)
+        for row in checked.values()
+    }
     assert found == cases
     assert {row.deliveries for row in checked.values()} == {2}
 
@@ -76,7 +79,8 @@ def test_exported_payloads_score_like_their_orders(spark, inputs, saved_model):
     assert not orders
     parsed = requests.with_request_features(payloads, MODEL_FEATURES)
     assert_same_rows(
-        *(saved_model.score(t).select("order_id", "risk_probability") for t in (parsed, inputs.rows))
+        saved_model.score(parsed).select("order_id", "risk_probability"),
+        saved_model.score(inputs.rows).select("order_id", "risk_probability"),
     )
 
 

@@ -9,6 +9,7 @@ import pytest
 from ordersentry import Shop, Workspace
 from ordersentry.plans import data
 from ordersentry.reports.quality import column_sizes
+from ordersentry.session import map_concurrently
 from ordersentry.sources import storage
 from ordersentry.sources.csv_files import read_csv, write_csv
 from ordersentry.sources.schemas import EXPORTS, ORDERS, PAYMENTS, REVIEWS
@@ -20,7 +21,8 @@ from tests.support import assert_same_rows, by_key
 @pytest.mark.parametrize("record_end", ["\n", "\r\n"])
 def test_csv_text_survives_unchanged(spark, tmp_path, record_end):
     # Made-up values that each break a careless CSV reader.
-    values = ["a,b", 'say "hi"', "c:\\", '\\"', "x\ny", "x\r\ny", "\r", " pad ", "#1", "\U0001f9f8é"]
+    values = ["a,b", 'say "hi"', "c:\\", '\\"', "x\ny", "x\r\ny", "\r", " pad "]
+    values += ["#1", "\U0001f9f8é"]
     values += ["007", "1e5", "null", 'long "line"\r\n' * 3000]
     cells = ['"' + value.replace('"', '""') + '"' for value in values] + ['""', ""]
     lines = ["text,n", *(f"{cell},{n}" for n, cell in enumerate(cells)), ""]
@@ -111,9 +113,17 @@ def test_only_a_local_session_gets_a_temporary_folder():
         storage.checkpoint_folder(session_stub("yarn", {}))
 
 
-def test_a_temporary_table_lies_in_the_shared_folder_and_goes_away(spark):
-    with storage.temporarily_stored(spark.range(3)) as table:
-        file = table.inputFiles()[0]
-        assert table.count() == 3
-        assert storage.checkpoint_folder(spark).removeprefix("file:") in file
-    assert not storage.exists(spark, file)
+def test_a_scope_removes_only_the_scratch_tables_made_in_it(spark):
+    outside = storage.materialize(spark.range(2))
+    with storage.scratch_scope():
+        inside = map_concurrently(spark, storage.materialize, [outside, spark.range(3)])
+        files = [table.inputFiles()[0] for table in inside]
+        assert [table.count() for table in inside] == [2, 3]
+    assert all(storage.checkpoint_folder(spark).removeprefix("file:") in file for file in files)
+    assert not any(storage.exists(spark, file) for file in files)
+    assert outside.count() == 2
+
+
+def test_a_result_outlives_the_scratch_tables_behind_it(spark):
+    result = storage.materialize_result(spark, lambda: storage.materialize(spark.range(3)))
+    assert result.count() == 3
