@@ -10,6 +10,7 @@ rows, three a billion, and four a trillion; repeated values only shorten the sea
 import math
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -139,9 +140,14 @@ class OrderStatistics:
         return {each: finer[index] for index, each in enumerate(bins)}
 
 
+def _position(count: int, probability: float) -> Fraction:
+    # With floats, a quantile that lies exactly on a rank could fall just beside it.
+    return Fraction(str(probability)) * (count - 1)
+
+
 def quantile_ranks(count: int, probability: float) -> tuple[int, ...]:
     """The ranks, from 0, between which a quantile of ``count`` values lies."""
-    position = probability * (count - 1)
+    position = _position(count, probability)
     return (math.floor(position), math.ceil(position)) if count else ()
 
 
@@ -149,5 +155,5 @@ def interpolate(values: Mapping[int, float], count: int, probability: float) ->
     """A quantile, given the values at its ``quantile_ranks``."""
     if not count:
         return None
-    lower, upper = quantile_ranks(count, probability)
-    return values[lower] + (values[upper] - values[lower]) * (probability * (count - 1) - lower)
+    lower, upper = (values[rank] for rank in quantile_ranks(count, probability))
+    return lower + (upper - lower) * float(_position(count, probability) % 1)
