@@ -1,30 +1,30 @@
 """ROC-AUC and average precision: how well scores order problems before normal orders.
 
-Score tables have ``y_true`` (0 or 1), ``y_proba`` and any grouping columns.
+Score tables have ``y_true`` (0 or 1), ``y_proba`` (from 0 to 1) and non-null grouping columns.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ordersentry.functions.confusion import METRICS
 from ordersentry.functions.numbers import ratio, ratio_or_zero
-from ordersentry.functions.sql import aggregate, derive, double
-from ordersentry.operators.running import running_totals, with_search_position
+from ordersentry.functions.sql import aggregate, derive, double, union_all
+from ordersentry.operators.running import running_totals
 from ordersentry.sources.storage import materialize
 
 DEFAULT_THRESHOLD = 0.5
-SCORE_BANDS = 2048
+
+SCORE_BANDS = 4096
+MAX_ERRORS = {"roc_auc": 0.001, "pr_auc": 0.005}
 
 _CLASS_COUNTS = {"pos": "count_if(y_true = 1)", "neg": "count_if(y_true <> 1)"}
+_ABOVE = {"pos_above": "pos", "neg_above": "neg"}
 
 
-def _descending(
-    levels: DataFrame, keys: Sequence[str], level: str, at_most: int | None
-) -> DataFrame:
-    above = {"pos_above": "pos", "neg_above": "neg"}
-    return running_totals(levels, keys, [f"-{level}"], above, at_most=at_most)
+def _precision(pos: str, neg: str) -> str:
+    """The precision after all higher scores and this many further positives and negatives."""
+    return ratio(f"pos_above + {pos}", f"pos_above + {pos} + neg_above + {neg}")
 
 
 def _areas(precision: str) -> dict[str, str]:
@@ -35,9 +35,6 @@ def _areas(precision: str) -> dict[str, str]:
     }
 
 
-_TIED_PRECISION = "((pos_above + pos) / (pos_above + pos + neg_above + neg))"
-
-
 def score_metrics(
     scores: DataFrame,
     keys: Sequence[str],
@@ -50,6 +47,7 @@ def score_metrics(
     ``at_most`` is a known upper bound on the rows of ``scores``.
     """
     levels = aggregate(scores.groupBy(*keys, "y_proba"), _CLASS_COUNTS)
+    ranked = running_totals(levels, keys, ["-y_proba"], _ABOVE, at_most=at_most)
     flagged = f"y_proba >= {double(threshold)}"
     counts = {
         "tp": f"sum(IF({flagged}, pos, 0))",
@@ -57,31 +55,52 @@ def score_metrics(
         "fn": f"sum(IF({flagged}, 0, pos))",
         "tn": f"sum(IF({flagged}, 0, neg))",
     }
-    areas = _areas(_TIED_PRECISION)
-    totals = aggregate(_descending(levels, keys, "y_proba", at_most).groupBy(*keys), counts | areas)
+    areas = _areas(_precision("pos", "neg"))
+    totals = aggregate(ranked.groupBy(*keys), counts | areas)
     return derive(totals, METRICS).select(*keys, *counts, *METRICS, *areas)
 
 
 def estimated_ranking_metrics(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """ROC-AUC and average precision from two scans, without shuffling or sorting the scores.
+    """ROC-AUC and average precision within ``MAX_ERRORS``, without sorting the scores.
 
-    Quantiles of the positives' scores cut each group into bands, and scores equal to a cut form
-    a band of their own. Only the order inside a band is unknown, and such a band holds about
-    ``1 / SCORE_BANDS`` of the positives, however tied or crowded the scores are. That keeps
-    ROC-AUC within 0.0005 and average precision within 0.01.
+    One scan counts both classes in bands of equal width. Only the order inside a band is
+    unknown, and its best and worst case bound the error. Where scores crowd so closely that the
+    bound is too wide, a further scan splits the bands that are to blame.
     """
-    shares = ", ".join(double(step / SCORE_BANDS) for step in range(SCORE_BANDS + 1))
-    sketch = f"percentile_approx(y_proba, array({shares}), {8 * SCORE_BANDS})"
-    positives = scores.where("y_true = 1")
-    edges = aggregate(positives.groupBy(*keys), {"cuts": f"array_distinct({sketch})"})
-
-    placed = scores.join(materialize(edges), list(keys), "left")
-    placed = with_search_position(placed, "passed", F.col("cuts"), "y_proba", SCORE_BANDS + 1)
-    banded = derive(placed, {"band": "2 * passed - IF(get(cuts, passed - 1) = y_proba, 1, 0)"})
-    bands = aggregate(banded.groupBy(*keys, "band"), _CLASS_COUNTS)
-
-    halfway = "pos_above + (pos + 1) / 2D"
-    mixed_precision = f"({halfway}) / ({halfway} + neg_above + neg / 2D)"
-    areas = _areas(f"IF(band % 2 = 1, {_TIED_PRECISION}, {mixed_precision})")
-    classes = {"positives": "sum(pos)", "negatives": "sum(neg)"}
-    return aggregate(_descending(bands, keys, "band", None).groupBy(*keys), classes | areas)
+    rows = derive(scores, {"band": f"floor(y_proba * {SCORE_BANDS})"})
+    extent = {"low": "min(y_proba)", "high": "max(y_proba)"}
+    part = f"xxhash64(band, floor((y_proba - low) / (high - low) * {SCORE_BANDS}))"
+    while True:
+        counted = aggregate(rows.groupBy(*keys, "band"), _CLASS_COUNTS | extent)
+        bands = materialize(_judged(counted, keys))
+        coarse = bands.where("too_coarse").select(*keys, "band", *extent)
+        if coarse.isEmpty():
+            classes = {"positives": "sum(pos)", "negatives": "sum(neg)"}
+            return aggregate(bands.groupBy(*keys), classes | _areas("(best + worst) / 2"))
+        marked = rows.join(coarse, [*keys, "band"], "left")
+        rows = derive(marked, {"band": f"IF(low IS NULL, band, {part})"}).drop(*extent)
+
+
+def _judged(bands: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the ``best`` and ``worst`` precision of a band's positives, and ``too_coarse``."""
+    group = f"PARTITION BY {', '.join(keys)}"
+    above = {name: f"sum({n}) OVER ({group} ORDER BY low DESC) - {n}" for name, n in _ABOVE.items()}
+    tied = _precision("pos", "neg")
+    cases = {
+        "best": f"IF(low = high, {tied}, {_precision('pos', '0')})",
+        "worst": f"IF(low = high, {tied}, {_precision('1', 'neg')})",
+    }
+    positives, negatives = (ratio_or_zero(n, f"sum({n}) OVER ({group})") for n in _CLASS_COUNTS)
+    errors = {
+        "roc_auc_error": f"IF(low = high, 0D, {positives} * {negatives} / 2)",
+        "pr_auc_error": f"IF(pos = 0, 0D, {positives} * (best - worst) / 2)",
+    }
+    # If the errors exceed their limit together, some band exceeds its equal share of it.
+    to_blame = " OR ".join(
+        f"(sum({name}_error) OVER ({group}) > {double(limit)} "
+        f"AND {name}_error >= {double(limit)} / count(*) OVER ({group}))"
+        for name, limit in MAX_ERRORS.items()
+    )
+    for columns in (above, cases, errors, {"too_coarse": to_blame}):
+        bands = derive(bands, columns)
+    return bands

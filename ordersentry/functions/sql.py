@@ -40,7 +40,8 @@ def double(value: float | None) -> str:
 
 def one_of(value: str, options: Iterable) -> str:
     """Whether ``value`` equals one of the options exactly."""
-    return f"{value} IN ({', '.join(map(literal, options))})"
+    listed = ", ".join(map(literal, options))
+    return f"{value} IN ({listed})" if listed else "false"
 
 
 def flag(condition: str) -> str:

@@ -103,6 +103,8 @@ def join_children(
     child_keys = (children if probe is None else probe).select(key)
     if not has_large_group(child_keys, key):
         return parents.join(children, key, "left")
+
+    # A join is only split if no operator before or after it shares its partitioning.
     parents = materialize(parents)
-    childless = parents.join(child_keys.distinct(), key, "left_anti")
+    childless = materialize(parents.join(child_keys.distinct(), key, "left_anti"))
     return parents.join(children, key).unionByName(childless, allowMissingColumns=True)

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from ordersentry.functions.sql import aggregate, derive, named
 from ordersentry.sources.storage import materialize
 
-SLICE_ROWS = 100_000
+PLAIN_WINDOW_ROWS = 100_000
+SLICE_ROWS = 10_000
 MAX_SLICES = 32_768
 _SAMPLED_ROWS_PER_SLICE = 16
 
 
-def fits_one_slice(rows: int | None) -> bool:
+def fits_plain_window(rows: int | None) -> bool:
     """Whether a table with at most this many rows is safe in a plain window."""
-    return rows is not None and rows <= SLICE_ROWS
+    return rows is not None and rows <= PLAIN_WINDOW_ROWS
 
 
 def running_totals(
@@ -44,10 +45,10 @@ def running_totals(
     Large inputs are read three times, so they are materialized unless already ``stored``.
     """
     overall = overall or {}
-    if not fits_one_slice(at_most):
+    if not fits_plain_window(at_most):
         df = df if stored else materialize(df)
         at_most = df.count()
-    if fits_one_slice(at_most):
+    if fits_plain_window(at_most):
         return derive(df, _window_sums(keys, order, before, overall))
 
     fields = {f"_{index}": field for index, field in enumerate([*keys, *order])}

@@ -129,6 +129,20 @@ def line_facts(
     return summarize(lines, ORDER_ID, *(only(each, names) for each in definitions), probe=probe)
 
 
+def detailed_lines(shop: Shop, details: Collection[Export] = (SELLERS, PRODUCTS)) -> DataFrame:
+    """The order lines with the columns of their seller, their product or both; null if unknown."""
+    lines = shop.table(ITEMS)
+    for export in (SELLERS, PRODUCTS):
+        if export in details:
+            lines = lines.join(shop.table(export), export.key, "left")
+    return lines
+
+
+def shop_line_facts(shop: Shop, names: Collection[str]) -> DataFrame:
+    """The named line facts per order that has lines, straight from the exports."""
+    return line_facts(detailed_lines(shop, sources_of(names)), names, probe=shop.raw(ITEMS))
+
+
 def payment_facts(payments: DataFrame, names: Collection[str] = PAYMENT_FACTS) -> DataFrame:
     """The named payment facts per order that has payments."""
     return aggregate(payments.groupBy(ORDER_ID), only(PAYMENT_FACTS, names))
@@ -157,11 +171,7 @@ def with_facts(orders: DataFrame, shop: Shop, names: Collection[str]) -> DataFra
         customers = shop.table(CUSTOMERS).select(CUSTOMERS.key, *wanted)
         orders = orders.join(customers, CUSTOMERS.key, "left")
     if ITEMS in sources:
-        lines = items = shop.table(ITEMS)
-        for details in (SELLERS, PRODUCTS):
-            if details in sources:
-                lines = lines.join(shop.table(details), details.key, "left")
-        orders = attach(orders, line_facts(lines, names, probe=items))
+        orders = attach(orders, shop_line_facts(shop, names))
     if PAYMENTS in sources:
         orders = attach(orders, payment_facts(shop.table(PAYMENTS), names))
     if REVIEWS in sources:

@@ -19,7 +19,7 @@ from ordersentry.functions.numbers import ratio_or_zero, steady
 from ordersentry.functions.sql import derive, double, flag, literal, only
 from ordersentry.functions.times import days_between, hours_between, time_literal
 from ordersentry.operators.quantiles import OrderStatistics
-from ordersentry.operators.running import fits_one_slice
+from ordersentry.operators.running import fits_plain_window
 from ordersentry.orders.facts import FACTS, UNKNOWN_CATEGORY
 from ordersentry.orders.history import CATEGORY, CUSTOMER, DIMENSIONS, SELLER, history_tables
 from ordersentry.orders.labels import DELIVERY_OUTCOME, labelled_orders
@@ -146,7 +146,7 @@ def order_columns(
     at_most = shop.row_count(ORDERS) if has_history else None
 
     # Finding the cut-offs of few orders already leaves them in one stored table.
-    if not reused or (needed & CUTOFFS.keys() and fits_one_slice(at_most)):
+    if not reused or (needed & CUTOFFS.keys() and fits_plain_window(at_most)):
         return with_features(orders, names, at_most)
     return materialize_result(shop.spark, lambda: with_features(orders, names, at_most))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from ordersentry.columns import ORDER_ID, PURCHASE_TIME, TARGET
 from ordersentry.functions.numbers import ratio_or_zero
 from ordersentry.functions.sql import derive, flag
-from ordersentry.operators.running import fits_one_slice, running_totals
+from ordersentry.operators.running import fits_plain_window, running_totals
 from ordersentry.session import map_concurrently
 from ordersentry.sources.storage import materialize
 
@@ -74,7 +74,7 @@ def history_tables(
     table. With ``stored``, all of them are materialized.
     """
     finish = materialize if stored else lambda table: table
-    if len(dimensions) <= 1 or fits_one_slice(at_most):
+    if len(dimensions) <= 1 or fits_plain_window(at_most):
         for dimension in dimensions:
             orders = with_history(orders, dimension, at_most)
         return [finish(orders)]

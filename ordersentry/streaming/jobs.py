@@ -11,30 +11,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ordersentry.columns import ORDER_ID, TARGET
-from ordersentry.functions.sql import aggregate, as_rows, derive, literal
-from ordersentry.orders.facts import dated_review_value
-from ordersentry.orders.history import DIMENSIONS, HISTORY_KEYS
-from ordersentry.orders.labels import labelled_orders
+from ordersentry.columns import ORDER_ID
+from ordersentry.functions.sql import aggregate, as_rows, derive, flag, literal
+from ordersentry.orders.facts import attach, dated_review_value, shop_line_facts
+from ordersentry.orders.history import CATEGORY, CUSTOMER, DIMENSIONS, SELLER
+from ordersentry.orders.labels import HAS_PROBLEM_STATUS, IS_LABELLED
 from ordersentry.serving.model import RiskModel
 from ordersentry.serving.monitoring import LOG_FIGURES
 from ordersentry.serving.scoring import serve_requests
 from ordersentry.sources.schemas import (
     CUSTOMERS,
-    ITEMS,
     ORDERS,
     PREDICTION_LOG_SCHEMA,
-    PRODUCTS,
     REQUEST_SCHEMA,
     REVIEWS,
 )
 from ordersentry.sources.shop import Shop, with_types
-from ordersentry.sources.storage import child
+from ordersentry.sources.storage import child, materialize
 from ordersentry.sources.workspace import Workspace
 from ordersentry.streaming.upsert import MergedTable
 
 DAILY_FIGURES = "daily_prediction_figures"
-DEFAULT_BUCKETS = 8
 
 
 @dataclass(frozen=True)
@@ -82,7 +79,7 @@ def track_daily_figures(feed: Feed, workspace: Workspace) -> StreamingQuery:
     return feed.start(writer, workspace, DAILY_FIGURES)
 
 
-def latest_review_table(workspace: Workspace, buckets: int = DEFAULT_BUCKETS) -> MergedTable:
+def latest_review_table(workspace: Workspace, buckets: int | None = None) -> MergedTable:
     """Each order's latest review values, with the date of the review that each came from."""
     score = f"max({dated_review_value('review_score', 'score_date')})"
     message = f"max({dated_review_value('review_comment_message', 'message_date')})"
@@ -103,7 +100,7 @@ def latest_review_table(workspace: Workspace, buckets: int = DEFAULT_BUCKETS) ->
 
 
 def track_latest_reviews(
-    feed: Feed, workspace: Workspace, buckets: int = DEFAULT_BUCKETS
+    feed: Feed, workspace: Workspace, buckets: int | None = None
 ) -> StreamingQuery:
     """Keep ``latest_review_table`` current; an older review never replaces a newer value."""
     reviews = with_types(feed.read(workspace, REVIEWS.raw_schema), REVIEWS)
@@ -112,7 +109,7 @@ def track_latest_reviews(
     return feed.start(writer, workspace, "latest_reviews")
 
 
-def history_totals_table(workspace: Workspace, buckets: int = DEFAULT_BUCKETS) -> MergedTable:
+def history_totals_table(workspace: Workspace, buckets: int | None = None) -> MergedTable:
     """Labelled orders, problems and problem rate so far per buyer, seller and category."""
     return MergedTable(
         child(workspace.root, "streams", "history_totals"),
@@ -129,28 +126,27 @@ def history_totals_table(workspace: Workspace, buckets: int = DEFAULT_BUCKETS) -
 
 
 def track_history_totals(
-    feed: Feed, shop: Shop, workspace: Workspace, buckets: int = DEFAULT_BUCKETS
+    feed: Feed, shop: Shop, workspace: Workspace, buckets: int | None = None
 ) -> StreamingQuery:
     """Add arriving orders, each delivered once, to ``history_totals_table``.
 
-    ``shop`` supplies their lines, customers and products.
+    ``shop`` supplies their lines, customers and products as they are when the job starts.
     """
-    shop.validate(ITEMS, CUSTOMERS, PRODUCTS)
     totals = history_totals_table(workspace, buckets)
+    buyers = shop.table(CUSTOMERS).select(CUSTOMERS.key, CUSTOMER.key)
+    main_values = materialize(shop_line_facts(shop, [SELLER.key, CATEGORY.key]))
     segments = as_rows([{"dimension": literal(d.name), "segment": d.key} for d in DIMENSIONS])
+    counts = ("1 AS order_count", f"{flag(HAS_PROBLEM_STATUS)} AS problematic_count")
 
-    def add(orders: DataFrame, batch_id: int) -> None:
-        # Only the lines and customers of this batch's orders are grouped and joined.
-        buyers = orders.select(CUSTOMERS.key).distinct()
-        frames = {
-            ORDERS.name: orders,
-            ITEMS.name: shop.raw(ITEMS).join(orders.select(ORDER_ID), ORDER_ID, "left_semi"),
-            CUSTOMERS.name: shop.raw(CUSTOMERS).join(buyers, CUSTOMERS.key, "left_semi"),
-            PRODUCTS.name: shop.raw(PRODUCTS),
-        }
-        labelled = labelled_orders(Shop.from_frames(orders.sparkSession, frames), *HISTORY_KEYS)
-        counts = ("1 AS order_count", f"{TARGET} AS problematic_count")
-        changes = labelled.selectExpr(segments, *counts)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        orders = batch.where(IS_LABELLED)
+
+        # With a small batch, this filters a static table without shuffling it.
+        def needed(table: DataFrame, key: str) -> DataFrame:
+            return table.join(orders.select(key).distinct(), key, "left_semi")
+
+        keyed = orders.join(needed(buyers, CUSTOMERS.key), CUSTOMERS.key, "left")
+        changes = attach(keyed, needed(main_values, ORDER_ID)).selectExpr(segments, *counts)
         totals.upsert(changes.where("segment IS NOT NULL"), batch_id)
 
     writer = feed.read(workspace, ORDERS.raw_schema).writeStream.foreachBatch(add)

@@ -4,18 +4,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ordersentry.functions.sql import aggregate, derive
-from ordersentry.sources.storage import (
-    child,
-    exists,
-    is_complete,
-    local_table,
-    materialize,
-    scratch_scope,
-    write_parquet,
-)
+from ordersentry.functions.sql import aggregate, derive, one_of
+from ordersentry.sources import storage
+from ordersentry.sources.storage import child, exists
 
 
 @dataclass(frozen=True)
@@ -23,15 +15,16 @@ class MergedTable:
     """A table in ``<folder>/current`` into which batches of changes are merged.
 
     ``merge`` holds the aggregates that combine a key's rows into one row of the same ``schema``.
-    Rows are spread over ``buckets`` partitions by the hash of their key, and a batch rewrites
-    only the buckets it touches. Choose the number once, for some hundred megabytes per bucket.
+    Rows are spread over partitions by the hash of their key, and a batch rewrites only the
+    buckets it touches. The first batch fixes their number for good: ``buckets``, or else the
+    number of cores in the cluster.
     """
 
     folder: str
     schema: str
     keys: Sequence[str]
     merge: Mapping[str, str]
-    buckets: int
+    buckets: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of every key."""
@@ -45,26 +38,36 @@ class MergedTable:
         """
         spark, batch = changes.sparkSession, f"batch={batch_id}"
         staged, current = child(self.folder, "staged"), child(self.folder, "current")
-        if not (is_complete(spark, staged) and exists(spark, child(staged, batch))):
-            with scratch_scope():
+        if not (storage.is_complete(spark, staged) and exists(spark, child(staged, batch))):
+            with storage.scratch_scope():
                 merged = derive(self._touched_buckets(changes), {"batch": f"{batch_id}L"})
-                write_parquet(merged, staged, "batch", "bucket")
+                storage.write_parquet(merged, staged, "batch", "bucket")
         writer = self._read(spark, "staged", batch).write.partitionBy("bucket")
         writer.option("partitionOverwriteMode", "dynamic").parquet(current, mode="overwrite")
 
     def _touched_buckets(self, changes: DataFrame) -> DataFrame:
-        news = materialize(self._merged(changes))
-        touched = [row.bucket for row in news.select("bucket").distinct().collect()]
-        current = self._read(changes.sparkSession, "current").where(F.col("bucket").isin(touched))
-        return self._merged(current.unionByName(news).repartition(self.buckets, *self.keys))
+        spark = changes.sparkSession
+        buckets = self._bucket_count(spark)
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
         # The same hash as Spark's partitioning, so that each task writes a single bucket.
-        bucket = f"pmod(hash({', '.join(self.keys)}), {self.buckets})"
-        return derive(aggregate(rows.groupBy(*self.keys), self.merge), {"bucket": bucket})
+        def merged(rows: DataFrame) -> DataFrame:
+            bucket = f"pmod(hash({', '.join(self.keys)}), {buckets})"
+            return derive(aggregate(rows.groupBy(*self.keys), self.merge), {"bucket": bucket})
+
+        news = storage.materialize(merged(changes))
+        touched = [row.bucket for row in news.select("bucket").distinct().collect()]
+        current = self._read(spark, "current").where(one_of("bucket", touched))
+        return merged(current.unionByName(news).repartition(buckets, *self.keys))
+
+    def _bucket_count(self, spark: SparkSession) -> int:
+        layout = child(self.folder, "layout.json")
+        if not exists(spark, child(self.folder, "current")):
+            buckets = self.buckets or spark.sparkContext.defaultParallelism
+            storage.write_document(spark, layout, {"buckets": buckets})
+        return storage.read_document(spark, layout)["buckets"]
 
     def _read(self, spark: SparkSession, *names: str) -> DataFrame:
         path, schema = child(self.folder, *names), f"{self.schema}, bucket int"
         if not exists(spark, path):
-            return local_table(spark, [], schema)
+            return storage.local_table(spark, [], schema)
         return spark.read.schema(schema).parquet(path)

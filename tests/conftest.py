@@ -32,6 +32,7 @@ def spark():
 @pytest.fixture
 def as_if_large(monkeypatch):
     """Lower the size limits so that a few hundred rows take the plans meant for billions."""
+    monkeypatch.setattr(running, "PLAIN_WINDOW_ROWS", 1)
     monkeypatch.setattr(running, "SLICE_ROWS", 40)
     monkeypatch.setattr(groups, "LARGE_GROUP_ROWS", 20)
     monkeypatch.setattr(quantiles, "BINS_PER_DOUBLING", 1)

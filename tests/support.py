@@ -1,12 +1,13 @@
 """Shared helpers: the sample tables, DuckDB over them, and comparing results."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def sample_dir(scale: str) -> str:
@@ -14,6 +15,18 @@ def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Change settings that the test session leaves at their defaults, for one block."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB with every Parquet table of the folder as a view."""
     connection = duckdb.connect()

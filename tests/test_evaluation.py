@@ -28,15 +28,15 @@ def test_a_score_exactly_on_a_threshold_reaches_it(spark):
     assert found == [(percent, 101 - percent, 100 - percent) for percent in range(10, 91)]
 
 
-def assert_close_to_exact(estimated, exact, *keys: str) -> None:
+def assert_close_to_exact(estimated, exact, *keys: str, roc_auc=0.0005, pr_auc=0.002) -> None:
     estimates, truths = by_key(estimated, *keys), by_key(exact, *keys)
     assert estimates.keys() == truths.keys()
     for key, truth in truths.items():
         estimate = estimates[key]
         assert estimate.positives == truth.tp + truth.fn
         assert estimate.negatives == truth.fp + truth.tn
-        assert estimate.roc_auc == pytest.approx(truth.roc_auc, abs=0.0005)
-        assert estimate.pr_auc == pytest.approx(truth.pr_auc, abs=0.002)
+        assert estimate.roc_auc == pytest.approx(truth.roc_auc, abs=roc_auc)
+        assert estimate.pr_auc == pytest.approx(truth.pr_auc, abs=pr_auc)
 
 
 def test_estimates_hold_for_tied_crowded_and_one_sided_scores(spark):
@@ -46,6 +46,7 @@ def test_estimates_hold_for_tied_crowded_and_one_sided_scores(spark):
     cases = {
         "smooth": (labels, smooth),
         "crowded": (labels, 0.5 + smooth * 1e-9),
+        "crowded_beside_a_stray": (labels, np.append(smooth[:-1] * 1e-13, 1e-4)),
         "coarse": (labels, smooth.round(1)),
         "one_big_tie": (labels, np.where(draw.random(len(labels)) < 0.5, 0.6, smooth)),
         "no_positives": (labels[:50] * 0, smooth[:50]),
@@ -61,6 +62,16 @@ def test_estimates_hold_for_tied_crowded_and_one_sided_scores(spark):
     assert_close_to_exact(estimated, ranking.score_metrics(scores, keys), *keys)
 
 
+def test_bands_are_split_until_the_error_bound_is_met(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "SCORE_BANDS", 8)
+    draw = np.random.default_rng(4)
+    rows = [("m", int(draw.random() < score), float(score**3)) for score in draw.random(3000)]
+    scores, keys = local_table(spark, rows, SCHEMA), ["model_name"]
+    estimated = ranking.estimated_ranking_metrics(scores, keys)
+    exact = ranking.score_metrics(scores, keys)
+    assert_close_to_exact(estimated, exact, *keys, **ranking.MAX_ERRORS)
+
+
 def test_estimates_on_the_sample_scores(spark):
     folder = sample_dir("sf0.01")
     estimated = queries.approx_ranking_metrics(spark, folder)

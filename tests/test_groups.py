@@ -4,6 +4,7 @@ import pytest
 
 from ordersentry.operators import groups
 from ordersentry.sources.storage import local_table
+from tests.support import session_settings
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +42,19 @@ def test_only_a_really_large_group_is_reported(spark):
     rows = spark.range(200_000)
     assert groups.has_large_group(rows.selectExpr("IF(id % 3 = 0, 0, id) AS key"), "key")
     assert not groups.has_large_group(rows.selectExpr("id % 100 AS key"), "key")
+
+
+def test_a_huge_family_is_split_even_if_it_is_grouped_afterwards(spark, capsys):
+    parents = spark.range(100).groupBy("id").count()
+    numbers = spark.range(90_000, numPartitions=6)
+    children = numbers.selectExpr("IF(id % 3 = 0, id, 0) AS id", "id AS n")
+    as_on_a_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with session_settings(spark, as_on_a_cluster):
+        sums = groups.join_children(parents, children, "id").groupBy("id").sum("n")
+        assert len(sums.collect()) == 100
+    sums.explain()
+    assert "skew=true" in capsys.readouterr().out

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordersentry.operators import running
 from ordersentry.sources.storage import local_table
-from tests.support import by_key
+from tests.support import by_key, session_settings
 
 
 @pytest.fixture(scope="module")
@@ -54,13 +54,9 @@ def test_rows_are_numbered_without_gaps(rows, table, either_plan):
 
 def test_a_single_key_and_time_is_spread_over_the_tasks(spark, as_if_large):
     burst = spark.range(4000).selectExpr("id", "'hot' AS key", "5 AS time")
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    try:
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         totals = running.running_totals(burst, ["key"], ["time", "id"], {"earlier": "1"})
         placed = totals.withColumn("task", F.spark_partition_id()).collect()
-    finally:
-        spark.conf.unset(setting)
     assert all(row.earlier == row.id for row in placed)
     assert max(Counter(row.task for row in placed).values()) < len(placed) / 4
 
