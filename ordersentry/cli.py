@@ -135,8 +135,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _checked_options(arguments)
     if options.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:28}{query.__doc__.splitlines()[0]}")
+        print("\n".join(f"{name:28}{job.__doc__.splitlines()[0]}" for name, job in QUERIES.items()))
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ordersentry").setLevel(logging.INFO)

@@ -1,8 +1,14 @@
 """Ratios, percentages and buckets."""
 
+import math
 from collections.abc import Sequence
 
-from ordersentry.functions.sql import element, flag, literal
+from ordersentry.functions.sql import double, element, flag, literal
+
+
+def finite(value: str) -> str:
+    """A double, with null in place of NaN and the infinities."""
+    return f"IF(abs({value}) < {double(math.inf)}, {value}, NULL)"
 
 
 def ratio(part: str, whole: str) -> str:

@@ -26,7 +26,7 @@ MODEL_OUTPUTS = ("rawPrediction", "probability", "prediction")
 
 # Learners make hundreds of passes, so a task needs this many rows to be worth its overhead.
 MIN_PARTITION_ROWS = 2_000
-MAX_PARTITION_ROWS = 500_000
+MAX_PARTITION_ROWS = 200_000
 MAX_PARALLEL_FITS = 10
 
 _DEEPEST_TREE = 30

@@ -59,7 +59,7 @@ def _distinct_count(column: str) -> str:
 
 
 def _most_frequent(column: str) -> str:
-    """Like ``mode``, but sharing one list with ``_distinct_count``, which is twice as fast."""
+    """Like ``mode``, but sharing one list with ``_distinct_count``, which is faster."""
     values = f"collect_list({column})"
     run = "IF(value <=> seen.last, seen.run + 1, 1)"
     longest_run = (

@@ -8,6 +8,7 @@ bound. Crowded cells are searched in blocks of fixed size, and identical points
 import math
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -22,6 +23,9 @@ MAX_CELLS = 16_384
 BLOCK_ROWS = 4096
 _SAMPLED_ROWS_PER_CELL = 64
 
+_PLACED = "id bigint, vector array<double>, spot string, copy int, cell bigint"
+_SEARCHES = "copy = 1"
+
 
 def nearest_neighbours(points: DataFrame, count: int, reach: float = 1.0) -> DataFrame:
     """``id`` and ``neighbours``: the ids of each point's ``count`` nearest others, nearest first.
@@ -30,50 +34,54 @@ def nearest_neighbours(points: DataFrame, count: int, reach: float = 1.0) -> Dat
     With a ``reach`` of 1 the result is exact. A smaller one shrinks the bound by that factor:
     fewer cells are searched, and a neighbour may be up to ``1 / reach`` times too far away.
     """
-    wanted = count + 1
-    rows = points.count()
+    wanted, rows = count + 1, points.count()
 
-    # Beyond the first few, copies of a point cannot be nearer to anything than those are.
+    # Equal vectors share a spot, their 128-bit fingerprint. Beyond its first few points, a spot
+    # has none that could be among anyone's nearest, and its first point can search for all.
     points = derive(points, {"spot": "hex(xxhash64(vector)) || '/' || hex(xxhash64(1, vector))"})
     numbered = derive(points, {"copy": "row_number() OVER (PARTITION BY spot ORDER BY id)"})
     candidates = numbered.where(f"copy <= {wanted}").select("id", "vector", "spot", "copy")
 
     if rows <= BLOCK_ROWS:
         candidates = materialize(derive(candidates, {"cell": "0L"}))
-        queries = candidates.where("copy = 1")
-        found = _search_blocks(queries, candidates, ["cell"], wanted)
+        found = _search_blocks(candidates.where(_SEARCHES), candidates, ["cell"], wanted)
     else:
         centres = points.sparkSession.sparkContext.broadcast(_fit_centres(points, rows))
-        schema = "id bigint, vector array<double>, spot string, copy int, cell bigint"
         candidates = materialize(
-            candidates.mapInArrow(lambda batches: with_home_cell(batches, centres.value), schema)
-        )
-        queries = candidates.where("copy = 1")
-        at_home = materialize(_search_cells(queries, candidates, wanted))
-        bound = f"IF(count(*) = {wanted}, max(distance) * {double(reach)}, {double(math.inf)})"
-        bounded = queries.join(aggregate(at_home.groupBy("id"), {"radius": bound}), "id")
-        travellers = materialize(
-            bounded.mapInArrow(
-                lambda batches: with_cells_in_reach(batches, centres.value),
-                f"{schema}, radius double, cells array<bigint>",
-            )
+            candidates.mapInArrow(lambda batches: with_home_cell(batches, centres.value), _PLACED)
         )
-        visits = travellers.selectExpr("id", "vector", "explode(cells) AS cell")
-        found = _nearest(at_home.unionByName(_search_cells(visits, candidates, wanted)), wanted)
+        found = _search_within_reach(candidates, centres, wanted, reach)
 
-    ranked = "sort_array(collect_list(struct(distance, neighbour))).neighbour"
-    by_spot = queries.join(aggregate(found.groupBy("id"), {"nearest": ranked}), "id")
+    ranked = {"nearest": "sort_array(collect_list(struct(distance, neighbour))).neighbour"}
+    by_spot = candidates.where(_SEARCHES).join(aggregate(found.groupBy("id"), ranked), "id")
     return points.join(by_spot.select("spot", "nearest"), "spot").selectExpr(
         "id", f"slice(array_remove(nearest, id), 1, {count}) AS neighbours"
     )
 
 
+def _search_within_reach(
+    candidates: DataFrame, centres: Broadcast, count: int, reach: float
+) -> DataFrame:
+    """Search each point's own cell, then the cells that could hold anything nearer."""
+    queries = candidates.where(_SEARCHES)
+    at_home = materialize(_search_cells(queries, candidates, count))
+    radius = f"IF(count(*) = {count}, max(distance) * {double(reach)}, {double(math.inf)})"
+    bounded = queries.join(aggregate(at_home.groupBy("id"), {"radius": radius}), "id")
+    routes = bounded.mapInArrow(
+        lambda batches: with_cells_in_reach(batches, centres.value),
+        f"{_PLACED}, radius double, cells array<bigint>",
+    )
+    visits = materialize(routes).selectExpr("id", "vector", "explode(cells) AS cell")
+    return _nearest(at_home.unionByName(_search_cells(visits, candidates, count)), count)
+
+
 def _fit_centres(points: DataFrame, rows: int) -> np.ndarray:
     """At most ``MAX_CELLS`` centres. They steer the search but never change an exact result."""
     cells = max(2, min(rows // CELL_ROWS, MAX_CELLS))
-    stride = max(1, rows // (cells * _SAMPLED_ROWS_PER_CELL))
-    sample = points.where(f"pmod(xxhash64(id), {stride}) = 0").select("vector").distinct()
-    ordered = sample.repartition(math.ceil(cells / 16), "vector").sortWithinPartitions("vector")
+    share = cells * _SAMPLED_ROWS_PER_CELL / rows
+    drawn = f"xxhash64(id) / {double(2**64)} + 0.5D < {double(share)}"
+    sample = points.where(drawn).select("spot", "vector").dropDuplicates(["spot"])
+    ordered = sample.repartition(math.ceil(cells / 16), "spot").sortWithinPartitions("spot")
     vectors = ordered.select(array_to_vector("vector").alias("features"))
     model = KMeans(k=cells, initMode="random", maxIter=5, seed=1).fit(vectors)
     return np.unique(model.clusterCenters(), axis=0)

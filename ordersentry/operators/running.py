@@ -9,7 +9,7 @@ a cut receive the totals of their other slices. The results are exact for any ch
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersentry.functions.sql import aggregate, derive, named
@@ -17,7 +17,7 @@ from ordersentry.sources.storage import materialize
 
 PLAIN_WINDOW_ROWS = 100_000
 SLICE_ROWS = 10_000
-MAX_SLICES = 32_768
+MAX_SLICES = 16_384
 _SAMPLED_ROWS_PER_SLICE = 16
 
 
@@ -50,73 +50,79 @@ def running_totals(
         at_most = df.count()
     if fits_plain_window(at_most):
         return derive(df, _window_sums(keys, order, before, overall))
+    return _sliced_totals(df, at_most, keys, order, before, overall)
 
-    fields = {f"_{index}": field for index, field in enumerate([*keys, *order])}
-    place = f"struct({', '.join(named(fields))})"
-    slices = min(math.ceil(at_most / SLICE_ROWS), MAX_SLICES)
-    cuts = _choose_cuts(df, place, at_most, slices)
 
-    def sliced(rows: DataFrame) -> DataFrame:
-        placed = derive(rows, {"_place": place})
-        found = with_search_position(placed, "_slice", cuts.scalar(), "_place", slices)
-        return found.drop("_place")
+def number_rows(
+    df: DataFrame, name: str, order: Sequence[str], at_most: int | None = None
+) -> DataFrame:
+    """Number all rows from 1 without gaps; the arguments are as in ``running_totals``."""
+    numbered = running_totals(df, [], order, {name: "1"}, at_most=at_most)
+    return derive(numbered, {name: f"{name} + 1"})
 
-    key_fields = dict(list(fields.items())[: len(keys)])
+
+def _sliced_totals(
+    df: DataFrame,
+    rows: int,
+    keys: Sequence[str],
+    order: Sequence[str],
+    before: Mapping[str, str],
+    overall: Mapping[str, str],
+) -> DataFrame:
+    key_fields = {f"_key{index}": key for index, key in enumerate(keys)}
+    order_fields = {f"_order{index}": field for index, field in enumerate(order)}
+    place = f"struct({', '.join(named(key_fields | order_fields))})"
+    slices = min(math.ceil(rows / SLICE_ROWS), MAX_SLICES)
+    cuts = _choose_cuts(df, place, rows, slices)
+
+    # Only groups with a cut can span slices. Each cut adds at most two rows to their subtotals,
+    # so MAX_SLICES bounds both broadcasts.
     same_group = [F.expr(f"{key} <=> {field}") for field, key in key_fields.items()]
     spanning = df
     if keys:
         spanning = df.join(F.broadcast(cuts.selectExpr("inline(cuts)")), same_group, "left_semi")
-
-    # Each cut adds at most two rows to the carried sums, so MAX_SLICES bounds both broadcasts.
     sums = {**before, **overall}
     subtotals = aggregate(
-        sliced(spanning).groupBy(*keys, "_slice"),
-        {name: f"sum({amount})" for name, amount in sums.items()},
+        _with_slice(spanning, place, cuts, slices).groupBy(*keys, "_slice"),
+        {name: f"coalesce(sum({amount}), 0)" for name, amount in sums.items()},
     )
     carries = _window_sums(keys, ["_slice"], {n: n for n in before}, {n: n for n in overall})
-    carries |= {name: f"{carries[name]} - coalesce({name}, 0)" for name in overall}
+    carries |= {name: f"{carries[name]} - {name}" for name in overall}
     carried = subtotals.selectExpr(
         "_slice AS _carried_to",
         *named(key_fields),
         *named({f"_carried_{name}": carry for name, carry in carries.items()}),
     )
 
-    local = derive(sliced(df), _window_sums([*keys, "_slice"], order, before, overall))
+    within_slice = _window_sums([*keys, "_slice"], order, before, overall)
+    local = derive(_with_slice(df, place, cuts, slices), within_slice)
     joined = local.join(F.broadcast(carried), [F.expr("_slice = _carried_to"), *same_group], "left")
     totals = {name: f"{name} + coalesce(_carried_{name}, 0)" for name in sums}
     return derive(joined, totals).drop("_slice", *carried.columns)
 
 
-def number_rows(
-    df: DataFrame, name: str, order: Sequence[str], at_most: int | None = None
-) -> DataFrame:
-    """Number all rows from 1 without gaps; the arguments are as in ``running_totals``."""
-    numbered = running_totals(df, [], order, {name: "1"}, at_most=at_most)
-    return derive(numbered, {name: f"{name} + 1"})
+def _choose_cuts(df: DataFrame, place: str, rows: int, slices: int) -> DataFrame:
+    """One stored row with the sorted array ``cuts``, evenly spaced in a sample of fixed size."""
+    stride = min(_SAMPLED_ROWS_PER_SLICE, SLICE_ROWS)
+    sample = df.sample(min(1.0, stride * slices / rows), seed=1)
+    spaced = f"filter(sort_array(collect_list({place})), (cut, i) -> (i + 1) % {stride} = 0)"
+    return materialize(aggregate(sample, {"cuts": f"slice({spaced}, 1, {slices - 1})"}))
 
 
-def with_search_position(
-    df: DataFrame, name: str, ascending: Column, value: str, max_length: int
-) -> DataFrame:
-    """Add how many elements of a sorted array are at most ``value``.
+def _with_slice(df: DataFrame, place: str, cuts: DataFrame, slices: int) -> DataFrame:
+    """Add ``_slice``, the number of cuts at or before each row's place.
 
     This is a binary search with one projection per halving, so it stays in generated code.
     """
-    df = derive(df, {name: "0"})
-    for power in reversed(range(max_length.bit_length())):
+    search = derive(df, {"_place": place, "_passed": "0"})
+    for power in reversed(range((slices - 1).bit_length())):
         step = 1 << power
-        reached = F.get(ascending, F.expr(f"{name} + {step - 1}")) <= F.expr(value)
-        advanced = F.when(reached, F.expr(f"{name} + {step}")).otherwise(F.expr(name))
-        df = df.withColumn(name, advanced)
-    return df
-
+        reached = F.get(cuts.scalar(), F.expr(f"_passed + {step - 1}")) <= F.col("_place")
+        search = search.withColumn("_passed", F.col("_passed") + F.when(reached, step).otherwise(0))
 
-def _choose_cuts(df: DataFrame, place: str, rows: int, slices: int) -> DataFrame:
-    """One stored row with the sorted array ``cuts``, evenly spaced in a sample of fixed size."""
-    stride = min(_SAMPLED_ROWS_PER_SLICE, SLICE_ROWS)
-    sample = df.sample(min(1.0, stride * slices / rows), seed=1)
-    spaced = f"filter(sort_array(collect_list({place})), (cut, i) -> (i + 1) % {stride} = 0)"
-    return materialize(aggregate(sample, {"cuts": f"slice({spaced}, 1, {slices})"}))
+    # Without the generator, the optimizer would trace the result back through all the steps as
+    # one expression, which doubles in size with each.
+    return search.selectExpr("*", "explode(array(_passed)) AS _slice").drop("_place", "_passed")
 
 
 def _window_sums(

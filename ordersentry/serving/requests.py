@@ -1,12 +1,12 @@
 """Scoring requests: JSON bodies of the form ``{"input_data": {feature: value, ...}}``."""
 
-import sys
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
 from ordersentry.columns import TEXT_FEATURES
-from ordersentry.functions.sql import aggregate, derive, double, flag, literal, named, quoted
+from ordersentry.functions.numbers import finite
+from ordersentry.functions.sql import aggregate, derive, flag, literal, named, quoted
 from ordersentry.functions.text import names_where, sorted_list
 
 IS_ACCEPTED = "status = 'accepted'"
@@ -62,7 +62,7 @@ def with_request_features(
         sent = f"_parsed.input_data.{quoted(name)}"
         if name in texts:
             return f"IF(schema_of_variant({sent}) = 'STRING', CAST({sent} AS STRING), NULL)"
-        return f"IF(abs({sent}) <= {double(sys.float_info.max)}, {sent}, NULL)"
+        return finite(sent)
 
     return parsed.selectExpr(*requests.columns, *named({name: value(name) for name in features}))
 

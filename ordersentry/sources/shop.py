@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordersentry.functions.numbers import finite
 from ordersentry.functions.sql import derive
 from ordersentry.functions.times import parse_time
 from ordersentry.session import map_concurrently
@@ -23,8 +24,9 @@ def _converted(column: str, found: str | None, wanted: str) -> str:
         return f"CAST({column} AS {wanted})"
     if wanted == TIME:
         return parse_time(column)
-    # Tools that write a whole number with gaps in its column spell it "3.0".
-    return f"try_cast(nanvl(try_cast({column} AS DOUBLE), NULL) AS {wanted})"
+    # Whole numbers are read as doubles first, because some tools spell them "3.0".
+    number = finite(f"try_cast({column} AS DOUBLE)")
+    return number if wanted == "double" else f"try_cast({number} AS {wanted})"
 
 
 def with_types(table: DataFrame, export: Export) -> DataFrame:

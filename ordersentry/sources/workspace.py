@@ -14,7 +14,7 @@ from ordersentry.sources.storage import (
     write_parquet,
 )
 
-# The stage that stores each hand-off, for telling the user what to run first.
+# The stage that stores each hand-off, in stage order, for telling the user what to run first.
 PRODUCERS = {
     "item_level": "load",
     "order_level": "load",
@@ -110,10 +110,10 @@ class Workspace:
         return read_document(self.spark, self.model_path(f"{name}.json"))
 
     def require(self, tables=(), documents=()) -> None:
-        """Fail with the names of all absent hand-offs and of the stages that make them."""
+        """Fail with the names of all absent hand-offs and of the stage to run first."""
         absent = [name for name in tables if not is_complete(self.spark, self.table_path(name))]
         absent += [name for name in documents if not self.has_document(name)]
         if absent:
-            stages = dict.fromkeys(stage for name, stage in PRODUCERS.items() if name in absent)
-            advice = f"; run the {' and '.join(map(repr, stages))} stage first" if stages else ""
+            stages = [stage for name, stage in PRODUCERS.items() if name in absent]
+            advice = f"; run the '{stages[0]}' stage first" if stages else ""
             raise MissingOutputError(f"{self.root} lacks {', '.join(absent)}{advice}")

@@ -27,7 +27,7 @@ from ordersentry.sources.schemas import (
     REVIEWS,
 )
 from ordersentry.sources.shop import Shop, with_types
-from ordersentry.sources.storage import child, materialize
+from ordersentry.sources.storage import child, exists, materialize
 from ordersentry.sources.workspace import Workspace
 from ordersentry.streaming.upsert import MergedTable
 
@@ -47,12 +47,16 @@ class Feed:
     every: str | None = None
 
     def read(self, workspace: Workspace, schema: str) -> DataFrame:
+        """The arriving rows as a stream with the declared schema."""
+        if not exists(workspace.spark, self.folder):
+            raise FileNotFoundError(f"The feed {self.folder} is absent")
         reader = workspace.spark.readStream.schema(schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(str(self.folder))
 
     def start(self, writer: DataStreamWriter, workspace: Workspace, job: str) -> StreamingQuery:
+        """Start the job, resuming from the progress that the workspace holds under its name."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         progress = child(workspace.root, "streams", job, "progress")
         return writer.trigger(**trigger).option("checkpointLocation", progress).start()

@@ -46,6 +46,8 @@ def test_the_saved_model_scores_requests_and_open_orders(saved_model, workspace)
 def test_absent_input_is_a_message_not_a_traceback(capsys, tmp_path):
     assert cli.main(["score", "featured", "--output", str(tmp_path)]) == 1
     assert "run the 'benchmark' stage first" in capsys.readouterr().err
+    assert cli.main(["stream", "reviews", "--feed", "nowhere", "--output", str(tmp_path)]) == 1
+    assert "nowhere is absent" in capsys.readouterr().err
 
 
 @pytest.mark.parametrize(

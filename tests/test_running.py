@@ -65,7 +65,8 @@ def test_no_rows(table, either_plan):
     assert running.running_totals(table.where("id < 0"), ["key"], ["id"], {"n": "1"}).isEmpty()
 
 
-def test_search_position(spark):
-    values = spark.range(-1, 9)
-    found = running.with_search_position(values, "n", F.expr("array(0, 2, 2, 5, 7)"), "id", 5)
-    assert [row.n for row in found.orderBy("id").collect()] == [0, 1, 1, 3, 3, 3, 4, 4, 5, 5]
+def test_the_greatest_number_of_slices(spark, monkeypatch):
+    monkeypatch.setattr(running, "SLICE_ROWS", 4)
+    table = spark.range(8 * running.MAX_SLICES).selectExpr("id", "id % 3 AS key")
+    totals = running.running_totals(table, ["key"], ["id"], {"earlier": "1"})
+    assert totals.where("earlier = id DIV 3").count() == 8 * running.MAX_SLICES
