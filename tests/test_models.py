@@ -12,6 +12,7 @@ from ordersentry.columns import MEASURED_FEATURES, TARGET
 from ordersentry.modeling import queries, tuning
 from ordersentry.modeling.classifiers import (
     BOOSTED_PRESETS,
+    CLASSIFIERS,
     Boosted,
     Forest,
     Logistic,
@@ -49,12 +50,14 @@ def test_models_rank_held_out_problems_higher(spark, inputs, query):
     assert pairwise_auc(test[TARGET], test.risk_probability) > 0.68
 
 
-def test_the_first_trees_of_every_boosted_preset_already_learn(inputs, training_set):
-    beginnings = {name: replace(preset, tree_count=12) for name, preset in BOOSTED_PRESETS.items()}
-    scores = score_table(inputs.test, fit_all(beginnings, training_set, 42)).toPandas()
-    assert set(scores.model_name) == set(BOOSTED_PRESETS)
-    for _, rows in scores.groupby("model_name"):
-        assert pairwise_auc(rows.y_true, rows.y_proba) > 0.6
+def test_the_first_trees_of_every_boosted_preset_already_learn(spark, inputs, monkeypatch):
+    for name, preset in BOOSTED_PRESETS.items():
+        monkeypatch.setitem(CLASSIFIERS, name, replace(preset, tree_count=12))
+    scores = queries.train_boosted_trees(spark, sample_dir("sf0.01")).toPandas()
+    sizes = scores.groupby("model_name").order_id.nunique().to_dict()
+    assert sizes == dict.fromkeys(BOOSTED_PRESETS, inputs.rows.count())
+    for _, rows in scores[scores.dataset == "test"].groupby("model_name"):
+        assert pairwise_auc(rows[TARGET], rows.risk_probability) > 0.6
 
 
 def test_fits_do_not_depend_on_row_order(inputs, training_set):
