@@ -9,7 +9,7 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from ordersentry.catalog import QUERIES
-from ordersentry.orders.features import featured_with_open_orders
+from ordersentry.orders.features import scoreable_orders
 from ordersentry.plans import chain, data
 from ordersentry.serving import scoring
 from ordersentry.serving.model import RiskModel
@@ -47,7 +47,8 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     elif options.what == "featured":
         scoring.score_orders(workspace.table("featured"), model, workspace)
     else:
-        orders = featured_with_open_orders(Shop.from_parquet(spark, options.data))
+        shop = Shop.from_parquet(spark, options.data)
+        orders = scoreable_orders(shop, include_open=True, reused=False)
         scoring.review_queue(orders, model, workspace)
 
 

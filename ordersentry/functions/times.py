@@ -11,9 +11,9 @@ def parse_time(text: str) -> str:
     return f"IF({text} RLIKE {literal(_TIME_SHAPE)}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
 
 
-def time_literal(text: str | None) -> str:
+def time_literal(text: str) -> str:
     """An ISO date or time as a ``timestamp_ntz`` literal."""
-    return "CAST(NULL AS TIMESTAMP_NTZ)" if text is None else f"TIMESTAMP_NTZ {literal(text)}"
+    return f"TIMESTAMP_NTZ {literal(text)}"
 
 
 def _seconds_between(start: str, end: str) -> str:

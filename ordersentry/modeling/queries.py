@@ -31,7 +31,7 @@ from ordersentry.modeling.linear import feature_effects
 from ordersentry.modeling.preprocessing import FEATURES
 from ordersentry.modeling.scaling import Scale, fit_scales
 from ordersentry.operators.sampling import balanced_weight, class_counts, deal, undersampling_quotas
-from ordersentry.orders.features import featured_orders, is_modeling_row, order_columns
+from ordersentry.orders.features import is_modeling_row, order_columns, scoreable_orders
 from ordersentry.plans.training import train_and_save
 from ordersentry.serving.model import RiskModel
 from ordersentry.settings import Settings
@@ -42,7 +42,7 @@ Folder = str | None
 
 
 def _featured(spark: SparkSession, data_dir: str) -> DataFrame:
-    return featured_orders(Shop.from_parquet(spark, data_dir))
+    return scoreable_orders(Shop.from_parquet(spark, data_dir))
 
 
 def _stored(spark: SparkSession, data_dir: str, *features: str) -> DataFrame:

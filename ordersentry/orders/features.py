@@ -156,9 +156,14 @@ def featured_orders(shop: Shop, reused: bool = True) -> DataFrame:
     return order_columns(shop, FEATURED_COLUMNS, reused=reused)
 
 
-def featured_with_open_orders(shop: Shop, reused: bool = False) -> DataFrame:
-    """The featured table plus the open orders, which ``order_status`` tells apart."""
-    return order_columns(shop, [*FEATURED_COLUMNS, "order_status"], True, reused)
+def scoreable_orders(shop: Shop, include_open: bool = False, reused: bool = True) -> DataFrame:
+    """What training and scoring need of the featured table: id, time, target and features.
+
+    With ``include_open``, ``order_status`` comes along to tell the open orders apart.
+    """
+    status = ["order_status"] if include_open else []
+    names = [ORDER_ID, PURCHASE_TIME, TARGET, *feature_columns(FEATURED_COLUMNS, "everything")]
+    return order_columns(shop, names + status, include_open, reused)
 
 
 def is_modeling_row(settings: Settings = Settings()) -> str:

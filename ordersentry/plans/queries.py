@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordersentry.columns import ORDER_ID
 from ordersentry.evaluation.comparison import AREAS, MODEL
 from ordersentry.functions.confusion import COUNTS
-from ordersentry.orders.features import featured_orders
+from ordersentry.orders.features import featured_orders, scoreable_orders
 from ordersentry.orders.history import CUSTOMER
 from ordersentry.orders.labels import LABEL_COLUMNS
 from ordersentry.plans import chain, data, exploration, training
@@ -23,7 +23,7 @@ Folder = str | None
 def _with_model_inputs(spark: SparkSession, data_dir: str, output_dir: Folder) -> Workspace:
     workspace = Workspace(spark, output_dir)
     with scratch_scope():
-        data.prepare(workspace, featured=featured_orders(Shop.from_parquet(spark, data_dir)))
+        data.prepare(workspace, featured=scoreable_orders(Shop.from_parquet(spark, data_dir)))
     return workspace
 
 

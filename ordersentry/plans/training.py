@@ -84,6 +84,8 @@ def benchmark(
 ) -> DataFrame:
     """Fit, tune the threshold of, compare and rank the classifiers; save the best for scoring."""
     workspace.require(tables=["train", "test"], documents=["preprocessing"])
+    if workspace.table("test").isEmpty():
+        raise ValueError("There are no test rows to compare the models on")
     preprocessing = Preprocessing.from_document(workspace.document("preprocessing"))
     models = fit_all(classifiers, TrainingSet.of(workspace.table("train")), settings.seed)
 

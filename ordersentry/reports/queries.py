@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersentry.columns import FEATURED_COLUMNS, PURCHASE_TIME, TARGET
+from ordersentry.columns import FEATURED_COLUMNS, PURCHASE_TIME, TARGET, feature_columns
 from ordersentry.operators.cardinality import variable_groups
 from ordersentry.orders import grains
 from ordersentry.orders.features import featured_orders, order_columns
@@ -21,8 +21,8 @@ def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_labels(labelled_orders(Shop.from_parquet(spark, data_dir), "review_score"))
 
 
-def _featured(spark: SparkSession, data_dir: str, reused: bool = True) -> DataFrame:
-    return featured_orders(Shop.from_parquet(spark, data_dir), reused)
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _orders(spark, data_dir, *feature_columns(FEATURED_COLUMNS, "everything"), reused=True)
 
 
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def feature_level_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variable_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The role of each text or number column of the featured table."""
-    return profile.variable_types(_featured(spark, data_dir, reused=False))
+    return profile.variable_types(featured_orders(Shop.from_parquet(spark, data_dir), reused=False))
 
 
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,23 +184,23 @@ def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlier limits, outlier counts and basic statistics of every numeric feature."""
-    featured = _featured(spark, data_dir)
+    featured = _features(spark, data_dir)
     return profile.outlier_summary(featured, variable_groups(featured))
 
 
 def profile_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty featured columns with the most nulls, and the twenty with the most outliers."""
-    featured = _featured(spark, data_dir)
+    featured = _features(spark, data_dir)
     return profile.highlights(featured, variable_groups(featured))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlations among the numeric features and the target."""
-    featured = _featured(spark, data_dir)
+    featured = _features(spark, data_dir)
     return profile.correlation_matrix(featured, variable_groups(featured))
 
 
 def rare_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, share and problem rate of every value of every categorical feature."""
-    featured = _featured(spark, data_dir)
+    featured = _features(spark, data_dir)
     return profile.rare_categories(featured, variable_groups(featured))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordersentry.columns import ORDER_ID, TARGET
 from ordersentry.functions.confusion import METRICS, confusion_counts
 from ordersentry.functions.numbers import ratio
-from ordersentry.functions.sql import aggregate, as_rows, derive, double, literal, named
+from ordersentry.functions.sql import aggregate, as_rows, derive, double, literal, named, one_of
 from ordersentry.functions.tiers import (
     HIGH_RISK,
     POLICIES,
@@ -61,9 +61,9 @@ def _latest(log: DataFrame, rows: int) -> DataFrame:
 
 def recent_predictions(log: DataFrame, rows: int = RECENT_ROWS) -> DataFrame:
     """The most recent entries, newest first, with their decision, level and action."""
-    # Finding the cut-off from the times alone lets the scan skip most of the bulky inputs.
-    since = _latest(log, rows).selectExpr("min(created_at)").scalar()
-    return _latest(log.where(F.col("created_at") >= since), rows).selectExpr(
+    # Finding the ids first lets the scan of the bulky inputs skip most row groups.
+    ids = [entry.log_id for entry in _latest(log, rows).select("log_id").collect()]
+    return log.where(one_of("log_id", ids)).selectExpr(
         "log_id",
         "row_number() OVER (ORDER BY created_at DESC, log_id DESC) AS recency_rank",
         "created_at",

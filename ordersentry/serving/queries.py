@@ -8,12 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersentry.columns import MODEL_FEATURES, ORDER_ID, TARGET
 from ordersentry.functions.sql import derive
-from ordersentry.orders.features import (
-    featured_orders,
-    featured_with_open_orders,
-    modeling_rows,
-    order_columns,
-)
+from ordersentry.orders.features import modeling_rows, order_columns, scoreable_orders
 from ordersentry.orders.labels import labelled_orders
 from ordersentry.plans.training import train_and_save
 from ordersentry.serving import monitoring, reasons, requests, scoring
@@ -28,7 +23,7 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _featured(spark: SparkSession, data_dir: str, reused: bool = True) -> DataFrame:
-    return featured_orders(Shop.from_parquet(spark, data_dir), reused)
+    return scoreable_orders(Shop.from_parquet(spark, data_dir), reused=reused)
 
 
 def _rule_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +78,7 @@ def open_order_review_queue(
 ) -> DataFrame:
     """Score the orders that are still open and rank them for manual review."""
     shop, workspace = Shop.from_parquet(spark, data_dir), Workspace(spark, output_dir)
-    featured = featured_with_open_orders(shop, reused=True)
+    featured = scoreable_orders(shop, include_open=True)
     train_and_save(featured, workspace)
     return scoring.review_queue(featured, RiskModel.load(workspace), workspace)
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from ordersentry.columns import ORDER_ID, TARGET
 from ordersentry.functions.sql import literal
-from ordersentry.functions.times import time_literal
 from ordersentry.operators.running import number_rows
 from ordersentry.orders.labels import IS_OPEN
 from ordersentry.serving.model import SCORE_COLUMNS, RiskModel
@@ -45,9 +44,9 @@ def serve_requests(deliveries: DataFrame, model: RiskModel, workspace: Workspace
     """
     checked = materialize(check_requests(deliveries, model.features))
 
-    # Copies of a request share their time, so only this span of the tables can hold any.
-    span = checked.selectExpr("string(min(received_at))", "string(max(received_at))").first()
-    in_span = f"received_at BETWEEN {' AND '.join(map(time_literal, span))}"
+    # Ids tend to rise with time, so their span lets the scan skip most of a long log.
+    span = checked.selectExpr("min(request_id)", "max(request_id)").first()
+    in_span = f"request_id BETWEEN {' AND '.join(map(literal, span))}"
 
     def unseen(condition: str, table: str) -> DataFrame:
         requests, seen = checked.where(condition), workspace.appended_table(table)

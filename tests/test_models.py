@@ -17,7 +17,6 @@ from ordersentry.modeling.classifiers import (
     Forest,
     Logistic,
     TrainingSet,
-    fit_all,
     score_table,
 )
 from ordersentry.modeling.linear import feature_effects

@@ -71,11 +71,11 @@ def test_removing_later_orders_changes_no_history(spark, awkward_dir):
 
 def test_open_orders_leave_the_labelled_ones_unchanged(spark, awkward_dir):
     shop = Shop.from_parquet(spark, awkward_dir)
-    both = features.featured_with_open_orders(shop)
+    both = features.scoreable_orders(shop, include_open=True)
     statuses = {row.order_status for row in both.where(f"{TARGET} IS NULL").collect()}
     assert statuses == {"shipped", "created"}
     labelled = both.where(f"{TARGET} IS NOT NULL").drop("order_status")
-    assert_same_rows(labelled, features.featured_orders(shop))
+    assert_same_rows(labelled, features.scoreable_orders(shop))
 
 
 def test_review_values_are_chosen_separately(spark):
