@@ -46,6 +46,8 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
         scoring.serve_requests(read_table(spark, options.data, "score_requests"), model, workspace)
     elif options.what == "featured":
         scoring.score_orders(workspace.table("featured"), model, workspace)
+    elif options.what == "contributions":
+        scoring.explain_scores(workspace.table("featured"), model, workspace)
     else:
         shop = Shop.from_parquet(spark, options.data)
         orders = scoreable_orders(shop, include_open=True, reused=False)
@@ -100,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
         )
 
     score = command("score", _score, "apply the model saved in the output folder", "output")
-    score.add_argument("what", choices=("requests", "featured", "open-orders"))
+    score.add_argument("what", choices=("requests", "featured", "contributions", "open-orders"))
 
     stream = command("stream", _stream, "keep a table current from arriving files", "output")
     stream.add_argument("what", choices=(*_STREAMS, "orders"))

@@ -72,7 +72,7 @@ def estimated_ranking_metrics(scores: DataFrame, keys: Sequence[str]) -> DataFra
     part = f"xxhash64(band, floor((y_proba - low) / (high - low) * {SCORE_BANDS}))"
     while True:
         counted = aggregate(rows.groupBy(*keys, "band"), _CLASS_COUNTS | extent)
-        bands = materialize(_judged(counted, keys))
+        bands = materialize(_with_error_bounds(counted, keys))
         coarse = bands.where("too_coarse").select(*keys, "band", *extent)
         if coarse.isEmpty():
             classes = {"positives": "sum(pos)", "negatives": "sum(neg)"}
@@ -81,7 +81,7 @@ def estimated_ranking_metrics(scores: DataFrame, keys: Sequence[str]) -> DataFra
         rows = derive(marked, {"band": f"IF(low IS NULL, band, {part})"}).drop(*extent)
 
 
-def _judged(bands: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_error_bounds(bands: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the ``best`` and ``worst`` precision of a band's positives, and ``too_coarse``."""
     group = f"PARTITION BY {', '.join(keys)}"
     above = {name: f"sum({n}) OVER ({group} ORDER BY low DESC) - {n}" for name, n in _ABOVE.items()}

@@ -83,6 +83,7 @@ class Preprocessing:
 
     @classmethod
     def from_document(cls, document: dict) -> "Preprocessing":
+        """The preprocessing that ``to_document`` described."""
         return cls(
             document["inputs"],
             [Scale(**scale) for scale in document["scales"]],
@@ -90,6 +91,7 @@ class Preprocessing:
         )
 
     def to_document(self) -> dict:
+        """Everything that was learned, in plain JSON types."""
         return asdict(self)
 
     @property

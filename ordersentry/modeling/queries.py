@@ -3,8 +3,6 @@
 Jobs that store results put them in ``output_dir``, or in a scratch folder without one.
 """
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersentry.columns import MEASURED_FEATURES, ORDER_ID, PURCHASE_TIME, TARGET, TEXT_FEATURES
@@ -29,7 +27,7 @@ from ordersentry.modeling.inputs import (
 )
 from ordersentry.modeling.linear import feature_effects
 from ordersentry.modeling.preprocessing import FEATURES
-from ordersentry.modeling.scaling import Scale, fit_scales
+from ordersentry.modeling.scaling import Scale, apply_scales, fit_scales, save_scales
 from ordersentry.operators.sampling import balanced_weight, class_counts, deal, undersampling_quotas
 from ordersentry.orders.features import is_modeling_row, order_columns, scoreable_orders
 from ordersentry.plans.training import train_and_save
@@ -57,8 +55,8 @@ def _modeling_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scaled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Scale]]:
     featured = _stored(spark, data_dir, *MEASURED_FEATURES)
     scales = fit_scales(featured.where(is_modeling_row()), MEASURED_FEATURES)
-    columns = {"is_training": is_modeling_row()} | {s.feature: s.expression for s in scales}
-    return featured.selectExpr(ORDER_ID, TARGET, *named(columns)), scales
+    marked = (ORDER_ID, TARGET, f"{is_modeling_row()} AS is_training")
+    return apply_scales(featured, scales).selectExpr(*marked, *MEASURED_FEATURES), scales
 
 
 def _fit_and_score(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
@@ -101,7 +99,7 @@ def undersample_majority(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_and_scale(spark: SparkSession, data_dir: str, output_dir: Folder = None) -> DataFrame:
     """All labelled orders' measured features, imputed and scaled as the modelling orders teach."""
     scaled, scales = _scaled(spark, data_dir)
-    Workspace(spark, output_dir).write_document("scales", {"scales": list(map(asdict, scales))})
+    save_scales(Workspace(spark, output_dir), scales)
     return scaled.drop(TARGET)
 
 

@@ -1,12 +1,13 @@
 """Median imputation and robust scaling, from exact quantiles of the training rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
-from ordersentry.functions.sql import double, quoted
+from ordersentry.functions.sql import derive, double, quoted
 from ordersentry.operators.quantiles import OrderStatistics, interpolate, quantile_ranks
+from ordersentry.sources.workspace import Workspace
 
 _QUARTILES = (0.25, 0.75)
 _NOISE = 1e-12
@@ -69,3 +70,18 @@ def fit_scales(train: DataFrame, features: Sequence[str], rows: int | None = Non
         return Scale(name, median, upper - lower or 1.0)
 
     return [scale(name, count) for name, count in statistics.counts.items()]
+
+
+def apply_scales(rows: DataFrame, scales: Sequence[Scale]) -> DataFrame:
+    """Replace each feature by its imputed and scaled value."""
+    return derive(rows, {scale.feature: scale.expression for scale in scales})
+
+
+def save_scales(workspace: Workspace, scales: Sequence[Scale]) -> None:
+    """Store the scales, so that new rows can be transformed without refitting."""
+    workspace.write_document("scales", {"scales": [asdict(scale) for scale in scales]})
+
+
+def load_scales(workspace: Workspace) -> list[Scale]:
+    """The scales that ``save_scales`` stored."""
+    return [Scale(**scale) for scale in workspace.document("scales")["scales"]]

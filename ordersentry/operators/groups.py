@@ -15,7 +15,7 @@ _SAMPLED_ROWS_AT_LIMIT = 50
 def has_large_group(df: DataFrame, key: str) -> bool:
     """Whether some key has more than about ``LARGE_GROUP_ROWS`` rows.
 
-    Judged from a sample of the key column, so almost nothing is shuffled. A group of three
+    Decided on a sample of the key column, so almost nothing is shuffled. A group of three
     times the limit is missed with a probability below 1e-20. The answer only chooses between
     plans that give the same rows.
     """

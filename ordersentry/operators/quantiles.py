@@ -49,6 +49,7 @@ class _Histogram:
     highs: np.ndarray
 
     def bin_at(self, series: int, first_rank: int, rank: int) -> _Bin:
+        """The bin that holds ``rank``, given the rank of this run's smallest value."""
         ends = first_rank + np.cumsum(self.sizes)
         at = np.searchsorted(ends, rank, side="right")
         size = int(self.sizes[at])

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 from ordersentry.columns import ORDER_ID, TARGET
 from ordersentry.functions.sql import literal
+from ordersentry.modeling.explain import Explainer
+from ordersentry.modeling.preprocessing import FEATURES
 from ordersentry.operators.running import number_rows
 from ordersentry.orders.labels import IS_OPEN
 from ordersentry.serving.model import SCORE_COLUMNS, RiskModel
@@ -79,6 +81,14 @@ def score_orders(
     return workspace.write_table("scored_orders", scored)
 
 
+@scratch_scope()
+def explain_scores(featured: DataFrame, model: RiskModel, workspace: Workspace) -> DataFrame:
+    """Store the five features that move each order's score most, whichever model is saved."""
+    vectors = model.preprocessing.transform(featured).select(ORDER_ID, FEATURES)
+    explainer = Explainer.of(model.classifier, model.preprocessing, vectors)
+    return workspace.write_table("order_contributions", explainer.top_contributions(vectors))
+
+
 @scratch_scope()
 def review_queue(featured: DataFrame, model: RiskModel, workspace: Workspace) -> DataFrame:
     """Score the open orders of a featured table and store them, numbered riskiest first."""

@@ -28,7 +28,7 @@ class Settings:
         seed: The seed of every random choice.
         folds: The number of cross-validation folds.
         trials: The number of boosted-tree settings that tuning tries.
-        tune_on: Whether tuning is judged on the test rows or on a slice of the training rows.
+        tune_on: Whether tuning is scored on the test rows or on a slice of the training rows.
             The second leaves the test rows unseen by the search.
     """
 

@@ -50,12 +50,15 @@ class Workspace:
         self._schemas = {}
 
     def table_path(self, name: str) -> str:
+        """Where a table lies."""
         return child(self.root, "tables", f"{name}.parquet")
 
     def report_path(self, name: str, kind: str = "csv") -> str:
+        """Where a report lies."""
         return child(self.root, "reports", f"{name}.{kind}")
 
     def model_path(self, name: str) -> str:
+        """Where a model or document lies."""
         return child(self.root, "models", name)
 
     def write_table(self, name: str, df: DataFrame, *partition_by: str) -> DataFrame:

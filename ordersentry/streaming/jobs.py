@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ordersentry.columns import ORDER_ID
 from ordersentry.functions.sql import aggregate, as_rows, derive, flag, literal
 from ordersentry.orders.facts import attach, dated_review_value, shop_line_facts
-from ordersentry.orders.history import CATEGORY, CUSTOMER, DIMENSIONS, SELLER
+from ordersentry.orders.history import CATEGORY, CUSTOMER, SELLER, Dimension
 from ordersentry.orders.labels import HAS_PROBLEM_STATUS, IS_LABELLED
 from ordersentry.serving.model import RiskModel
 from ordersentry.serving.monitoring import LOG_FIGURES
@@ -129,6 +129,25 @@ def history_totals_table(workspace: Workspace, buckets: int | None = None) -> Me
     )
 
 
+def _history_increments(batch: DataFrame, buyers: DataFrame, main_values: DataFrame) -> DataFrame:
+    """What a batch of orders adds to the totals of each buyer, seller and category.
+
+    The static tables first meet the batch in an inner or a semi join, so neither is shuffled
+    when Spark finds the batch small enough to broadcast.
+    """
+    counts = {"order_count": "1L", "problematic_count": flag(HAS_PROBLEM_STATUS)}
+    orders = derive(batch.where(IS_LABELLED), counts)
+
+    def increments(rows: DataFrame, *dimensions: Dimension) -> DataFrame:
+        segments = as_rows([{"dimension": literal(d.name), "segment": d.key} for d in dimensions])
+        return rows.selectExpr(segments, *counts).where("segment IS NOT NULL")
+
+    per_customer = aggregate(orders.groupBy(CUSTOMERS.key), {n: f"sum({n})" for n in counts})
+    with_buyer = per_customer.join(buyers, CUSTOMERS.key)
+    with_lines = attach(orders, main_values.join(orders.select(ORDER_ID), ORDER_ID, "left_semi"))
+    return increments(with_buyer, CUSTOMER).unionByName(increments(with_lines, SELLER, CATEGORY))
+
+
 def track_history_totals(
     feed: Feed, shop: Shop, workspace: Workspace, buckets: int | None = None
 ) -> StreamingQuery:
@@ -139,19 +158,9 @@ def track_history_totals(
     totals = history_totals_table(workspace, buckets)
     buyers = shop.table(CUSTOMERS).select(CUSTOMERS.key, CUSTOMER.key)
     main_values = materialize(shop_line_facts(shop, [SELLER.key, CATEGORY.key]))
-    segments = as_rows([{"dimension": literal(d.name), "segment": d.key} for d in DIMENSIONS])
-    counts = ("1 AS order_count", f"{flag(HAS_PROBLEM_STATUS)} AS problematic_count")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        orders = batch.where(IS_LABELLED)
-
-        # With a small batch, this filters a static table without shuffling it.
-        def needed(table: DataFrame, key: str) -> DataFrame:
-            return table.join(orders.select(key).distinct(), key, "left_semi")
-
-        keyed = orders.join(needed(buyers, CUSTOMERS.key), CUSTOMERS.key, "left")
-        changes = attach(keyed, needed(main_values, ORDER_ID)).selectExpr(segments, *counts)
-        totals.upsert(changes.where("segment IS NOT NULL"), batch_id)
+        totals.upsert(_history_increments(batch, buyers, main_values), batch_id)
 
     writer = feed.read(workspace, ORDERS.raw_schema).writeStream.foreachBatch(add)
     return feed.start(writer, workspace, "history_totals")

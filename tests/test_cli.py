@@ -43,6 +43,17 @@ def test_the_saved_model_scores_requests_and_open_orders(saved_model, workspace)
     assert not workspace.table("review_queue").isEmpty()
 
 
+def test_the_saved_model_scores_and_explains_the_featured_table(featured, saved_model, workspace):
+    saved_model.save(workspace)
+    orders = workspace.write_table("featured", featured).count()
+    assert cli.main(["score", "featured", "--output", workspace.root]) == 0
+    assert cli.main(["score", "contributions", "--output", workspace.root]) == 0
+    explained = workspace.table("order_contributions")
+    joined = explained.join(workspace.table("scored_orders"), "order_id")
+    agrees = "abs(1 / (1 + exp(-model_output)) - risk_probability) < 1e-9"
+    assert joined.where(agrees).count() == 5 * orders
+
+
 def test_absent_input_is_a_message_not_a_traceback(capsys, tmp_path):
     assert cli.main(["score", "featured", "--output", str(tmp_path)]) == 1
     assert "run the 'benchmark' stage first" in capsys.readouterr().err

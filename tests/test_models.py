@@ -1,4 +1,4 @@
-"""The learners, judged on held-out rows or against their defining equations."""
+"""The learners, checked on held-out rows or against their defining equations."""
 
 from dataclasses import replace
 
@@ -96,12 +96,12 @@ def test_proposals_are_distinct_and_within_range(count):
 
 def test_a_validation_slice_is_kept_out_of_the_fit(inputs):
     parts = tuning.validation_split(inputs.train, inputs.train_full, Settings())
-    fitted, judged, test = (
+    fitted, scored, test = (
         {row.order_id for row in rows.select("order_id").collect()}
         for rows in (*parts, inputs.test)
     )
-    assert fitted and len(judged) == pytest.approx(0.8 * len(test), abs=2)
-    assert not fitted & judged and not (fitted | judged) & test
+    assert fitted and len(scored) == pytest.approx(0.8 * len(test), abs=2)
+    assert not fitted & scored and not (fitted | scored) & test
 
 
 def assert_is_the_minimum(effects, frame: pd.DataFrame, names: list[str]) -> None:

@@ -12,7 +12,7 @@ from ordersentry.functions.sql import derive
 from ordersentry.modeling import encoding, preprocessing
 from ordersentry.modeling.inputs import TEST, ModelInputs
 from ordersentry.modeling.preprocessing import Preprocessing
-from ordersentry.modeling.scaling import fit_scales
+from ordersentry.modeling.scaling import apply_scales, fit_scales, load_scales, save_scales
 from ordersentry.sources.storage import local_table
 
 SCHEMA = "size double, flat double, blank double, kind string, flag int"
@@ -30,6 +30,13 @@ def test_quartiles_are_taken_after_nulls_are_filled(spark, rows):
         assert scale.spread == pytest.approx(upper - lower or 1)
 
 
+def test_saved_scales_transform_new_rows(spark, workspace):
+    save_scales(workspace, fit_scales(local_table(spark, TRAIN, SCHEMA), ["size", "flat", "blank"]))
+    rows = local_table(spark, [(50.0, 5 + 1e-14, 1.0, "x", 1), (None, 4.0, None, "y", 0)], SCHEMA)
+    scaled = apply_scales(rows, load_scales(workspace)).collect()
+    assert list(map(tuple, scaled)) == [(48.0, 0.0, None, "x", 1), (0.0, -1.0, None, "y", 0)]
+
+
 def test_vectors_of_known_missing_and_unseen_values(spark):
     numeric, categorical = ["size", "flat", "blank"], ["kind", "flag"]
     fitted = Preprocessing.fit(local_table(spark, TRAIN, SCHEMA), numeric, categorical)
