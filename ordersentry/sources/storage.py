@@ -40,6 +40,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder, or accept an empty one, and return its full URI."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    if file_system.listStatusIterator(location).hasNext():
+        raise FileExistsError(f"The folder {path} is not empty")
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def write_document(spark: SparkSession, path: str, document: dict) -> None:
     """Store a small JSON document, such as fitted parameters."""
     file_system, location = _locate(spark, path)
