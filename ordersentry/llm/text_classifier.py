@@ -1,11 +1,13 @@
 """Sparse logistic classifiers on the shape of a text and on the words and stems that it has.
 
 Spark counts every term of the labelled sample and passes on those that go most with a label.
-Forward selection then takes terms only while they explain something that the model does not yet.
+A model takes those that are significant beyond the shape, then those that are significant beyond
+these, and so on. Synonyms thus enter together, rather than hiding behind each other.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,19 +15,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordersentry.functions.sql import one_of
 from ordersentry.llm import batches
 from ordersentry.llm.batches import Words, changes, in_slices, letters_only, offsets_of, split_words
 from ordersentry.llm.frames import or_empty, stored
 from ordersentry.sources.storage import scratch_scope
 
-STEM_LETTERS = (4, 5, 6)
+STEM_LETTERS = (4, 5, 6, 7)
 SCREENED_TERMS = 1000
-MAX_TERMS = 120
+MAX_TERMS = 300
 
 _SLICE_BYTES = 2 << 20
 _RIDGE = 0.1
-# The score statistic that a term needs: chi-squared with one degree of freedom, p about 0.0005.
-_SIGNIFICANT = 12.0
+_TYPICAL_WORDS = 500
+# The likelihood-ratio statistic that a term needs; one term in 100,000 reaches it by chance.
+_SIGNIFICANT = 20.0
 _BYTE_CLASSES = (
     b"abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256)),
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -36,18 +40,29 @@ _BYTE_CLASSES = (
 )
 
 
+class _Entries(NamedTuple):
+    """A sparse matrix of texts by terms, sorted by text."""
+
+    rows: np.ndarray
+    terms: np.ndarray
+    strengths: np.ndarray
+
+
 @dataclass(frozen=True)
 class TextClassifier:
     """One logistic model per label.
 
     Attributes:
         terms: The sorted hashes of the words and stems that the models may use.
+        shape_range: The lowest and highest measures of shape in the sample. Texts beyond them,
+            such as far longer ones, count as if they were at the edge.
         shape_weights: A row per label, for the measures of a text's shape and a constant.
-        term_weights: A row per label, for the presence of each term.
+        term_weights: A row per label, for the strength of each term.
     """
 
     labels: tuple[str, ...]
     terms: np.ndarray
+    shape_range: np.ndarray
     shape_weights: np.ndarray
     term_weights: np.ndarray
 
@@ -63,10 +78,10 @@ class TextClassifier:
 
     def _scores(self, texts: pa.Array) -> np.ndarray:
         words = split_words(texts)
-        rows, terms = _terms(words, self.terms[self.term_weights.any(axis=0)])
-        found = self.term_weights[:, np.searchsorted(self.terms, terms)]
+        rows, terms, strengths = _terms(words, self.terms[self.term_weights.any(axis=0)])
+        found = strengths * self.term_weights[:, np.searchsorted(self.terms, terms)]
         from_terms = np.stack([np.bincount(rows, weights, len(texts)) for weights in found])
-        return self.shape_weights @ _shapes(texts, words).T + from_terms
+        return self.shape_weights @ _shapes(texts, words).clip(*self.shape_range).T + from_terms
 
 
 def fit_classifier(examples: DataFrame, labels: Sequence[str]) -> TextClassifier:
@@ -77,22 +92,25 @@ def fit_classifier(examples: DataFrame, labels: Sequence[str]) -> TextClassifier
         distinct = described.groupBy("fingerprint").agg(F.min(F.struct("*")).alias("first"))
         distinct = stored(distinct.select("first.*"))
         terms = _screen(distinct, labels)
-        known = F.array_intersect("terms", F.lit(terms.tolist()).cast("array<long>"))
+        known = F.expr(f"filter(terms, each -> {one_of('each.term', terms.tolist())})")
         table = distinct.withColumn("terms", known).toArrow().sort_by("fingerprint")
 
     width = _shapes(pa.array([""]), split_words(pa.array([""]))).shape[1]
     shapes = pc.list_flatten(table["shape"]).to_numpy().reshape(-1, width)
     rows = pc.list_parent_indices(table["terms"]).to_numpy()
-    columns = np.searchsorted(terms, pc.list_flatten(table["terms"]).to_numpy())
-    fits = [_select(shapes, rows, columns, len(terms), table[name].to_numpy()) for name in labels]
-    return TextClassifier(tuple(labels), terms, *map(np.array, zip(*fits)))
+    hashes, strengths = (field.to_numpy() for field in pc.list_flatten(table["terms"]).flatten())
+    entries = _Entries(rows, np.searchsorted(terms, hashes), strengths)
+    fits = [_select(shapes, entries, len(terms), table[name].to_numpy()) for name in labels]
+    seen = np.quantile(shapes, [0, 1], axis=0) if len(shapes) else np.zeros((2, width))
+    return TextClassifier(tuple(labels), terms, seen, *map(np.array, zip(*fits)))
 
 
 def _describe(examples: DataFrame, labels: Sequence[str]) -> DataFrame:
     def describe(texts: pa.Array) -> Iterator[pa.StructArray]:
         for part in in_slices(texts, _SLICE_BYTES):
             words = split_words(part)
-            rows, terms = _terms(words)
+            rows, *fields = _terms(words)
+            terms = pa.StructArray.from_arrays(fields, ["term", "strength"])
             offsets = offsets_of(np.bincount(rows, minlength=len(part))).astype(np.int32)
             fingerprints = batches.hash_strings(part)
             np.minimum.at(fingerprints, *_grams(words, 5))
@@ -101,7 +119,7 @@ def _describe(examples: DataFrame, labels: Sequence[str]) -> DataFrame:
                 [*columns, pa.ListArray.from_arrays(offsets, terms)], ["fingerprint", "shape", "terms"]
             )
 
-    @F.arrow_udf("fingerprint long, shape array<double>, terms array<long>")
+    @F.arrow_udf("fingerprint long, shape array<double>, terms array<struct<term: long, strength: double>>")
     def description(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays(list(describe(texts)))
 
@@ -116,7 +134,7 @@ def _screen(described: DataFrame, labels: Sequence[str]) -> np.ndarray:
         (F.abs(F.sum(F.col(name) - (mean or 0.0))) / F.sqrt(F.count(name) + 1)).alias(name)
         for name, mean in zip(labels, means)
     )
-    by_term = described.select(*labels, F.explode("terms").alias("term")).groupBy("term")
+    by_term = described.select(*labels, F.explode("terms.term").alias("term")).groupBy("term")
     scored = stored(by_term.agg(F.count("*").alias("texts"), *excesses).where("texts > 1"))
     best = (scored.orderBy(F.desc(name), "term").limit(SCREENED_TERMS).toArrow() for name in labels)
     return np.unique(np.concatenate([table["term"].to_numpy() for table in best]))
@@ -152,23 +170,27 @@ def _shapes(texts: pa.Array, words: Words) -> np.ndarray:
     return np.column_stack([*shares, *np.sqrt(shares), *repeats, *lengths, brevity, np.ones(len(texts))])
 
 
-def _terms(words: Words, only: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and the hash of one of its words or stems, by text."""
+def _terms(words: Words, only: np.ndarray | None = None) -> _Entries:
+    """The hashed words and stems of each text. One grows stronger with use, weaker with length."""
     words = letters_only(words)
     stems = (pc.utf8_slice_codeunits(words.vocabulary, 0, letters) for letters in STEM_LETTERS)
     hashes = np.column_stack([*map(batches.hash_strings, [words.vocabulary, *stems])]).view(np.int64)
     wanted = np.ones(hashes.shape, bool) if only is None else np.isin(hashes, only)
+    wanted[:, 1:] &= hashes[:, 1:] != hashes[:, :1]
     place, kind = np.nonzero(wanted[words.ids])
     rows, terms = words.rows[place], hashes[words.ids[place], kind]
     order = np.lexsort([terms, rows])
-    firsts = order[changes(rows[order]) | changes(terms[order])]
-    return rows[firsts], terms[firsts]
+    heads = np.flatnonzero(changes(rows[order]) | changes(terms[order]))
+    uses, rows = np.diff(heads, append=len(order)), rows[order[heads]]
+    strengths = np.sqrt(uses / (1 + words.counts[rows] / _TYPICAL_WORDS))
+    return _Entries(rows, terms[order[heads]], strengths)
 
 
 def _select(
-    shapes: np.ndarray, rows: np.ndarray, columns: np.ndarray, terms: int, label: np.ndarray
+    shapes: np.ndarray, entries: _Entries, terms: int, label: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The shape and term weights for one label, which is NaN where it is unknown."""
+    rows, columns, strengths = entries
     known, truth = ~np.isnan(label), np.nan_to_num(label)
     spread = shapes.std(axis=0) if len(shapes) else np.zeros(shapes.shape[1])
     scale = np.maximum(spread, 0.05)
@@ -176,14 +198,21 @@ def _select(
     while True:
         weights = _logistic_fit(design[known], truth[known], weights)
         probability = _sigmoid(design @ weights)
-        surprise = np.bincount(columns, (known * (truth - probability))[rows], terms)
-        variance = np.bincount(columns, (known * probability * (1 - probability))[rows], terms)
-        gains = surprise**2 / (variance + 0.5)
-        if len(chosen) == MAX_TERMS or gains.max(initial=0) < _SIGNIFICANT:
+        observed, expected, texts = (
+            np.bincount(columns, (known * each)[rows], terms) + 1e-9
+            for each in (truth, probability, 1)
+        )
+        both = [(observed, expected), (texts - observed + 1e-9, texts - expected + 1e-9)]
+        gains = 2 * sum(seen * np.log(seen / due) for seen, due in both)
+        gains[chosen] = 0
+        best = np.argsort(-gains, kind="stable")[: MAX_TERMS - len(chosen)]
+        added = best[gains[best] >= _SIGNIFICANT].tolist()
+        if not added:
             break
-        chosen.append(gains.argmax())
-        presence = np.bincount(rows[columns == chosen[-1]], minlength=len(design))
-        design, weights = np.column_stack([design, presence]), np.append(weights, 0)
+        chosen += added
+        uses = (np.flatnonzero(columns == term) for term in added)
+        presence = (np.bincount(rows[own], strengths[own], len(design)) for own in uses)
+        design, weights = np.column_stack([design, *presence]), np.pad(weights, (0, len(added)))
     term_weights = np.bincount(np.array(chosen, int), weights[len(scale) :], terms)
     return weights[: len(scale)] / scale, term_weights.astype(float)
 
