@@ -42,16 +42,18 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         held.append(np.stack([batch["node"].to_numpy(), batch["parent"].to_numpy()]))
         if sum(part.shape[1] for part in held) >= LINKS_AT_ONCE:
-            yield _stars(np.hstack(held))
-            # The last link goes on, so that a node's links on both sides of the cut meet.
-            held = [held[-1][:, -1:]]
+            # The last node's links wait for the rest of them, unless they alone fill the round.
+            links = np.hstack(held)
+            cut = np.searchsorted(links[0], links[0, -1]) or links.shape[1]
+            yield _stars(links[:, :cut])
+            held = [links[:, cut:]]
     if held:
         yield _stars(np.hstack(held))
 
 
 def _stars(links: np.ndarray) -> pa.RecordBatch:
     nodes, ends = np.unique(links, return_inverse=True)
-    left, right = ends.reshape(2, -1)
+    left, right = ends.reshape(links.shape)
     roots = np.arange(len(nodes))
     while (left != right).any():
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))

@@ -3,7 +3,7 @@
 import itertools
 import random
 
-from ordersentry.llm import queries
+from ordersentry.llm import components, queries
 from ordersentry.llm.components import connected_components
 from ordersentry.llm.jaccard_join import (
     Similarity,
@@ -60,7 +60,8 @@ def test_pairs_equal_brute_force(spark, spread_out):
     assert in_any_order(found) == in_any_order(links(rows, similarity))
 
 
-def test_components_of_a_long_chain_and_a_hub(spark, spread_out):
+def test_components_of_a_long_chain_and_a_hub(spark, spread_out, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_AT_ONCE", 10)
     chain = random.Random(0).sample(range(100), 100)
     edges = [*itertools.pairwise(chain), *((999, leaf) for leaf in range(500, 600)), (700, 700)]
     found = connected_components(local_table(spark, edges, "node long, parent long"))
