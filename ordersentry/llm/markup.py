@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Collection
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -15,9 +16,12 @@ _BLOCK_TAGS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav "
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 _HIDDEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_WRAPPER_TAGS = frozenset("div form section table".split())
 _RAW_TAGS = "iframe|noframes|noscript|script|style|textarea|title"
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}}
 _ENDED_BY |= {"td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "p": _BLOCK_TAGS - {"br"}}
@@ -57,21 +61,22 @@ class Block(NamedTuple):
 
 
 def page_blocks(page: str) -> list[Block]:
-    """The non-empty blocks in page order, with references decoded and white space collapsed."""
-    reader = _Reader()
-    for text, _, closing, tag, attributes, bracket in _TOKEN.findall(page):
-        if closing:
-            reader.close(tag.lower())
-        elif tag:
-            reader.open(tag.lower(), attributes)
-        elif text or bracket:
-            reader.read(text or bracket)
-    reader.end_block()
-    return reader.blocks
+    """The non-empty blocks in page order, with references decoded and white space collapsed.
+
+    A form, or an element named like furniture, that holds the headline and most of the text is
+    only a wrapper around the page.
+    """
+    tokens = _TOKEN.findall(page)
+    reader = _Reader(tokens)
+    total = reader.characters
+    wrappers = {number for number, size in reader.around_headline if size >= 0.7 * total}
+    return _Reader(tokens, wrappers).blocks if wrappers else reader.blocks
 
 
 def _flags(tag: str, attributes: str, outer: int) -> int:
-    own = {"article": ARTICLE, "main": MAIN, "h1": HEADLINE, "a": LINKS}.get(tag, 0)
+    own = {"article": ARTICLE, "main": MAIN, "h1": HEADLINE}.get(tag, 0)
+    if tag == "a" and "href" in attributes.lower():
+        own |= LINKS
     if tag in _HIDDEN_TAGS:
         own |= _HIDDEN
     hints = {tag} & _FURNITURE_TAGS
@@ -94,39 +99,62 @@ def _flags(tag: str, attributes: str, outer: int) -> int:
     return outer | own
 
 
+class _Element(NamedTuple):
+    """An open element: ``block`` indexes the nearest block element; the rest marks its start."""
+
+    tag: str
+    flags: int
+    block: int
+    number: int
+    characters: int
+
+
 class _Reader:
     """Follows the open elements as a browser roughly would, without building a tree."""
 
-    def __init__(self):
-        self.blocks = []
-        # Per open element: its tag, its flags, and the index of the nearest open block element.
-        self.stack = [("", 0, 0)]
-        self.open_tags = Counter()
-        self.pieces = []
-        self.shared_depth = 0
-
-    def open(self, tag: str, attributes: str) -> None:
+    def __init__(self, tokens: list[tuple], wrappers: Collection[int] = ()):
+        self.blocks, self.pieces, self.around_headline = [], [], []
+        self.stack, self.open_tags = [_Element("", 0, 0, -1, 0)], Counter()
+        self.shared_depth, self.characters, self.last_headline = 0, 0, -1
+        for number, (text, _, closing, tag, attributes, bracket) in enumerate(tokens):
+            if closing:
+                self.close(tag.lower())
+            elif tag:
+                self.open(tag.lower(), attributes, number, number in wrappers)
+            elif text or bracket:
+                self.read(text or bracket)
+        self.end_block()
+        self._pop_to(1)
+
+    def open(self, tag: str, attributes: str, number: int, is_wrapper: bool) -> None:
         if tag in _BLOCK_TAGS:
             self.end_block()
-            while tag in _ENDED_BY.get(self.stack[self.stack[-1][2]][0], ()):
-                self._pop_to(self.stack[-1][2])
-        if tag not in _VOID_TAGS and not (tag == "svg" and attributes.endswith("/")):
-            _, outer, block = self.stack[-1]
-            block = len(self.stack) if tag in _BLOCK_TAGS else block
-            self.stack.append((tag, _flags(tag, attributes, outer), block))
-            self.open_tags[tag] += 1
+            while tag in _ENDED_BY.get(self.stack[self.stack[-1].block].tag, ()):
+                self._pop_to(self.stack[-1].block)
+        if tag in _VOID_TAGS or tag == "svg" and attributes.endswith("/"):
+            return
+        outer = self.stack[-1]
+        flags = outer.flags if is_wrapper else _flags(tag, attributes, outer.flags)
+        block = len(self.stack) if tag in _BLOCK_TAGS else outer.block
+        self.stack.append(_Element(tag, flags, block, number, self.characters))
+        self.open_tags[tag] += 1
+        if tag == "h1":
+            self.last_headline = number
 
     def close(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
             self.end_block()
         if self.open_tags[tag]:
-            self._pop_to(next(i for i in reversed(range(len(self.stack))) if self.stack[i][0] == tag))
+            depth = len(self.stack) - 1
+            while self.stack[depth].tag != tag:
+                depth -= 1
+            self._pop_to(depth)
 
     def read(self, text: str) -> None:
-        flags = self.stack[-1][1]
-        inline_furniture = flags & ~self.stack[self.stack[-1][2]][1] & FURNITURE
-        if not flags & _HIDDEN and not inline_furniture:
-            self.pieces.append((_decoded(text), flags))
+        inner = self.stack[-1]
+        inline_furniture = inner.flags & ~self.stack[inner.block].flags & FURNITURE
+        if not inner.flags & _HIDDEN and not inline_furniture:
+            self.pieces.append((_decoded(text), inner.flags))
 
     def end_block(self) -> None:
         if not self.pieces:
@@ -141,10 +169,15 @@ class _Reader:
                 flags |= FURNITURE
             self.blocks.append(Block(text, flags, self.shared_depth))
             self.shared_depth = len(self.stack)
+            self.characters += len(text)
 
     def _pop_to(self, depth: int) -> None:
         while len(self.stack) > depth:
-            self.open_tags[self.stack.pop()[0]] -= 1
+            element = self.stack.pop()
+            self.open_tags[element.tag] -= 1
+            could_wrap = element.flags & FURNITURE and element.tag in _WRAPPER_TAGS
+            if could_wrap and element.number < self.last_headline:
+                self.around_headline.append((element.number, self.characters - element.characters))
         self.shared_depth = min(self.shared_depth, depth)
 
 

@@ -64,8 +64,9 @@ def test_markup_decides_on_a_host_with_one_page(spark):
         f"<body class=sidebar><div class='cookie-notice'>Accept</div><div class='has-sidebar'>"
         f"<h1 id=related>Title</h1><div class='post-content'>{body}</div></div><p class=footer>End",
         f"<div><a href=/>Home</a></div><div><h1>Title</h1><p>{body}</div><div><p>First!</div>",
+        f"<form><div class=sticky-header><nav>Home</nav><h1>Title</h1><a name=top><p>{body}",
     ]
-    assert texts(spark, list(enumerate(layouts))) == [f"Title\n{body}"] * 3
+    assert texts(spark, list(enumerate(layouts))) == [f"Title\n{body}"] * len(layouts)
 
 
 def test_odd_rows(spark):
