@@ -1,10 +1,11 @@
 """DataFrame building blocks that the corpus operators share."""
 
+import math
 import string
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from ordersentry.sources.storage import materialize_result
@@ -33,6 +34,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def evenly_grouped(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a column of consecutive numbers, and give all tasks equally many of the groups.
+
+    Hashing so few, large groups would leave a third of the tasks idle and give others several.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    dealt = rows.withColumn("task", F.pmod(number, tasks).cast("int"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", number)
+
+
+def group_count(spark: SparkSession, total_bytes: int, group_bytes: int) -> int:
+    """Enough groups of at most ``group_bytes`` on average, and equally many for each task."""
+    tasks = shuffle_partitions(spark)
+    return tasks * max(math.ceil(total_bytes / (tasks * group_bytes)), 1)
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(_SHUFFLE_CLEANUP)

@@ -6,10 +6,10 @@ S3 or Google Cloud Storage. An archive is read by one task, a record at a time.
 
 import io
 import itertools
-import math
 import re
 import uuid
 from collections.abc import Iterator
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ordersentry.llm.frames import join_groups, or_empty, shuffle_partitions, stored, stored_result
+from ordersentry.llm.frames import (
+    evenly_grouped,
+    group_count,
+    join_groups,
+    or_empty,
+    stored,
+    stored_result,
+)
 from ordersentry.llm.warc_format import Gap, Record, encode_record, salvage, sha1_base32
 from ordersentry.sources.storage import new_folder
 
@@ -30,6 +37,7 @@ RECORD_SCHEMA = (
     "payload_digest string, payload_bytes long, payload binary"
 )
 
+_IDENTITY = ("page_id", "url", "content")
 _BATCH_BYTES = 8 << 20
 _RECORD_OVERHEAD_BYTES = 512
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
@@ -63,7 +71,7 @@ def write_warc(
     def manifest() -> DataFrame:
         index = stored(rows.withColumn("payload", F.length("payload")))
         total = index.agg(F.sum(F.col("payload") + _RECORD_OVERHEAD_BYTES)).first()[0] or 0
-        count = max(math.ceil(total / archive_bytes), shuffle_partitions(spark))
+        count = group_count(spark, total, archive_bytes)
         archive = F.pmod(F.xxhash64("page_id", "url"), count).alias("archive")
 
         first = F.min(F.struct(F.isnull("page_id"), "page_id", "url")).alias("first")
@@ -73,8 +81,8 @@ def write_warc(
         originals = join_groups(uses, shared, "content", "copies", "archive").select(
             "archive", "content", "first.page_id", "first.url"
         )
-        dealt = rows.select(archive, "*").repartition(count, "archive")
-        return dealt.groupBy("archive").cogroup(originals.groupBy("archive")).applyInArrow(
+        dealt = evenly_grouped(rows.select(archive, "*"), "archive")
+        return dealt.cogroup(evenly_grouped(originals, "archive")).applyInArrow(
             lambda own, known: _write_archive(own, known, target, captured_at),
             "archive string, records long",
         )
@@ -113,8 +121,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     originals = index.groupBy(F.col("record_id").alias("refers_to_record")).agg(
         F.min("page_id").alias("refers_to"), F.min("payload_bytes").alias("payload_bytes")
     )
-    visited = stored(visits.groupBy("refers_to_record").count().join(originals, "refers_to_record", "left"))
-    resolved = join_groups(visits.drop("payload_bytes"), visited, "refers_to_record", "count", "record_id")
+    counted = visits.groupBy("refers_to_record").count()
+    visited = stored(counted.join(originals, "refers_to_record", "left"))
+    resolved = join_groups(
+        visits.drop("payload_bytes"), visited, "refers_to_record", "count", "record_id"
+    )
     others = index.where("refers_to_record IS NULL")
     return others.unionByName(resolved.drop("count"), allowMissingColumns=True)
 
@@ -124,10 +135,10 @@ def _record_id(page_id: int | None, url: str, content: bytes, repeat: int) -> st
 
 
 def _records(pages: pa.Table, originals: pa.Table, captured_at: str) -> Iterator[bytes]:
-    identity = ("page_id", "url", "content")
-    first_with = {row["content"]: tuple(row[name] for name in identity) for row in originals.to_pylist()}
-    in_order = pages.sort_by([(name, "ascending") for name in identity]).to_pylist()
-    for own, rows in itertools.groupby(in_order, lambda row: tuple(row[name] for name in identity)):
+    identity = itemgetter(*_IDENTITY)
+    first_with = {row["content"]: identity(row) for row in originals.to_pylist()}
+    in_order = pages.sort_by([(name, "ascending") for name in _IDENTITY]).to_pylist()
+    for own, rows in itertools.groupby(in_order, identity):
         original = first_with.get(own[-1])
         for repeat, row in enumerate(rows):
             payload = row["payload"]
@@ -194,7 +205,8 @@ def _details(record: Record) -> dict:
     }
     if fields["warc-type"] == "revisit":
         digest = fields.get("warc-payload-digest", "").rpartition(":")[2] or None
-        return details | {"refers_to_record": fields.get("warc-refers-to"), "payload_digest": digest}
+        original = fields.get("warc-refers-to")
+        return details | {"refers_to_record": original, "payload_digest": digest}
     payload = record.block
     if fields.get("content-type", "").startswith("application/http"):
         payload = b"".join(re.split(rb"\r?\n\r?\n", payload, maxsplit=1)[1:])
