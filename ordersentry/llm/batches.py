@@ -68,7 +68,8 @@ def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 
 def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A binary column with the raw bytes of ``values`` between neighbouring offsets."""
-    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    byte_offsets = (offsets * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 

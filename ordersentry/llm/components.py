@@ -16,9 +16,9 @@ LINK_SCHEMA = "node long, parent long"
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` but the smallest of its component, with that one as ``parent``.
 
-    ``links`` has the same two columns, in either direction. Every round contracts the links that
+    ``links`` has the same two columns, in either direction. Every pass contracts the links that
     meet in a partition to stars and then points each node at its grandparent, until the whole
-    table consists of stars. Rounds are stored, so a lost executor costs no earlier round.
+    table consists of stars. Passes are stored, so a lost executor costs no earlier one.
     """
     while True:
         together = links.repartition("node").sortWithinPartitions("node")
@@ -42,7 +42,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         held.append(np.stack([batch["node"].to_numpy(), batch["parent"].to_numpy()]))
         if sum(part.shape[1] for part in held) >= LINKS_AT_ONCE:
-            # The last node's links wait for the rest of them, unless they alone fill the round.
+            # The last node's links wait for the rest of them, unless there are no others.
             links = np.hstack(held)
             cut = np.searchsorted(links[0], links[0, -1]) or links.shape[1]
             yield _stars(links[:, :cut])

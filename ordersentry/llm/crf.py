@@ -101,7 +101,8 @@ class WordTagger:
     ) -> "WordTagger":
         """Maximise the likelihood of the word ``labels`` of shuffled sequences, with AdaGrad."""
         size = len(languages)
-        model = cls(languages, np.zeros((size, 1 << FEATURE_BITS), np.float32), np.zeros((size, size)))
+        weights = np.zeros((size, 1 << FEATURE_BITS), np.float32)
+        model = cls(languages, weights, np.zeros((size, size)))
         # Starting above zero keeps a feature that was seen once from taking a full step.
         weight_squares, transition_squares = np.ones_like(model.weights), np.ones((size, size))
         features, offsets = word_features(words.vocabulary)
@@ -125,6 +126,8 @@ class WordTagger:
         return model
 
 
-def _ascend(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, pace: float = 1) -> None:
+def _ascend(
+    weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, pace: float = 1
+) -> None:
     squares += gradient**2
     weights += pace * _LEARNING_RATE * gradient / np.sqrt(squares)

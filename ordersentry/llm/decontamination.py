@@ -89,7 +89,8 @@ def _fingerprints(texts: DataFrame, gram: int, choices: int) -> DataFrame:
     grams = f"transform(sequence(0, size(words) - {gram}), i -> xxhash64({hashed}))"
 
     def no_smaller(direction: str) -> str:
-        return _count_while(f"get(grams, at {direction} {step}) >= fingerprint" for step in range(1, choices))
+        neighbours = (f"get(grams, at {direction} {step})" for step in range(1, choices))
+        return _count_while(f"{neighbour} >= fingerprint" for neighbour in neighbours)
 
     return (
         texts.where(f"size(words) >= {gram + reach}")
@@ -140,7 +141,7 @@ def _count_while(conditions) -> str:
 
 
 def _merge_ranges(found: DataFrame) -> DataFrame:
-    """Replace ``ranges`` by ``spans``. With starts and ends sorted, a gap shows between neighbours."""
+    """Merge ``ranges`` into ``spans``. With both ends sorted, gaps show between neighbours."""
     edges = "struct(sort_array(ranges.start) AS starts, sort_array(ranges.end) AS ends)"
     return found.selectExpr("key", "item_ids", f"inline(array({edges}))").selectExpr(
         "key",

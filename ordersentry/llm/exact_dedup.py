@@ -86,7 +86,7 @@ def _verdicts(docs: DataFrame, normalise: Callable | None, keep: str) -> DataFra
     )
     runs = stored(in_order.mapInArrow(_compare_neighbours, _RUN_SCHEMA))
 
-    heads = runs.where("content IS NOT NULL").select("content", "open_run", "keep_id", "group_size", "key")
+    heads = runs.where("content IS NOT NULL")
     best = F.min(F.struct(preference("keep_id"), "key.content", "keep_id", "open_run"))
     groups = heads.groupBy("content").agg(
         best.alias("best"), F.sum("group_size").alias("total"), F.count("*").alias("runs")

@@ -43,13 +43,17 @@ class Template:
     Attributes:
         min_tokens: The shortest repeat, in words and block ends.
         share: The share of the host's pages that must have it, and at least two.
-        article_share: The same for text that markup places in the article.
+        cover: The share of a block's words that such repeats must cover for the block to go.
+        article_share: The stricter ``share`` for text that markup places in the article.
+        article_cover: The stricter ``cover`` for such text.
         article_pages: The least number of pages for such text.
     """
 
     min_tokens: int = 6
     share: float = 0.5
+    cover: float = 0.6
     article_share: float = 0.8
+    article_cover: float = 0.9
     article_pages: int = 5
 
 
@@ -75,7 +79,8 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
         lambda part, asked: _count_pages(part, asked, template), f"{facts}, pages long"
     )
     totals = counts.groupBy(*nominees.columns).agg(F.sum("pages").alias("pages"))
-    common = totals.where(F.col("pages") >= F.greatest(F.col("host_pages") * template.share, F.lit(2)))
+    needed = F.greatest(F.col("host_pages") * template.share, F.lit(2))
+    common = totals.where(F.col("pages") >= needed)
 
     identity = pages.select("page_id", "url").schema.toDDL()
     return told(common).applyInArrow(
@@ -86,7 +91,9 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
 
 def _host_parts(pages: DataFrame) -> DataFrame:
     """The pages as blocks, partitioned by host and part. All passes read this one shuffle."""
-    located = pages.select("page_id", "url", url_host("url").alias("host"), or_empty("html").alias("html"))
+    located = pages.select(
+        "page_id", "url", url_host("url").alias("host"), or_empty("html").alias("html")
+    )
     size = F.sum(F.octet_length("html") + _ROW_BYTES).alias("bytes")
     hosts = stored(located.groupBy("host").agg(F.count("*").alias("host_pages"), size))
     total = hosts.agg(F.sum("bytes")).first()[0] or 0
@@ -115,7 +122,7 @@ def _host_parts(pages: DataFrame) -> DataFrame:
 
 
 class _Stream:
-    """The tokens of a part's pages in a row: a separator, then each block's words and a separator."""
+    """A part's tokens in a row. A page is a separator, then each block's words and a separator."""
 
     def __init__(self, part: pa.Table, width: int):
         self.blocks = part["blocks"].combine_chunks()
@@ -123,7 +130,8 @@ class _Stream:
         words = batches.split_words(texts.flatten())
         page_of_block = pc.list_parent_indices(texts).to_numpy()
         self.block_of_word, self.block_words = words.rows, words.counts
-        self.word_places = np.arange(len(words.ids)) + (1 + np.arange(len(page_of_block)) + page_of_block)[words.rows]
+        separators_before = 1 + np.arange(len(page_of_block)) + page_of_block
+        self.word_places = np.arange(len(words.ids)) + separators_before[self.block_of_word]
         lengths = 1 + np.bincount(page_of_block, words.counts + 1, len(part)).astype(int)
         self.pages = np.repeat(np.arange(len(part)), lengths)
 
@@ -180,13 +188,17 @@ def _main_texts(part: pa.Table, repeats: pa.Table, template: Template) -> pa.Tab
         covered = np.zeros(len(stream.pages), bool)
         for offset in range(template.min_tokens):
             covered[starts + offset] = True
-        words = np.bincount(stream.block_of_word, covered[stream.word_places], len(stream.block_words))
+        words = np.bincount(stream.block_of_word, covered[stream.word_places])
         return words >= share * stream.block_words
 
     texts, flags, depths = (field.flatten() for field in stream.blocks.flatten())
     sizes, flags, depths = pc.utf8_length(texts).to_numpy(), flags.to_numpy(), depths.to_numpy()
     in_article = (flags & (ARTICLE | MAIN) > 0) & (flags & FURNITURE == 0)
-    repeated = np.where(in_article, covered_blocks(places[everywhere[which]], 0.9), covered_blocks(places, 0.6))
+    repeated = np.where(
+        in_article,
+        covered_blocks(places[everywhere[which]], template.article_cover),
+        covered_blocks(places, template.cover),
+    )
     bounds = offsets_of(stream.blocks.field("texts").value_lengths().to_numpy())
     kept = np.zeros(len(texts), bool)
     for page in map(slice, bounds, bounds[1:]):
@@ -206,7 +218,9 @@ def _main_texts(part: pa.Table, repeats: pa.Table, template: Template) -> pa.Tab
     )
 
 
-def _main_blocks(sizes: np.ndarray, flags: np.ndarray, depths: np.ndarray, repeated: np.ndarray) -> np.ndarray:
+def _main_blocks(
+    sizes: np.ndarray, flags: np.ndarray, depths: np.ndarray, repeated: np.ndarray
+) -> np.ndarray:
     """Which blocks of one page are its main text."""
     unmarked = flags & FURNITURE == 0
     article = unmarked & (flags & ARTICLE > 0)

@@ -108,7 +108,8 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     answers = shards.census(
         lambda shard: Sightings(np.concatenate(_shingle_sets(shard, similarity.words)))
     )
-    return stored(shards.revisit(answers, partial(_profile, similarity=similarity), _PROFILE_SCHEMA))
+    profile = partial(_profile, similarity=similarity)
+    return stored(shards.revisit(answers, profile, _PROFILE_SCHEMA))
 
 
 def _distinct_sets(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -161,7 +162,7 @@ def _cell_members(sets: DataFrame) -> DataFrame:
     led = join_groups(postings, stored(tokens.where("n > 1")), "token", "n", "digest")
     cell = F.struct("leader", F.expr(f"token & {_BAND_MASK}").alias("band"))
     visits = stored(
-        led.select(cell.alias("cell"), "digest", "n_shingles", F.col("doc_id").alias("label")).distinct()
+        led.select(cell.alias("cell"), "digest", "n_shingles", F.expr("doc_id AS label")).distinct()
     )
     cells = visits.groupBy("cell").agg(
         F.count("*").alias("members"), _chunk_count(F.lit(True)).alias("chunks")
@@ -171,7 +172,7 @@ def _cell_members(sets: DataFrame) -> DataFrame:
 
 
 def _chunk_tiles(members: DataFrame) -> DataFrame:
-    """A tile per chunk. One member in eight also visits a lower chunk, to tie the chunks together."""
+    """A tile per chunk. One member in eight also visits a lower chunk, to tie them together."""
     draw = F.xxhash64("cell", "digest")
     chunk = F.pmod(draw, "chunks")
     lower = F.when(F.pmod(F.shiftright(draw, 32), 8) == 0, F.shiftright(chunk, 1)).otherwise(chunk)
@@ -189,7 +190,8 @@ def _grid_tiles(members: DataFrame) -> DataFrame:
         _chunk_count(~settled).alias("open_chunks"),
         _chunk_count(settled).alias("settled_chunks"),
     )
-    placed = join_groups(members, stored(cells.where("open_chunks > 0")), "cell", "cell_rows", "digest")
+    unfinished = stored(cells.where("open_chunks > 0"))
+    placed = join_groups(members, unfinished, "cell", "cell_rows", "digest")
     draw, open_chunks = F.xxhash64("digest"), F.col("open_chunks")
     own = F.when(settled, open_chunks + F.pmod(draw, "settled_chunks"))
     partners = F.when(settled, open_chunks).otherwise(open_chunks + F.col("settled_chunks"))
@@ -206,7 +208,9 @@ def _grid_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _compare(tiles: DataFrame, sets: DataFrame, percent: int, every_pair: bool = False) -> DataFrame:
+def _compare(
+    tiles: DataFrame, sets: DataFrame, percent: int, every_pair: bool = False
+) -> DataFrame:
     loaded = tiles.join(sets.select("digest", "n_shingles", "shared"), "digest").drop("digest")
     return loaded.groupBy("tile").applyInArrow(
         lambda tile: _tile_links(tile, percent, every_pair), _PAIR_SCHEMA

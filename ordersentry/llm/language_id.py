@@ -24,11 +24,17 @@ MAX_LANGUAGES = 256
 _LATTICE_SIZE = 8 << 20
 _MEAN_RUN_WORDS = 20
 _SEQUENCE_WORDS = 48
-_PREDICTION_SCHEMA = "lang_pred string, score double, runs array<struct<lang: string, n_words: long>>"
+_PREDICTION_SCHEMA = (
+    "lang_pred string, score double, runs array<struct<lang: string, n_words: long>>"
+)
 
 
 def fit_language_model(
-    docs: DataFrame, max_excerpts: int = 4000, excerpt_chars: int = 1000, epochs: int = 2, seed: int = 0
+    docs: DataFrame,
+    max_excerpts: int = 4000,
+    excerpt_chars: int = 1000,
+    epochs: int = 2,
+    seed: int = 0,
 ) -> WordTagger | None:
     """Learn from ``text`` and non-null ``lang``; None if no labelled text has a letter.
 
@@ -86,7 +92,8 @@ def keep_languages(
     if wanted is not None:
         accepted &= F.col("found.lang_pred").isin(list(wanted))
     # The generator keeps the filter from getting its own copies of the prediction.
-    judged = docs.select(F.struct("*").alias("row"), F.explode(F.array(_prediction(model))).alias("found"))
+    found = F.explode(F.array(_prediction(model))).alias("found")
+    judged = docs.select(F.struct("*").alias("row"), found)
     return judged.where(accepted & (F.col("found.score") >= min_score)).select("row.*")
 
 

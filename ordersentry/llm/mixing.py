@@ -51,9 +51,7 @@ def plan_mix(
     ignored; an empty table gives no rows.
     """
     plan = _plan(docs, weights, budget, max_epochs, seed)
-    return plan.selectExpr(
-        "key.id AS doc_id", "source", "size", "source_size", "target", "copies", "copies * size AS taken"
-    )
+    return plan.selectExpr("key.id AS doc_id", "* EXCEPT (key)", "copies * size AS taken")
 
 
 def mix_sources(
@@ -66,7 +64,9 @@ def mix_sources(
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
-def _plan(docs: DataFrame, weights: Weights, budget: float, max_epochs: int, seed: int) -> DataFrame:
+def _plan(
+    docs: DataFrame, weights: Weights, budget: float, max_epochs: int, seed: int
+) -> DataFrame:
     listed = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not listed or min(listed) < 0 or budget < 0 or max_epochs < 0:
         raise ValueError("A mix needs weights, and no weight, budget or epoch limit below 0")
@@ -84,7 +84,9 @@ def _plan(docs: DataFrame, weights: Weights, budget: float, max_epochs: int, see
             .applyInArrow(_fit_source, _QUOTA_SCHEMA)
         )
         draw = f"xxhash64(key, {int(seed)}L)"
-        ranked = running_totals(sized, ["source", "size"], [draw, "key"], {"rank": "1"}, stored=True)
+        ranked = running_totals(
+            sized, ["source", "size"], [draw, "key"], {"rank": "1"}, stored=True
+        )
         group = F.struct("source", "size").alias("group")
         decided = join_groups(
             ranked.select(group, "key", "rank"), quotas.select(group, "*"), "group", "count", "rank"
@@ -131,12 +133,14 @@ def _targets(lengths: DataFrame, weights: Weights, budget: float, max_epochs: in
 
 def _fit_source(lengths: pa.Table) -> pa.Table:
     lengths = lengths.sort_by([("size", "descending")])
-    source_size, target, seed = (lengths[name][0].as_py() for name in ("source_size", "target", "seed"))
+    first = lengths.slice(0, 1).to_pylist()[0]
+    source_size, target, seed = first["source_size"], first["target"], first["seed"]
     epochs = round(target) // max(source_size, 1)
     rest = target - epochs * source_size
     quotas = fit_budget(lengths["size"].to_numpy(), lengths["count"].to_numpy(), rest, seed)
     kept = lengths.select(["source", "size", "count", "source_size", "target"])
-    return kept.append_column("epochs", pa.repeat(epochs, len(kept))).append_column("quota", [quotas])
+    kept = kept.append_column("epochs", pa.repeat(epochs, len(kept)))
+    return kept.append_column("quota", [quotas])
 
 
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: float, seed: int) -> np.ndarray:

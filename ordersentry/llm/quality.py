@@ -42,7 +42,7 @@ def fit_quality_model(
 def score_quality(
     docs: DataFrame, model: TextClassifier, host: Column | None = None, path: Column | None = None
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``host``, ``path``, probabilities per label, and whether to ``keep`` it.
+    """Per row: ``doc_id``, ``host``, ``path``, each label's probabilities, and ``keep``.
 
     ``host`` and ``path`` default to the host and first folder of the column ``url``. For each
     label there is ``_text``, the classifier's probability, ``_prior``, the rate to expect from the
@@ -65,9 +65,11 @@ def score_quality(
     ).withColumns({f"{name}_text": _sigmoid(F.col(f"odds.{name}")) for name in LABELS})
 
     sums = {"n": F.lit(1)} | {name: F.col(f"{name}_text") for name in LABELS}
-    paths = stored(evidence.groupBy("site").agg(*(F.sum(v).alias(f"path_{k}") for k, v in sums.items())))
+    path_sums = (F.sum(value).alias(f"path_{name}") for name, value in sums.items())
+    paths = stored(evidence.groupBy("site").agg(*path_sums))
     paths = paths.withColumn("home", F.struct("site.host"))
-    hosts = stored(paths.groupBy("home").agg(*(F.sum(f"path_{k}").alias(f"host_{k}") for k in sums)))
+    host_sums = (F.sum(f"path_{name}").alias(f"host_{name}") for name in sums)
+    hosts = stored(paths.groupBy("home").agg(*host_sums))
     sites = stored(join_groups(paths, hosts, "home", "host_n", "site"))
     scored = join_groups(evidence, sites, "site", "path_n", "doc_id")
 
@@ -90,7 +92,9 @@ def score_quality(
     return scored.withColumns(results).select("doc_id", "site.*", *results, keep)
 
 
-def _shrunk(level: str, label: str, mean: Column, strength: float, own: Column, n: Column) -> Column:
+def _shrunk(
+    level: str, label: str, mean: Column, strength: float, own: Column, n: Column
+) -> Column:
     """A group's rate, without ``n`` documents that sum to ``own``, shrunk toward ``mean``."""
     total, count = F.col(f"{level}_{label}") - own, F.col(f"{level}_n") - n
     return _unsure((total + strength * mean) / (count + strength))

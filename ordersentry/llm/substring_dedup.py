@@ -37,7 +37,9 @@ _HASHED_AT_ONCE = 1 << 15
 _LAST_ID = np.iinfo(np.int64).max
 _PIECE_SCHEMA = "block long, shard long, start long, doc_id long, salted boolean, content binary"
 _FINDING_SCHEMA = "shard long, start long, end long, doc_id long, undecided binary"
-_RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+_RESULT_SCHEMA = (
+    "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
@@ -72,7 +74,8 @@ def _repeated_spans(shards: Shards, width: int) -> DataFrame:
     owners = undecided.groupBy("undecided").agg(
         F.min("doc_id").alias("owner"), F.count("*").alias("copies")
     )
-    compared = join_groups(undecided, stored(owners.where("copies > 1")), "undecided", "copies", "start")
+    shared = stored(owners.where("copies > 1"))
+    compared = join_groups(undecided, shared, "undecided", "copies", "start")
     span = ("shard", "start", "end")
     decided = findings.where("undecided IS NULL").select(*span)
     return decided.union(compared.where("doc_id > owner").select(*span))
@@ -93,11 +96,13 @@ def _anchor_runs(data: np.ndarray, offsets: np.ndarray, width: int) -> _Runs:
     windows = np.maximum(sizes - width + 1, 0)
     # 0 where no window starts; otherwise a number that differs between neighbouring texts.
     marks = np.column_stack([np.cumsum(windows > 0) % 2 + 1, np.zeros_like(sizes)])
-    inside = np.repeat(marks.ravel().astype(np.uint8), np.column_stack([windows, sizes - windows]).ravel())
+    stretches = np.column_stack([windows, sizes - windows])
+    inside = np.repeat(marks.ravel().astype(np.uint8), stretches.ravel())
 
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0, np.uint64))]
     for begin in range(0, len(data) - width + 1, _HASHED_AT_ONCE):
-        hashes = batches.window_hashes(data[begin : begin + _HASHED_AT_ONCE + width - 1], anchor_bytes)
+        chunk = data[begin : begin + _HASHED_AT_ONCE + width - 1]
+        hashes = batches.window_hashes(chunk, anchor_bytes)
         lowest = batches.slide(scramble(hashes), width - anchor_bytes + 1, np.minimum)
         mark = inside[begin : begin + len(lowest)]
         starts = np.flatnonzero(changes(lowest) | changes(mark))

@@ -12,7 +12,7 @@ from ordersentry.llm.batches import changes, ranges
 def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
     """The positions of a non-empty block, sorted by the ``depth`` symbols that start at each.
 
-    Each round packs the ranks of as many following pieces as fit into one 64-bit sort key.
+    Each pass packs the ranks of as many following pieces as fit into one 64-bit sort key.
     """
     ranks, span = symbols.astype(np.uint64), 1
     while True:

@@ -116,10 +116,13 @@ def _describe(examples: DataFrame, labels: Sequence[str]) -> DataFrame:
             np.minimum.at(fingerprints, *_grams(words, 5))
             columns = [fingerprints.view(np.int64), pa.array(list(_shapes(part, words)))]
             yield pa.StructArray.from_arrays(
-                [*columns, pa.ListArray.from_arrays(offsets, terms)], ["fingerprint", "shape", "terms"]
+                [*columns, pa.ListArray.from_arrays(offsets, terms)],
+                ["fingerprint", "shape", "terms"],
             )
 
-    @F.arrow_udf("fingerprint long, shape array<double>, terms array<struct<term: long, strength: double>>")
+    @F.arrow_udf(
+        "fingerprint long, shape array<double>, terms array<struct<term: long, strength: double>>"
+    )
     def description(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays(list(describe(texts)))
 
@@ -167,14 +170,16 @@ def _shapes(texts: pa.Array, words: Words) -> np.ndarray:
         repeats.append(share_of_words(keys[~changes(keys)] >> 40))
     lengths = [np.log1p(words.counts) / 5, np.log((sizes + 1) / (words.counts + 1))]
     brevity = 1 / np.sqrt(words.counts + 1)
-    return np.column_stack([*shares, *np.sqrt(shares), *repeats, *lengths, brevity, np.ones(len(texts))])
+    constant = np.ones(len(texts))
+    return np.column_stack([*shares, *np.sqrt(shares), *repeats, *lengths, brevity, constant])
 
 
 def _terms(words: Words, only: np.ndarray | None = None) -> _Entries:
     """The hashed words and stems of each text. One grows stronger with use, weaker with length."""
     words = letters_only(words)
     stems = (pc.utf8_slice_codeunits(words.vocabulary, 0, letters) for letters in STEM_LETTERS)
-    hashes = np.column_stack([*map(batches.hash_strings, [words.vocabulary, *stems])]).view(np.int64)
+    forms = map(batches.hash_strings, [words.vocabulary, *stems])
+    hashes = np.column_stack(list(forms)).view(np.int64)
     wanted = np.ones(hashes.shape, bool) if only is None else np.isin(hashes, only)
     wanted[:, 1:] &= hashes[:, 1:] != hashes[:, :1]
     place, kind = np.nonzero(wanted[words.ids])

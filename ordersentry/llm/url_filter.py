@@ -19,6 +19,8 @@ ALLOW, BLOCK = "allow", "block"
 # Longer lists are applied in slices, one pass each, so that no cascade outgrows a task's plan.
 RULES_PER_PASS = 1_000_000
 
+_FITS = "array<struct<length: int, depth: int, rule: string, blocks: boolean>>"
+
 
 def judge_urls(
     pages: DataFrame, rules: DataFrame, default: str = ALLOW, bits_per_key: int = 16
@@ -45,7 +47,7 @@ def judge_urls(
         "page_id",
         url_host("url").alias("host"),
         url_path("url").alias("path"),
-        F.array().cast("array<struct<length: int, depth: int, rule: string, blocks: boolean>>").alias("fits"),
+        F.array().cast(_FITS).alias("fits"),
     )
     passes = math.ceil(usable.count() / RULES_PER_PASS)
     for index in range(passes):

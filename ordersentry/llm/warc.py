@@ -50,7 +50,7 @@ def write_warc(
     archive_bytes: int = 16 << 20,
     captured_at: str = "1970-01-01T00:00:00Z",
 ) -> DataFrame:
-    """Write a record per row into a new or empty folder; return each ``archive`` and its ``records``.
+    """Write a record per row into a new or empty folder; list each ``archive`` and its ``records``.
 
     The payload is ``html`` in UTF-8, empty for null. Of equal payloads of at least
     ``min_revisit_bytes``, the one with the smallest ``page_id`` is a response and the others

@@ -45,13 +45,15 @@ def sha1_base32(data: bytes) -> str:
 
 def encode_record(fields: dict[str, str], block: bytes, compress: bool = True) -> bytes:
     """One record with its length and block digest, by default as a gzip member of its own."""
-    complete = {**fields, "WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
-    header = "".join(f"{name}: {value}\r\n" for name, value in complete.items())
+    checks = {"WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
+    header = "".join(f"{name}: {value}\r\n" for name, value in (fields | checks).items())
     record = b"".join([f"WARC/1.1\r\n{header}\r\n".encode(), block, _RECORD_END])
     return gzip.compress(record, compresslevel=4, mtime=0) if compress else record
 
 
-def salvage(file: BinaryIO, size: int, max_bytes: int, nested: bool = False) -> Iterator[Record | Gap]:
+def salvage(
+    file: BinaryIO, size: int, max_bytes: int, nested: bool = False
+) -> Iterator[Record | Gap]:
     """Every record of an archive that can be recovered, and the gaps between them, in order.
 
     After a failed check the reader searches for the next gzip member or version line. A member or
@@ -63,7 +65,7 @@ def salvage(file: BinaryIO, size: int, max_bytes: int, nested: bool = False) ->
             file.seek(position)
             compressed = not nested and file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
             file.seek(position)
-            content, end = _inflate(file, max_bytes) if compressed else _plain_record(file, max_bytes)
+            content, end = (_inflate if compressed else _plain_record)(file, max_bytes)
         except _Damaged as error:
             damage = damage or Gap(position, 0, str(error))
             position = _next_start(file, position + 1, size)
@@ -116,7 +118,8 @@ def _plain_record(file: BinaryIO, max_bytes: int) -> tuple[tuple[dict, bytes], i
     pairs = [line.partition(":") for line in lines]
     names = [name.lower() for name, _, _ in pairs]
     # A header that was cut off runs into the next one, and so has its mandatory fields twice.
-    if not all(colon for _, colon, _ in pairs) or any(names.count(n) != 1 for n in _MANDATORY_FIELDS):
+    once_each = all(names.count(name) == 1 for name in _MANDATORY_FIELDS)
+    if not (once_each and all(colon for _, colon, _ in pairs)):
         raise _Damaged("malformed header")
     fields = {name: value.strip() for name, (_, _, value) in zip(names, pairs)}
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
@@ -139,4 +142,5 @@ def _digest_agrees(labelled: str, block: bytes) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
     digest = hashlib.new(algorithm, block).digest()
-    return stated.rstrip("=") in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())
+    in_base32 = base64.b32encode(digest).decode().lower()
+    return stated.rstrip("=") in (in_base32.rstrip("="), digest.hex())

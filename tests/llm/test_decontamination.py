@@ -53,13 +53,17 @@ def test_odd_rows_equal_brute_force(spark, any_layout):
 
 def test_texts_of_two_words_with_many_tied_hashes(spark):
     draws = random.Random(0)
-    items = [(i, " ".join(draws.choices("ab", k=size))) for i, size in enumerate([7, 10, 14, 20, 30])]
+    items = [
+        (i, " ".join(draws.choices("ab", k=size))) for i, size in enumerate([7, 10, 14, 20, 30])
+    ]
     rows = [(i, " ".join(draws.choices("ab", k=draws.randint(0, 80)))) for i in range(150)]
     assert_as_brute_force(spark, rows, items)
 
 
 def test_dropping_keeps_the_clean_rows_whole(spark):
-    docs = table(spark, [(1, "a known phrase here"), (1, "clean"), (None, "known phrase"), (2, None)])
+    docs = table(
+        spark, [(1, "a known phrase here"), (1, "clean"), (None, "known phrase"), (2, None)]
+    )
     kept = drop_contaminated(docs, table(spark, [(1, "known phrase")], ITEMS))
     assert kept.columns == docs.columns
     assert in_any_order(kept.select("doc_id", "text").collect()) == [(1, "clean"), (2, None)]

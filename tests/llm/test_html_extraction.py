@@ -15,7 +15,7 @@ PAGES = "page_id long, url string, html string"
 
 
 def texts(spark, pages):
-    rows = [(page_id, f"https://{host}/{page_id}", page) for page_id, (host, page) in enumerate(pages)]
+    rows = [(i, f"https://{host}/{i}", page) for i, (host, page) in enumerate(pages)]
     found = by_key(extract_main_text(table(spark, rows, PAGES)), "page_id")
     return [found[page_id].text for page_id in range(len(pages))]
 
@@ -42,7 +42,9 @@ def test_blocks(page, expected):
 def test_a_template_without_any_markup_is_found_by_its_repeats(spark, any_layout):
     top, bottom, half, fewer = (prose(name, 15) for name in ("top", "bottom", "half", "fewer"))
     articles = [[prose(i, 30), prose(-i, 3)] + [fewer] * (i > 11) for i in range(1, 21)]
-    bodies = [[top, *lines, *[half] * (i < 10), f"{bottom} {i}"] for i, lines in enumerate(articles)]
+    bodies = [
+        [top, *lines, *[half] * (i < 10), f"{bottom} {i}"] for i, lines in enumerate(articles)
+    ]
     pages = [("big", "".join(f"<div>{line}</div>" for line in body)) for body in bodies]
     pages.append(("other", f"<div>{top}</div>"))
     assert texts(spark, pages) == [*map("\n".join, articles), top]

@@ -54,7 +54,9 @@ def test_classes_equal_brute_force(spark, any_layout):
 
 def test_pairs_equal_brute_force(spark, spread_out):
     draws, similarity = random.Random(0), Similarity(words=1, percent=60)
-    texts = {" ".join(sorted(draws.sample("abcdefghijkl", draws.randint(1, 10)))) for _ in range(60)}
+    texts = {
+        " ".join(sorted(draws.sample("abcdefghijkl", draws.randint(1, 10)))) for _ in range(60)
+    }
     rows = list(enumerate(sorted(texts)))
     found = similar_pairs(table(spark, rows), similarity).collect()
     assert in_any_order(found) == in_any_order(links(rows, similarity))
@@ -71,7 +73,9 @@ def test_components_of_a_long_chain_and_a_hub(spark, spread_out, monkeypatch):
 
 def test_dropping_keeps_one_whole_row_per_class(spark):
     base = prose(0, 100)
-    docs = table(spark, [(3, base), (2, edited(base, 1, 1)), (4, None), (5, "x"), (5, "x"), (None, "x")])
+    docs = table(
+        spark, [(3, base), (2, edited(base, 1, 1)), (4, None), (5, "x"), (5, "x"), (None, "x")]
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert in_any_order(kept.select("doc_id").collect()) == [(2,), (4,), (5,), (None,)]

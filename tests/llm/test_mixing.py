@@ -34,14 +34,17 @@ def assert_targets_are_met(plan, rows, tolerance):
     targets = reshared_targets(sizes, weights, 1.5 * sizes.total())
     assert len(plan) == len(rows)
     for row in plan:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken in (0, row.size, 2 * row.size)
         taken[row.source] += row.taken
     assert dict(taken) == pytest.approx(targets, abs=tolerance)
 
 
 @settings(deadline=None, database=None)
-@given(st.dictionaries(st.integers(0, 40), st.integers(1, 5), min_size=1, max_size=5), st.floats(0, 1))
+@given(
+    st.dictionaries(st.integers(0, 40), st.integers(1, 5), min_size=1, max_size=5), st.floats(0, 1)
+)
 def test_the_knapsack_finds_the_nearest_sum(lengths, share):
     sizes, counts = np.array(sorted(lengths.items(), reverse=True)).T
     budget = int(share * (sizes @ counts))
@@ -65,7 +68,7 @@ def test_odd_rows_meet_their_targets_in_any_order(spark, any_layout):
     rows = [(i, "hot", "same four word text") for i in range(150)]
     sources = ["Z", "a", "\uff5e", "\U0001f600", None, ""]
     rows += [(200 + i, sources[i % 6], "w " * (i % 17) * (1 + i % 6)) for i in range(200)]
-    rows += [(1, "void", None), (2, "void", " "), (None, "a", "x"), (3, "a", "y z"), (3, "a", "y z")]
+    rows += [(1, "void", None), (2, "void", " "), (None, "a", "x"), *[(3, "a", "y z")] * 2]
     plan = plan_mix(table(spark, rows, DOCS), **queries.MIX).collect()
     assert_targets_are_met(plan, rows, tolerance=3)
     again = plan_mix(table(spark, rows[::-1], DOCS), **queries.MIX).collect()

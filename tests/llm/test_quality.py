@@ -57,7 +57,9 @@ def test_empty_tables(spark):
 
 
 def test_held_out_accuracy(spark):
-    docs, labels = (read_table(spark, sample_dir("sf0.1"), name) for name in ("documents", "labels"))
+    docs, labels = (
+        read_table(spark, sample_dir("sf0.1"), name) for name in ("documents", "labels")
+    )
     model = fit_quality_model(docs, labels.where("doc_id % 3 > 0"))
     scored = score_quality(docs, model, F.col("source"), F.col("lang"))
     held_out = scored.join(labels.where("doc_id % 3 = 0"), "doc_id").collect()

@@ -36,7 +36,8 @@ def test_odd_urls(spark):
         None: ("", "", None, "allow"),
     }
     pages = table(spark, [(None, url) for url in cases] * 2, PAGES)
-    ignored = [("block", None, "/"), (None, "org", "/ES/"), ("block", "", ""), ("block", "o", "rg/")]
+    ignored = [("block", None, "/"), (None, "org", "/ES/"), ("block", "", "")]
+    ignored += [("block", "o", "rg/")]
     judged = judge_urls(pages, table(spark, [*queries.URL_RULES, *ignored], RULES))
     assert in_any_order(judged.drop("page_id").collect()) == in_any_order([*cases.values()] * 2)
 

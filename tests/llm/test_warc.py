@@ -39,7 +39,8 @@ def test_every_untouched_record_survives_any_damage(compress, start, lost, junk)
     damaged = whole[:start] + junk + whole[start + lost :]
     found = read(damaged)
     blocks = [each.block for each in found if isinstance(each, Record)]
-    assert {prose(n, 30).encode() for n, data in enumerate(records) if data in damaged} <= set(blocks)
+    untouched = [number for number, data in enumerate(records) if data in damaged]
+    assert {prose(number, 30).encode() for number in untouched} <= set(blocks)
     assert set(blocks) <= {prose(number, 30).encode() for number in range(6)}
     assert [each.offset for each in found[1:]] == [each.offset + each.length for each in found[:-1]]
     assert sum(each.length for each in found) == len(damaged)
@@ -84,7 +85,8 @@ def test_round_trip_of_odd_rows(spark, tmp_path, spread_out, least):
     records = read_warc(spark, folder)
     assert in_any_order(records.select("page_id", "payload").collect()) == in_any_order(payloads)
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    assert in_any_order(resolve_revisits(records).select(columns).collect()) == in_any_order(expected)
+    resolved = resolve_revisits(records).select(columns).collect()
+    assert in_any_order(resolved) == in_any_order(expected)
 
 
 def test_an_empty_table_and_a_used_folder(spark, tmp_path):
