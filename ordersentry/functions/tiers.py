@@ -32,11 +32,13 @@ POLICIES = {
 
 
 def _tier_field(probability: str, policy: str, field: str) -> str:
-    branches = (
-        f"WHEN {probability} >= {literal(tier.floor)} THEN {literal(getattr(tier, field))}"
-        for tier in reversed(POLICIES[policy])
+    lowest, *higher = POLICIES[policy]
+    branches = [(f">= {literal(tier.floor)}", tier) for tier in reversed(higher)]
+    cases = (
+        f"WHEN {probability} {test} THEN {literal(getattr(tier, field))}"
+        for test, tier in [*branches, ("IS NOT NULL", lowest)]
     )
-    return f"CASE {' '.join(branches)} END"
+    return f"CASE {' '.join(cases)} END"
 
 
 def risk_level(probability: str, policy: str = "api") -> str:

@@ -77,3 +77,8 @@ def test_display_names(spark):
 def test_a_probability_on_a_limit_takes_the_higher_level(spark, policy, levels):
     found = evaluate(spark, [tiers.risk_level(sql.double(p), policy) for p in levels])
     assert found == list(levels.values())
+
+
+def test_only_an_unknown_probability_has_no_level(spark):
+    found = evaluate(spark, [tiers.risk_level(sql.double(p)) for p in (-0.1, 1.5, None)])
+    assert found == ["Low", "High", None]
