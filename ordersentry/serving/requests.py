@@ -30,12 +30,14 @@ def check_requests(deliveries: DataFrame, features: Sequence[str]) -> DataFrame:
         },
     )
 
-    # Spark's parser stops after the first value. Inside an envelope, trailing text is an error.
-    envelope = """'{"body": [' || request_body || '], "closed": true}'"""
-    shape = "body array<struct<input_data: map<string, string>>>, closed boolean"
+    # Spark's parser stops after the first value. In a list with a seal, trailing text is an error
+    # or a third element. The seal is the body's own digest, so no body can supply it.
+    seal = "sha2(request_body, 256)"
+    envelope = f"""'[' || request_body || ', {{"seal": "' || {seal} || '"}}]'"""
+    shape = "array<struct<input_data: map<string, string>, seal: string>>"
     parsed = derive(requests, {"_parsed": f"from_json({envelope}, '{shape}', {_STRICT_JSON})"})
-    is_complete = "_parsed.closed AND size(_parsed.body) = 1"
-    keys = f"IF({is_complete}, map_keys(_parsed.body[0].input_data), NULL)"
+    is_complete = f"size(_parsed) = 2 AND get(_parsed, 1).seal = {seal}"
+    keys = f"IF({is_complete}, map_keys(_parsed[0].input_data), NULL)"
     keyed = derive(parsed, {"_keys": keys})
 
     required = f"array({', '.join(map(literal, features))})"
