@@ -83,7 +83,7 @@ def track_daily_figures(feed: Feed, workspace: Workspace) -> StreamingQuery:
     return feed.start(writer, workspace, DAILY_FIGURES)
 
 
-def latest_review_table(workspace: Workspace, buckets: int | None = None) -> MergedTable:
+def latest_review_table(workspace: Workspace) -> MergedTable:
     """Each order's latest review values, with the date of the review that each came from."""
     score = f"max({dated_review_value('review_score', 'score_date')})"
     message = f"max({dated_review_value('review_comment_message', 'message_date')})"
@@ -99,21 +99,18 @@ def latest_review_table(workspace: Workspace, buckets: int | None = None) -> Mer
             "score_date": f"{score}.date",
             "message_date": f"{message}.date",
         },
-        buckets,
     )
 
 
-def track_latest_reviews(
-    feed: Feed, workspace: Workspace, buckets: int | None = None
-) -> StreamingQuery:
+def track_latest_reviews(feed: Feed, workspace: Workspace) -> StreamingQuery:
     """Keep ``latest_review_table`` current; an older review never replaces a newer value."""
     reviews = with_types(feed.read(workspace, REVIEWS.raw_schema), REVIEWS)
     dated = derive(reviews, dict.fromkeys(["score_date", "message_date"], "review_creation_date"))
-    writer = dated.writeStream.foreachBatch(latest_review_table(workspace, buckets).upsert)
+    writer = dated.writeStream.foreachBatch(latest_review_table(workspace).upsert)
     return feed.start(writer, workspace, "latest_reviews")
 
 
-def history_totals_table(workspace: Workspace, buckets: int | None = None) -> MergedTable:
+def history_totals_table(workspace: Workspace) -> MergedTable:
     """Labelled orders, problems and problem rate so far per buyer, seller and category."""
     return MergedTable(
         child(workspace.root, "streams", "history_totals"),
@@ -125,7 +122,6 @@ def history_totals_table(workspace: Workspace, buckets: int | None = None) -> Me
             "problematic_count": "sum(problematic_count)",
             "problematic_rate": "sum(problematic_count) / sum(order_count)",
         },
-        buckets,
     )
 
 
@@ -148,14 +144,12 @@ def _history_increments(batch: DataFrame, buyers: DataFrame, main_values: DataFr
     return increments(with_buyer, CUSTOMER).unionByName(increments(with_lines, SELLER, CATEGORY))
 
 
-def track_history_totals(
-    feed: Feed, shop: Shop, workspace: Workspace, buckets: int | None = None
-) -> StreamingQuery:
+def track_history_totals(feed: Feed, shop: Shop, workspace: Workspace) -> StreamingQuery:
     """Add arriving orders, each delivered once, to ``history_totals_table``.
 
     ``shop`` supplies their lines, customers and products as they are when the job starts.
     """
-    totals = history_totals_table(workspace, buckets)
+    totals = history_totals_table(workspace)
     buyers = shop.table(CUSTOMERS).select(CUSTOMERS.key, CUSTOMER.key)
     main_values = materialize(shop_line_facts(shop, [SELLER.key, CATEGORY.key]))
 

@@ -1,73 +1,113 @@
 """Merging micro-batches into a plain Parquet table with one row per key, exactly once."""
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersentry.functions.sql import aggregate, derive, one_of
+from ordersentry.functions.sql import aggregate
 from ordersentry.sources import storage
 from ordersentry.sources.storage import child, exists
 
+# A part is merged with the newer ones once those together have this many times its rows.
+GROWTH_BEFORE_MERGE = 3
+# The folder of a merged part is not reused for this many batches, for the sake of slow readers.
+GRACE_BATCHES = 10
+
+_TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
+
+
+@dataclass
+class _Manifest:
+    """The table after one batch.
+
+    Attributes:
+        parts: The folder number and the rows of each part, oldest first.
+        retired: The folder number of each merged part, and the version that retired it.
+    """
+
+    version: int = 0
+    batch_id: int | None = None
+    parts: list = field(default_factory=list)
+    retired: list = field(default_factory=list)
+
+    def free_folder(self) -> int:
+        if self.retired and self.retired[0][1] + GRACE_BATCHES <= self.version:
+            return self.retired.pop(0)[0]
+        return len(self.parts) + len(self.retired)
+
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table in ``<folder>/current`` into which batches of changes are merged.
+    """A table into which batches of changes are merged, at a cost that follows the batch.
 
     ``merge`` holds the aggregates that combine a key's rows into one row of the same ``schema``.
-    Rows are spread over partitions by the hash of their key, and a batch rewrites only the
-    buckets it touches. The first batch fixes their number for good: ``buckets``, or else the
-    number of cores in the cluster.
+    A batch is stored as a part of its own, and reading merges the parts. Parts are combined as the
+    newer ones outgrow the older, so their number and the times that a row is rewritten both grow
+    with the logarithm of the table.
     """
 
     folder: str
     schema: str
     keys: Sequence[str]
     merge: Mapping[str, str]
-    buckets: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current row of every key."""
-        return self._read(spark, "current").drop("bucket")
+        """The row of every key after the latest complete batch."""
+        return self._merged(self._rows(spark, self._manifest(spark).parts))
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Merge one batch. Repeating the latest batch, after a crash at any point, is harmless.
 
-        The merged buckets are first staged whole under the batch's id, and only then replace
-        the current ones. A repeat that finds its staged copy complete just publishes it again.
+        Nothing that a reader can see is touched until a single small manifest publishes the batch.
         """
-        spark, batch = changes.sparkSession, f"batch={batch_id}"
-        staged, current = child(self.folder, "staged"), child(self.folder, "current")
-        if not (storage.is_complete(spark, staged) and exists(spark, child(staged, batch))):
-            with storage.scratch_scope():
-                merged = derive(self._touched_buckets(changes), {"batch": f"{batch_id}L"})
-                storage.write_parquet(merged, staged, "batch", "bucket")
-        writer = self._read(spark, "staged", batch).write.partitionBy("bucket")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(current, mode="overwrite")
-
-    def _touched_buckets(self, changes: DataFrame) -> DataFrame:
         spark = changes.sparkSession
-        buckets = self._bucket_count(spark)
-
-        # The same hash as Spark's partitioning, so that each task writes a single bucket.
-        def merged(rows: DataFrame) -> DataFrame:
-            bucket = f"pmod(hash({', '.join(self.keys)}), {buckets})"
-            return derive(aggregate(rows.groupBy(*self.keys), self.merge), {"bucket": bucket})
-
-        news = storage.materialize(merged(changes))
-        touched = [row.bucket for row in news.select("bucket").distinct().collect()]
-        current = self._read(spark, "current").where(one_of("bucket", touched))
-        return merged(current.unionByName(news).repartition(buckets, *self.keys))
-
-    def _bucket_count(self, spark: SparkSession) -> int:
-        layout = child(self.folder, "layout.json")
-        if not exists(spark, child(self.folder, "current")):
-            buckets = self.buckets or spark.sparkContext.defaultParallelism
-            storage.write_document(spark, layout, {"buckets": buckets})
-        return storage.read_document(spark, layout)["buckets"]
-
-    def _read(self, spark: SparkSession, *names: str) -> DataFrame:
-        path, schema = child(self.folder, *names), f"{self.schema}, bucket int"
-        if not exists(spark, path):
-            return storage.local_table(spark, [], schema)
-        return spark.read.schema(schema).parquet(path)
+        manifest = self._manifest(spark)
+        if manifest.batch_id == batch_id:
+            return
+        manifest.version, manifest.batch_id = manifest.version + 1, batch_id
+
+        def stored(rows: DataFrame) -> tuple[int, int]:
+            number = manifest.free_folder()
+            storage.write_parquet(self._merged(rows), self._part(number))
+            return number, self._rows(spark, [(number, None)]).count()
+
+        manifest.parts.append(stored(changes))
+        sizes = [rows + 1 for _, rows in manifest.parts]
+        outgrown = (
+            i for i, size in enumerate(sizes) if sum(sizes[i + 1 :]) >= GROWTH_BEFORE_MERGE * size
+        )
+        if (first := next(outgrown, None)) is not None:
+            combined = stored(self._rows(spark, manifest.parts[first:]))
+            manifest.retired += [(number, manifest.version) for number, _ in manifest.parts[first:]]
+            manifest.parts[first:] = [combined]
+        storage.write_document(spark, self._manifest_path(manifest.version), asdict(manifest))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return aggregate(rows.groupBy(*self.keys), self.merge)
+
+    def _part(self, number: int) -> str:
+        return child(self.folder, "parts", str(number))
+
+    def _rows(self, spark: SparkSession, parts: list) -> DataFrame:
+        if not parts:
+            return storage.local_table(spark, [], self.schema)
+        return spark.read.schema(self.schema).parquet(*(self._part(number) for number, _ in parts))
+
+    def _manifest_path(self, version: int) -> str:
+        return child(self.folder, f"manifest-{version % 2}.json")
+
+    def _manifest(self, spark: SparkSession) -> _Manifest:
+        """The newer of two files that are written in turn, so that one is always whole."""
+        whole = [_Manifest()]
+        for path in filter(lambda path: exists(spark, path), map(self._manifest_path, range(2))):
+            try:
+                whole.append(_Manifest(**storage.read_document(spark, path)))
+            except json.JSONDecodeError:
+                continue
+            except Py4JJavaError as error:
+                if error.java_exception.getClass().getSimpleName() not in _TORN_FILE_ERRORS:
+                    raise
+        return max(whole, key=lambda manifest: manifest.version)
