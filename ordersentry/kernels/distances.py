@@ -25,10 +25,11 @@ def with_home_cell(batches: Iterator[pa.RecordBatch], centres: np.ndarray):
         yield batch.append_column("cell", pa.array(nearest, pa.int64()))
 
 
-def with_cells_in_reach(batches: Iterator[pa.RecordBatch], centres: np.ndarray):
-    """Append ``cells``, the other cells that may hold a point within ``radius`` of ``vector``.
+def with_cells_in_reach(batches: Iterator[pa.RecordBatch], centres: np.ndarray, reach: float):
+    """Append the other ``cells`` that may hold a point within ``reach`` times ``radius``.
 
-    Every point of another cell lies beyond the plane halfway between the two centres.
+    Every point of another cell lies beyond the plane halfway between the two centres. ``reaches``
+    are the distances to those planes, in radii.
     """
     for batch in in_pieces(batches, _PIECE_ROWS):
         home, radius = batch["cell"].to_numpy(), batch["radius"].to_numpy()
@@ -36,9 +37,12 @@ def with_cells_in_reach(batches: Iterator[pa.RecordBatch], centres: np.ndarray):
         surplus = to_centres - np.take_along_axis(to_centres, home[:, None], axis=1)
         with np.errstate(divide="ignore", invalid="ignore"):
             to_planes = surplus / (2 * np.sqrt(squared_distances(centres[home], centres)))
-        in_reach = to_planes < radius[:, None]
+            reaches = to_planes / radius[:, None]
+        in_reach = reaches <= reach
         in_reach[np.arange(len(home)), home] = False
-        yield batch.append_column("cells", to_lists(np.nonzero(in_reach)[1], in_reach.sum(axis=1)))
+        counts = in_reach.sum(axis=1)
+        batch = batch.append_column("cells", to_lists(np.nonzero(in_reach)[1], counts))
+        yield batch.append_column("reaches", to_lists(reaches[in_reach], counts))
 
 
 def nearest_in_block(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Table:

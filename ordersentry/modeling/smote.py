@@ -13,7 +13,7 @@ NEIGHBOURS = 5
 PROBLEMS_PER_100_NORMAL = 15
 
 # Interpolating towards an almost nearest neighbour serves as well, and is much cheaper to find.
-SEARCH_REACH = 0.5
+MISSED_NEIGHBOURS = 0.03
 
 _SCHEMA = (
     "synthetic_id bigint, base_order_id string, neighbour_order_id string, gap double, "
@@ -28,20 +28,20 @@ def synthetic_count(counts: ClassCounts) -> int:
 
 
 def synthesize(
-    problems: DataFrame, counts: ClassCounts, seed: int, reach: float = SEARCH_REACH
+    problems: DataFrame, counts: ClassCounts, seed: int, missed_share: float = MISSED_NEIGHBOURS
 ) -> DataFrame:
     """New vectors, each a random ``gap`` of the way from a problem to one of its five nearest.
 
     ``problems`` has an ``order_id`` and a ``vector`` array without nulls; ``counts`` are the rows
     per class. All draws are hashes of the seed and ``synthetic_id``, so reruns and retried tasks
-    repeat them. A ``reach`` of 1 makes the neighbour search exact.
+    repeat them. A ``missed_share`` of 0 makes the neighbour search exact.
     """
     spark, wanted = problems.sparkSession, synthetic_count(counts)
     if not wanted:
         return local_table(spark, [], _SCHEMA)
     points = problems.select(ORDER_ID, "vector")
     points = materialize(number_rows(points, "id", [ORDER_ID], at_most=counts[1]))
-    neighbours = nearest_neighbours(points.select("id", "vector"), NEIGHBOURS, reach)
+    neighbours = nearest_neighbours(points.select("id", "vector"), NEIGHBOURS, missed_share)
 
     def draw(purpose: str, below: int) -> str:
         return f"pmod(xxhash64({literal(f'{purpose}/{seed}')}, id), {below}L)"

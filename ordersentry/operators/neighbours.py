@@ -18,21 +18,23 @@ from ordersentry.functions.sql import aggregate, derive, double
 from ordersentry.kernels.distances import nearest_in_block, with_cells_in_reach, with_home_cell
 from ordersentry.sources.storage import materialize
 
-CELL_ROWS = 512
+CELL_ROWS = 1024
 MAX_CELLS = 16_384
 BLOCK_ROWS = 4096
+CALIBRATION_POINTS = 512
 _SAMPLED_ROWS_PER_CELL = 64
 
 _PLACED = "id bigint, vector array<double>, spot string, copy int, cell bigint"
 _SEARCHES = "copy = 1"
 
 
-def nearest_neighbours(points: DataFrame, count: int, reach: float = 1.0) -> DataFrame:
+def nearest_neighbours(points: DataFrame, count: int, missed_share: float = 0.0) -> DataFrame:
     """``id`` and ``neighbours``: the ids of each point's ``count`` nearest others, nearest first.
 
     ``points`` is a stored table with a unique bigint ``id`` and a ``vector`` array without nulls.
-    With a ``reach`` of 1 the result is exact. A smaller one shrinks the bound by that factor:
-    fewer cells are searched, and a neighbour may be up to ``1 / reach`` times too far away.
+    By default the result is exact. With a ``missed_share``, a seeded sample of the points is
+    searched exactly first, and all then search only as far as finds all but that share of the
+    sample's neighbours.
     """
     wanted, rows = count + 1, points.count()
 
@@ -42,15 +44,11 @@ def nearest_neighbours(points: DataFrame, count: int, reach: float = 1.0) -> Dat
     numbered = derive(points, {"copy": "row_number() OVER (PARTITION BY spot ORDER BY id)"})
     candidates = numbered.where(f"copy <= {wanted}").select("id", "vector", "spot", "copy")
 
-    if rows <= BLOCK_ROWS:
-        candidates = materialize(derive(candidates, {"cell": "0L"}))
-        found = _search_blocks(candidates.where(_SEARCHES), candidates, ["cell"], wanted)
-    else:
-        centres = points.sparkSession.sparkContext.broadcast(_fit_centres(points, rows))
-        candidates = materialize(
-            candidates.mapInArrow(lambda batches: with_home_cell(batches, centres.value), _PLACED)
-        )
-        found = _search_within_reach(candidates, centres, wanted, reach)
+    centres = points.sparkSession.sparkContext.broadcast(_fit_centres(points, rows))
+    candidates = materialize(
+        candidates.mapInArrow(lambda batches: with_home_cell(batches, centres.value), _PLACED)
+    )
+    found = _search_within_reach(candidates, centres, wanted, missed_share)
 
     ranked = {"nearest": "sort_array(collect_list(struct(distance, neighbour))).neighbour"}
     by_spot = candidates.where(_SEARCHES).join(aggregate(found.groupBy("id"), ranked), "id")
@@ -60,24 +58,44 @@ def nearest_neighbours(points: DataFrame, count: int, reach: float = 1.0) -> Dat
 
 
 def _search_within_reach(
-    candidates: DataFrame, centres: Broadcast, count: int, reach: float
+    candidates: DataFrame, centres: Broadcast, count: int, missed_share: float
 ) -> DataFrame:
     """Search each point's own cell, then the cells that could hold anything nearer."""
     queries = candidates.where(_SEARCHES)
     at_home = materialize(_search_cells(queries, candidates, count))
-    radius = f"IF(count(*) = {count}, max(distance) * {double(reach)}, {double(math.inf)})"
+    if len(centres.value) == 1:
+        return at_home
+    radius = f"IF(count(*) = {count}, max(distance), {double(math.inf)})"
     bounded = queries.join(aggregate(at_home.groupBy("id"), {"radius": radius}), "id")
-    routes = bounded.mapInArrow(
-        lambda batches: with_cells_in_reach(batches, centres.value),
-        f"{_PLACED}, radius double, cells array<bigint>",
-    )
-    visits = materialize(routes).selectExpr("id", "vector", "explode(cells) AS cell")
-    return _nearest(at_home.unionByName(_search_cells(visits, candidates, count)), count)
+
+    def visits(askers: DataFrame, reach: float) -> DataFrame:
+        routes = askers.mapInArrow(
+            lambda batches: with_cells_in_reach(batches, centres.value, reach),
+            f"{_PLACED}, radius double, cells array<bigint>, reaches array<double>",
+        )
+        stops = "inline(arrays_zip(cells, reaches)) AS (cell, reach)"
+        return materialize(routes).selectExpr("id", "vector", stops)
+
+    def search(own: DataFrame, elsewhere: DataFrame) -> DataFrame:
+        return _nearest(own.unionByName(_search_cells(elsewhere, candidates, count)), count)
+
+    reach = 1.0
+    if missed_share:
+        sample = materialize(bounded.orderBy(F.xxhash64("id")).limit(CALIBRATION_POINTS))
+        tried = visits(sample, reach)
+        exact = search(at_home.join(sample, "id", "left_semi"), tried)
+        placed = exact.join(candidates.selectExpr("id AS neighbour", "cell"), "neighbour")
+        needed = placed.join(tried, ["id", "cell"]).select("reach").collect()
+        may_miss = int(missed_share * sample.count() * (count - 1))
+        reach = max([0.0, *sorted((row.reach for row in needed), reverse=True)[may_miss:]])
+    return search(at_home, visits(bounded, reach))
 
 
 def _fit_centres(points: DataFrame, rows: int) -> np.ndarray:
     """At most ``MAX_CELLS`` centres. They steer the search but never change an exact result."""
-    cells = max(2, min(rows // CELL_ROWS, MAX_CELLS))
+    cells = min(rows // CELL_ROWS, MAX_CELLS)
+    if cells < 2:
+        return np.array([points.first().vector])
     share = cells * _SAMPLED_ROWS_PER_CELL / rows
     drawn = f"xxhash64(id) / {double(2**64)} + 0.5D < {double(share)}"
     sample = points.where(drawn).select("spot", "vector").dropDuplicates(["spot"])

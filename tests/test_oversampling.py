@@ -26,10 +26,10 @@ def vectors():
     return np.vstack([spread, np.tile(spread[0], (300, 1)), spread[1:3], np.full((1, 6), 1e4)])
 
 
-def search(spark, vectors: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+def search(spark, vectors: np.ndarray, missed: float) -> tuple[np.ndarray, np.ndarray]:
     """The distances to the five neighbours found, and to the true five nearest."""
     points = local_table(spark, enumerate(vectors.tolist()), "id bigint, vector array<double>")
-    rows = sorted(neighbours.nearest_neighbours(materialize(points), 5, reach).collect())
+    rows = sorted(neighbours.nearest_neighbours(materialize(points), 5, missed).collect())
     assert all(len(set(row.neighbours)) == 5 for row in rows)
     distances = distances_between(vectors)
     found = np.take_along_axis(distances, np.array([row.neighbours for row in rows]), axis=1)
@@ -42,18 +42,18 @@ def many_cells(monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 50)
 
 
-def test_few_points_are_searched_exactly(spark, vectors):
-    np.testing.assert_allclose(*search(spark, vectors, reach=0.1), atol=1e-9)
+def test_one_cell_is_searched_exactly(spark, vectors):
+    np.testing.assert_allclose(*search(spark, vectors, missed=0.5), atol=1e-9)
 
 
 def test_many_cells_are_searched_exactly(spark, vectors, many_cells):
-    np.testing.assert_allclose(*search(spark, vectors, reach=1.0), atol=1e-9)
+    np.testing.assert_allclose(*search(spark, vectors, missed=0.0), atol=1e-9)
 
 
-def test_a_shorter_reach_misses_few_and_not_by_much(spark, vectors, many_cells):
-    found, nearest = search(spark, vectors, smote.SEARCH_REACH)
+def test_a_calibrated_reach_misses_few_and_not_by_much(spark, vectors, many_cells):
+    found, nearest = search(spark, vectors, smote.MISSED_NEIGHBOURS)
     assert (found > nearest[:, -1:] + 1e-9).mean() < 0.05
-    assert (found <= nearest[:, -1:] / smote.SEARCH_REACH + 1e-9).all()
+    assert (found <= 2 * nearest[:, -1:] + 1e-9).all()
 
 
 @pytest.mark.parametrize(
