@@ -78,11 +78,10 @@ class OrderStatistics:
     """
 
     def __init__(self, df: DataFrame, series: Mapping[Hashable, str]):
-        self._names = list(series)
-        cells = df.selectExpr(as_cells(series.values(), "double", index="series"))
-        self._values = cells.where("value IS NOT NULL AND NOT isnan(value)")
+        self._df, self._names, self._expressions = df, list(series), list(series.values())
         magnitude = f"floor(log2(abs(value)) * {BINS_PER_DOUBLING})"
-        self._coarse = _histograms(self._values, "series", "signum(value)", magnitude)
+        values = self._values(range(len(series)))
+        self._coarse = _histograms(values, "series", "signum(value)", magnitude)
         self.counts = dict.fromkeys(self._names, 0)
         for index, histogram in self._coarse.items():
             self.counts[self._names[index]] = int(histogram.sizes.sum())
@@ -126,16 +125,22 @@ class OrderStatistics:
             for name, wanted in probabilities.items()
         }
 
+    def _values(self, wanted: Iterable[int]) -> DataFrame:
+        """The values of some series, numbered in the given order. No other column is read."""
+        expressions = (self._expressions[index] for index in wanted)
+        cells = self._df.selectExpr(as_cells(expressions, "double", index="series"))
+        return cells.where("value IS NOT NULL AND NOT isnan(value)")
+
     def _split(self, bins: list[_Bin]) -> dict[_Bin, _Histogram]:
+        unsettled = sorted({each.series for each in bins})
         # At most one row per wanted rank, however large the table is.
         bounds = local_table(
-            self._values.sparkSession,
-            [(index, b.series, b.size, b.low, b.high) for index, b in enumerate(bins)],
+            self._df.sparkSession,
+            [(n, unsettled.index(b.series), b.size, b.low, b.high) for n, b in enumerate(bins)],
             "parent int, series int, parent_size bigint, parent_low double, parent_high double",
         )
-        inside = self._values.join(F.broadcast(bounds), "series").where(
-            "value >= parent_low AND value <= parent_high"
-        )
+        candidates = self._values(unsettled).join(F.broadcast(bounds), "series")
+        inside = candidates.where("value >= parent_low AND value <= parent_high")
         step = f"floor((value - parent_low) / (parent_high - parent_low) * {SPLIT_INTO})"
         finer = _histograms(inside, "parent", f"IF(parent_size <= {SPLIT_INTO}, value, {step})")
         return {each: finer[index] for index, each in enumerate(bins)}
