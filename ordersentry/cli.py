@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from ordersentry.catalog import QUERIES
 from ordersentry.orders.features import scoreable_orders
+from ordersentry.orders.labels import IS_OPEN
 from ordersentry.plans import chain, data
 from ordersentry.serving import scoring
 from ordersentry.serving.model import RiskModel
@@ -22,6 +23,7 @@ from ordersentry.sources.workspace import Workspace
 from ordersentry.streaming import jobs
 
 _WRITERS = {"parquet": write_parquet, "csv": write_csv}
+_SCORED_EXPORTS = ("requests", "reasons", "open-orders")
 _STREAMS = {
     "requests": jobs.score_requests,
     "predictions": jobs.track_daily_figures,
@@ -48,10 +50,16 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
         scoring.score_orders(workspace.table("featured"), model, workspace)
     elif options.what == "contributions":
         scoring.explain_scores(workspace.table("featured"), model, workspace)
+    elif options.what == "reasons":
+        requests = read_table(spark, options.data, "score_requests")
+        workspace.write_table("request_reasons", scoring.explain_requests(requests, model))
+    elif options.what == "ranking":
+        scoring.rank_features(workspace.table("featured"), model, workspace)
     else:
         shop = Shop.from_parquet(spark, options.data)
-        orders = scoreable_orders(shop, include_open=True, reused=False)
+        orders = scoreable_orders(shop, include_open=True, policy=model.label_policy)
         scoring.review_queue(orders, model, workspace)
+        scoring.serve_orders(orders.where(IS_OPEN), model, workspace)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -102,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
         )
 
     score = command("score", _score, "apply the model saved in the output folder", "output")
-    score.add_argument("what", choices=("requests", "featured", "contributions", "open-orders"))
+    score.add_argument("what", choices=(*_SCORED_EXPORTS, "featured", "contributions", "ranking"))
 
     stream = command("stream", _stream, "keep a table current from arriving files", "output")
     stream.add_argument("what", choices=(*_STREAMS, "orders"))
@@ -121,7 +129,7 @@ def _checked_options(arguments: Sequence[str] | None) -> argparse.Namespace:
     """Parse and check the arguments, so that mistakes show before Spark starts."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    reads_exports = {("score", "requests"), ("score", "open-orders"), ("stream", "orders")}
+    reads_exports = {("stream", "orders"), *(("score", what) for what in _SCORED_EXPORTS)}
     if (options.command, getattr(options, "what", None)) in reads_exports and not options.data:
         parser.error(f"{options.command} {options.what} needs --data")
     if options.command == "run":

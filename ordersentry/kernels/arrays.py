@@ -1,5 +1,7 @@
 """Between Arrow list columns and numpy matrices."""
 
+import io
+
 import numpy as np
 import pyarrow as pa
 
@@ -22,3 +24,10 @@ def in_pieces(batches, rows: int):
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def to_bytes(arrays: tuple) -> bytes:
+    """A named tuple of arrays in numpy's archive format, which loads without running any code."""
+    stored = io.BytesIO()
+    np.savez(stored, **arrays._asdict())
+    return stored.getvalue()

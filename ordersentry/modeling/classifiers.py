@@ -1,143 +1,135 @@
-"""The classifiers of the benchmark, as settings for Spark ML's distributed learners."""
-
-import math
-from collections.abc import Mapping
-from dataclasses import dataclass
-
-from pyspark.ml import Model
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+"""The classifiers of the benchmark: fitting them side by side, and scoring with them.
+
+Learners make thousands of passes over their rows, so they see a stratified sample of at most
+``Settings.max_fit_rows``. Every fit, and every share of a forest, is one Spark task on that sample,
+which turns a whole search or cross-validation into a single job. Scoring covers all rows.
+"""
+
+import io
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass
+from functools import cached_property, partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordersentry.columns import ORDER_ID, TARGET
-from ordersentry.functions.sql import as_cells, derive, double, element
+from ordersentry.functions.sql import element, union_all
+from ordersentry.kernels import learners
+from ordersentry.kernels.arrays import to_bytes, to_lists, to_matrix
+from ordersentry.kernels.learners import Sample, TreeLimits
+from ordersentry.kernels.models import DecisionPaths, LinearTerms, sigmoid
 from ordersentry.modeling.preprocessing import FEATURES
-from ordersentry.operators.sampling import ClassCounts, balanced_weight, class_counts
-from ordersentry.session import concurrently
-from ordersentry.sources.storage import checkpoint_folder
+from ordersentry.operators.sampling import ClassCounts, class_counts, sample_quotas
+from ordersentry.settings import Settings
 
-WEIGHT = "weight"
-MODEL_OUTPUTS = ("rawPrediction", "probability", "prediction")
+_TREES_PER_TASK = 25
+_SCORED_AT_ONCE = 128
 
-# Learners make hundreds of passes, so a task needs this many rows to be worth its overhead.
-MIN_PARTITION_ROWS = 2_000
-MAX_PARTITION_ROWS = 200_000
-MAX_PARALLEL_FITS = 10
 
-_DEEPEST_TREE = 30
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+@dataclass(frozen=True, eq=False)
+class Model:
+    """A fitted classifier. Its output is the log-odds of a problem, or the probability itself."""
+
+    terms: LinearTerms | DecisionPaths
+    in_log_odds: bool = True
+
+    @classmethod
+    def from_bytes(cls, stored: bytes, in_log_odds: bool = True) -> "Model":
+        """The model whose ``terms`` were stored with ``to_bytes``."""
+        arrays = np.load(io.BytesIO(stored))
+        return cls((DecisionPaths if "roots" in arrays else LinearTerms)(**arrays), in_log_odds)
+
+    @cached_property
+    def shipped(self) -> Broadcast:
+        """The terms on the executors. The sample's bound also bounds the nodes of a forest."""
+        return SparkSession.active().sparkContext.broadcast(tuple(self.terms))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows laid out for iterative fitting, with their class counts."""
+    """The sample that learners are fitted on, sent once to each executor."""
 
-    rows: DataFrame
-    counts: ClassCounts
+    spark: SparkSession
+    sample: Broadcast
 
     @classmethod
-    def of(cls, rows: DataFrame, counts: ClassCounts | None = None) -> "TrainingSet":
-        """Checkpoint the target and vectors, partitioned and sorted by order id.
+    def of(
+        cls, rows: DataFrame, counts: ClassCounts | None = None, settings: Settings = Settings()
+    ) -> "TrainingSet":
+        """Each class's share of ``max_fit_rows``, in the order of a seeded hash of the order id.
 
-        The learners draw their row samples by position. A fixed layout makes those draws, and
-        so the model, the same for any input order and after the loss of an executor.
+        The sample, and so the model, does not depend on row order or partitioning.
         """
         counts = counts or class_counts(rows, TARGET)
-        size = sum(counts.values())
-        if not size:
+        if not sum(counts.values()):
             raise ValueError("There are no training rows")
+        draw = F.xxhash64(F.lit(f"fit/{settings.seed}"), ORDER_ID).alias("draw")
+        drawn = rows.select(draw, ORDER_ID, TARGET, F.unwrap_udt(FEATURES).alias("vector"))
+        quotas = sample_quotas(counts, settings.max_fit_rows)
+        if quotas != dict(counts):
+            drawn = union_all(
+                drawn.where(f"{TARGET} = {label}").orderBy("draw", ORDER_ID).limit(quota)
+                for label, quota in quotas.items()
+            )
+        table = drawn.toArrow().sort_by([("draw", "ascending"), (ORDER_ID, "ascending")])
         spark = rows.sparkSession
-        worthwhile = min(size // MIN_PARTITION_ROWS, spark.sparkContext.defaultParallelism)
-        partitions = max(worthwhile, math.ceil(size / MAX_PARTITION_ROWS))
-        laid_out = rows.repartition(partitions, ORDER_ID).sortWithinPartitions(ORDER_ID)
-        checkpoint_folder(spark)
-        stored = laid_out.select(TARGET, FEATURES).checkpoint()
-        return cls(stored.withMetadata(TARGET, _TWO_CLASSES), counts)
-
-    @property
-    def size(self) -> int:
-        return sum(self.counts.values())
-
-    @property
-    def parallel_fits(self) -> int:
-        """How many fits may run side by side, given that each caches its own copy of the rows."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return max(1, min(cores * MAX_PARTITION_ROWS // self.size, MAX_PARALLEL_FITS))
-
-    def weighted(self, problem_weight: float | None = None) -> tuple[DataFrame, float]:
-        """The rows with a weight, and its total. Without a ``problem_weight`` classes balance."""
-        if problem_weight is None:
-            return derive(self.rows, {WEIGHT: balanced_weight(TARGET, self.counts)}), self.size
-        rows = derive(self.rows, {WEIGHT: f"IF({TARGET} = 1, {double(problem_weight)}, 1D)"})
-        return rows, self.counts[0] + problem_weight * self.counts[1]
-
-
-def _without_summary(model: Model, spark: SparkSession) -> Model:
-    """Detach the training summary, which would travel to the executors with the model.
-
-    It refers to the session, and Spark 4.1 cannot serialize a session that has observed metrics.
-    """
-    model._java_obj.setSummary(spark._jvm.scala.Option.empty())
-    return model
+        return cls(spark, spark.sparkContext.broadcast(tuple(_as_sample(table.flatten()))))
+
+
+def _as_sample(table: pa.Table) -> Sample:
+    """Read Spark's vectors, each either sparse with ``indices`` or dense without."""
+    lengths = pc.list_value_length(table["vector.values"]).to_numpy()
+    rows = np.repeat(np.arange(len(table)), lengths)
+    slots = np.arange(len(rows)) - (np.cumsum(lengths) - lengths)[rows]
+    sparse = table["vector.indices"].is_valid().to_numpy()
+    slots[sparse[rows]] = pc.list_flatten(table["vector.indices"]).to_numpy()
+    values = pc.list_flatten(table["vector.values"]).to_numpy()
+    width = table["vector.size"][0].as_py() or int(lengths[0])
+    entries = [each[values != 0] for each in (np.int32(rows), np.int32(slots), values)]
+    return Sample(table[TARGET].to_numpy(), *entries, width)
 
 
 @dataclass(frozen=True)
 class Logistic:
-    """Minimises the class-balanced log loss plus half the sum of squared coefficients."""
+    """Minimises the class-balanced log loss plus half the sum of squared coefficients.
+
+    The fit ends once no component of that objective's gradient exceeds the ``tolerance``.
+    """
 
     max_iterations: int = 1000
-    tolerance: float = 1e-4
-
-    def fit(self, train: TrainingSet, seed: int) -> Model:
-        rows, total_weight = train.weighted()
-        # Spark averages the loss, so the penalty is divided by the same total.
-        learner = LogisticRegression(
-            labelCol=TARGET,
-            weightCol=WEIGHT,
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
-            regParam=1 / total_weight,
-            standardization=False,
-        )
-        return _without_summary(learner.fit(rows), rows.sparkSession)
+    tolerance: float = 1e-6
+
+    def tasks(self, seed: int) -> list[Callable]:
+        return [partial(learners.fit_logistic, **asdict(self))]
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A class-balanced random forest.
-
-    Spark sends the whole forest to every executor, so it must not grow with the data. Trees grow
-    to Spark's full depth while the rows cannot give them more than ``max_leaves`` leaves, and
-    otherwise to the depth that guarantees this.
-    """
+    """A class-balanced random forest, whose trees grow until no leaf can be split."""
 
     tree_count: int = 300
     min_leaf_rows: int = 5
-    max_leaves: int = 1024
-
-    def fit(self, train: TrainingSet, seed: int) -> Model:
-        small = train.size <= self.max_leaves * self.min_leaf_rows
-        rows, _ = train.weighted()
-        learner = RandomForestClassifier(
-            labelCol=TARGET,
-            weightCol=WEIGHT,
-            numTrees=self.tree_count,
-            minInstancesPerNode=self.min_leaf_rows,
-            maxDepth=_DEEPEST_TREE if small else self.max_leaves.bit_length() - 1,
-            cacheNodeIds=True,
-            seed=seed,
-        )
-        return _without_summary(learner.fit(rows), rows.sparkSession)
+
+    def tasks(self, seed: int) -> list[Callable]:
+        limits = TreeLimits(max_depth=None, min_leaf_rows=self.min_leaf_rows)
+        grow = partial(learners.fit_forest, tree_count=self.tree_count, limits=limits)
+        seeds = [(seed, tree) for tree in range(self.tree_count)]
+        starts = range(0, self.tree_count, _TREES_PER_TASK)
+        return [partial(grow, seeds=seeds[start : start + _TREES_PER_TASK]) for start in starts]
 
 
 @dataclass(frozen=True)
 class Boosted:
-    """Gradient-boosted trees. A ``problem_weight`` of None balances the classes."""
+    """Gradient-boosted trees. A ``problem_weight`` of None balances the classes.
+
+    A leaf's weight is the summed curvature of its rows' loss; the penalties shrink its value.
+    """
 
     tree_count: int
     max_depth: int
@@ -146,22 +138,14 @@ class Boosted:
     feature_share: float = 1.0
     min_leaf_rows: int = 1
     min_leaf_weight: int = 0
+    l1_penalty: float = 0.0
+    l2_penalty: float = 1.0
     problem_weight: float | None = None
 
-    def fit(self, train: TrainingSet, seed: int) -> Model:
-        rows, total_weight = train.weighted(self.problem_weight)
-        return GBTClassifier(
-            labelCol=TARGET,
-            weightCol=WEIGHT,
-            maxIter=self.tree_count,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            minInstancesPerNode=self.min_leaf_rows,
-            minWeightFractionPerNode=min(self.min_leaf_weight / total_weight, 0.499),
-            seed=seed,
-        ).fit(rows)
+    def tasks(self, seed: int) -> list[Callable]:
+        chosen = asdict(self)
+        limits = TreeLimits(*(chosen.pop(name) for name in TreeLimits._fields))
+        return [partial(learners.fit_boosted, seed=seed, limits=limits, **chosen)]
 
 
 Classifier = Logistic | Forest | Boosted
@@ -172,8 +156,7 @@ BOOSTED_PRESETS = {
         400, 4, 0.05, row_share=0.8, feature_share=0.8, min_leaf_weight=10, problem_weight=7.0
     ),
     "boosted_big_leaves": Boosted(200, 5, 0.03, min_leaf_rows=50),
-    # Spark's trees have no leaf penalty; feature sampling and a leaf weight regularise instead.
-    "boosted_regularized": Boosted(300, 5, 0.03, feature_share=0.3, min_leaf_weight=10),
+    "boosted_regularized": Boosted(300, 5, 0.03, feature_share=0.3, l2_penalty=10.0),
 }
 CLASSIFIERS: dict[str, Classifier] = {
     "logistic_regression": Logistic(),
@@ -182,33 +165,69 @@ CLASSIFIERS: dict[str, Classifier] = {
 }
 
 
+def fit_each(fits: Sequence[tuple[Classifier, TrainingSet]], seed: int) -> list[Model]:
+    """Fit every classifier on its training set, all in one job."""
+    tasks = [
+        (number, task, train.sample)
+        for number, (classifier, train) in enumerate(fits)
+        for task in classifier.tasks(seed % 2**64)
+    ]
+
+    def run(batches):
+        for index in (index for batch in batches for index in batch["id"].to_pylist()):
+            _, task, sample = tasks[index]
+            terms = task(Sample(*sample.value))
+            yield pa.record_batch({"task": [index], "terms": [to_bytes(terms)]})
+
+    # The long boosted fits are listed last, so starting from the end leaves no long tail.
+    numbers = fits[0][1].spark.range(len(tasks) - 1, -1, -1, numPartitions=len(tasks))
+    done = numbers.mapInArrow(run, "task long, terms binary").toArrow().sort_by("task")
+    parts = [[] for _ in fits]
+    for (number, _, _), stored in zip(tasks, done["terms"]):
+        parts[number].append(Model.from_bytes(stored.as_py()).terms)
+    return [
+        Model(DecisionPaths.joined(own), False) if isinstance(classifier, Forest) else Model(*own)
+        for (classifier, _), own in zip(fits, parts)
+    ]
+
+
+def fit(classifier: Classifier, train: TrainingSet, seed: int) -> Model:
+    """Fit one classifier."""
+    return fit_each([(classifier, train)], seed)[0]
+
+
 def fit_all(
     classifiers: Mapping[str, Classifier], train: TrainingSet, seed: int
 ) -> dict[str, Model]:
     """Fit the classifiers side by side on the same rows."""
-    fits = [lambda each=each: each.fit(train, seed) for each in classifiers.values()]
-    return dict(zip(classifiers, concurrently(train.rows.sparkSession, fits, train.parallel_fits)))
+    return dict(zip(classifiers, fit_each([(each, train) for each in classifiers.values()], seed)))
+
+
+def probabilities(models: Sequence[Model]) -> Column:
+    """An array of each model's probability of a problem, from a row's ``features`` vector."""
+    shipped = [(type(model.terms), model.shipped, model.in_log_odds) for model in models]
+
+    def score(rows: np.ndarray) -> np.ndarray:
+        outputs = ((kind(*terms.value).output(rows), odds) for kind, terms, odds in shipped)
+        return np.column_stack([sigmoid(out) if odds else out.clip(0, 1) for out, odds in outputs])
 
+    @F.arrow_udf("array<double>")
+    def score_batch(vectors: pa.Array) -> pa.Array:
+        starts = range(0, len(vectors), _SCORED_AT_ONCE)
+        scores = np.vstack([score(to_matrix(vectors[i : i + _SCORED_AT_ONCE])) for i in starts])
+        return to_lists(scores, np.full(len(vectors), len(shipped)))
 
-def apply_model(rows: DataFrame, model: Model) -> DataFrame:
-    """Add the ``MODEL_OUTPUTS`` to rows that have a ``features`` vector."""
-    if not isinstance(model, LogisticRegressionModel):
-        # Trees look up one position per node, which in a sparse vector is a binary search.
-        rows = rows.withColumn(FEATURES, array_to_vector(vector_to_array(FEATURES)))
-    return model.transform(rows)
+    return score_batch(vector_to_array(FEATURES))
 
 
 def with_probability(rows: DataFrame, model: Model, name: str = "risk_probability") -> DataFrame:
     """Add the model's probability of a problem to rows that have a ``features`` vector."""
-    scored = apply_model(rows, model).withColumn(name, vector_to_array("probability")[1])
-    return scored.drop(*MODEL_OUTPUTS)
+    return rows.withColumn(name, F.explode(probabilities([model])))
 
 
 def score_table(rows: DataFrame, models: Mapping[str, Model], *keep: str) -> DataFrame:
     """``model_name``, ``y_true`` and ``y_proba`` per row and model, from one scan of the rows."""
-    columns = [f"_probability{index}" for index in range(len(models))]
-    for column, model in zip(columns, models.values()):
-        rows = with_probability(rows, model, column)
-    cells = rows.selectExpr(*keep, f"{TARGET} AS y_true", as_cells(columns, "double"))
+    scores = F.posexplode(probabilities(list(models.values()))).alias("slot", "y_proba")
     name = f"{element(models, 'slot')} AS model_name"
-    return cells.selectExpr(name, *keep, "y_true", "value AS y_proba")
+    scored = rows.select(*keep, TARGET, scores)
+    return scored.selectExpr(name, *keep, f"{TARGET} AS y_true", "y_proba")

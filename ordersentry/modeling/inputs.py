@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordersentry.columns import ORDER_ID, TARGET
 from ordersentry.modeling import smote
+from ordersentry.modeling.classifiers import TrainingSet
 from ordersentry.modeling.preprocessing import FEATURES, Preprocessing, feature_roles
 from ordersentry.operators.sampling import (
     ClassCounts,
@@ -21,16 +22,17 @@ from ordersentry.operators.sampling import (
 from ordersentry.orders.features import is_modeling_row, modeling_rows
 from ordersentry.session import concurrently
 from ordersentry.settings import Settings
+from ordersentry.sources.storage import materialize
 
 # The parts of the split. Undersampling keeps the first part of the training rows.
 TEST, SAMPLED, UNSAMPLED = range(3)
 
 
-def split_orders(orders: DataFrame, settings: Settings = Settings()) -> Deal:
+def split_orders(orders: DataFrame, settings: Settings = Settings(), hold_out: bool = True) -> Deal:
     """Deal the orders into test rows, sampled training rows and the other training rows."""
 
     def quotas(counts: ClassCounts) -> dict[int, list[int]]:
-        split = holdout_quotas(counts, settings.test_share)
+        split = holdout_quotas(counts, settings.test_share if hold_out else 0)
         sample = undersampling_quotas({label: train for label, (_, train) in split.items()})
         return {label: [split[label][0], *sample[label]] for label in counts}
 
@@ -61,11 +63,13 @@ class ModelInputs:
     settings: Settings
 
     @classmethod
-    def prepare(cls, featured: DataFrame, settings: Settings = Settings()) -> "ModelInputs":
-        """Filter by date, split, and fit the preprocessing. No test row enters the fit."""
+    def prepare(
+        cls, featured: DataFrame, settings: Settings = Settings(), hold_out: bool = True
+    ) -> "ModelInputs":
+        """Filter by date, ``hold_out`` test rows, and fit the preprocessing on the others."""
         rows = modeling_rows(featured, settings)
         features = rows.drop(ORDER_ID, TARGET)
-        jobs = [lambda: feature_roles(features), lambda: split_orders(rows, settings)]
+        jobs = [lambda: feature_roles(features), lambda: split_orders(rows, settings, hold_out)]
         (numeric, categorical), split = concurrently(rows.sparkSession, jobs)
         train = rows.where(f"{split.part} <> {TEST}").drop(ORDER_ID, TARGET)
         train_rows = sum(split.counts(SAMPLED, UNSAMPLED).values())
@@ -111,7 +115,7 @@ class ModelInputs:
             self.settings.seed,
         )
         return self.train_full.unionByName(
-            synthetic.select(
+            materialize(synthetic).select(
                 F.expr(f"'synthetic-' || synthetic_id AS {ORDER_ID}"),
                 F.lit(1).alias(TARGET),
                 array_to_vector("vector").alias(FEATURES),
@@ -126,3 +130,8 @@ class ModelInputs:
         counts = self.split.counts(SAMPLED, UNSAMPLED)
         added = smote.synthetic_count(counts) if self.settings.resampling == "smote" else 0
         return {0: counts[0], 1: counts[1] + added}
+
+    @cached_property
+    def training_set(self) -> TrainingSet:
+        """The sample of ``train`` that classifiers are fitted on."""
+        return TrainingSet.of(self.train, self.train_counts, self.settings)

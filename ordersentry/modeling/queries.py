@@ -12,7 +12,7 @@ from ordersentry.modeling import encoding, smote
 from ordersentry.modeling.classifiers import (
     BOOSTED_PRESETS,
     CLASSIFIERS,
-    TrainingSet,
+    fit,
     fit_all,
     score_table,
 )
@@ -30,8 +30,9 @@ from ordersentry.modeling.preprocessing import FEATURES
 from ordersentry.modeling.scaling import Scale, apply_scales, fit_scales, save_scales
 from ordersentry.operators.sampling import balanced_weight, class_counts, deal, undersampling_quotas
 from ordersentry.orders.features import is_modeling_row, order_columns, scoreable_orders
-from ordersentry.plans.training import train_and_save
+from ordersentry.plans.training import EXPLAINED_MODEL, train_and_save
 from ordersentry.serving.model import RiskModel
+from ordersentry.serving.scoring import rank_features
 from ordersentry.settings import Settings
 from ordersentry.sources.shop import Shop
 from ordersentry.sources.workspace import Workspace
@@ -61,8 +62,8 @@ def _scaled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Scale]]
 
 def _fit_and_score(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     inputs = ModelInputs.prepare(_featured(spark, data_dir))
-    train = TrainingSet.of(inputs.train, inputs.train_counts)
-    models = fit_all({name: CLASSIFIERS[name] for name in names}, train, inputs.settings.seed)
+    chosen = {name: CLASSIFIERS[name] for name in names}
+    models = fit_all(chosen, inputs.training_set, inputs.settings.seed)
     rows = derive(inputs.vectors, {"dataset": dataset_name(inputs.split)})
     return score_table(rows, models, ORDER_ID, "dataset").selectExpr(
         "model_name",
@@ -163,9 +164,8 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_top_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five features that move each modelling order's logistic log-odds most."""
     inputs = ModelInputs.prepare(_featured(spark, data_dir))
-    train = TrainingSet.of(inputs.train, inputs.train_counts)
-    model = CLASSIFIERS["logistic_regression"].fit(train, inputs.settings.seed)
-    top = Explainer.of(model, inputs.preprocessing, train.rows).top_contributions(inputs.vectors)
+    model = fit(CLASSIFIERS["logistic_regression"], inputs.training_set, inputs.settings.seed)
+    top = Explainer(model, inputs.preprocessing).top_contributions(inputs.vectors)
     key = (ORDER_ID, "contribution_rank")
     return top.select(*key, *(name for name in top.columns if name not in key))
 
@@ -176,8 +176,16 @@ def tree_shapley_values(spark: SparkSession, data_dir: str, output_dir: Folder =
     An order's values and the base value add up to its ``model_output``, the log-odds.
     """
     workspace, featured = Workspace(spark, output_dir), _featured(spark, data_dir)
-    inputs = train_and_save(featured, workspace, "gradient_boosting")
+    train_and_save(featured, workspace, EXPLAINED_MODEL)
     model = RiskModel.load(workspace)
-    explainer = Explainer.of(model.classifier, model.preprocessing, inputs.train, shapley=True)
     rows = model.preprocessing.transform(featured).select(ORDER_ID, FEATURES)
-    return explainer.encoded_contributions(rows).withColumnRenamed("contribution", "shapley_value")
+    return model.shapley.all_contributions(rows).withColumnRenamed("contribution", "shapley_value")
+
+
+def shapley_feature_ranking(
+    spark: SparkSession, data_dir: str, output_dir: Folder = None
+) -> DataFrame:
+    """The saved boosted model's encoded features, by mean absolute Shapley value of all orders."""
+    workspace = Workspace(spark, output_dir)
+    inputs = train_and_save(_featured(spark, data_dir), workspace, EXPLAINED_MODEL)
+    return rank_features(inputs.rows, RiskModel.load(workspace), workspace)

@@ -95,6 +95,14 @@ def undersampling_quotas(counts: ClassCounts) -> dict[int, list[int]]:
     return {c: [min(n, limit), n - min(n, limit)] for c, n in counts.items()}
 
 
+def sample_quotas(counts: ClassCounts, limit: int) -> dict[int, int]:
+    """Rows per class of a proportional sample of at most ``limit``, in which no class vanishes."""
+    rarer, other = sorted(CLASSES, key=counts.get)
+    size = min(limit, sum(counts.values()))
+    few = min(counts[rarer], max(1, counts[rarer] * size // max(sum(counts.values()), 1)))
+    return {rarer: few, other: size - few}
+
+
 def balanced_weight(label: str, counts: ClassCounts) -> str:
     """The row weight that gives both classes the same total: rows / (2 x rows of the class)."""
     rows = sum(counts.values())

@@ -22,7 +22,7 @@ from ordersentry.operators.quantiles import OrderStatistics
 from ordersentry.operators.running import fits_plain_window
 from ordersentry.orders.facts import FACTS, UNKNOWN_CATEGORY
 from ordersentry.orders.history import CATEGORY, CUSTOMER, DIMENSIONS, SELLER, history_tables
-from ordersentry.orders.labels import DELIVERY_OUTCOME, labelled_orders
+from ordersentry.orders.labels import DELIVERY_OUTCOME, labelled_orders, with_policy
 from ordersentry.settings import Settings
 from ordersentry.sources.schemas import ORDERS
 from ordersentry.sources.shop import MissingColumnsError, Shop
@@ -130,17 +130,21 @@ def _cutoff_values(tables: Sequence[DataFrame], cutoffs: Mapping[str, tuple]) ->
 
 
 def order_columns(
-    shop: Shop, names: Sequence[str], include_open: bool = False, reused: bool = False
+    shop: Shop,
+    names: Sequence[str],
+    include_open: bool = False,
+    reused: bool = False,
+    policy: str = "status",
 ) -> DataFrame:
     """The named order columns, facts, features and histories of each labelled order.
 
     With ``include_open``, open orders come along with a null target. They enter no history,
     total or quantile, so the labelled rows do not change. Say ``reused`` if the result will be
-    read more than once; it is then stored.
+    read more than once; it is then stored. Target and histories follow the label ``policy``.
     """
     needed = _with_inputs(_needed_after_row_features(names), ROW_FEATURES)
     facts = [name for name in FACTS if name in needed]
-    orders = labelled_orders(shop, *facts, include_open=include_open)
+    orders = labelled_orders(shop, *facts, include_open=include_open, policy=policy)
     orders = derive(orders, only(DELIVERY_OUTCOME, names))
     has_history = any(dimension.rate in needed for dimension in DIMENSIONS)
     at_most = shop.row_count(ORDERS) if has_history else None
@@ -151,19 +155,21 @@ def order_columns(
     return materialize_result(shop.spark, lambda: with_features(orders, names, at_most))
 
 
-def featured_orders(shop: Shop, reused: bool = True) -> DataFrame:
+def featured_orders(shop: Shop, reused: bool = True, policy: str = "status") -> DataFrame:
     """The featured table, straight from the exports."""
-    return order_columns(shop, FEATURED_COLUMNS, reused=reused)
+    return with_policy(order_columns(shop, FEATURED_COLUMNS, False, reused, policy), policy)
 
 
-def scoreable_orders(shop: Shop, include_open: bool = False, reused: bool = True) -> DataFrame:
+def scoreable_orders(
+    shop: Shop, include_open: bool = False, reused: bool = True, policy: str = "status"
+) -> DataFrame:
     """What training and scoring need of the featured table: id, time, target and features.
 
     With ``include_open``, ``order_status`` comes along to tell the open orders apart.
     """
     status = ["order_status"] if include_open else []
     names = [ORDER_ID, PURCHASE_TIME, TARGET, *feature_columns(FEATURED_COLUMNS, "everything")]
-    return order_columns(shop, names + status, include_open, reused)
+    return with_policy(order_columns(shop, names + status, include_open, reused, policy), policy)
 
 
 def is_modeling_row(settings: Settings = Settings()) -> str:

@@ -44,16 +44,21 @@ POLICIES = {
 LABEL_COLUMNS = (*DELIVERY_OUTCOME, *SIGNALS, "risk_score", TARGET)
 
 
-def labelled_orders(shop: Shop, *facts: str, include_open: bool = False) -> DataFrame:
-    """The orders with a known outcome, their status target and the named facts.
+def labelled_orders(
+    shop: Shop, *facts: str, include_open: bool = False, policy: str = "status"
+) -> DataFrame:
+    """The orders with a known outcome, their target under the label policy and the named facts.
 
     With ``include_open``, orders that are still under way come along with a null target.
     """
     statuses = (*LABELLED_STATUSES, *OPEN_STATUSES) if include_open else LABELLED_STATUSES
+    by_status = policy == "status"
+    facts = facts if by_status else tuple(dict.fromkeys([*facts, "review_score"]))
     shop.validate(ORDERS, *sources_of(facts))
-    orders = shop.table(ORDERS).where(one_of("order_status", statuses))
-    orders = derive(orders, {TARGET: f"IF({IS_LABELLED}, {flag(HAS_PROBLEM_STATUS)}, NULL)"})
-    return with_facts(orders, shop, facts)
+    orders = with_facts(shop.table(ORDERS).where(one_of("order_status", statuses)), shop, facts)
+    is_problem = HAS_PROBLEM_STATUS if by_status else POLICIES[policy]
+    target = {TARGET: f"IF({IS_LABELLED}, {flag(is_problem)}, NULL)"}
+    return derive(orders if by_status else _with_signals(orders), target)
 
 
 def with_labels(orders: DataFrame, policy: str = "status") -> DataFrame:
@@ -61,7 +66,21 @@ def with_labels(orders: DataFrame, policy: str = "status") -> DataFrame:
 
     ``orders`` needs the order's own columns and its latest ``review_score``.
     """
-    outcomes = derive(orders.where(IS_LABELLED), DELIVERY_OUTCOME)
+    return derive(_with_signals(orders.where(IS_LABELLED)), {TARGET: flag(POLICIES[policy])})
+
+
+def with_policy(orders: DataFrame, policy: str) -> DataFrame:
+    """Note the label policy on the target column, where it survives being stored."""
+    return orders.withMetadata(TARGET, {"label_policy": policy})
+
+
+def policy_of(orders: DataFrame) -> str:
+    """The label policy that ``with_policy`` noted, or else the default one."""
+    return orders.schema[TARGET].metadata.get("label_policy", "status")
+
+
+def _with_signals(orders: DataFrame) -> DataFrame:
+    outcomes = derive(orders, DELIVERY_OUTCOME)
     signals = derive(outcomes, {name: flag(rule) for name, (rule, _) in SIGNALS.items()})
     score = " + ".join(f"{points} * {name}" for name, (_, points) in SIGNALS.items())
-    return derive(derive(signals, {"risk_score": score}), {TARGET: flag(POLICIES[policy])})
+    return derive(signals, {"risk_score": score})

@@ -11,7 +11,7 @@ from ordersentry.functions.confusion import COUNTS
 from ordersentry.orders.features import featured_orders, scoreable_orders
 from ordersentry.orders.history import CUSTOMER
 from ordersentry.orders.labels import LABEL_COLUMNS
-from ordersentry.plans import chain, data, exploration, training
+from ordersentry.plans import chain, data, exploration, studies, training
 from ordersentry.settings import Settings
 from ordersentry.sources.shop import Shop
 from ordersentry.sources.storage import scratch_scope
@@ -19,6 +19,9 @@ from ordersentry.sources.workspace import Workspace
 
 Folder = str | None
 
+# The ends of the growing windows on which the model is retrained.
+RETRAINING_DATES = ("2018-03-01", "2018-06-01", "2018-09-01")
+
 
 def _with_model_inputs(spark: SparkSession, data_dir: str, output_dir: Folder) -> Workspace:
     workspace = Workspace(spark, output_dir)
@@ -45,12 +48,12 @@ def label_orders(spark: SparkSession, data_dir: str, output_dir: Folder = None)
 
 
 def build_featured_orders(
-    spark: SparkSession, data_dir: str, output_dir: Folder = None
+    spark: SparkSession, data_dir: str, output_dir: Folder = None, policy: str = "status"
 ) -> DataFrame:
     """Store and return the featured table: every labelled order with its target and features."""
     shop, workspace = Shop.from_parquet(spark, data_dir), Workspace(spark, output_dir)
     with scratch_scope():
-        return workspace.write_table("featured", featured_orders(shop, reused=False))
+        return workspace.write_table("featured", featured_orders(shop, False, policy))
 
 
 def prepare_model_inputs(
@@ -58,7 +61,7 @@ def prepare_model_inputs(
 ) -> DataFrame:
     """Store split, transformed and resampled model inputs; return one row that describes them."""
     workspace = Workspace(spark, output_dir)
-    build_featured_orders(spark, data_dir, workspace.root)
+    build_featured_orders(spark, data_dir, workspace.root, settings.label_policy)
     return data.prepare(workspace, settings)
 
 
@@ -106,6 +109,28 @@ def feature_importance(spark: SparkSession, data_dir: str, output_dir: Folder =
     return training.explain(_with_model_inputs(spark, data_dir, output_dir))
 
 
+def training_run_history(
+    spark: SparkSession, data_dir: str, output_dir: Folder = None
+) -> DataFrame:
+    """Retrain on three growing windows; return the stored runs, each against the one before."""
+    workspace = Workspace(spark, output_dir)
+    with scratch_scope():
+        featured = scoreable_orders(Shop.from_parquet(spark, data_dir))
+        for end in RETRAINING_DATES:
+            studies.record_run(featured, workspace, Settings(train_end=end))
+    return studies.run_history(workspace).drop("trained_at", "notes")
+
+
+def temporal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarter's metrics, with a model and a threshold that only earlier quarters chose."""
+    return studies.backtest(scoreable_orders(Shop.from_parquet(spark, data_dir)))
+
+
+def resampling_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline model without resampling, with undersampling and with synthetic problems."""
+    return studies.compare_resampling(scoreable_orders(Shop.from_parquet(spark, data_dir)))
+
+
 def run_data_stages(
     spark: SparkSession,
     data_dir: str,

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from ordersentry.evaluation.comparison import MODEL, compare_models, fold_summary
 from ordersentry.evaluation.ranking import DEFAULT_THRESHOLD
 from ordersentry.evaluation.thresholds import best_thresholds, threshold_sweep
-from ordersentry.functions.sql import literal, union_all
+from ordersentry.functions.sql import literal, named, union_all
 from ordersentry.modeling.classifiers import (
     CLASSIFIERS,
     Boosted,
     Classifier,
+    Model,
     TrainingSet,
+    fit,
     fit_all,
     score_table,
 )
@@ -22,6 +24,7 @@ from ordersentry.modeling.inputs import ModelInputs
 from ordersentry.modeling.preprocessing import Preprocessing
 from ordersentry.modeling.tuning import TUNED_SETTINGS, SearchSpace, search, validation_split
 from ordersentry.modeling.validation import cross_validate
+from ordersentry.orders.labels import policy_of
 from ordersentry.plans.data import feature_names
 from ordersentry.serving.model import RiskModel
 from ordersentry.session import concurrently
@@ -31,24 +34,39 @@ from ordersentry.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
+BASELINE_MODEL = "logistic_regression"
 TUNED_MODEL = "boosted_weighted"
+EXPLAINED_MODEL = "gradient_boosting"
+
+TEST_FIGURES = {
+    "test_rows": "tp + fp + fn + tn",
+    "test_problems": "tp + fn",
+    "best_threshold": "threshold_percent / 100D",
+}
 
 Classifiers = Mapping[str, Classifier]
 
 
+def f2_threshold(model: Model, held_out: DataFrame) -> float:
+    """The threshold with the best F2 on the rows, the lowest on ties; 0.5 without rows."""
+    sweep = threshold_sweep(score_table(held_out, {"model": model}), [MODEL])
+    best = best_thresholds(sweep, [MODEL], ["f2"]).first()
+    return best.threshold_percent / 100 if best else DEFAULT_THRESHOLD
+
+
 def train_and_save(
     featured: DataFrame,
     workspace: Workspace,
-    name: str = "logistic_regression",
+    name: str = BASELINE_MODEL,
     settings: Settings = Settings(),
+    version: str | None = None,
 ) -> ModelInputs:
     """The short way to a saved model: one classifier, at its best test threshold for F2."""
     inputs = ModelInputs.prepare(featured, settings)
-    model = CLASSIFIERS[name].fit(TrainingSet.of(inputs.train, inputs.train_counts), settings.seed)
-    sweep = threshold_sweep(score_table(inputs.test, {name: model}), [MODEL])
-    best = best_thresholds(sweep, [MODEL], ["f2"]).first()
-    threshold = best.threshold_percent / 100 if best else DEFAULT_THRESHOLD
-    RiskModel(name, inputs.preprocessing, model, threshold).save(workspace)
+    model = fit(CLASSIFIERS[name], inputs.training_set, settings.seed)
+    threshold = f2_threshold(model, inputs.test)
+    deployed = RiskModel(name, inputs.preprocessing, model, threshold, policy_of(featured), version)
+    deployed.save(workspace)
     return inputs
 
 
@@ -61,10 +79,11 @@ def tune(
     train, held_out = workspace.table("train"), workspace.table("test")
     if settings.tune_on == "validation":
         train, held_out = validation_split(train, workspace.table("train_full"), settings)
-    trials = search(TrainingSet.of(train), held_out, settings, space)
-    trials = workspace.write_table("trials", trials)
-    best = trials.where("is_best").select(*TUNED_SETTINGS).first()
-    workspace.write_document("best_trial", best.asDict())
+    trials = search(TrainingSet.of(train, settings=settings), held_out, settings, space)
+    with workspace.stage("tune"):
+        trials = workspace.write_table("trials", trials)
+        best = trials.where("is_best").select(*TUNED_SETTINGS).first()
+        workspace.write_document("best_trial", best.asDict())
     return trials
 
 
@@ -86,8 +105,10 @@ def benchmark(
     workspace.require(tables=["train", "test"], documents=["preprocessing"])
     if workspace.table("test").isEmpty():
         raise ValueError("There are no test rows to compare the models on")
-    preprocessing = Preprocessing.from_document(workspace.document("preprocessing"))
-    models = fit_all(classifiers, TrainingSet.of(workspace.table("train")), settings.seed)
+    prepared = workspace.document("preprocessing")
+    preprocessing = Preprocessing.from_document(prepared)
+    train = TrainingSet.of(workspace.table("train"), settings=settings)
+    models = fit_all(classifiers, train, settings.seed)
 
     rows = union_all(
         workspace.table(name).selectExpr("*", f"{literal(name)} AS dataset")
@@ -96,23 +117,23 @@ def benchmark(
     scores = workspace.write_table("benchmark_scores", score_table(rows, models, "dataset"))
     compared = compare_models(scores, scores.count()).selectExpr(
         MODEL,
-        "tp + fp + fn + tn AS test_rows",
-        "tp + fn AS test_problems",
-        "threshold_percent / 100D AS best_threshold",
+        *named(TEST_FIGURES),
         f"* EXCEPT ({MODEL}, threshold_percent)",
     )
-    results = workspace.write_table("benchmark", compared)
-    ranked, winner = results.orderBy("model_rank"), results.where("model_rank = 1")
-    name, threshold = winner.select(MODEL, "best_threshold").first()
-    names = feature_names(workspace, preprocessing.slot_names)
-    jobs = [
-        lambda: RiskModel(name, preprocessing, models[name], threshold).save(workspace),
-        lambda: workspace.write_report("benchmark", ranked.drop("at_default", "on_train")),
-        lambda: workspace.write_report("model_feature_names", names),
-        lambda: workspace.write_json_report("model_details", ranked),
-        lambda: workspace.write_json_report("best_model_metrics", winner),
-    ]
-    concurrently(workspace.spark, jobs)
+    with workspace.stage("benchmark"):
+        results = workspace.write_table("benchmark", compared)
+        ranked, winner = results.orderBy("model_rank"), results.where("model_rank = 1")
+        name, threshold = winner.select(MODEL, "best_threshold").first()
+        best = RiskModel(name, preprocessing, models[name], threshold, prepared["label_policy"])
+        names = feature_names(workspace, preprocessing.slot_names)
+        jobs = [
+            lambda: best.save(workspace),
+            lambda: workspace.write_report("benchmark", ranked.drop("at_default", "on_train")),
+            lambda: workspace.write_report("model_feature_names", names),
+            lambda: workspace.write_json_report("model_details", ranked),
+            lambda: workspace.write_json_report("best_model_metrics", winner),
+        ]
+        concurrently(workspace.spark, jobs)
     return results
 
 
@@ -135,8 +156,10 @@ def explain(
     workspace.require(tables=["train"], documents=["preprocessing"])
     preprocessing = Preprocessing.from_document(workspace.document("preprocessing"))
     train = workspace.table("train")
-    forest = classifiers["random_forest"].fit(TrainingSet.of(train), settings.seed)
-    ranked = Explainer.of(forest, preprocessing, train).feature_importance(train)
-    ranked = workspace.write_table("feature_importance", ranked)
-    workspace.write_report("feature_importance", ranked.orderBy("importance_rank"))
+    sample = TrainingSet.of(train, settings=settings)
+    forest = fit(classifiers["random_forest"], sample, settings.seed)
+    ranked = Explainer(forest, preprocessing).feature_importance(train).drop("row_count")
+    with workspace.stage("explain"):
+        ranked = workspace.write_table("feature_importance", ranked)
+        workspace.write_report("feature_importance", ranked.orderBy("importance_rank"))
     return ranked

@@ -83,12 +83,22 @@ def log_figures(log: DataFrame, rows: int = RECENT_ROWS) -> DataFrame:
     return whole.unionByName(recent)
 
 
+def with_outcomes(log: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Add each entry's target, null while unknown, and its ``outcome``: tp, fp, fn or tn."""
+    # Entries without an order would all meet in one partition of the join, so they go around it.
+    targets = labelled.select(ORDER_ID, TARGET)
+    known = log.where(f"{ORDER_ID} IS NOT NULL").join(targets, ORDER_ID, "left")
+    entries = known.unionByName(log.where(f"{ORDER_ID} IS NULL"), allowMissingColumns=True)
+    outcome = f"IF(prediction = {TARGET}, 't', 'f') || IF(prediction = 1, 'p', 'n')"
+    return derive(entries, {"outcome": f"IF({TARGET} IS NULL, 'unresolved', {outcome})"})
+
+
 def realised_performance(log: DataFrame, labelled: DataFrame) -> DataFrame:
     """How served predictions compare with the orders' outcomes, per model version and month."""
     entries = log.selectExpr(
         ORDER_ID, "model_version", f"{calendar_month('created_at')} AS log_month", "prediction"
     )
-    resolved = entries.join(labelled.select(ORDER_ID, TARGET), ORDER_ID, "left")
+    resolved = with_outcomes(entries, labelled)
     counts = {
         "prediction_count": "count(*)",
         "resolved_count": f"count({TARGET})",

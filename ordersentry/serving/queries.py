@@ -6,17 +6,22 @@ need a model first train and save the logistic baseline there.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersentry.columns import MODEL_FEATURES, ORDER_ID, TARGET
+from ordersentry.columns import MODEL_FEATURES, ORDER_ID, PURCHASE_TIME, TARGET
 from ordersentry.functions.sql import derive
+from ordersentry.functions.times import time_literal
 from ordersentry.orders.features import modeling_rows, order_columns, scoreable_orders
 from ordersentry.orders.labels import labelled_orders
-from ordersentry.plans.training import train_and_save
+from ordersentry.plans.training import EXPLAINED_MODEL, train_and_save
 from ordersentry.serving import monitoring, reasons, requests, scoring
 from ordersentry.serving.model import RiskModel
+from ordersentry.settings import Settings
 from ordersentry.sources.shop import Shop
 from ordersentry.sources.storage import read_table
 from ordersentry.sources.workspace import Workspace
 
+# Each model version, and the day that ends its training window and starts its service.
+RELEASES = {"1.0.0": "2018-06-01", "2.0.0": "2018-09-01"}
+
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "prediction_logs")
@@ -63,6 +68,44 @@ def score_and_log_requests(
     return scoring.logged_scores(workspace)
 
 
+def explain_scored_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each accepted request's score by the saved boosted model, and its five main reasons."""
+    workspace = Workspace(spark, output_dir)
+    train_and_save(_featured(spark, data_dir), workspace, EXPLAINED_MODEL)
+    deliveries = read_table(spark, data_dir, "score_requests")
+    return scoring.explain_requests(deliveries, RiskModel.load(workspace))
+
+
+def track_served_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Log each new order's score by the model version in force, and see how it turned out."""
+    workspace = Workspace(spark, output_dir)
+    featured = scoreable_orders(Shop.from_parquet(spark, data_dir), include_open=True)
+    ends = [*list(RELEASES.values())[1:], None]
+    for (version, start), end in zip(RELEASES.items(), ends):
+        train_and_save(featured, workspace, settings=Settings(train_end=start), version=version)
+        orders = featured.where(f"{PURCHASE_TIME} >= {time_literal(start)}")
+        if end:
+            orders = orders.where(f"{PURCHASE_TIME} < {time_literal(end)}")
+        scoring.serve_orders(orders, RiskModel.load(workspace, version), workspace)
+
+    log = workspace.appended_table(scoring.PREDICTION_LOG)
+    performance = monitoring.realised_performance(log, featured)
+    workspace.write_report("live_performance", performance.orderBy("model_version", "log_month"))
+    return monitoring.with_outcomes(log.where(f"{ORDER_ID} IS NOT NULL"), featured).select(
+        ORDER_ID,
+        "model_version",
+        "risk_probability",
+        "decision_threshold",
+        "prediction",
+        TARGET,
+        "outcome",
+    )
+
+
 def score_featured_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

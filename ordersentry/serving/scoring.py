@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from ordersentry.columns import ORDER_ID, TARGET
-from ordersentry.functions.sql import literal
+from ordersentry.functions.sql import derive, literal, one_of, quoted
 from ordersentry.modeling.explain import Explainer
 from ordersentry.modeling.preprocessing import FEATURES
 from ordersentry.operators.running import number_rows
@@ -17,6 +17,12 @@ from ordersentry.sources.workspace import Workspace
 PREDICTION_LOG = "prediction_log"
 QUARANTINE = "rejected_requests"
 
+# Both tables are partitioned by runs of a million request ids, folded onto a bounded number of
+# folders. A batch then looks for earlier deliveries only in the runs that it has ids from.
+_ID_RANGE = {"id_range": "int(pmod(shiftright(request_id, 20), 4096))"}
+# Requests are logged under their own id. Orders are numbered from far below those.
+_FIRST_ORDER_LOG_ID = -(1 << 62)
+
 
 def triage_requests(deliveries: DataFrame, features: list[str], workspace: Workspace) -> DataFrame:
     """Store each request once, under ``outcome=accepted`` or ``outcome=quarantine``."""
@@ -25,16 +31,19 @@ def triage_requests(deliveries: DataFrame, features: list[str], workspace: Works
     return workspace.write_table("checked_requests", checked.selectExpr("*", outcome), "outcome")
 
 
-def _log_entries(accepted: DataFrame, model: RiskModel) -> DataFrame:
-    return model.score(with_request_features(accepted, model.features)).selectExpr(
-        "request_id AS log_id",
-        "request_id",
-        "received_at",
-        f"{literal(model.name)} AS model_version",
-        "get_json_object(request_body, '$.input_data') AS input_data",
+def _log_entries(rows: DataFrame, model: RiskModel, input_data: str) -> DataFrame:
+    """Score rows that have a ``log_id`` and either an order id, or a request's id and time."""
+    origin = {"request_id": "bigint", "received_at": "timestamp_ntz", ORDER_ID: "string"}
+    absent = {n: f"CAST(NULL AS {kind})" for n, kind in origin.items() if n not in rows.columns}
+    entries = derive(model.score(rows), absent).selectExpr(
+        "log_id",
+        *origin,
+        f"{literal(model.version)} AS model_version",
+        f"{input_data} AS input_data",
         *SCORE_COLUMNS,
         "convert_timezone('UTC', localtimestamp()) AS created_at",
     )
+    return derive(entries, _ID_RANGE)
 
 
 @scratch_scope()
@@ -44,11 +53,9 @@ def serve_requests(deliveries: DataFrame, model: RiskModel, workspace: Workspace
     Both tables only grow, and a request that one already holds is not added again. The job can
     therefore be repeated after any failure, and late or repeated deliveries do no harm.
     """
-    checked = materialize(check_requests(deliveries, model.features))
-
-    # Ids tend to rise with time, so their span lets the scan skip most of a long log.
-    span = checked.selectExpr("min(request_id)", "max(request_id)").first()
-    in_span = f"request_id BETWEEN {' AND '.join(map(literal, span))}"
+    checked = derive(materialize(check_requests(deliveries, model.features)), _ID_RANGE)
+    id_ranges = checked.select("id_range").distinct().collect()
+    in_span = one_of("id_range", [row.id_range for row in id_ranges])
 
     def unseen(condition: str, table: str) -> DataFrame:
         requests, seen = checked.where(condition), workspace.appended_table(table)
@@ -57,16 +64,36 @@ def serve_requests(deliveries: DataFrame, model: RiskModel, workspace: Workspace
         return requests.join(seen.where(in_span).select("request_id"), "request_id", "left_anti")
 
     def log() -> None:
-        accepted = unseen(IS_ACCEPTED, PREDICTION_LOG)
-        workspace.append_table(PREDICTION_LOG, _log_entries(accepted, model))
+        accepted = with_request_features(unseen(IS_ACCEPTED, PREDICTION_LOG), model.features)
+        as_sent = "get_json_object(request_body, '$.input_data')"
+        entries = _log_entries(derive(accepted, {"log_id": "request_id"}), model, as_sent)
+        workspace.append_table(PREDICTION_LOG, entries, *_ID_RANGE)
 
     def quarantine() -> None:
         rejected = unseen(f"NOT ({IS_ACCEPTED})", QUARANTINE)
-        workspace.append_table(QUARANTINE, rejected.drop("deliveries"))
+        workspace.append_table(QUARANTINE, rejected.drop("deliveries"), *_ID_RANGE)
 
     concurrently(deliveries.sparkSession, [log, quarantine])
 
 
+@scratch_scope()
+def serve_orders(featured: DataFrame, model: RiskModel, workspace: Workspace) -> None:
+    """Score orders into the prediction log under their id, so that outcomes can be joined later.
+
+    An order that this model version has already scored is not logged again.
+    """
+    orders, taken = featured.select(ORDER_ID, *model.features), _FIRST_ORDER_LOG_ID
+    if (log := workspace.appended_table(PREDICTION_LOG)) is not None:
+        served = log.where("id_range IS NULL")
+        taken = served.selectExpr("max(log_id)").first()[0] or taken
+        own = served.where(f"model_version = {literal(model.version)}")
+        orders = orders.join(own, ORDER_ID, "left_anti")
+    numbered = derive(number_rows(orders, "log_id", [ORDER_ID]), {"log_id": f"log_id + {taken}L"})
+    features = f"struct({', '.join(map(quoted, model.features))})"
+    as_json = f"to_json({features}, map('ignoreNullFields', 'false'))"
+    workspace.append_table(PREDICTION_LOG, _log_entries(numbered, model, as_json), *_ID_RANGE)
+
+
 def logged_scores(workspace: Workspace) -> DataFrame:
     """The answer that each logged request received."""
     log = workspace.appended_table(PREDICTION_LOG)
@@ -85,10 +112,41 @@ def score_orders(
 def explain_scores(featured: DataFrame, model: RiskModel, workspace: Workspace) -> DataFrame:
     """Store the five features that move each order's score most, whichever model is saved."""
     vectors = model.preprocessing.transform(featured).select(ORDER_ID, FEATURES)
-    explainer = Explainer.of(model.classifier, model.preprocessing, vectors)
+    explainer = Explainer(model.classifier, model.preprocessing)
     return workspace.write_table("order_contributions", explainer.top_contributions(vectors))
 
 
+def explain_requests(deliveries: DataFrame, model: RiskModel, top: int = 5) -> DataFrame:
+    """Each accepted request's score, and the encoded features with the largest Shapley values."""
+    accepted = check_requests(deliveries, model.features).where(IS_ACCEPTED)
+    vectors = model.preprocessing.transform(with_request_features(accepted, model.features))
+    vectors = vectors.select("request_id", "received_at", FEATURES)
+    leading = model.shapley.top_contributions(vectors, top)
+    probability = "1 / (1 + exp(-model_output))" if model.classifier.in_log_odds else "model_output"
+    return leading.selectExpr(
+        "request_id",
+        "contribution_rank AS impact_rank",
+        "received_at",
+        "feature",
+        "feature_value",
+        "contribution AS shapley_value",
+        "other_contribution AS other_shapley_value",
+        "base_value",
+        "model_output",
+        f"{probability} AS risk_probability",
+    )
+
+
+def rank_features(featured: DataFrame, model: RiskModel, workspace: Workspace) -> DataFrame:
+    """Store the model's encoded features, ranked by mean absolute Shapley value over all rows."""
+    ranked = model.shapley.feature_importance(model.preprocessing.transform(featured)).selectExpr(
+        "* EXCEPT (row_count)", "importance_rank <= 20 AS is_top_20", "row_count AS order_count"
+    )
+    ranked = workspace.write_table("shapley_ranking", ranked)
+    workspace.write_report("shapley_ranking", ranked.orderBy("importance_rank"))
+    return ranked
+
+
 @scratch_scope()
 def review_queue(featured: DataFrame, model: RiskModel, workspace: Workspace) -> DataFrame:
     """Score the open orders of a featured table and store them, numbered riskiest first."""

@@ -30,6 +30,8 @@ class Settings:
         trials: The number of boosted-tree settings that tuning tries.
         tune_on: Whether tuning is scored on the test rows or on a slice of the training rows.
             The second leaves the test rows unseen by the search.
+        max_fit_rows: The most rows that a classifier is fitted on: a seeded, stratified sample of
+            the training rows. Preprocessing, scores, metrics and explanations cover all rows.
     """
 
     label_policy: str = "status"
@@ -42,6 +44,7 @@ class Settings:
     folds: int = 5
     trials: int = 50
     tune_on: str = "test"
+    max_fit_rows: int = 60_000
 
     def __post_init__(self):
         for name, options in CHOICES.items():
@@ -56,3 +59,5 @@ class Settings:
             raise ValueError("Synthetic rows would leak a validation slice into the fit")
         if self.folds < 2 or self.trials < 1:
             raise ValueError("At least two folds and one trial are needed")
+        if self.max_fit_rows < 2:
+            raise ValueError("max_fit_rows must leave room for both classes")

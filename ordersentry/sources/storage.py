@@ -49,26 +49,36 @@ def new_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def write_document(spark: SparkSession, path: str, document: dict) -> None:
-    """Store a small JSON document, such as fitted parameters."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store one file of bounded size, such as a model."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(document, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
-def read_document(spark: SparkSession, path: str) -> dict:
-    """Load a document that ``write_document`` stored."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Load a file that ``write_bytes`` stored."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_document(spark: SparkSession, path: str, document: dict) -> None:
+    """Store a small JSON document, such as fitted parameters."""
+    write_bytes(spark, path, json.dumps(document, indent=1).encode())
+
+
+def read_document(spark: SparkSession, path: str) -> dict:
+    """Load a document that ``write_document`` stored."""
+    return json.loads(read_bytes(spark, path))
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder that the cluster names in ``spark.checkpoint.dir``.
 
@@ -143,9 +153,16 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def has_parquet_files(spark: SparkSession, folder: str) -> bool:
-    """Whether any write has committed a file to this folder."""
-    file_system, pattern = _locate(spark, child(folder, "*.parquet"))
-    return len(file_system.globStatus(pattern) or ()) > 0
+    """Whether any write has committed a file to this folder or to one of its partitions."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return False
+    files = file_system.listFiles(location, True)
+    while files.hasNext():
+        path = files.next().getPath().toString()
+        if path.endswith(".parquet") and "/_temporary/" not in path:
+            return True
+    return False
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """The output folder of the stages, and the hand-offs between them."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersentry.sources.csv_files import read_csv, write_csv
@@ -8,8 +12,10 @@ from ordersentry.sources.storage import (
     exists,
     has_parquet_files,
     is_complete,
+    read_bytes,
     read_document,
     scratch_folder,
+    write_bytes,
     write_document,
     write_parquet,
 )
@@ -31,6 +37,9 @@ PRODUCERS = {
     "risk_model": "benchmark",
     "feature_importance": "explain",
 }
+# Stages whose results hold for one preparation only. A saved model brings its own and outlives it.
+_AFTER_PREPARE = ("prepare", "tune", "benchmark", "explain")
+_SELF_CONTAINED = ("risk_model",)
 
 
 class MissingOutputError(FileNotFoundError):
@@ -72,14 +81,15 @@ class Workspace:
         self.require(tables=[name])
         return self._read(name)
 
-    def append_table(self, name: str, df: DataFrame) -> None:
+    def append_table(self, name: str, df: DataFrame, *partition_by: str) -> None:
         """Add rows to a table that only grows, creating it if it is absent."""
-        df.write.mode("append").parquet(self.table_path(name))
+        df.write.parquet(self.table_path(name), "append", list(partition_by) or None)
         self._schemas[name] = df.schema
 
     def appended_table(self, name: str) -> DataFrame | None:
-        """All that was ever appended to a table; None if nothing was."""
-        return self._read(name) if has_parquet_files(self.spark, self.table_path(name)) else None
+        """All that was ever appended to a table; None if not even its columns are known."""
+        known = name in self._schemas or has_parquet_files(self.spark, self.table_path(name))
+        return self._read(name) if known else None
 
     def _read(self, name: str) -> DataFrame:
         reader = self.spark.read
@@ -104,17 +114,42 @@ class Workspace:
         write_document(self.spark, self.model_path(f"{name}.json"), document)
 
     def has_document(self, name: str) -> bool:
-        """Whether a document of this name is stored."""
-        return exists(self.spark, self.model_path(f"{name}.json"))
+        """Whether a document of this name is stored and not left over from an earlier run."""
+        return exists(self.spark, self.model_path(f"{name}.json")) and self._is_current(name)
 
     def document(self, name: str) -> dict:
         """A stored document."""
         self.require(documents=[name])
         return read_document(self.spark, self.model_path(f"{name}.json"))
 
+    @contextmanager
+    def stage(self, name: str) -> Iterator[None]:
+        """Stamp what the block stores with the preparation that it rests on.
+
+        The stage's hand-offs count as absent until the block has ended well, and again once the
+        model inputs are prepared anew.
+        """
+        run = uuid.uuid4().hex if name == "prepare" else self._stamp("prepare")
+        write_bytes(self.spark, child(self.root, "stages", name), b"")
+        yield
+        write_bytes(self.spark, child(self.root, "stages", name), run.encode())
+
+    def _stamp(self, stage: str) -> str:
+        path = child(self.root, "stages", stage)
+        return read_bytes(self.spark, path).decode() if exists(self.spark, path) else ""
+
+    def _is_current(self, name: str) -> bool:
+        if PRODUCERS.get(name) not in _AFTER_PREPARE or name in _SELF_CONTAINED:
+            return True
+        return self._stamp(PRODUCERS[name]) == self._stamp("prepare") != ""
+
     def require(self, tables=(), documents=()) -> None:
-        """Fail with the names of all absent hand-offs and of the stage to run first."""
-        absent = [name for name in tables if not is_complete(self.spark, self.table_path(name))]
+        """Fail with the names of all absent or outdated hand-offs and of the stage to run first."""
+        absent = [
+            name
+            for name in tables
+            if not (is_complete(self.spark, self.table_path(name)) and self._is_current(name))
+        ]
         absent += [name for name in documents if not self.has_document(name)]
         if absent:
             stages = [stage for name, stage in PRODUCERS.items() if name in absent]

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ordersentry import Shop, Workspace
-from ordersentry.modeling.classifiers import TrainingSet
 from ordersentry.operators import groups, quantiles, running
 from ordersentry.orders.features import featured_orders
 from ordersentry.plans.training import train_and_save
@@ -85,4 +84,4 @@ def saved_model(inputs, baseline_workspace):
 
 @pytest.fixture(scope="session")
 def training_set(inputs):
-    return TrainingSet.of(inputs.train, inputs.train_counts)
+    return inputs.training_set

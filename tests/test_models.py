@@ -1,22 +1,24 @@
 """The learners, checked on held-out rows or against their defining equations."""
 
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.ml.functions import array_to_vector
 
 from ordersentry import Settings
 from ordersentry.columns import MEASURED_FEATURES, TARGET
+from ordersentry.kernels import learners
+from ordersentry.kernels.learners import Sample, TreeGrower, TreeLimits
 from ordersentry.modeling import queries, tuning
 from ordersentry.modeling.classifiers import (
     BOOSTED_PRESETS,
     CLASSIFIERS,
-    Boosted,
     Forest,
     Logistic,
     TrainingSet,
+    fit,
+    fit_all,
     score_table,
 )
 from ordersentry.modeling.linear import feature_effects
@@ -31,11 +33,58 @@ def loss_gradient(x: np.ndarray, y: np.ndarray, coefficients, intercept: float)
     return np.append(x.T @ errors + coefficients, errors.sum())
 
 
-def test_logistic_regression_minimises_its_stated_loss(training_set):
-    model = Logistic(tolerance=1e-9).fit(training_set, seed=0)
-    rows = training_set.rows.collect()
+def sample_of(x: np.ndarray, y: np.ndarray) -> Sample:
+    return Sample(y.astype(int), *np.nonzero(x), x[x != 0], x.shape[1])
+
+
+def mixed_inputs(rows: int) -> np.ndarray:
+    """Signed numbers with zeros, the indicators of one category, and a constant."""
+    draw = np.random.default_rng(0)
+    numbers, indicators = draw.integers(-4, 5, (rows, 3)), np.eye(6)[draw.integers(6, size=rows)]
+    return np.column_stack([numbers, indicators, np.ones(rows), np.zeros(rows)])
+
+
+def test_logistic_regression_minimises_its_stated_loss(inputs, training_set):
+    model = fit(Logistic(), training_set, seed=0).terms
+    rows = inputs.train.collect()
     x, y = np.array([row.features.toArray() for row in rows]), np.array([r[TARGET] for r in rows])
-    assert np.abs(loss_gradient(x, y, model.coefficients.toArray(), model.intercept)).max() < 0.05
+    assert np.abs(loss_gradient(x, y, model.coefficients, model.intercept)).max() < 1e-5
+
+
+def test_logistic_regression_converges_on_vectors_of_any_width(monkeypatch):
+    monkeypatch.setattr(learners, "_EXACT_CURVATURE_INPUTS", 3)
+    x = mixed_inputs(200)
+    y = (x[:, 0] + 3 * x[:, 5] > 1).astype(int)
+    model = learners.fit_logistic(sample_of(x, y), 1000, 1e-6)
+    assert np.abs(loss_gradient(x, y, model.coefficients, model.intercept)).max() < 1e-5
+
+
+def test_a_tree_makes_the_best_split_at_every_node():
+    x, draw = mixed_inputs(300), np.random.default_rng(1)
+    weight = draw.uniform(0.5, 2, 300) * (draw.random(300) < 0.8)
+    pull = weight * (draw.normal(size=300) + x[:, 4] - (x[:, 1] < 0))
+    limits = TreeLimits(4, min_leaf_rows=7, min_leaf_weight=10, l1_penalty=0.5, l2_penalty=2.0)
+
+    def value(rows):
+        total = pull[rows].sum()
+        return np.sign(total) * max(abs(total) - 0.5, 0) / (weight[rows].sum() + 2.0)
+
+    def merit(sides):
+        return sum(value(rows) ** 2 * (weight[rows].sum() + 2.0) for rows in sides)
+
+    def brute_force(rows, depth):
+        cuts = [(rows & (c <= v), rows & (c > v)) for c in x.T for v in np.unique(c) if depth]
+        fitting = [s for s in cuts if all(r.sum() >= 7 and weight[r].sum() >= 10 for r in s)]
+        best = max([[rows], *fitting], key=merit)
+        if len(best) == 1:
+            return rows * value(rows)
+        return sum(brute_force(side, depth - 1) for side in best)
+
+    grower = TreeGrower(sample_of(x, np.zeros(300)))
+    tree, output = grower.grow(pull, weight, limits, lambda _: np.ones(len(grower.slots), bool))
+    np.testing.assert_allclose(output * (weight > 0), brute_force(weight > 0, 4))
+    np.testing.assert_allclose(tree.output(x), output)
+    assert tree.expected_output == pytest.approx(np.average(output, weights=weight))
 
 
 @pytest.mark.parametrize("query", [queries.train_logistic, queries.train_random_forest])
@@ -49,9 +98,7 @@ def test_models_rank_held_out_problems_higher(spark, inputs, query):
     assert pairwise_auc(test[TARGET], test.risk_probability) > 0.68
 
 
-def test_the_first_trees_of_every_boosted_preset_already_learn(spark, inputs, monkeypatch):
-    for name, preset in BOOSTED_PRESETS.items():
-        monkeypatch.setitem(CLASSIFIERS, name, replace(preset, tree_count=12))
+def test_every_boosted_preset_learns(spark, inputs):
     scores = queries.train_boosted_trees(spark, sample_dir("sf0.01")).toPandas()
     sizes = scores.groupby("model_name").order_id.nunique().to_dict()
     assert sizes == dict.fromkeys(BOOSTED_PRESETS, inputs.rows.count())
@@ -61,13 +108,41 @@ def test_the_first_trees_of_every_boosted_preset_already_learn(spark, inputs, mo
 
 def test_fits_do_not_depend_on_row_order(inputs, training_set):
     forest, shuffled = Forest(tree_count=3), TrainingSet.of(inputs.train.repartition(7))
-    first, second = ({"m": forest.fit(rows, 42)} for rows in (training_set, shuffled))
+    first, second = ({"m": fit(forest, rows, 42)} for rows in (training_set, shuffled))
     assert_same_rows(*(score_table(inputs.test, models, "order_id") for models in (first, second)))
 
 
-def test_a_forest_does_not_outgrow_its_leaves(training_set):
-    model = Forest(tree_count=2, max_leaves=8).fit(training_set, 42)
-    assert model.totalNumNodes <= 2 * (2 * 8 - 1)
+def noise(spark, rows: int):
+    """Dense vectors that say nothing about the target, of which one row in ten is a problem."""
+    table = spark.range(rows).selectExpr(
+        "string(id) AS order_id",
+        f"int(id % 10 = 0) AS {TARGET}",
+        "array(rand(1), rand(2), rand(3)) AS x",
+    )
+    return table.withColumn("features", array_to_vector("x"))
+
+
+def test_a_forest_on_many_rows_grows_deep(spark):
+    trees = fit(Forest(tree_count=2), TrainingSet.of(noise(spark, 8000)), 42).terms
+    nodes = trees.roots
+    for _ in range(12):
+        nodes = np.setdiff1d([trees.left[nodes], trees.right[nodes]], [-1])
+    assert len(nodes)
+
+
+def test_the_fitted_sample_is_bounded_stratified_and_repeatable(spark):
+    rows, settings = noise(spark, 5000), Settings(max_fit_rows=200)
+    sets = [TrainingSet.of(each, settings=settings) for each in (rows, rows.repartition(3))]
+    first, second = (Sample(*each.sample.value) for each in sets)
+    assert np.bincount(first.labels).tolist() == [180, 20]
+    np.testing.assert_array_equal(first.values, second.values)
+    assert score_table(rows, {"m": fit(Logistic(), sets[0], 0)}).count() == 5000
+
+
+def test_every_classifier_copes_with_one_class(spark):
+    rows = noise(spark, 30).where(f"{TARGET} = 0")
+    scores = score_table(rows, fit_all(CLASSIFIERS, TrainingSet.of(rows), 42)).toPandas()
+    assert scores.y_proba.between(0, 0.01).all()
 
 
 def test_training_needs_rows(inputs):
@@ -75,19 +150,17 @@ def test_training_needs_rows(inputs):
         TrainingSet.of(inputs.train.limit(0))
 
 
-def test_a_shortened_model_equals_a_shorter_fit(spark, inputs, training_set):
-    longer = Boosted(7, 2, 0.2, row_share=0.7, feature_share=0.7)
-    shortened = tuning.first_trees(spark, longer.fit(training_set, 42), 4)
-    shorter = replace(longer, tree_count=4).fit(training_set, 42)
-    scores = (score_table(inputs.test, {"m": m}, "order_id") for m in (shortened, shorter))
-    assert_same_rows(*scores)
+def test_trials_are_separate_draws_that_include_deep_long_models():
+    trials = tuning.SearchSpace().propose(50, 42)
+    assert len({trial.learning_rate for trial in trials}) == 50
+    assert any(trial.max_depth == 7 and trial.tree_count > 400 for trial in trials)
 
 
 @pytest.mark.parametrize("count", [1, 7, 50])
 def test_proposals_are_distinct_and_within_range(count):
     space = tuning.SearchSpace()
     for seed in range(20):
-        trials = [trial for group in space.propose(count, seed) for trial in group]
+        trials = space.propose(count, seed)
         assert len(set(trials)) == len(trials) == count
         for name in tuning.TUNED_SETTINGS:
             low, high = getattr(space, name)

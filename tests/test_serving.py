@@ -1,12 +1,14 @@
 """Checking, scoring and logging requests. The broken bodies here are made up for the tests."""
 
 import json
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 
-from ordersentry import Workspace
+from ordersentry import Shop, Workspace
 from ordersentry.columns import MODEL_FEATURES, TARGET
+from ordersentry.orders.features import scoreable_orders
 from ordersentry.serving import monitoring, queries, requests, scoring
 from ordersentry.serving.model import RiskModel
 from ordersentry.sources.schemas import REQUEST_SCHEMA
@@ -37,6 +39,11 @@ def test_statuses_and_reasons(spark):
         '{"input_data": {"a": 1, "b": 2}} and more': malformed,
         '{"input_data": {"a": 1, "b": 2}}]}': malformed,
         '{"input_data": {"a": 1, "b": 2}}, {}': malformed,
+        '{"input_data": {"a": 1, "b": 2}}], "x": [1': malformed,
+        '{"input_data": {"a": 1, "b": 2}}], "closed": true} junk': malformed,
+        '{"input_data": {"a": 1, "b": 2}}], "seal": "forged"} junk': malformed,
+        '{}], "body": [{"input_data": {"a": 1, "b": 2}}': malformed,
+        '{"input_data": {"a": 1, "b": 2}}, "x": 1': malformed,
         '[{"input_data": {"a": 1, "b": 2}}]': malformed,
         "{'input_data': {'a': 1, 'b': 2}}": malformed,
         '{"input_data": [{"a": 1, "b": 2}]}': malformed,
@@ -103,6 +110,39 @@ def test_the_log_only_grows_and_holds_each_request_once(spark, saved_model, work
     assert monitoring.recent_predictions(log).first().log_id == 4
 
 
+def test_requests_and_orders_share_one_measurable_log(spark, featured, saved_model, workspace):
+    scoring.serve_requests(deliveries(spark, {1: body(), 1 << 40: body()}), saved_model, workspace)
+    retrained = replace(saved_model, threshold=0.123, release=None)
+    for model in (saved_model, saved_model, retrained):
+        scoring.serve_orders(featured, model, Workspace(spark, workspace.root))
+    log = Workspace(spark, workspace.root).appended_table(scoring.PREDICTION_LOG)
+    figures = by_key(monitoring.realised_performance(log, featured), "model_version")
+    orders = featured.count()
+    assert {key: (row.prediction_count, row.resolved_count) for key, row in figures.items()} == {
+        saved_model.version: (orders + 2, orders),
+        retrained.version: (orders, orders),
+    }
+    assert log.select("log_id").distinct().count() == 2 * orders + 2
+
+
+def test_served_orders_get_the_version_in_force(spark, workspace):
+    folder = sample_dir("sf0.01")
+    served = queries.track_served_orders(spark, folder, workspace.root)
+    orders = scoreable_orders(Shop.from_parquet(spark, folder), include_open=True)
+    day = "CAST(order_purchase_timestamp AS DATE)"
+    periods = {"1.0.0": "BETWEEN '2018-06-01' AND '2018-08-31'", "2.0.0": ">= '2018-09-01'"}
+    for version, period in periods.items():
+        own = served.where(served.model_version == version).drop("model_version", "outcome")
+        scored = RiskModel.load(workspace, version).score(orders.where(f"{day} {period}"))
+        assert_same_rows(own, scored.select(own.columns))
+    cases = {(1, 1): "tp", (1, 0): "fp", (0, 1): "fn", (0, 0): "tn"}
+    for row in served.collect():
+        assert row.outcome == cases.get((row.prediction, row[TARGET]), "unresolved")
+    assert workspace.report("live_performance").count() == 2
+    with pytest.raises(ValueError, match="already saved"):
+        replace(RiskModel.load(workspace), release="1.0.0").save(workspace)
+
+
 def test_scoring_names_missing_and_extra_columns(featured, saved_model):
     with pytest.raises(MissingColumnsError, match="features: freight_ratio; extra.*Freight"):
         saved_model.score(featured.withColumnRenamed("freight_ratio", "Freight"))
