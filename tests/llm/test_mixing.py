@@ -25,7 +25,15 @@ def reshared_targets(sizes, weights, total):
     return targets
 
 
-def assert_targets_are_met(plan, rows, tolerance):
+def smallest_miss(sizes, target):
+    """How near whole epochs and any subset of the documents can come to the target."""
+    sums = {0}
+    for size in sizes:
+        sums |= {total + size for total in sums}
+    return min(abs(epochs * sum(sizes) + total - target) for total in sums for epochs in (0, 1))
+
+
+def assert_targets_are_met(plan, rows):
     sizes, taken = Counter(), Counter()
     for _, source, text in rows:
         sizes[source] += len((text or "").encode().split())
@@ -38,7 +46,9 @@ def assert_targets_are_met(plan, rows, tolerance):
         assert row.target == pytest.approx(targets[row.source])
         assert row.taken in (0, row.size, 2 * row.size)
         taken[row.source] += row.taken
-    assert dict(taken) == pytest.approx(targets, abs=tolerance)
+    for source, target in targets.items():
+        best = smallest_miss([row.size for row in plan if row.source == source], target)
+        assert abs(taken[source] - target) == pytest.approx(best)
 
 
 @settings(deadline=None, database=None)
@@ -70,7 +80,7 @@ def test_odd_rows_meet_their_targets_in_any_order(spark, any_layout):
     rows += [(200 + i, sources[i % 6], "w " * (i % 17) * (1 + i % 6)) for i in range(200)]
     rows += [(1, "void", None), (2, "void", " "), (None, "a", "x"), *[(3, "a", "y z")] * 2]
     plan = plan_mix(table(spark, rows, DOCS), **queries.MIX).collect()
-    assert_targets_are_met(plan, rows, tolerance=3)
+    assert_targets_are_met(plan, rows)
     again = plan_mix(table(spark, rows[::-1], DOCS), **queries.MIX).collect()
     assert in_any_order(plan) == in_any_order(again)
 
@@ -89,4 +99,4 @@ def test_an_empty_table(spark):
 
 def test_the_query_meets_its_targets(spark):
     rows = [(row["doc_id"], row["source"], row["text"]) for row in sample_rows("documents")]
-    assert_targets_are_met(queries.source_mix(spark, sample_dir("sf0.01")).collect(), rows, 1)
+    assert_targets_are_met(queries.source_mix(spark, sample_dir("sf0.01")).collect(), rows)
