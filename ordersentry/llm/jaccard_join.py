@@ -7,8 +7,9 @@ intersected.
 
 Size bands alone would leave all pairs of a band to compare, so a tile is also limited to one
 leader. With shingles ordered from rare to common over the whole corpus, two similar sets must
-share one of their first few shingles (the prefix filter). The smallest document with a shingle in
-its prefix is that shingle's leader, and a document visits the leaders of its prefix. Common
+share one of their first few shingles, and the later the first shared one comes, the smaller a
+partner has to be (the prefix and position filters). The smallest set with a shingle in its prefix
+is that shingle's leader, and a document visits the leaders that are small enough for it. Common
 boilerplate comes last in the order and so brings no documents together. No step can lose a link.
 
 Shingles are held as 64-bit hashes.
@@ -36,7 +37,10 @@ CHUNK_SHINGLES = 1 << 20
 _BITS_PER_SHINGLE = 8
 # A prefix token is a shingle hash whose lowest bits are replaced by a size band.
 _BAND_MASK = 63
-_PROFILE_SCHEMA = "doc_id long, n_shingles long, digest binary, shared binary, prefix array<long>"
+_PROFILE_SCHEMA = (
+    "doc_id long, n_shingles long, digest binary, shared binary, prefix array<long>, "
+    "largest_partners array<long>"
+)
 _PAIR_SCHEMA = "node long, parent long, jaccard double"
 
 
@@ -115,7 +119,7 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _distinct_sets(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One profile per distinct set, under its smallest id, and the links of its other holders."""
     linkable = profiles.where("digest IS NOT NULL AND doc_id IS NOT NULL")
-    alike = [F.first(name).alias(name) for name in ("n_shingles", "shared", "prefix")]
+    alike = [F.first(name).alias(name) for name in profiles.drop("doc_id", "digest").columns]
     sets = stored(
         linkable.groupBy("digest").agg(
             F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"), *alike
@@ -157,9 +161,12 @@ def _chunk_count(counted: Column) -> Column:
 
 def _cell_members(sets: DataFrame) -> DataFrame:
     """The sets in each cell, a leader and a size band. Any two that link share a cell."""
-    postings = sets.select("doc_id", "digest", "n_shingles", F.explode("prefix").alias("token"))
-    tokens = postings.groupBy("token").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-    led = join_groups(postings, stored(tokens.where("n > 1")), "token", "n", "digest")
+    prefix = "inline(arrays_zip(prefix, largest_partners)) AS (token, largest_partner)"
+    postings = sets.selectExpr("doc_id", "digest", "n_shingles", prefix)
+    leader = F.min(F.struct("n_shingles", "doc_id")).alias("leader")
+    tokens = stored(postings.groupBy("token").agg(leader, F.count("*").alias("n")).where("n > 1"))
+    led = join_groups(postings, tokens, "token", "n", "digest")
+    led = led.where("leader.n_shingles <= largest_partner")
     cell = F.struct("leader", F.expr(f"token & {_BAND_MASK}").alias("band"))
     visits = stored(
         led.select(cell.alias("cell"), "digest", "n_shingles", F.expr("doc_id AS label")).distinct()
@@ -172,11 +179,15 @@ def _cell_members(sets: DataFrame) -> DataFrame:
 
 
 def _chunk_tiles(members: DataFrame) -> DataFrame:
-    """A tile per chunk. One member in eight also visits a lower chunk, to tie them together."""
+    """A tile per chunk, tied together: the leader visits all, one member in eight a lower one."""
     draw = F.xxhash64("cell", "digest")
     chunk = F.pmod(draw, "chunks")
-    lower = F.when(F.pmod(F.shiftright(draw, 32), 8) == 0, F.shiftright(chunk, 1)).otherwise(chunk)
-    placed = members.withColumn("chunk", F.explode(F.array_distinct(F.array(chunk, lower))))
+    visited = (
+        F.when(F.expr("label = cell.leader.doc_id"), F.expr("sequence(0, chunks - 1)"))
+        .when(F.pmod(F.shiftright(draw, 32), 8) == 0, F.array(chunk, F.shiftright(chunk, 1)))
+        .otherwise(F.array(chunk))
+    )
+    placed = members.withColumn("chunk", F.explode(F.array_distinct(visited)))
     return placed.selectExpr(
         "struct(cell, chunk) AS tile", "digest", "label", "true AS probe", "true AS target"
     )
@@ -234,7 +245,7 @@ def _profile(shard: pa.Table, answers: pa.Table, similarity: Similarity) -> pa.T
     sets = _shingle_sets(shard, similarity.words)
     sizes = np.array([len(shingles) for shingles in sets])
     levels = np.split(frequencies(np.concatenate(sets), answers).levels, np.cumsum(sizes)[:-1])
-    digests, shared_parts, prefixes = ([None] * len(sets) for _ in range(3))
+    digests, shared_parts, prefixes, partners = ([None] * len(sets) for _ in range(4))
     for row, (shingles, level) in enumerate(zip(sets, levels)):
         least_overlap = max(-(-similarity.percent * len(shingles) // 100), 1)
         spare = np.count_nonzero(level) - least_overlap
@@ -245,6 +256,9 @@ def _profile(shard: pa.Table, answers: pa.Table, similarity: Similarity) -> pa.T
         # A set's band is the bit length of its size. It also visits those of smaller partners.
         bands = np.arange(least_overlap.bit_length(), len(shingles).bit_length() + 1)
         prefixes[row] = (rarest & ~_BAND_MASK | bands[:, None]).ravel()
+        remaining = len(shared) - np.arange(len(rarest))
+        largest = remaining * (100 + similarity.percent) // similarity.percent - len(shingles)
+        partners[row] = np.tile(largest, len(bands))
         digests[row] = xxhash.xxh3_128_digest(shingles)
         shared_parts[row] = shared.tobytes()
     return pa.table(
@@ -254,6 +268,7 @@ def _profile(shard: pa.Table, answers: pa.Table, similarity: Similarity) -> pa.T
             "digest": pa.array(digests, pa.binary()),
             "shared": pa.array(shared_parts, pa.binary()),
             "prefix": pa.array(prefixes, pa.list_(pa.int64())),
+            "largest_partners": pa.array(partners, pa.list_(pa.int64())),
         }
     )
 

@@ -3,7 +3,7 @@
 import itertools
 import random
 
-from ordersentry.llm import components, queries
+from ordersentry.llm import components, jaccard_join, queries
 from ordersentry.llm.components import connected_components
 from ordersentry.llm.jaccard_join import (
     Similarity,
@@ -62,6 +62,12 @@ def test_pairs_equal_brute_force(spark, spread_out):
     assert in_any_order(found) == in_any_order(links(rows, similarity))
 
 
+def test_texts_that_are_mostly_one_template_but_unlike_are_never_compared(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_tile_links", None)
+    rows = [(i, f"{prose('template', 84)} {prose(i, 20)}") for i in range(200)]
+    assert similarity_classes(table(spark, rows)).where("doc_id = component_id").count() == 200
+
+
 def test_components_of_a_long_chain_and_a_hub(spark, spread_out, monkeypatch):
     monkeypatch.setattr(components, "LINKS_AT_ONCE", 10)
     chain = random.Random(0).sample(range(100), 100)
