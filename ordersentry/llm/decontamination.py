@@ -6,10 +6,12 @@ fingerprint at the same word. Fingerprints are joined, and each hit is extended
 the words themselves, so neither the choice of hashes nor their collisions affect the result.
 """
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersentry.functions.sql import union_all
+from ordersentry.functions.sql import as_rows
 from ordersentry.llm import frames
 from ordersentry.llm.bloom import BloomFilter
 from ordersentry.llm.frames import ascii_lower, or_empty, row_key, stored, stored_result, with_key
@@ -63,12 +65,7 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
 
     def hits() -> DataFrame:
         texts = _words(docs, row_key("doc_id", "text").alias("key"))
-        items = _words(benchmark, F.col("item_id"))
-        own_window = F.least(F.size("words"), F.lit(window))
-        lengths = {window, *(row[0] for row in items.select(own_window).distinct().collect())}
-        matches = union_all(
-            _matches(texts, items.where(own_window == length), length) for length in lengths - {0}
-        )
+        matches = _matches(texts, _words(benchmark, F.col("item_id")), window)
         found = matches.groupBy("key").agg(
             F.collect_set(F.struct("start", "end")).alias("ranges"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -78,41 +75,49 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     return stored_result(docs.sparkSession, hits)
 
 
-def _fingerprints(texts: DataFrame, gram: int, choices: int) -> DataFrame:
-    """The grams that have the smallest hash among some ``choices`` neighbouring grams.
+def _fingerprints(texts: DataFrame, windows: Mapping[int, int | str], longest: int) -> DataFrame:
+    """The grams that have the smallest hash in some window of words. Ties are all kept.
 
-    Each has its position ``at``, its hash ``fingerprint``, and as ``context`` the words that a
-    window around it can reach, of which ``lead`` come before it. Ties are all kept.
+    ``windows`` gives the window for each gram length. A fingerprint has its position ``at``, and as
+    ``context`` the words that the ``longest`` window around it can reach, ``lead`` of them before.
     """
-    reach = choices - 1
-    hashed = ", ".join(f"words[i + {offset}]" for offset in range(gram))
-    grams = f"transform(sequence(0, size(words) - {gram}), i -> xxhash64({hashed}))"
+    reach = max(longest - GRAM_WORDS, 0)
+
+    def hashed(gram: int) -> dict[str, str]:
+        words = ", ".join(f"words[i + {offset}]" for offset in range(gram))
+        grams = f"transform(sequence(0, size(words) - {gram}), i -> xxhash64({words}))"
+        return {
+            "rivals": f"{windows[gram]} - {gram}",
+            "grams": f"IF(size(words) >= {windows[gram]}, {grams}, NULL)",
+        }
 
     def no_smaller(direction: str) -> str:
-        neighbours = (f"get(grams, at {direction} {step})" for step in range(1, choices))
+        neighbours = (f"get(grams, at {direction} {step + 1})" for step in range(reach))
         return _count_while(f"{neighbour} >= fingerprint" for neighbour in neighbours)
 
     return (
-        texts.where(f"size(words) >= {gram + reach}")
-        .selectExpr("*", f"explode(array({grams})) AS grams")
+        texts.selectExpr("*", as_rows([*map(hashed, windows)]))
         .selectExpr("*", "posexplode(grams) AS (at, fingerprint)")
-        .where(f"{no_smaller('-')} + {no_smaller('+')} >= {reach}")
+        .where(f"{no_smaller('-')} + {no_smaller('+')} >= rivals")
         .withColumn("lead", F.least("at", F.lit(reach)))
-        .withColumn("context", F.expr(f"slice(words, at - lead + 1, lead + {gram + reach})"))
-        .drop("words", "grams")
+        .withColumn("context", F.expr(f"slice(words, at - lead + 1, lead + {longest})"))
+        .drop("words", "grams", "rivals")
     )
 
 
 def _matches(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """Ranges of at least ``window`` words that a text shares with an item."""
-    gram = min(window, GRAM_WORDS)
-    choices = window - gram + 1
-    wanted = stored(
-        _fingerprints(items, gram, choices)
-        .selectExpr("fingerprint", "item_id", "lead AS item_lead", "context AS item_context")
-        .distinct()
-    )
-    seen = _fingerprints(texts, gram, choices)
+    """The ranges of words that a text shares with an item, if they fill that item's window.
+
+    Short items have short windows. Texts are winnowed with the shortest window of each gram
+    length, whose fingerprints include those of all longer windows, so one scan serves all items.
+    """
+    items = items.withColumn("width", F.least(F.size("words"), F.lit(window))).where("width > 0")
+    widths = {window, *(row.width for row in items.select("width").distinct().collect())}
+    shortest = {min(width, GRAM_WORDS): width for width in sorted(widths, reverse=True)}
+    own = {gram: f"IF(least(width, {GRAM_WORDS}) = {gram}, width, NULL)" for gram in shortest}
+    described = ("fingerprint", "item_id", "width", "lead AS item_lead", "context AS item_context")
+    wanted = stored(_fingerprints(items, own, window).selectExpr(*described).distinct())
+    seen = _fingerprints(texts, shortest, window)
     if wanted.agg(frames.measured_bytes()).first()[0] <= frames.BROADCAST_BYTES:
         hits = seen.join(F.broadcast(wanted), "fingerprint")
     else:
@@ -128,13 +133,14 @@ def _matches(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
     extended = hits.selectExpr(
         "key",
         "item_id",
-        f"at - {agreeing(range(-1, -choices, -1))} AS start",
+        "width",
+        f"at - {agreeing(range(-1, GRAM_WORDS - window - 1, -1))} AS start",
         f"at + {agreeing(range(window))} AS end",
     )
-    return extended.where(f"end - start >= {window}")
+    return extended.where("end - start >= width")
 
 
-def _count_while(conditions) -> str:
+def _count_while(conditions: Iterable[str]) -> str:
     """How many of the conditions hold before the first that is false or null."""
     branches = [f"WHEN ({test}) IS NOT TRUE THEN {held}" for held, test in enumerate(conditions)]
     return f"(CASE {' '.join(branches)} ELSE {len(branches)} END)" if branches else "0"
