@@ -7,7 +7,7 @@ from ordersentry.operators.cardinality import variable_groups
 from ordersentry.orders import grains
 from ordersentry.orders.features import featured_orders, order_columns
 from ordersentry.orders.history import CATEGORY, CUSTOMER, SELLER
-from ordersentry.orders.labels import DELIVERY_OUTCOME, LABEL_COLUMNS, labelled_orders, with_labels
+from ordersentry.orders.labels import DELIVERY_OUTCOME, labelled_orders, with_labels
 from ordersentry.reports import dashboard, insights, outcomes, profile, quality, segments
 from ordersentry.sources.schemas import ORDERS
 from ordersentry.sources.shop import Shop
@@ -155,8 +155,8 @@ def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leakage_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the post-order columns occur, and how strongly each would give away the target."""
-    labelled_columns = (*grains.ORDER_LEVEL_COLUMNS, *LABEL_COLUMNS, *CUSTOMER.columns)
-    return insights.leakage_report(_signals(spark, data_dir), labelled_columns, FEATURED_COLUMNS)
+    labelled = with_labels(grains.order_level(Shop.from_parquet(spark, data_dir)))
+    return insights.leakage_report(labelled, labelled.columns, FEATURED_COLUMNS)
 
 
 def feature_level_insights(spark: SparkSession, data_dir: str) -> DataFrame:
