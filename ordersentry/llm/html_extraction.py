@@ -1,15 +1,18 @@
 """The main text of web pages, with each host's template found by a suffix array.
 
-The token streams of a host's pages are concatenated and suffix-sorted. Substrings that most of
-the pages have are the host's template; the blocks that they cover go, and the unique runs stay.
+The token streams of a host's pages are concatenated and suffix-sorted, which shows the substrings
+that distinct pages repeat. Two kinds of block go as boilerplate, and the unique runs stay:
 
-A large host is dealt into parts of bounded size. A substring in a given share of all its pages
-is in that share of some part, so the parts' suffix arrays nominate every template substring, and
-a second pass counts the nominees exactly. The result does not depend on the parts.
+- Fixed text: blocks covered by substrings that most of the host's pages have.
+- Rotating text, such as menus and adverts drawn from a pool: blocks in a slot of the layout whose
+  words, over the whole host, are mostly covered by repeats. Judging the slot rather than the one
+  block spares an article that happens to be published twice.
 
-Repeats cannot reveal what changes from page to page, such as adverts and comments, nor anything
-on a host with one page. So markup is consulted afterwards, and it also protects an article that
-a host has published more than once.
+A large host is dealt into parts of bounded size, each with its own suffix array. A substring in a
+given share of all pages is in that share of some part, so the parts nominate all fixed text, and a
+second pass counts it exactly. For slots, a page is compared with the other pages of its part.
+
+Repeats cannot reveal comments, nor anything on a host with very few pages. Markup settles those.
 """
 
 import math
@@ -29,11 +32,13 @@ from ordersentry.llm.markup import ARTICLE, FURNITURE, HEADLINE, LINKS, MAIN, pa
 from ordersentry.llm.suffixes import suffix_array
 from ordersentry.llm.urls import url_host
 
-PART_BYTES = 4 << 20
+PART_BYTES = 2 << 20
 
 _ROW_BYTES = 256
-_SMALLEST_PART_BYTES = 64 << 10
-_BLOCKS_SCHEMA = "texts array<string>, flags array<tinyint>, depths array<int>"
+_BLOCKS_SCHEMA = "texts array<string>, flags array<tinyint>, depths array<int>, slots array<long>"
+# A finding is a substring or a slot of a host, with its totals.
+_FINDING = {"host": "string", "parts": "long", "host_pages": "long", "name": "long", "slot": "long"}
+_TOTALS = ("pages", "words", "unique_words", "unmarked_words")
 
 
 @dataclass(frozen=True)
@@ -46,7 +51,8 @@ class Template:
         cover: The share of a block's words that such repeats must cover for the block to go.
         article_share: The stricter ``share`` for text that markup places in the article.
         article_cover: The stricter ``cover`` for such text.
-        article_pages: The least number of pages for such text.
+        article_pages: The least number of pages for such text, and for a slot.
+        novelty: A slot rotates if its share of unique words is below this part of the main slot's.
     """
 
     min_tokens: int = 6
@@ -55,6 +61,7 @@ class Template:
     article_share: float = 0.8
     article_cover: float = 0.9
     article_pages: int = 5
+    novelty: float = 0.5
 
 
 def extract_main_text(pages: DataFrame, template: Template = Template()) -> DataFrame:
@@ -69,22 +76,23 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
     parts = _host_parts(pages)
     by_part = parts.groupBy("host", "part")
 
-    def told(substrings: DataFrame):
-        copies = substrings.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    def told(findings: DataFrame):
+        copies = findings.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         return by_part.cogroup(copies.groupBy("host", "part"))
 
-    facts = "host string, parts long, host_pages long, substring long"
-    nominees = by_part.applyInArrow(lambda part: _nominate(part, template), facts).distinct()
-    counts = told(nominees).applyInArrow(
-        lambda part, asked: _count_pages(part, asked, template), f"{facts}, pages long"
-    )
-    totals = counts.groupBy(*nominees.columns).agg(F.sum("pages").alias("pages"))
-    needed = F.greatest(F.col("host_pages") * template.share, F.lit(2))
-    common = totals.where(F.col("pages") >= needed)
+    def summed(findings: DataFrame) -> DataFrame:
+        return findings.groupBy(*_FINDING).agg(*(F.sum(name).alias(name) for name in _TOTALS))
+
+    schema = ", ".join(map(" ".join, (_FINDING | dict.fromkeys(_TOTALS, "long")).items()))
+    is_common = F.col("pages") >= F.greatest(F.col("host_pages") * template.share, F.lit(2))
+    found = summed(by_part.applyInArrow(lambda part: _find_repeats(part, template), schema))
+    asked = told(found.where(F.isnull("slot") | is_common))
+    counted = asked.applyInArrow(lambda part, own: _count_pages(part, own, template), schema)
+    common = summed(counted).where(is_common)
 
     identity = pages.select("page_id", "url").schema.toDDL()
     return told(common).applyInArrow(
-        lambda part, repeats: _main_texts(part, repeats, template),
+        lambda part, own: _main_texts(part, own, template),
         f"{identity}, text string, n_chars long, n_template_blocks long, n_marked_blocks long",
     )
 
@@ -97,14 +105,13 @@ def _host_parts(pages: DataFrame) -> DataFrame:
     size = F.sum(F.octet_length("html") + _ROW_BYTES).alias("bytes")
     hosts = stored(located.groupBy("host").agg(F.count("*").alias("host_pages"), size))
     total = hosts.agg(F.sum("bytes")).first()[0] or 0
-    partitions = max(math.ceil(total / (4 * PART_BYTES)), shuffle_partitions(pages.sparkSession))
-    part_bytes = min(max(total / partitions / 2, _SMALLEST_PART_BYTES), PART_BYTES)
-    large = hosts.select("host", "host_pages", F.ceil(F.col("bytes") / part_bytes).alias("parts"))
+    partitions = max(math.ceil(total / (2 * PART_BYTES)), shuffle_partitions(pages.sparkSession))
+    large = hosts.select("host", "host_pages", F.ceil(F.col("bytes") / PART_BYTES).alias("parts"))
 
     @F.arrow_udf(_BLOCKS_SCHEMA)
     def blocks(html: pa.Array) -> pa.Array:
-        kinds = {"texts": pa.string(), "flags": pa.int8(), "depths": pa.int32()}
-        parsed = [tuple(zip(*page_blocks(page.as_py()))) or ((), (), ()) for page in html]
+        kinds = dict(texts=pa.string(), flags=pa.int8(), depths=pa.int32(), slots=pa.int64())
+        parsed = [tuple(zip(*page_blocks(page.as_py()))) or ((),) * len(kinds) for page in html]
         return pa.array(parsed, pa.struct({name: pa.list_(kind) for name, kind in kinds.items()}))
 
     sized = join_groups(located, large.where("parts > 1"), "host", "host_pages", "page_id", "left")
@@ -125,10 +132,10 @@ class _Stream:
     """A part's tokens in a row. A page is a separator, then each block's words and a separator."""
 
     def __init__(self, part: pa.Table, width: int):
-        self.blocks = part["blocks"].combine_chunks()
+        self.blocks, self.width = part["blocks"].combine_chunks(), width
         texts = self.blocks.field("texts")
         words = batches.split_words(texts.flatten())
-        page_of_block = pc.list_parent_indices(texts).to_numpy()
+        self.page_of_block = page_of_block = pc.list_parent_indices(texts).to_numpy()
         self.block_of_word, self.block_words = words.rows, words.counts
         separators_before = 1 + np.arange(len(page_of_block)) + page_of_block
         self.word_places = np.arange(len(words.ids)) + separators_before[self.block_of_word]
@@ -141,6 +148,16 @@ class _Stream:
         self.names = batches.window_hashes(hashes, width).view(np.int64)
         self.whole = np.arange(len(self.pages)) + width <= np.cumsum(lengths)[self.pages]
 
+    def per_block(self, field: str) -> np.ndarray:
+        return self.blocks.field(field).flatten().to_numpy()
+
+    def covered_words(self, starts: np.ndarray) -> np.ndarray:
+        """How many words of each block lie in the substrings that start at these places."""
+        covered = np.zeros(len(self.pages), bool)
+        for offset in range(self.width):
+            covered[starts + offset] = True
+        return np.bincount(self.block_of_word, covered[self.word_places])
+
     def occurrences(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places where one of the sorted ``names`` starts, and which one it is."""
         which = np.searchsorted(names, self.names)
@@ -154,51 +171,84 @@ def _distinct_pages(groups: np.ndarray, pages: np.ndarray, count: int) -> np.nda
     return np.bincount(pairs[changes(pairs)] >> 32, minlength=count)
 
 
-def _nominate(part: pa.Table, template: Template) -> pa.Table:
-    """The intervals of the part's suffix array that span enough distinct pages."""
+def _find_repeats(part: pa.Table, template: Template) -> pa.Table:
+    """The suffix array's intervals that span enough distinct pages, and each slot's totals."""
     stream = _Stream(part, template.min_tokens)
     order = suffix_array(stream.symbols, template.min_tokens)
     order = order[order < len(stream.pages)]
     order = order[stream.whole[order]]
     heads = changes(stream.names[order])
-    pages = _distinct_pages(np.cumsum(heads) - 1, stream.pages[order], 0)
+    interval = np.cumsum(heads) - 1
+    pages = _distinct_pages(interval, stream.pages[order], 0)
 
     host_pages = part["host_pages"][0].as_py() or len(part)
     needed = max(math.ceil(host_pages * template.share), 2)
-    names = stream.names[order[heads]][pages * host_pages >= needed * len(part)]
-    host = part.select(["host", "parts"]).take(np.zeros(len(names), int))
-    host = host.append_column("host_pages", pa.repeat(host_pages, len(names)))
-    return host.append_column("substring", [names])
-
-
-def _count_pages(part: pa.Table, nominees: pa.Table, template: Template) -> pa.Table:
-    stream, nominees = _Stream(part, template.min_tokens), nominees.sort_by("substring")
-    places, which = stream.occurrences(nominees["substring"].to_numpy())
-    pages = _distinct_pages(which, stream.pages[places], len(nominees))
-    return nominees.drop_columns("part").append_column("pages", [pages])
-
-
-def _main_texts(part: pa.Table, repeats: pa.Table, template: Template) -> pa.Table:
-    stream, repeats = _Stream(part, template.min_tokens), repeats.sort_by("substring")
-    places, which = stream.occurrences(repeats["substring"].to_numpy())
+    nominees = {"name": stream.names[order[heads]][pages * host_pages >= needed * len(part)]}
+
+    slots, slot = np.unique(stream.per_block("slots"), return_inverse=True)
+    unmarked = stream.per_block("flags") & (FURNITURE | LINKS) == 0
+    words = {
+        "words": stream.block_words,
+        "unique_words": stream.block_words - stream.covered_words(order[pages[interval] > 1]),
+        "unmarked_words": stream.block_words * unmarked,
+    }
+    totals = {"slot": slots, "pages": _distinct_pages(slot, stream.page_of_block, 0)}
+    totals |= {name: np.bincount(slot, counts).astype(np.int64) for name, counts in words.items()}
+
+    findings = pa.concat_tables([pa.table(nominees), pa.table(totals)], promote_options="default")
+    host = {"host": part["host"][0], "parts": part["parts"][0], "host_pages": host_pages}
+    for name, value in reversed(host.items()):
+        findings = findings.add_column(0, name, pa.repeat(value, len(findings)))
+    return findings
+
+
+def _substrings_and_slots(findings: pa.Table) -> tuple[pa.Table, pa.Table]:
+    findings, is_slot = findings.drop_columns("part"), findings["slot"].is_valid()
+    return findings.filter(pc.invert(is_slot)).sort_by("name"), findings.filter(is_slot)
+
+
+def _count_pages(part: pa.Table, findings: pa.Table, template: Template) -> pa.Table:
+    """The part's pages with each nominee. The first part also hands on the slots' totals."""
+    nominees, slots = _substrings_and_slots(findings)
+    counted = [slots if part["part"][0].as_py() == 0 else slots.slice(0, 0)]
+    if len(nominees):
+        stream = _Stream(part, template.min_tokens)
+        places, which = stream.occurrences(nominees["name"].to_numpy())
+        pages = _distinct_pages(which, stream.pages[places], len(nominees))
+        counted.append(nominees.set_column(len(_FINDING), "pages", [pages]))
+    return pa.concat_tables(counted, promote_options="default")
+
+
+def _rotating_slots(slots: pa.Table, template: Template) -> list[int]:
+    """Of the slots that most pages have, those with far less unique text than the main one."""
+    common = [slot for slot in slots.to_pylist() if slot["pages"] >= template.article_pages]
+    if not common:
+        return []
+    main = max(common, key=lambda slot: (slot["unmarked_words"], slot["slot"]))
+    limit = template.novelty * main["unique_words"] / main["words"]
+    return [slot["slot"] for slot in common if slot["unique_words"] < limit * slot["words"]]
+
+
+def _main_texts(part: pa.Table, findings: pa.Table, template: Template) -> pa.Table:
+    stream, (repeats, slots) = _Stream(part, template.min_tokens), _substrings_and_slots(findings)
+    places, which = stream.occurrences(repeats["name"].to_numpy())
     pages, host_pages = repeats["pages"].to_numpy(), repeats["host_pages"].to_numpy()
     everywhere = pages >= np.maximum(host_pages * template.article_share, template.article_pages)
 
-    def covered_blocks(starts: np.ndarray, share: float) -> np.ndarray:
-        covered = np.zeros(len(stream.pages), bool)
-        for offset in range(template.min_tokens):
-            covered[starts + offset] = True
-        words = np.bincount(stream.block_of_word, covered[stream.word_places])
-        return words >= share * stream.block_words
-
-    texts, flags, depths = (field.flatten() for field in stream.blocks.flatten())
-    sizes, flags, depths = pc.utf8_length(texts).to_numpy(), flags.to_numpy(), depths.to_numpy()
-    in_article = (flags & (ARTICLE | MAIN) > 0) & (flags & FURNITURE == 0)
+    texts = stream.blocks.field("texts").flatten()
+    sizes = pc.utf8_length(texts).to_numpy()
+    flags, depths = stream.per_block("flags"), stream.per_block("depths")
+    rotates = np.isin(stream.per_block("slots"), _rotating_slots(slots, template))
+    cover, strict_cover = (
+        stream.covered_words(starts) / stream.block_words
+        for starts in (places, places[everywhere[which]])
+    )
     repeated = np.where(
-        in_article,
-        covered_blocks(places[everywhere[which]], template.article_cover),
-        covered_blocks(places, template.cover),
+        (flags & (ARTICLE | MAIN) > 0) & (flags & FURNITURE == 0),
+        strict_cover >= template.article_cover,
+        cover >= template.cover,
     )
+    repeated |= rotates & (flags & (ARTICLE | HEADLINE) == 0)
     bounds = offsets_of(stream.blocks.field("texts").value_lengths().to_numpy())
     kept = np.zeros(len(texts), bool)
     for page in map(slice, bounds, bounds[1:]):

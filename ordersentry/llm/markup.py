@@ -2,6 +2,7 @@
 
 import html
 import re
+import zlib
 from collections import Counter
 from collections.abc import Collection
 from functools import reduce
@@ -49,15 +50,22 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING = re.compile(r"class|id|role|hidden|style", re.IGNORECASE)
+_FIRST_CLASS = re.compile(r"""class\s*=\s*["']?([^\s"'-]+)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Block(NamedTuple):
-    """A block's text and flags, and how many elements enclose both it and the block before."""
+    """A block of visible text.
+
+    Attributes:
+        shared_depth: How many elements enclose both it and the block before.
+        slot: A hash of the tags and classes of the block elements around it: its place in a layout.
+    """
 
     text: str
     flags: int
     shared_depth: int
+    slot: int
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -100,11 +108,12 @@ def _flags(tag: str, attributes: str, outer: int) -> int:
 
 
 class _Element(NamedTuple):
-    """An open element: ``block`` indexes the nearest block element; the rest marks its start."""
+    """An open element. ``block`` indexes the nearest block element; the last two mark its start."""
 
     tag: str
     flags: int
     block: int
+    slot: int
     number: int
     characters: int
 
@@ -114,7 +123,7 @@ class _Reader:
 
     def __init__(self, tokens: list[tuple], wrappers: Collection[int] = ()):
         self.blocks, self.pieces, self.around_headline = [], [], []
-        self.stack, self.open_tags = [_Element("", 0, 0, -1, 0)], Counter()
+        self.stack, self.open_tags = [_Element("", 0, 0, 0, -1, 0)], Counter()
         self.shared_depth, self.characters, self.last_headline = 0, 0, -1
         for number, (text, _, closing, tag, attributes, bracket) in enumerate(tokens):
             if closing:
@@ -135,8 +144,11 @@ class _Reader:
             return
         outer = self.stack[-1]
         flags = outer.flags if is_wrapper else _flags(tag, attributes, outer.flags)
-        block = len(self.stack) if tag in _BLOCK_TAGS else outer.block
-        self.stack.append(_Element(tag, flags, block, number, self.characters))
+        block, slot = outer.block, outer.slot
+        if tag in _BLOCK_TAGS:
+            name = f"/{tag}.{''.join(_FIRST_CLASS.findall(attributes))}"
+            block, slot = len(self.stack), zlib.crc32(name.encode(), slot)
+        self.stack.append(_Element(tag, flags, block, slot, number, self.characters))
         self.open_tags[tag] += 1
         if tag == "h1":
             self.last_headline = number
@@ -167,7 +179,7 @@ class _Reader:
                 flags |= LINKS
             if flags & _BYLINE and not flags & HEADLINE:
                 flags |= FURNITURE
-            self.blocks.append(Block(text, flags, self.shared_depth))
+            self.blocks.append(Block(text, flags, self.shared_depth, self.stack[-1].slot))
             self.shared_depth = len(self.stack)
             self.characters += len(text)
 

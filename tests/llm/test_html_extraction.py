@@ -4,12 +4,14 @@ import html
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordersentry.llm import queries
 from ordersentry.llm.html_extraction import extract_main_text
 from ordersentry.llm.markup import page_blocks
+from ordersentry.llm.urls import url_host
 from tests.llm.corpora import in_any_order, prose, sample_rows, table
-from tests.support import by_key, sample_dir
+from tests.support import assert_same_rows, by_key, sample_dir
 
 PAGES = "page_id long, url string, html string"
 
@@ -50,6 +52,25 @@ def test_a_template_without_any_markup_is_found_by_its_repeats(spark, any_layout
     assert texts(spark, pages) == [*map("\n".join, articles), top]
 
 
+def test_rotating_text_goes_and_a_republished_article_stays(spark):
+    articles = [prose(i % 27, 40) for i in range(30)]
+    pages = [
+        ("a", f"<div class=k1>{prose(f'advert {i % 8}', 9)}</div><div class=k2>{article}</div>")
+        for i, article in enumerate(articles)
+    ]
+    assert texts(spark, pages) == articles
+
+
+def test_repeats_alone_clean_a_large_sample_host(spark):
+    pages = spark.read.parquet(f"{sample_dir('sf0.1')}/pages.parquet")
+    largest = pages.groupBy(url_host("url")).count().orderBy(F.desc("count")).first()[0]
+    pages = pages.where(url_host("url") == largest)
+    renamed = F.regexp_replace("html", "<(nav|article|footer|h1)>", "<div class=x$1>")
+    closed = F.regexp_replace(renamed, "</(nav|article|footer|h1)>", "</div>")
+    unmarked = pages.withColumn("html", F.regexp_replace(closed, ' class="ad"| href=', " x"))
+    assert_same_rows(*(extract_main_text(p).select("page_id", "text") for p in (unmarked, pages)))
+
+
 def test_a_notice_in_every_article_goes_but_copied_articles_stay(spark):
     notice, copied = prose("notice", 10), prose("copied", 40)
     pages = [("a", f"<article><p>{prose(i, 40)}<p>{notice}</article>") for i in range(6)]
