@@ -36,13 +36,13 @@ def fit_quality_model(
         chosen = stored(averaged.join(ids, "doc_id").orderBy(draw, "doc_id").limit(max_examples))
         texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         examples = texts.groupBy("doc_id", *LABELS).agg(F.min("text").alias("text"))
-        return fit_classifier(stored(examples), LABELS)
+        return fit_classifier(examples, LABELS)
 
 
 def score_quality(
     docs: DataFrame, model: TextClassifier, host: Column | None = None, path: Column | None = None
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``host``, ``path``, each label's probabilities, and ``keep``.
+    """Per row: ``doc_id``, ``host``, ``path``, probabilities, ``is_toxic`` and ``keep``.
 
     ``host`` and ``path`` default to the host and first folder of the column ``url``. For each
     label there is ``_text``, the classifier's probability, ``_prior``, the rate to expect from the
@@ -88,8 +88,13 @@ def score_quality(
         posterior = _sigmoid(F.col(f"odds.{name}") - _logit(base) + _logit(prior))
         results |= {f"{name}_text": own, f"{name}_prior": prior, f"{name}_score": posterior}
 
-    keep = F.expr("has_text AND quality_score >= 0.5 AND toxic_score <= 0.5").alias("keep")
-    return scored.withColumns(results).select("doc_id", "site.*", *results, keep)
+    return scored.withColumns(results).selectExpr(
+        "doc_id",
+        "site.*",
+        *results,
+        "toxic_score > 0.5 AS is_toxic",
+        "has_text AND quality_score >= 0.5 AND toxic_score <= 0.5 AS keep",
+    )
 
 
 def _shrunk(

@@ -5,7 +5,7 @@ A model takes those that are significant beyond the shape, then those that are s
 these, and so on. Synonyms thus enter together, rather than hiding behind each other.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,7 +15,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersentry.functions.sql import one_of
 from ordersentry.llm import batches
 from ordersentry.llm.batches import Words, changes, in_slices, letters_only, offsets_of, split_words
 from ordersentry.llm.frames import or_empty, stored
@@ -25,6 +24,7 @@ STEM_LETTERS = (4, 5, 6, 7)
 SCREENED_TERMS = 1000
 MAX_TERMS = 300
 
+_DESCRIBED = "shape array<double>, terms array<long>, strengths array<double>"
 _SLICE_BYTES = 2 << 20
 _RIDGE = 0.1
 _TYPICAL_WORDS = 500
@@ -68,79 +68,76 @@ class TextClassifier:
 
     def log_odds(self, text: Column) -> Column:
         """A struct with each label's log-odds for the whole text. Null counts as empty."""
+        schema = ", ".join(f"{name} double" for name in self.labels)
+        return _per_text(self._scores, schema, text)
 
-        @F.arrow_udf(", ".join(f"{name} double" for name in self.labels))
-        def classify(texts: pa.Array) -> pa.Array:
-            scores = np.hstack([self._scores(part) for part in in_slices(texts, _SLICE_BYTES)])
-            return pa.StructArray.from_arrays(list(scores), self.labels)
-
-        return classify(F.make_valid_utf8(or_empty(text)))
-
-    def _scores(self, texts: pa.Array) -> np.ndarray:
+    def _scores(self, texts: pa.Array) -> pa.StructArray:
         words = split_words(texts)
         rows, terms, strengths = _terms(words, self.terms[self.term_weights.any(axis=0)])
         found = strengths * self.term_weights[:, np.searchsorted(self.terms, terms)]
         from_terms = np.stack([np.bincount(rows, weights, len(texts)) for weights in found])
-        return self.shape_weights @ _shapes(texts, words).clip(*self.shape_range).T + from_terms
+        from_shape = self.shape_weights @ _shapes(texts, words).clip(*self.shape_range).T
+        return pa.StructArray.from_arrays(list(from_shape + from_terms), self.labels)
 
 
 def fit_classifier(examples: DataFrame, labels: Sequence[str]) -> TextClassifier:
-    """Fit on a stored sample of bounded size: ``text`` and a 0, 1 or null column per label."""
+    """Fit on a sample of bounded size, with ``text`` and a 0, 1 or null column per label."""
+    # Copies and most near copies share a fingerprint, and count as one example.
+    marked = examples.withColumn("fingerprint", _per_text(_fingerprints, "long"))
+    firsts = marked.groupBy("fingerprint").agg(F.min(F.struct("text", *labels)).alias("first"))
     with scratch_scope():
-        described = stored(_describe(examples, labels))
-        # Copies and most near copies share a fingerprint, and count as one example.
-        distinct = described.groupBy("fingerprint").agg(F.min(F.struct("*")).alias("first"))
-        distinct = stored(distinct.select("first.*"))
+        distinct = stored(firsts.select("fingerprint", "first.*"))
         terms = _screen(distinct, labels)
-        known = F.expr(f"filter(terms, each -> {one_of('each.term', terms.tolist())})")
-        table = distinct.withColumn("terms", known).toArrow().sort_by("fingerprint")
+        found = _per_text(lambda texts: _describe(texts, terms), _DESCRIBED)
+        described = distinct.withColumn("found", found)
+        table = described.select("fingerprint", *labels, "found.*").toArrow().sort_by("fingerprint")
 
     width = _shapes(pa.array([""]), split_words(pa.array([""]))).shape[1]
-    shapes = pc.list_flatten(table["shape"]).to_numpy().reshape(-1, width)
-    rows = pc.list_parent_indices(table["terms"]).to_numpy()
-    hashes, strengths = (field.to_numpy() for field in pc.list_flatten(table["terms"]).flatten())
+    shapes, hashes, strengths = (pc.list_flatten(each).to_numpy() for each in table.columns[-3:])
+    shapes, rows = shapes.reshape(-1, width), pc.list_parent_indices(table["terms"]).to_numpy()
     entries = _Entries(rows, np.searchsorted(terms, hashes), strengths)
     fits = [_select(shapes, entries, len(terms), table[name].to_numpy()) for name in labels]
     seen = np.quantile(shapes, [0, 1], axis=0) if len(shapes) else np.zeros((2, width))
     return TextClassifier(tuple(labels), terms, seen, *map(np.array, zip(*fits)))
 
 
-def _describe(examples: DataFrame, labels: Sequence[str]) -> DataFrame:
-    def describe(texts: pa.Array) -> Iterator[pa.StructArray]:
-        for part in in_slices(texts, _SLICE_BYTES):
-            words = split_words(part)
-            rows, *fields = _terms(words)
-            terms = pa.StructArray.from_arrays(fields, ["term", "strength"])
-            offsets = offsets_of(np.bincount(rows, minlength=len(part))).astype(np.int32)
-            fingerprints = batches.hash_strings(part)
-            np.minimum.at(fingerprints, *_grams(words, 5))
-            columns = [fingerprints.view(np.int64), pa.array(list(_shapes(part, words)))]
-            yield pa.StructArray.from_arrays(
-                [*columns, pa.ListArray.from_arrays(offsets, terms)],
-                ["fingerprint", "shape", "terms"],
-            )
-
-    @F.arrow_udf(
-        "fingerprint long, shape array<double>, terms array<struct<term: long, strength: double>>"
-    )
-    def description(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays(list(describe(texts)))
+def _per_text(measure: Callable, schema: str, text: str | Column = "text") -> Column:
+    @F.arrow_udf(schema)
+    def measured(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([measure(part) for part in in_slices(texts, _SLICE_BYTES)])
+
+    return measured(F.make_valid_utf8(or_empty(text)))
+
+
+def _fingerprints(texts: pa.Array) -> pa.Array:
+    """The smallest hash among each text and its runs of five words."""
+    smallest = batches.hash_strings(texts)
+    np.minimum.at(smallest, *_grams(split_words(texts), 5))
+    return pa.array(smallest.view(np.int64))
+
 
-    found = description(F.make_valid_utf8(or_empty("text"))).alias("found")
-    return examples.select(*labels, found).select(*labels, "found.*")
+def _describe(texts: pa.Array, only: np.ndarray | None = None) -> pa.StructArray:
+    words = split_words(texts)
+    rows, *fields = _terms(words, only)
+    offsets = offsets_of(np.bincount(rows, minlength=len(texts))).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(offsets, field) for field in fields]
+    shapes = pa.array(list(_shapes(texts, words)))
+    return pa.StructArray.from_arrays([shapes, *lists], ["shape", "terms", "strengths"])
 
 
-def _screen(described: DataFrame, labels: Sequence[str]) -> np.ndarray:
+def _screen(examples: DataFrame, labels: Sequence[str]) -> np.ndarray:
     """For each label, the terms whose texts differ most surely from the average."""
-    means = described.agg(*(F.avg(name) for name in labels)).first()
+    means = examples.agg(*(F.avg(name) for name in labels)).first()
     excesses = (
         (F.abs(F.sum(F.col(name) - (mean or 0.0))) / F.sqrt(F.count(name) + 1)).alias(name)
         for name, mean in zip(labels, means)
     )
-    by_term = described.select(*labels, F.explode("terms.term").alias("term")).groupBy("term")
+    term = F.explode(_per_text(_describe, _DESCRIBED)["terms"]).alias("term")
+    by_term = examples.select(*labels, term).groupBy("term")
     scored = stored(by_term.agg(F.count("*").alias("texts"), *excesses).where("texts > 1"))
-    best = (scored.orderBy(F.desc(name), "term").limit(SCREENED_TERMS).toArrow() for name in labels)
-    return np.unique(np.concatenate([table["term"].to_numpy() for table in best]))
+    # Rounding keeps ties, and so the choice, independent of the order of summation.
+    best = (scored.orderBy(-F.round(name, 9), "term").limit(SCREENED_TERMS) for name in labels)
+    return np.unique(np.concatenate([table.toArrow()["term"].to_numpy() for table in best]))
 
 
 def _grams(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
