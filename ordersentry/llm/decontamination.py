@@ -6,19 +6,22 @@ fingerprint at the same word. Fingerprints are joined, and each hit is extended
 the words themselves, so neither the choice of hashes nor their collisions affect the result.
 """
 
+import string
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersentry.functions.sql import as_rows
+from ordersentry.functions.sql import as_rows, derive
 from ordersentry.llm import frames
 from ordersentry.llm.bloom import BloomFilter
-from ordersentry.llm.frames import ascii_lower, or_empty, row_key, stored, stored_result, with_key
+from ordersentry.llm.frames import or_empty, row_key, stored, stored_result, with_key
+
+# Words consist of digits, ASCII letters in either case, and everything beyond ASCII.
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+# Java looks up listed characters in a table, but tries ranges one after the other.
+_WORD = "[^" + "".join(rf"\x{ord(character):02x}" for character in _SEPARATORS) + "]+"
 
-# Digits, lower-case ASCII letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 GRAM_WORDS = 5
 
 
@@ -34,7 +37,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     other columns are ignored; without items every document is clean.
     """
     key = row_key("doc_id", "text").alias("key")
-    n_words = F.regexp_count(or_empty("text"), F.lit(_WORD_IN_ANY_CASE)).cast("long")
+    n_words = F.regexp_count(or_empty("text"), F.lit(_WORD)).cast("long")
     counted = docs.select(key, "doc_id", n_words.alias("n_words"))
     return counted.join(_hits(docs, benchmark, window), "key", "left").selectExpr(
         "doc_id",
@@ -53,9 +56,15 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
 
 
 def _words(table: DataFrame, identity: Column) -> DataFrame:
-    words = F.regexp_extract_all(ascii_lower(or_empty("text")), F.lit(WORD), 0)
-    # The generator keeps later filters from being pushed down, each with its own copy of the split.
-    return table.select(identity, F.explode(F.array(words)).alias("words"))
+    spaced = F.translate(
+        or_empty("text"),
+        string.ascii_uppercase + _SEPARATORS,
+        string.ascii_lowercase + " " * len(_SEPARATORS),
+    )
+    words = F.array_remove(F.split(spaced, " "), "")
+    # Generators keep later steps from being merged in, each with its own copy of the work.
+    split = table.select(identity, F.explode(F.array(words)).alias("words"))
+    return split.selectExpr("*", "explode(array(transform(words, w -> xxhash64(w)))) AS hashes")
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
@@ -82,26 +91,32 @@ def _fingerprints(texts: DataFrame, windows: Mapping[int, int | str], longest: i
     ``context`` the words that the ``longest`` window around it can reach, ``lead`` of them before.
     """
     reach = max(longest - GRAM_WORDS, 0)
-
-    def hashed(gram: int) -> dict[str, str]:
-        words = ", ".join(f"words[i + {offset}]" for offset in range(gram))
-        grams = f"transform(sequence(0, size(words) - {gram}), i -> xxhash64({words}))"
-        return {
-            "rivals": f"{windows[gram]} - {gram}",
-            "grams": f"IF(size(words) >= {windows[gram]}, {grams}, NULL)",
-        }
-
-    def no_smaller(direction: str) -> str:
-        neighbours = (f"get(grams, at {direction} {step + 1})" for step in range(reach))
-        return _count_while(f"{neighbour} >= fingerprint" for neighbour in neighbours)
-
+    schemes = [{"gram": str(gram), "rivals": f"{size} - {gram}"} for gram, size in windows.items()]
+    starts = "IF(size(words) >= gram + rivals, sequence(0, size(words) - gram), NULL)"
+    places = texts.selectExpr("*", as_rows(schemes)).selectExpr("*", f"explode({starts}) AS at")
+
+    # Neighbouring grams are columns of plain arithmetic on word hashes. That runs as generated
+    # code, several times faster than array functions, which Spark interprets.
+    masks = {f"mask{n}": f"IF(gram > {n}, -1L, 0L)" for n in range(GRAM_WORDS)}
+    around = range(2 * reach + GRAM_WORDS)
+    words = {f"word{n}": f"coalesce(get(hashes, at + {n - reach}), 0L)" for n in around}
+    grams = {
+        f"gram{i}": " ^ ".join(f"((word{i + n} >>> {n}) & mask{n})" for n in range(GRAM_WORDS))
+        for i in range(2 * reach + 1)
+    }
+
+    def no_smaller(neighbours: range, room: str) -> str:
+        return f"least({room}, {_count_while(f'gram{n} >= gram{reach}' for n in neighbours)})"
+
+    before = no_smaller(range(reach - 1, -1, -1), "at")
+    after = no_smaller(range(reach + 1, 2 * reach + 1), "size(words) - gram - at")
+    chosen = f"IF({before} + {after} >= rivals, array(gram{reach}), NULL)"
     return (
-        texts.selectExpr("*", as_rows([*map(hashed, windows)]))
-        .selectExpr("*", "posexplode(grams) AS (at, fingerprint)")
-        .where(f"{no_smaller('-')} + {no_smaller('+')} >= rivals")
+        derive(derive(places, masks | words), grams)
+        .selectExpr(*texts.columns, "at", f"explode({chosen}) AS fingerprint")
         .withColumn("lead", F.least("at", F.lit(reach)))
         .withColumn("context", F.expr(f"slice(words, at - lead + 1, lead + {longest})"))
-        .drop("words", "grams", "rivals")
+        .drop("words", "hashes")
     )
 
 
@@ -124,20 +139,19 @@ def _matches(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
         screen = BloomFilter.of(wanted.select("fingerprint"), bits_per_key=16)
         hits = seen.where(screen.might_contain(F.col("fingerprint"))).join(wanted, "fingerprint")
 
-    def agreeing(offsets: range) -> str:
-        return _count_while(
-            f"get(context, lead + {offset}) = get(item_context, item_lead + {offset})"
-            for offset in offsets
-        )
-
-    extended = hits.selectExpr(
-        "key",
-        "item_id",
-        "width",
-        f"at - {agreeing(range(-1, GRAM_WORDS - window - 1, -1))} AS start",
-        f"at + {agreeing(range(window))} AS end",
-    )
-    return extended.where("end - start >= width")
+    # Hits are rare, so array functions serve here. They also keep the extension out of the
+    # generated loop over all words, which would otherwise be too long for the JVM to compile.
+    def agreeing(part: str) -> str:
+        own, other = part.format("context", "lead"), part.format("item_context", "item_lead")
+        same = f"zip_with({own}, {other}, (a, b) -> a <=> b)"
+        return f"int(array_position(array_append({same}, false), false) - 1)"
+
+    extended = {
+        "start": "at - " + agreeing("reverse(slice({0}, 1, {1}))"),
+        "end": "at + " + agreeing("slice({0}, {1} + 1, size({0}))"),
+    }
+    ranges = hits.selectExpr("key", "item_id", "width", as_rows([extended]))
+    return ranges.where("end - start >= width")
 
 
 def _count_while(conditions: Iterable[str]) -> str:

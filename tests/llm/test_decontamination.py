@@ -5,7 +5,7 @@ import re
 
 from ordersentry import plain_sql
 from ordersentry.llm import queries
-from ordersentry.llm.decontamination import WORD, contamination, drop_contaminated
+from ordersentry.llm.decontamination import contamination, drop_contaminated
 from tests.llm.corpora import in_any_order, prose, table
 from tests.support import assert_same_rows, run_sql, sample_dir
 
@@ -13,7 +13,7 @@ ITEMS = "item_id long, text string"
 
 
 def words(text):
-    return re.findall(WORD.encode(), (text or "").encode().lower())
+    return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
 
 
 def brute_force(rows, items, window):
@@ -44,7 +44,7 @@ def test_odd_rows_equal_brute_force(spark, any_layout):
     items += [(5, "la " * 12), (None, prose("anonymous", 10))]
     rows = [
         *((10 + n, f"x {' '.join(item[n : 2 * n])} y") for n in range(8, 14)),
-        *[(1, None), (2, ""), (3, "two, words; TWO-words"), (4, "la " * 9), (5, "la " * 500)],
+        *[(1, None), (2, ""), (3, "two, words; TWO\0words\x7f😀"), (4, "la " * 9), (5, "la " * 500)],
         *[(6, prose(6, 50_000) + " " + "_".join(item).upper()), (7, prose("anonymous", 10))],
         *[(8, "two words"), (8, "two words"), (8, "twoéwords"), (None, "two words")],
     ]
