@@ -3,7 +3,6 @@
 import math
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +12,18 @@ from ordersentry.sources.storage import scratch_scope
 
 # A filter is part of every task's plan, so it never takes more than this many 64-bit words.
 MAX_WORDS = 1 << 19
+_MAX_PROBES = 6
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """A set that holds all of its keys and, by chance, a few others."""
+    """A set that holds all of its keys and, by chance, a few others.
+
+    All bits of a key lie in one 64-bit word, so a probe needs one lookup, and a plan one copy.
+    """
 
     words: Column
-    bits: int
+    size: int
     probes: int
     seed: int
 
@@ -29,26 +32,25 @@ class BloomFilter:
         """The filter of a table of one column. Beyond ``MAX_WORDS`` it errs more often."""
         count = max(keys.count(), 1)
         size = min(math.ceil(count * bits_per_key / 64), MAX_WORDS)
-        probes = max(1, min(round(64 * size / count * math.log(2)), bits_per_key // 2))
-        positions = _positions(F.col("key"), 64 * size, probes, seed)
-        set_bits = keys.toDF("key").select(F.explode(F.array(*positions)).alias("bit"))
-        filled = set_bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(1L << (bit & 63))"))
+        probes = max(1, min(round(32 * size / count), bits_per_key // 2, _MAX_PROBES))
+        index, mask = _place(F.col("key"), size, probes, seed)
+        filled = keys.toDF("key").groupBy(index).agg(F.bit_or(mask))
         found = dict(zip(*(column.to_pylist() for column in filled.toArrow().columns)))
         # One text crosses into the JVM far faster than a literal per word, and is folded there.
         listed = ",".join(str(found.get(index, 0)) for index in range(size))
-        return cls(F.split(F.lit(listed), ",").cast("array<bigint>"), 64 * size, probes, seed)
+        return cls(F.split(F.lit(listed), ",").cast("array<bigint>"), size, probes, seed)
 
     def might_contain(self, key: Column) -> Column:
-        tests = (
-            F.bit_get(F.get(self.words, F.shiftright(bit, 6)), bit.bitwiseAND(63)) == 1
-            for bit in _positions(key, self.bits, self.probes, self.seed)
-        )
-        return reduce(and_, tests)
+        index, mask = _place(key, self.size, self.probes, self.seed)
+        return F.bitwise_not(F.get(self.words, index)).bitwiseAND(mask) == 0
 
 
-def _positions(key: Column, bits: int, probes: int, seed: int) -> list[Column]:
-    hashes = (F.xxhash64(F.lit(seed), F.lit(probe), key) for probe in range(probes))
-    return [F.pmod(value, bits).cast("int") for value in hashes]
+def _place(key: Column, size: int, probes: int, seed: int) -> tuple[Column, Column]:
+    """A key's word, and its bits in that word."""
+    index, draws = (F.xxhash64(F.lit(2 * seed + use), key) for use in range(2))
+    shifts = (F.shiftright(draws, 6 * probe).bitwiseAND(63).cast("int") for probe in range(probes))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), shift) for shift in shifts)
+    return F.pmod(index, size).cast("int"), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
 
 
 @dataclass(frozen=True)
