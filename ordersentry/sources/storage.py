@@ -83,7 +83,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder that the cluster names in ``spark.checkpoint.dir``.
 
     Only a single-machine session may leave it unset; it then gets a temporary folder. Spark's
-    own checkpoints, which iterative model fits use, are pointed at the same place.
+    own checkpoints are pointed at the same place.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -91,6 +91,8 @@ def checkpoint_folder(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ordersentry-")
+        file_system, location = _locate(spark, folder)
+        file_system.deleteOnExit(location)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
