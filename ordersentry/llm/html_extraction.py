@@ -33,6 +33,8 @@ from ordersentry.llm.suffixes import suffix_array
 from ordersentry.llm.urls import url_host
 
 PART_BYTES = 2 << 20
+# Parts of large pages hold this many, since a part of a few would nominate all of their text.
+PART_PAGES = 64
 
 _ROW_BYTES = 256
 _BLOCKS_SCHEMA = "texts array<string>, flags array<tinyint>, depths array<int>, slots array<long>"
@@ -104,9 +106,8 @@ def _host_parts(pages: DataFrame) -> DataFrame:
     )
     size = F.sum(F.octet_length("html") + _ROW_BYTES).alias("bytes")
     hosts = stored(located.groupBy("host").agg(F.count("*").alias("host_pages"), size))
-    total = hosts.agg(F.sum("bytes")).first()[0] or 0
-    partitions = max(math.ceil(total / (2 * PART_BYTES)), shuffle_partitions(pages.sparkSession))
-    large = hosts.select("host", "host_pages", F.ceil(F.col("bytes") / PART_BYTES).alias("parts"))
+    count = F.ceil(F.least(F.col("bytes") / PART_BYTES, F.col("host_pages") / PART_PAGES))
+    large = hosts.select("host", "host_pages", count.alias("parts"))
 
     @F.arrow_udf(_BLOCKS_SCHEMA)
     def blocks(html: pa.Array) -> pa.Array:
@@ -125,7 +126,7 @@ def _host_parts(pages: DataFrame) -> DataFrame:
         F.pmod(F.xxhash64("page_id", "url"), "parts").alias("part"),
         blocks(F.make_valid_utf8("html")).alias("blocks"),
     )
-    return dealt.repartition(partitions, "host", "part")
+    return dealt.repartition(shuffle_partitions(pages.sparkSession), "host", "part")
 
 
 class _Stream:

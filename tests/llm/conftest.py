@@ -13,6 +13,7 @@ def spread_out(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(substring_dedup, "COMMON_LEVEL", 1)
     monkeypatch.setattr(jaccard_join, "CHUNK_DOCUMENTS", 6)
     monkeypatch.setattr(html_extraction, "PART_BYTES", 3000)
+    monkeypatch.setattr(html_extraction, "PART_PAGES", 1)
     monkeypatch.setattr(url_filter, "RULES_PER_PASS", 200)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
