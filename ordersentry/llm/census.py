@@ -6,6 +6,9 @@ shard sends its distinct hashes, already counted, as one packed array per hash b
 adds up the counts and answers in the same order. However common a hash is, its bucket receives
 it once per shard.
 
+The packing pays only while an array holds a dozen hashes or more. Beyond about 700 GB of text,
+shards therefore grow with the square root of the corpus, to 100 MB each at 100 TB.
+
 Within its bucket a hash is known by 32 bits. A collision can only raise a count, so a hash that
 is reported as occurring once certainly does.
 """
@@ -17,14 +20,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ordersentry.llm.batches import changes, flat_bytes, offsets_of, packed, scramble
-from ordersentry.llm.frames import or_empty, shuffle_partitions
+from ordersentry.llm.frames import evenly_grouped, group_count, or_empty
 
 SHARD_BYTES = 8 << 20
 
+_ROW_BYTES = 32
 _TALLY_SCHEMA = "shard long, bucket long, hashes binary, counts binary, places binary"
 _ANSWER_SCHEMA = "shard long, bucket long, levels binary, homes binary"
 
@@ -53,7 +57,7 @@ class Frequencies(NamedTuple):
 class Shards:
     """``doc_id`` and ``text``, dealt evenly. All passes in one query read the same shuffle."""
 
-    rows: DataFrame
+    rows: GroupedData
     count: int
     text_bytes: int
 
@@ -62,23 +66,22 @@ class Shards:
         texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
         rows, text_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
         text_bytes = text_bytes or 0
-        needed = math.ceil((text_bytes + 32 * rows) / SHARD_BYTES)
-        count = max(needed, shuffle_partitions(docs.sparkSession))
+        total = text_bytes + _ROW_BYTES * rows
+        count = group_count(docs.sparkSession, total, max(SHARD_BYTES, 10 * math.isqrt(total)))
         dealt = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), count))
-        return cls(dealt.repartition(count, "shard"), count, text_bytes)
+        return cls(evenly_grouped(dealt, "shard"), count, text_bytes)
 
     def census(self, sight: Callable[[pa.Table], Sightings]) -> DataFrame:
         """The answers to what ``sight`` finds in each shard, to be read by ``frequencies``."""
         buckets = self.count
-        tallies = self.rows.groupBy("shard").applyInArrow(
+        tallies = self.rows.applyInArrow(
             lambda shard: _tally(shard["shard"][0], sight(_in_order(shard)), buckets), _TALLY_SCHEMA
         )
-        by_bucket = tallies.repartition(buckets, "bucket").groupBy("bucket")
-        return by_bucket.applyInArrow(_answer, _ANSWER_SCHEMA)
+        return evenly_grouped(tallies, "bucket").applyInArrow(_answer, _ANSWER_SCHEMA)
 
     def revisit(self, notes: DataFrame, work: Callable, schema: str) -> DataFrame:
         """Apply ``work`` to each shard's rows, always in the same order, and its ``notes``."""
-        both = self.rows.groupBy("shard").cogroup(notes.groupBy("shard"))
+        both = self.rows.cogroup(evenly_grouped(notes, "shard"))
         return both.applyInArrow(lambda shard, own: work(_in_order(shard), own), schema)
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ordersentry.llm import batches
 from ordersentry.llm.batches import changes, flat_bytes, offsets_of, packed, ranges, scramble
 from ordersentry.llm.census import Shards, Sightings, frequencies
-from ordersentry.llm.frames import join_groups, stored, stored_result
+from ordersentry.llm.frames import evenly_grouped, join_groups, stored, stored_result
 from ordersentry.llm.suffixes import bounded_common_prefixes, burrows_wheeler, suffix_array
 
 # An anchor seen over 2 ** COMMON_LEVEL times is salted, so a home sends a block about 1 MB at most.
@@ -65,10 +65,8 @@ def _repeated_spans(shards: Shards, width: int) -> DataFrame:
     blocks = max(math.ceil(shards.text_bytes / TEXT_BYTES_PER_BLOCK), shards.count)
     answers = shards.census(partial(_sight_anchors, width=width))
     route = partial(_route_pieces, width=width, blocks=blocks, common_level=COMMON_LEVEL)
-    pieces = shards.revisit(answers, route, _PIECE_SCHEMA).repartition(shards.count, "block")
-    findings = stored(
-        pieces.groupBy("block").applyInArrow(lambda block: _search(block, width), _FINDING_SCHEMA)
-    )
+    pieces = evenly_grouped(shards.revisit(answers, route, _PIECE_SCHEMA), "block")
+    findings = stored(pieces.applyInArrow(lambda block: _search(block, width), _FINDING_SCHEMA))
 
     undecided = findings.where("undecided IS NOT NULL")
     owners = undecided.groupBy("undecided").agg(
