@@ -9,12 +9,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-
-from ordersentry.llm.batches import Words, hash_strings, offsets_of, ranges, scramble, window_hashes
+import pyarrow.compute as pc
+
+from ordersentry.llm.batches import (
+    Words,
+    hash_strings,
+    in_slices,
+    offsets_of,
+    ranges,
+    scramble,
+    window_hashes,
+)
 
 FEATURE_BITS = 17
 LONGEST_GRAM = 4
 
+_HASHED_AT_ONCE = 1 << 14
 _PADDING_FEATURE = 0
 _LEARNING_RATE = 0.15
 _SEQUENCES_PER_STEP = 128
@@ -22,10 +32,14 @@ _LOWEST_SCORE = -30.0
 
 
 def word_features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The feature numbers of all words in a row, and the offset at which each word's begin.
+    """The feature numbers of all words in a row, and the offset at which each word's begin."""
+    features = map(_hashed_features, in_slices(vocabulary, _HASHED_AT_ONCE))
+    widths = LONGEST_GRAM * (pc.utf8_length(vocabulary).to_numpy() + 1)
+    return np.concatenate([np.empty(0, np.int32), *features]), offsets_of(widths)
 
-    Words are framed by spaces, so the n-grams that include a space are their affixes.
-    """
+
+def _hashed_features(vocabulary: pa.Array) -> np.ndarray:
+    """Words are framed by spaces, so the n-grams that include a space are their affixes."""
     framed = " " + " ".join(vocabulary.to_numpy(zero_copy_only=False)) + " " * LONGEST_GRAM
     letters = np.frombuffer(framed.encode("utf-32-le"), np.uint32)
     starts = np.flatnonzero(letters == ord(" "))[: len(vocabulary) + 1]
@@ -37,7 +51,7 @@ def word_features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     # The lexicon feature takes the place of the lone space before each word.
     hashes[starts[:-1], 0] = hash_strings(vocabulary)
     features = scramble(hashes.ravel()) >> np.uint64(64 - FEATURE_BITS)
-    return features.astype(np.int32), LONGEST_GRAM * starts
+    return features.astype(np.int32)
 
 
 def forward_backward(
