@@ -1,8 +1,9 @@
-"""Per-key summaries and one-to-many joins that hold up when one key has a huge group."""
+"""Per-key summaries, lookups and one-to-many joins that hold up when one key has a huge group."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordersentry.functions.sql import aggregate, derive
 from ordersentry.sources.storage import materialize
@@ -19,11 +20,16 @@ def has_large_group(df: DataFrame, key: str) -> bool:
     times the limit is missed with a probability below 1e-20. The answer only chooses between
     plans that give the same rows.
     """
-    hits = min(_SAMPLED_ROWS_AT_LIMIT, LARGE_GROUP_ROWS)
-    sampled = df.select(key).sample(hits / LARGE_GROUP_ROWS, seed=1)
+    sampled, hits = _sampled_keys(df, key)
     return not sampled.groupBy(key).count().where(f"count > {hits}").isEmpty()
 
 
+def _sampled_keys(df: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """A sample of the key column, and how often it holds a key of ``LARGE_GROUP_ROWS`` rows."""
+    hits = min(_SAMPLED_ROWS_AT_LIMIT, LARGE_GROUP_ROWS)
+    return df.select(key).sample(hits / LARGE_GROUP_ROWS, seed=1), hits
+
+
 def summarize(
     df: DataFrame,
     key: str,
@@ -108,3 +114,47 @@ def join_children(
     parents = materialize(parents)
     childless = materialize(parents.join(child_keys.distinct(), key, "left_anti"))
     return parents.join(children, key).unionByName(childless, allowMissingColumns=True)
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, probe: DataFrame | None = None
+) -> DataFrame:
+    """Left-join rows to a table: plainly if Spark will broadcast it, else by ``salted_join``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+        return rows.join(table, key, "left")
+    return salted_join(rows, table, key, "left", probe)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", probe: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join that spreads each hot key of ``rows``, null too, over many tasks.
+
+    A hot key's rows take their salt from the partition they come from, which parts even identical
+    rows and is the same in a retried task; its rows in ``table`` are copied to every salt.
+    ``probe`` is as in ``summarize``.
+    """
+    hot = _hot_keys(rows if probe is None else probe, key)
+    if hot.isEmpty():
+        return rows.join(table, key, how)
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(F.broadcast(hot), F.expr(f"{key} <=> _hot"), "left")
+        return marked.selectExpr("* EXCEPT (_hot, _salts)", f"{salt} AS _salt")
+
+    spread = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
+    copies = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return spread.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(df: DataFrame, key: str) -> DataFrame:
+    """The large groups that would fill over a quarter of a partition, with a salt per quarter.
+
+    There are at most four for each shuffle partition, which bounds their broadcast.
+    """
+    sampled, hits = _sampled_keys(df, key)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair = max(hits, -(-sampled.count() // (4 * partitions)))
+    hot = sampled.groupBy(key).count().where(f"count > {fair}")
+    return materialize(hot.selectExpr(f"{key} AS _hot", f"int(ceil(count / {fair})) AS _salts"))

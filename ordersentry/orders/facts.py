@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from ordersentry.columns import ORDER_ID
 from ordersentry.functions.sql import aggregate, derive, flag, literal, only
 from ordersentry.functions.text import sorted_list
-from ordersentry.operators.groups import summarize
+from ordersentry.operators.groups import look_up, summarize
 from ordersentry.sources.schemas import (
     CUSTOMERS,
     ITEMS,
@@ -134,7 +134,7 @@ def detailed_lines(shop: Shop, details: Collection[Export] = (SELLERS, PRODUCTS)
     lines = shop.table(ITEMS)
     for export in (SELLERS, PRODUCTS):
         if export in details:
-            lines = lines.join(shop.table(export), export.key, "left")
+            lines = look_up(lines, shop.table(export), export.key, probe=shop.table(ITEMS))
     return lines
 
 
@@ -169,7 +169,7 @@ def with_facts(orders: DataFrame, shop: Shop, names: Collection[str]) -> DataFra
     if CUSTOMERS in sources:
         wanted = [name for name in CUSTOMER_FACTS if name in names]
         customers = shop.table(CUSTOMERS).select(CUSTOMERS.key, *wanted)
-        orders = orders.join(customers, CUSTOMERS.key, "left")
+        orders = look_up(orders, customers, CUSTOMERS.key)
     if ITEMS in sources:
         orders = attach(orders, shop_line_facts(shop, names))
     if PAYMENTS in sources:

@@ -2,9 +2,16 @@
 
 import pytest
 
+from ordersentry import plain_sql
 from ordersentry.operators import groups
+from ordersentry.orders.queries import wide_item_table
 from ordersentry.sources.storage import local_table
-from tests.support import session_settings
+from tests.support import assert_same_rows, run_sql, session_settings
+
+SHUFFLED_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+}
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +65,24 @@ def test_a_huge_family_is_split_even_if_it_is_grouped_afterwards(spark, capsys):
         assert len(sums.collect()) == 100
     sums.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_a_lookup_spreads_a_hot_key_without_adaptive_execution(spark, hot_key):
+    numbers = spark.range(400_000, numPartitions=16)
+    rows = numbers.selectExpr(f"IF(id % 2 = 0, {hot_key}, id % 2000) AS key")
+    names = spark.range(1000).selectExpr("id AS key", "string(id) AS name")
+    with session_settings(spark, SHUFFLED_JOINS):
+        joined = groups.look_up(rows, names, "key")
+        tasks = joined.selectExpr("spark_partition_id() AS task", "name").groupBy("task")
+        loads = tasks.agg({"*": "count", "name": "max"}).collect()
+        assert max(load["count(1)"] for load in loads) < 400_000 / 3
+        plain = rows.join(names, "key", "left")
+        assert_same_rows(*(each.groupBy(plain.columns).count() for each in (joined, plain)))
+    assert joined.columns == plain.columns
+
+
+def test_salted_lookups_give_the_same_lines(spark, awkward_dir, as_if_large):
+    expected = run_sql(awkward_dir, plain_sql.statements()["wide_item_table"])
+    with session_settings(spark, SHUFFLED_JOINS):
+        assert_same_rows(wide_item_table(spark, awkward_dir), expected)
