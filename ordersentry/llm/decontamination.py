@@ -16,6 +16,7 @@ from ordersentry.functions.sql import as_rows, derive
 from ordersentry.llm import frames
 from ordersentry.llm.bloom import BloomFilter
 from ordersentry.llm.frames import or_empty, row_key, stored, stored_result, with_key
+from ordersentry.operators.groups import salted_join
 
 # Words consist of digits, ASCII letters in either case, and everything beyond ASCII.
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
@@ -125,6 +126,8 @@ def _matches(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
 
     Short items have short windows. Texts are winnowed with the shortest window of each gram
     length, whose fingerprints include those of all longer windows, so one scan serves all items.
+    Items too many to broadcast screen the texts with a Bloom filter instead, and the fingerprints
+    of a passage that very many texts quote are salted.
     """
     items = items.withColumn("width", F.least(F.size("words"), F.lit(window))).where("width > 0")
     widths = {window, *(row.width for row in items.select("width").distinct().collect())}
@@ -137,7 +140,8 @@ def _matches(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
         hits = seen.join(F.broadcast(wanted), "fingerprint")
     else:
         screen = BloomFilter.of(wanted.select("fingerprint"), bits_per_key=16)
-        hits = seen.where(screen.might_contain(F.col("fingerprint"))).join(wanted, "fingerprint")
+        likely = stored(seen.where(screen.might_contain(F.col("fingerprint"))))
+        hits = salted_join(likely, wanted, "fingerprint")
 
     # Hits are rare, so array functions serve here. They also keep the extension out of the
     # generated loop over all words, which would otherwise be too long for the JVM to compile.

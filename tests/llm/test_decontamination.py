@@ -60,6 +60,13 @@ def test_texts_of_two_words_with_many_tied_hashes(spark):
     assert_as_brute_force(spark, rows, items)
 
 
+def test_a_passage_that_most_documents_quote(spark, spread_out):
+    passage = prose("passage", 25)
+    items = [(1, passage), (2, f"{prose('lead', 8)} {passage}"), (3, prose("rare", 12))]
+    rows = [(n, f"{prose(n, n % 9)} {passage if n % 4 else ''} {prose(-n, 5)}") for n in range(300)]
+    assert_as_brute_force(spark, [*rows, (300, prose("rare", 12))], items)
+
+
 def test_dropping_keeps_the_clean_rows_whole(spark):
     docs = table(
         spark, [(1, "a known phrase here"), (1, "clean"), (None, "known phrase"), (2, None)]
