@@ -1,6 +1,7 @@
 """Euclidean distances between blocks of points, for the neighbour search."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,37 @@ import pyarrow as pa
 from ordersentry.kernels.arrays import in_pieces, to_lists, to_matrix
 
 _PIECE_ROWS = 256
+_PLACED_AT_ONCE = 2048
+_VISITS_AT_ONCE = 1 << 22
+
+
+class Cells(NamedTuple):
+    """Space cut twice: a point lies in the nearest region, and there in the nearest cell.
+
+    Attributes:
+        regions: The centre of each region.
+        centres: The centre of each cell, region by region.
+        starts: Each region's first cell, and last the number of cells.
+    """
+
+    regions: np.ndarray
+    centres: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def around(cls, regions: np.ndarray, centres: np.ndarray) -> "Cells":
+        """Sort the centres into the regions. A region that gets none is a single cell."""
+        centres = np.unique(centres, axis=0)
+        owners = _nearest_centre(centres, regions)
+        bare = np.setdiff1d(np.arange(len(regions)), owners)
+        centres, owners = np.vstack([centres, regions[bare]]), np.append(owners, bare)
+        order = np.argsort(owners, kind="stable")
+        starts = np.searchsorted(owners[order], np.arange(len(regions) + 1))
+        return cls(regions, centres[order], starts)
+
+    def within(self, region: int) -> np.ndarray:
+        """The centres of a region's cells."""
+        return self.centres[self.starts[region] : self.starts[region + 1]]
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -18,31 +50,56 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(squares, 0, out=squares)
 
 
-def with_home_cell(batches: Iterator[pa.RecordBatch], centres: np.ndarray):
-    """Append ``cell``, the centre nearest to each ``vector``."""
-    for batch in in_pieces(batches, _PIECE_ROWS):
-        nearest = squared_distances(to_matrix(batch["vector"]), centres).argmin(axis=1)
-        yield batch.append_column("cell", pa.array(nearest, pa.int64()))
+def _nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    pieces = np.array_split(vectors, len(vectors) // _PIECE_ROWS + 1)
+    return np.concatenate([squared_distances(piece, centres).argmin(axis=1) for piece in pieces])
+
+
+def _to_borders(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Each vector's distances to the planes halfway between its nearest centre and the others."""
+    squares = squared_distances(vectors, centres)
+    apart = 2 * np.sqrt(squared_distances(centres[squares.argmin(axis=1)], centres))
+    surplus = squares - squares.min(axis=1, keepdims=True)
+    return np.divide(surplus, apart, out=np.zeros_like(surplus), where=apart > 0)
+
+
+def with_home_cell(batches: Iterator[pa.RecordBatch], cells: Cells):
+    """Append the ``cell`` in which each ``vector`` lies."""
+    for batch in in_pieces(batches, _PLACED_AT_ONCE):
+        vectors = to_matrix(batch["vector"])
+        regions = _nearest_centre(vectors, cells.regions)
+        home = cells.starts[regions]
+        for region in np.unique(regions):
+            rows = regions == region
+            home[rows] += _nearest_centre(vectors[rows], cells.within(region))
+        yield batch.append_column("cell", pa.array(home, pa.int64()))
 
 
-def with_cells_in_reach(batches: Iterator[pa.RecordBatch], centres: np.ndarray, reach: float):
+def with_cells_in_reach(batches: Iterator[pa.RecordBatch], cells: Cells, reach: float):
     """Append the other ``cells`` that may hold a point within ``reach`` times ``radius``.
 
-    Every point of another cell lies beyond the plane halfway between the two centres. ``reaches``
-    are the distances to those planes, in radii.
+    Every point of another cell lies beyond the border of its region and that of its cell, so the
+    cells of a far region are never looked at. ``reaches`` are the distances to the farther of the
+    two borders, in radii.
     """
-    for batch in in_pieces(batches, _PIECE_ROWS):
-        home, radius = batch["cell"].to_numpy(), batch["radius"].to_numpy()
-        to_centres = squared_distances(to_matrix(batch["vector"]), centres)
-        surplus = to_centres - np.take_along_axis(to_centres, home[:, None], axis=1)
+    for batch in in_pieces(batches, min(_PLACED_AT_ONCE, _VISITS_AT_ONCE // len(cells.centres))):
+        vectors, home = to_matrix(batch["vector"]), batch["cell"].to_numpy()
+        radius = batch["radius"].to_numpy()[:, None]
         with np.errstate(divide="ignore", invalid="ignore"):
-            to_planes = surplus / (2 * np.sqrt(squared_distances(centres[home], centres)))
-            reaches = to_planes / radius[:, None]
-        in_reach = reaches <= reach
-        in_reach[np.arange(len(home)), home] = False
-        counts = in_reach.sum(axis=1)
-        batch = batch.append_column("cells", to_lists(np.nonzero(in_reach)[1], counts))
-        yield batch.append_column("reaches", to_lists(reaches[in_reach], counts))
+            to_regions = _to_borders(vectors, cells.regions) / radius
+        visits = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        for region in np.flatnonzero((to_regions <= reach).any(axis=0)):
+            near = np.flatnonzero(to_regions[:, region] <= reach)
+            to_cells = _to_borders(vectors[near], cells.within(region)) / radius[near]
+            to_cells = np.maximum(to_cells, to_regions[near, region, None])
+            row, cell = np.nonzero(to_cells <= reach)
+            visits.append((near[row], cells.starts[region] + cell, to_cells[row, cell]))
+        rows, visited, reaches = map(np.concatenate, zip(*visits))
+        order = np.argsort(rows, kind="stable")
+        order = order[visited[order] != home[rows[order]]]
+        counts = np.bincount(rows[order], minlength=len(home))
+        batch = batch.append_column("cells", to_lists(visited[order], counts))
+        yield batch.append_column("reaches", to_lists(reaches[order], counts))
 
 
 def nearest_in_block(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Table:

@@ -41,7 +41,6 @@ def synthesize(
         return local_table(spark, [], _SCHEMA)
     points = problems.select(ORDER_ID, "vector")
     points = materialize(number_rows(points, "id", [ORDER_ID], at_most=counts[1]))
-    neighbours = nearest_neighbours(points.select("id", "vector"), NEIGHBOURS, missed_share)
 
     def draw(purpose: str, below: int) -> str:
         return f"pmod(xxhash64({literal(f'{purpose}/{seed}')}, id), {below}L)"
@@ -52,6 +51,8 @@ def synthesize(
         f"int({draw('neighbour', NEIGHBOURS)}) AS choice",
         f"{draw('gap', 1 << DRAW_BITS)} / {double(1 << DRAW_BITS)} AS gap",
     )
+    drawn = draws.select("id").distinct()
+    neighbours = nearest_neighbours(points.select("id", "vector"), NEIGHBOURS, missed_share, drawn)
     bases = points.selectExpr("id", f"{ORDER_ID} AS base_order_id", "vector AS base")
     others = points.selectExpr("id AS other_id", f"{ORDER_ID} AS neighbour_order_id", "vector")
     chosen = draws.join(neighbours, "id").join(bases, "id")

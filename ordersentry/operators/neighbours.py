@@ -1,8 +1,10 @@
 """Nearest neighbours among many points, without comparing every point with every other.
 
-Points are grouped into cells around k-means centres. Each point first searches its own cell,
-which bounds how far away its neighbours can be, and then only the cells that reach within that
-bound. Crowded cells are searched in blocks of fixed size, and identical points search once.
+Points are grouped into regions around k-means centres, and each region into cells, so placing a
+point takes about twice the square root of the number of cells in comparisons. Each point first
+searches its own cell, which bounds how far away its neighbours can be, and then only the cells
+that reach within that bound. Crowded cells are searched in blocks of fixed size, and identical
+points search once.
 """
 
 import math
@@ -10,28 +12,41 @@ import math
 import numpy as np
 from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersentry.functions.sql import aggregate, derive, double
-from ordersentry.kernels.distances import nearest_in_block, with_cells_in_reach, with_home_cell
+from ordersentry.kernels.arrays import to_matrix
+from ordersentry.kernels.distances import (
+    Cells,
+    nearest_in_block,
+    with_cells_in_reach,
+    with_home_cell,
+)
 from ordersentry.sources.storage import materialize
 
 CELL_ROWS = 1024
-MAX_CELLS = 16_384
+# The centres are broadcast. Beyond either bound, cells grow instead of becoming more.
+MAX_CELLS = 1 << 19
+MAX_CENTRE_BYTES = 128 << 20
 BLOCK_ROWS = 4096
 CALIBRATION_POINTS = 512
-_SAMPLED_ROWS_PER_CELL = 64
+_SAMPLED_ROWS_PER_CENTRE = 64
+_REFINEMENTS = 3
 
 _PLACED = "id bigint, vector array<double>, spot string, copy int, cell bigint"
-_SEARCHES = "copy = 1"
 
 
-def nearest_neighbours(points: DataFrame, count: int, missed_share: float = 0.0) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, count: int, missed_share: float = 0.0, asking: DataFrame | None = None
+) -> DataFrame:
     """``id`` and ``neighbours``: the ids of each point's ``count`` nearest others, nearest first.
 
     ``points`` is a stored table with a unique bigint ``id`` and a ``vector`` array without nulls.
+    With ``asking``, a table of ``id``, only those points search, still among all points.
+
     By default the result is exact. With a ``missed_share``, a seeded sample of the points is
     searched exactly first, and all then search only as far as finds all but that share of the
     sample's neighbours.
@@ -44,33 +59,35 @@ def nearest_neighbours(points: DataFrame, count: int, missed_share: float = 0.0)
     numbered = derive(points, {"copy": "row_number() OVER (PARTITION BY spot ORDER BY id)"})
     candidates = numbered.where(f"copy <= {wanted}").select("id", "vector", "spot", "copy")
 
-    centres = points.sparkSession.sparkContext.broadcast(_fit_centres(points, rows))
-    candidates = materialize(
-        candidates.mapInArrow(lambda batches: with_home_cell(batches, centres.value), _PLACED)
-    )
-    found = _search_within_reach(candidates, centres, wanted, missed_share)
+    cells = _shipped(points, _fit_cells(points, rows))
+    candidates = materialize(_placed(candidates, cells, _PLACED))
+    queries = candidates.where("copy = 1")
+    if asking is not None:
+        points = materialize(points.join(asking, "id", "left_semi").select("id", "spot"))
+        asked = queries.join(points.select("spot").distinct(), "spot", "left_semi")
+        queries = materialize(asked.select(candidates.columns))
+    found = _search_within_reach(queries, candidates, cells, wanted, missed_share)
 
     ranked = {"nearest": "sort_array(collect_list(struct(distance, neighbour))).neighbour"}
-    by_spot = candidates.where(_SEARCHES).join(aggregate(found.groupBy("id"), ranked), "id")
+    by_spot = queries.join(aggregate(found.groupBy("id"), ranked), "id")
     return points.join(by_spot.select("spot", "nearest"), "spot").selectExpr(
         "id", f"slice(array_remove(nearest, id), 1, {count}) AS neighbours"
     )
 
 
 def _search_within_reach(
-    candidates: DataFrame, centres: Broadcast, count: int, missed_share: float
+    queries: DataFrame, candidates: DataFrame, cells: Broadcast, count: int, missed_share: float
 ) -> DataFrame:
-    """Search each point's own cell, then the cells that could hold anything nearer."""
-    queries = candidates.where(_SEARCHES)
+    """Search each query's own cell, then the cells that could hold anything nearer."""
     at_home = materialize(_search_cells(queries, candidates, count))
-    if len(centres.value) == 1:
+    if len(Cells(*cells.value).centres) == 1:
         return at_home
     radius = f"IF(count(*) = {count}, max(distance), {double(math.inf)})"
     bounded = queries.join(aggregate(at_home.groupBy("id"), {"radius": radius}), "id")
 
     def visits(askers: DataFrame, reach: float) -> DataFrame:
         routes = askers.mapInArrow(
-            lambda batches: with_cells_in_reach(batches, centres.value, reach),
+            lambda batches: with_cells_in_reach(batches, Cells(*cells.value), reach),
             f"{_PLACED}, radius double, cells array<bigint>, reaches array<double>",
         )
         stops = "inline(arrays_zip(cells, reaches)) AS (cell, reach)"
@@ -91,18 +108,45 @@ def _search_within_reach(
     return search(at_home, visits(bounded, reach))
 
 
-def _fit_centres(points: DataFrame, rows: int) -> np.ndarray:
-    """At most ``MAX_CELLS`` centres. They steer the search but never change an exact result."""
-    cells = min(rows // CELL_ROWS, MAX_CELLS)
-    if cells < 2:
-        return np.array([points.first().vector])
-    share = cells * _SAMPLED_ROWS_PER_CELL / rows
-    drawn = f"xxhash64(id) / {double(2**64)} + 0.5D < {double(share)}"
-    sample = points.where(drawn).select("spot", "vector").dropDuplicates(["spot"])
-    ordered = sample.repartition(math.ceil(cells / 16), "spot").sortWithinPartitions("spot")
+def _fit_cells(points: DataFrame, rows: int) -> Cells:
+    """Cells of about ``CELL_ROWS``. They steer the search but never change an exact result."""
+    first = np.array([points.first().vector])
+    count = min(rows // CELL_ROWS, MAX_CELLS, MAX_CENTRE_BYTES // first.nbytes)
+    if count < 2:
+        return Cells.around(first, first)
+
+    def sample(size: int) -> DataFrame:
+        drawn = f"xxhash64(id) / {double(2**64)} + 0.5D < {double(size / rows)}"
+        return points.where(drawn).select("spot", "vector").dropDuplicates(["spot"])
+
+    region_count = math.ceil(math.sqrt(count))
+    coarse = sample(region_count * _SAMPLED_ROWS_PER_CENTRE)
+    ordered = coarse.repartition(math.ceil(region_count / 16), "spot").sortWithinPartitions("spot")
     vectors = ordered.select(array_to_vector("vector").alias("features"))
-    model = KMeans(k=cells, initMode="random", maxIter=5, seed=1).fit(vectors)
-    return np.unique(model.clusterCenters(), axis=0)
+    model = KMeans(k=region_count, initMode="random", maxIter=5, seed=1).fit(vectors)
+    regions = np.unique(model.clusterCenters(), axis=0)
+
+    def around(centres: DataFrame) -> Cells:
+        found = centres.select("vector").toArrow()["vector"]
+        return Cells.around(regions, to_matrix(found) if len(found) else regions)
+
+    # Drawn points start the cells, so a crowded region gets many. Each then moves to its mean.
+    cells, fine = around(sample(count)), materialize(sample(count * _SAMPLED_ROWS_PER_CENTRE))
+    mean = vector_to_array(Summarizer.mean(array_to_vector("vector"))).alias("vector")
+    for _ in range(_REFINEMENTS):
+        shipped = _shipped(points, cells)
+        placed = _placed(fine.select("vector"), shipped, "vector array<double>, cell bigint")
+        cells = around(placed.groupBy("cell").agg(mean))
+        shipped.unpersist()
+    return cells
+
+
+def _shipped(points: DataFrame, cells: Cells) -> Broadcast:
+    return points.sparkSession.sparkContext.broadcast(tuple(cells))
+
+
+def _placed(points: DataFrame, cells: Broadcast, schema: str) -> DataFrame:
+    return points.mapInArrow(lambda batches: with_home_cell(batches, Cells(*cells.value)), schema)
 
 
 def _search_cells(visits: DataFrame, candidates: DataFrame, count: int) -> DataFrame:

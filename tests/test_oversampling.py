@@ -1,10 +1,12 @@
 """The neighbour search against brute force, and the synthetic rows built on it."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ordersentry import Settings
 from ordersentry.columns import MEASURED_FEATURES, TARGET
+from ordersentry.kernels.distances import Cells, with_cells_in_reach, with_home_cell
 from ordersentry.modeling import queries, smote
 from ordersentry.modeling.inputs import ModelInputs
 from ordersentry.operators import neighbours
@@ -50,6 +52,24 @@ def test_many_cells_are_searched_exactly(spark, vectors, many_cells):
     np.testing.assert_allclose(*search(spark, vectors, missed=0.0), atol=1e-9)
 
 
+def test_only_the_asking_points_search_but_among_all(spark, vectors, many_cells):
+    points = local_table(spark, enumerate(vectors.tolist()), "id bigint, vector array<double>")
+    asking = spark.range(3, len(vectors), 50)
+    rows = sorted(neighbours.nearest_neighbours(materialize(points), 5, asking=asking).collect())
+    assert [row.id for row in rows] == list(range(3, len(vectors), 50))
+    distances = distances_between(vectors)[3::50]
+    found = np.take_along_axis(distances, np.array([row.neighbours for row in rows]), axis=1)
+    np.testing.assert_allclose(found, np.sort(distances)[:, :5], atol=1e-9)
+
+
+def test_a_point_visits_only_the_cells_within_its_radius():
+    cells = Cells.around(np.c_[[0.0, 10, 100]], np.c_[[-2.0, 2, 8, 12]])
+    points = pa.record_batch({"vector": [[4.0]] * 4, "radius": [0, 0.5, 2, np.inf]})
+    (routes,) = with_cells_in_reach(with_home_cell([points], cells), cells, reach=1.0)
+    assert routes["cell"].to_pylist() == [1] * 4
+    assert routes["cells"].to_pylist() == [[], [], [2], [0, 2, 3, 4]]
+
+
 def test_a_calibrated_reach_misses_few_and_not_by_much(spark, vectors, many_cells):
     found, nearest = search(spark, vectors, smote.MISSED_NEIGHBOURS)
     assert (found > nearest[:, -1:] + 1e-9).mean() < 0.05
