@@ -106,15 +106,21 @@ class ModelInputs:
         """The training rows after resampling."""
         if self.settings.resampling == "undersample":
             return self._vectors(f"{self.split.part} = {SAMPLED}")
+        return self.resampled(self.train_full)
+
+    def resampled(self, train_full: DataFrame) -> DataFrame:
+        """The rows of ``train``, from a ``train_full`` that may already be stored."""
+        if self.settings.resampling == "undersample":
+            return train_full.where(f"{self.split.part} = {SAMPLED}")
         if self.settings.resampling == "none":
-            return self.train_full
-        problems = self.train_full.where(f"{TARGET} = 1")
+            return train_full
+        problems = train_full.where(f"{TARGET} = 1")
         synthetic = smote.synthesize(
             problems.withColumn("vector", vector_to_array(FEATURES)),
             self.split.counts(SAMPLED, UNSAMPLED),
             self.settings.seed,
         )
-        return self.train_full.unionByName(
+        return train_full.unionByName(
             materialize(synthetic).select(
                 F.expr(f"'synthetic-' || synthetic_id AS {ORDER_ID}"),
                 F.lit(1).alias(TARGET),

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordersentry.functions.times import time_literal
 from ordersentry.sources.csv_files import read_csv, write_csv
 from ordersentry.sources.storage import (
     child,
@@ -34,12 +35,15 @@ PRODUCERS = {
     "preprocessing": "prepare",
     "best_trial": "tune",
     "benchmark": "benchmark",
+    "benchmark_forest": "benchmark",
     "risk_model": "benchmark",
     "feature_importance": "explain",
 }
 # Stages whose results hold for one preparation only. A saved model brings its own and outlives it.
 _AFTER_PREPARE = ("prepare", "tune", "benchmark", "explain")
 _SELF_CONTAINED = ("risk_model",)
+# The partition column of tables that are stored by month. Their readers never see it.
+_MONTH = "month_start"
 
 
 class MissingOutputError(FileNotFoundError):
@@ -76,10 +80,28 @@ class Workspace:
         self._schemas[name] = df.schema
         return self._read(name)
 
-    def table(self, name: str) -> DataFrame:
-        """A stored table. One whose write did not finish counts as absent."""
+    def write_by_month(self, name: str, df: DataFrame, time: str) -> DataFrame:
+        """Store a table with a folder per month of ``time``. Many tasks share a large month."""
+        dated = df.selectExpr("*", f"trunc({time}, 'month') AS {_MONTH}")
+        stored = self.write_table(name, dated.hint("rebalance", _MONTH), _MONTH).drop(_MONTH)
+        if has_parquet_files(self.spark, self.table_path(name)):
+            return stored
+        # Without rows there are no folders, and so no file that would hold the schema.
+        return self.write_table(name, df.limit(0))
+
+    def table(self, name: str, start: str | None = None, end: str | None = None) -> DataFrame:
+        """A stored table. One whose write did not finish counts as absent.
+
+        Of a table stored by month, only the months that overlap the time from ``start`` to before
+        ``end`` are read. Their rows are not filtered further.
+        """
         self.require(tables=[name])
-        return self._read(name)
+        table = self._read(name)
+        if start and _MONTH in table.columns:
+            table = table.where(f"{_MONTH} >= trunc({time_literal(start)}, 'month')")
+        if end and _MONTH in table.columns:
+            table = table.where(f"{_MONTH} < {time_literal(end)}")
+        return table.drop(_MONTH)
 
     def append_table(self, name: str, df: DataFrame, *partition_by: str) -> None:
         """Add rows to a table that only grows, creating it if it is absent."""
