@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +10,7 @@ from ordersentry.evaluation.comparison import MODEL, compare_models, fold_summar
 from ordersentry.evaluation.ranking import DEFAULT_THRESHOLD
 from ordersentry.evaluation.thresholds import best_thresholds, threshold_sweep
 from ordersentry.functions.sql import literal, named, union_all
+from ordersentry.kernels.arrays import to_bytes
 from ordersentry.modeling.classifiers import (
     CLASSIFIERS,
     Boosted,
@@ -29,7 +31,7 @@ from ordersentry.plans.data import feature_names
 from ordersentry.serving.model import RiskModel
 from ordersentry.session import concurrently
 from ordersentry.settings import Settings
-from ordersentry.sources.storage import scratch_scope
+from ordersentry.sources.storage import read_bytes, scratch_scope, write_bytes
 from ordersentry.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -37,6 +39,7 @@ logger = logging.getLogger(__name__)
 BASELINE_MODEL = "logistic_regression"
 TUNED_MODEL = "boosted_weighted"
 EXPLAINED_MODEL = "gradient_boosting"
+FOREST = "random_forest"
 
 TEST_FIGURES = {
     "test_rows": "tp + fp + fn + tn",
@@ -97,6 +100,29 @@ def with_tuned_settings(
     return {**classifiers, TUNED_MODEL: Boosted(**workspace.document("best_trial"))}
 
 
+def _recipe(classifier: Classifier, settings: Settings) -> dict:
+    """Everything but the training rows that decides a fit."""
+    return asdict(classifier) | {"seed": settings.seed, "max_fit_rows": settings.max_fit_rows}
+
+
+def _save_forest(workspace: Workspace, forest: Model, recipe: dict) -> None:
+    path = workspace.model_path("benchmark_forest.npz")
+    write_bytes(workspace.spark, path, to_bytes(forest.terms))
+    document = {"recipe": recipe, "in_log_odds": forest.in_log_odds}
+    workspace.write_document("benchmark_forest", document)
+
+
+def _forest(workspace: Workspace, classifier: Classifier, settings: Settings) -> Model:
+    """The benchmark's forest if it was fitted in the same way on these rows; else a new one."""
+    if workspace.has_document("benchmark_forest"):
+        saved = workspace.document("benchmark_forest")
+        if saved["recipe"] == _recipe(classifier, settings):
+            stored = read_bytes(workspace.spark, workspace.model_path("benchmark_forest.npz"))
+            return Model.from_bytes(stored, saved["in_log_odds"])
+    sample = TrainingSet.of(workspace.table("train"), settings=settings)
+    return fit(classifier, sample, settings.seed)
+
+
 @scratch_scope()
 def benchmark(
     workspace: Workspace, settings: Settings = Settings(), classifiers: Classifiers = CLASSIFIERS
@@ -134,6 +160,10 @@ def benchmark(
             lambda: workspace.write_json_report("best_model_metrics", winner),
         ]
         concurrently(workspace.spark, jobs)
+        if FOREST in models:
+            _save_forest(workspace, models[FOREST], _recipe(classifiers[FOREST], settings))
+        else:
+            workspace.write_document("benchmark_forest", {"recipe": None})
     return results
 
 
@@ -152,12 +182,10 @@ def validate(
 def explain(
     workspace: Workspace, settings: Settings = Settings(), classifiers: Classifiers = CLASSIFIERS
 ) -> DataFrame:
-    """Fit the random forest and store the features ranked by their contribution to it."""
+    """Store the features ranked by their contribution to the random forest."""
     workspace.require(tables=["train"], documents=["preprocessing"])
     preprocessing = Preprocessing.from_document(workspace.document("preprocessing"))
-    train = workspace.table("train")
-    sample = TrainingSet.of(train, settings=settings)
-    forest = fit(classifiers["random_forest"], sample, settings.seed)
+    train, forest = workspace.table("train"), _forest(workspace, classifiers[FOREST], settings)
     ranked = Explainer(forest, preprocessing).feature_importance(train).drop("row_count")
     with workspace.stage("explain"):
         ranked = workspace.write_table("feature_importance", ranked)
