@@ -107,8 +107,10 @@ def test_the_checkpoint_folder_comes_from_the_session():
     assert cluster.sparkContext.getCheckpointDir() == "hdfs:///shared"
 
 
-def test_only_a_local_session_gets_a_temporary_folder():
-    assert Path(storage.checkpoint_folder(session_stub("local[2]", {}))).is_dir()
+def test_only_a_local_session_gets_a_temporary_folder(spark):
+    local = session_stub("local[2]", {})
+    local._jvm, local._jsc = spark._jvm, spark._jsc
+    assert Path(storage.checkpoint_folder(local)).is_dir()
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
         storage.checkpoint_folder(session_stub("yarn", {}))
 
