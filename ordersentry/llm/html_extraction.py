@@ -8,14 +8,12 @@ that distinct pages repeat. Two kinds of block go as boilerplate, and the unique
   words, over the whole host, are mostly covered by repeats. Judging the slot rather than the one
   block spares an article that happens to be published twice.
 
-A large host is dealt into parts of bounded size, each with its own suffix array. A substring in a
-given share of all pages is in that share of some part, so the parts nominate all fixed text, and a
-second pass counts it exactly. For slots, a page is compared with the other pages of its part.
+A large host is dealt into parts of bounded size, each with its own suffix array. The pages with
+each substring are added up over all parts, so a page is compared with every page of its host.
 
 Repeats cannot reveal comments, nor anything on a host with very few pages. Markup settles those.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,6 +26,7 @@ from pyspark.sql import functions as F
 from ordersentry.llm import batches
 from ordersentry.llm.batches import changes, offsets_of
 from ordersentry.llm.frames import join_groups, or_empty, shuffle_partitions, stored
+from ordersentry.llm.host_totals import TALLY_SCHEMA, added_up, tally, totals
 from ordersentry.llm.markup import ARTICLE, FURNITURE, HEADLINE, LINKS, MAIN, page_blocks
 from ordersentry.llm.suffixes import suffix_array
 from ordersentry.llm.urls import url_host
@@ -87,10 +86,10 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
 
     schema = ", ".join(map(" ".join, (_FINDING | dict.fromkeys(_TOTALS, "long")).items()))
     is_common = F.col("pages") >= F.greatest(F.col("host_pages") * template.share, F.lit(2))
-    found = summed(by_part.applyInArrow(lambda part: _find_repeats(part, template), schema))
-    asked = told(found.where(F.isnull("slot") | is_common))
-    counted = asked.applyInArrow(lambda part, own: _count_pages(part, own, template), schema)
-    common = summed(counted).where(is_common)
+    tallies = by_part.applyInArrow(lambda part: _tally_substrings(part, template), TALLY_SCHEMA)
+    counted = by_part.cogroup(added_up(tallies).groupBy("host", "part"))
+    found = counted.applyInArrow(lambda part, own: _find_repeats(part, own, template), schema)
+    common = summed(found).where(is_common)
 
     identity = pages.select("page_id", "url").schema.toDDL()
     return told(common).applyInArrow(
@@ -172,8 +171,8 @@ def _distinct_pages(groups: np.ndarray, pages: np.ndarray, count: int) -> np.nda
     return np.bincount(pairs[changes(pairs)] >> 32, minlength=count)
 
 
-def _find_repeats(part: pa.Table, template: Template) -> pa.Table:
-    """The suffix array's intervals that span enough distinct pages, and each slot's totals."""
+def _tally_substrings(part: pa.Table, template: Template) -> pa.Table:
+    """The distinct pages in each interval of the part's suffix array."""
     stream = _Stream(part, template.min_tokens)
     order = suffix_array(stream.symbols, template.min_tokens)
     order = order[order < len(stream.pages)]
@@ -181,22 +180,31 @@ def _find_repeats(part: pa.Table, template: Template) -> pa.Table:
     heads = changes(stream.names[order])
     interval = np.cumsum(heads) - 1
     pages = _distinct_pages(interval, stream.pages[order], 0)
+    return tally(part, stream.names[order[heads]], pages)
+
+
+def _find_repeats(part: pa.Table, answers: pa.Table, template: Template) -> pa.Table:
+    """The part's pages with each substring that is common on the host, and each slot's totals."""
+    stream = _Stream(part, template.min_tokens)
+    starts = np.flatnonzero(stream.whole)
+    pages = totals(stream.names[starts], answers)
 
     host_pages = part["host_pages"][0].as_py() or len(part)
-    needed = max(math.ceil(host_pages * template.share), 2)
-    nominees = {"name": stream.names[order[heads]][pages * host_pages >= needed * len(part)]}
+    common = starts[pages >= max(host_pages * template.share, 2)]
+    names, which = np.unique(stream.names[common], return_inverse=True)
+    repeats = {"name": names, "pages": _distinct_pages(which, stream.pages[common], 0)}
 
     slots, slot = np.unique(stream.per_block("slots"), return_inverse=True)
     unmarked = stream.per_block("flags") & (FURNITURE | LINKS) == 0
     words = {
         "words": stream.block_words,
-        "unique_words": stream.block_words - stream.covered_words(order[pages[interval] > 1]),
+        "unique_words": stream.block_words - stream.covered_words(starts[pages > 1]),
         "unmarked_words": stream.block_words * unmarked,
     }
-    totals = {"slot": slots, "pages": _distinct_pages(slot, stream.page_of_block, 0)}
-    totals |= {name: np.bincount(slot, counts).astype(np.int64) for name, counts in words.items()}
+    sums = {"slot": slots, "pages": _distinct_pages(slot, stream.page_of_block, 0)}
+    sums |= {name: np.bincount(slot, counts).astype(np.int64) for name, counts in words.items()}
 
-    findings = pa.concat_tables([pa.table(nominees), pa.table(totals)], promote_options="default")
+    findings = pa.concat_tables([pa.table(repeats), pa.table(sums)], promote_options="default")
     host = {"host": part["host"][0], "parts": part["parts"][0], "host_pages": host_pages}
     for name, value in reversed(host.items()):
         findings = findings.add_column(0, name, pa.repeat(value, len(findings)))
@@ -208,18 +216,6 @@ def _substrings_and_slots(findings: pa.Table) -> tuple[pa.Table, pa.Table]:
     return findings.filter(pc.invert(is_slot)).sort_by("name"), findings.filter(is_slot)
 
 
-def _count_pages(part: pa.Table, findings: pa.Table, template: Template) -> pa.Table:
-    """The part's pages with each nominee. The first part also hands on the slots' totals."""
-    nominees, slots = _substrings_and_slots(findings)
-    counted = [slots if part["part"][0].as_py() == 0 else slots.slice(0, 0)]
-    if len(nominees):
-        stream = _Stream(part, template.min_tokens)
-        places, which = stream.occurrences(nominees["name"].to_numpy())
-        pages = _distinct_pages(which, stream.pages[places], len(nominees))
-        counted.append(nominees.set_column(len(_FINDING), "pages", [pages]))
-    return pa.concat_tables(counted, promote_options="default")
-
-
 def _rotating_slots(slots: pa.Table, template: Template) -> list[int]:
     """Of the slots that most pages have, those with far less unique text than the main one."""
     common = [slot for slot in slots.to_pylist() if slot["pages"] >= template.article_pages]

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ordersentry.llm import queries
+from ordersentry.llm import html_extraction, queries
 from ordersentry.llm.html_extraction import extract_main_text
 from ordersentry.llm.markup import page_blocks
 from ordersentry.llm.urls import url_host
@@ -61,6 +61,18 @@ def test_rotating_text_goes_and_a_republished_article_stays(spark):
     assert texts(spark, pages) == articles
 
 
+def test_a_pool_larger_than_a_part_goes_however_the_host_is_dealt(spark, monkeypatch):
+    articles = [prose(i % 115, 40) for i in range(120)]
+    pages = [
+        ("a", f"<div class=k1>{prose(f'advert {i % 40}', 9)}</div><div class=k2>{article}</div>")
+        for i, article in enumerate(articles)
+    ]
+    in_one_part = texts(spark, pages)
+    monkeypatch.setattr(html_extraction, "PART_BYTES", 1)
+    monkeypatch.setattr(html_extraction, "PART_PAGES", 5)
+    assert texts(spark, pages) == in_one_part == articles
+
+
 def test_repeats_alone_clean_a_large_sample_host(spark):
     pages = spark.read.parquet(f"{sample_dir('sf0.1')}/pages.parquet")
     largest = pages.groupBy(url_host("url")).count().orderBy(F.desc("count")).first()[0]
