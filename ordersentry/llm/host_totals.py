@@ -7,12 +7,11 @@ is about as large as a part. Unlike in ``census``, keys are compared whole and t
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from ordersentry.llm.batches import changes, flat_bytes, packed
 
 TALLY_SCHEMA = "host string, part long, bucket long, keys binary, counts binary"
-_ANSWER_SCHEMA = "host string, part long, bucket long, totals binary"
+ANSWER_SCHEMA = "host string, part long, bucket long, totals binary"
 
 
 def tally(part: pa.Table, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
@@ -33,18 +32,14 @@ def tally(part: pa.Table, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
     )
 
 
-def added_up(tallies: DataFrame) -> DataFrame:
-    """The answers to all tallies, by ``host`` and ``part``, to be read by ``totals``."""
-    return tallies.groupBy("host", "bucket").applyInArrow(_answer, _ANSWER_SCHEMA)
-
-
 def totals(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
     """The host's total for each of the same keys that a part reported, in any order and number."""
     known = flat_bytes(answers.sort_by("bucket")["totals"])[0].view(np.int64)
     return known[np.unique(keys.view(np.uint64), return_inverse=True)[1]]
 
 
-def _answer(tallies: pa.Table) -> pa.Table:
+def answer(tallies: pa.Table) -> pa.Table:
+    """The answers to all tallies of one ``host`` and ``bucket``, to be read by ``totals``."""
     raw, offsets = flat_bytes(tallies["keys"])
     which = np.unique(raw.view(np.uint64), return_inverse=True)[1]
     sums = np.bincount(which, flat_bytes(tallies["counts"])[0].view(np.uint32)).astype(np.int64)

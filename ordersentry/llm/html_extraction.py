@@ -8,14 +8,19 @@ that distinct pages repeat. Two kinds of block go as boilerplate, and the unique
   words, over the whole host, are mostly covered by repeats. Judging the slot rather than the one
   block spares an article that happens to be published twice.
 
+A host may have several layouts, such as sections or language editions, none of them on most pages.
+So both kinds are also sought among just the pages that have a slot. There, the copies of an article
+count as one page, or a quotation in a republished article would pass for a template.
+
 A large host is dealt into parts of bounded size, each with its own suffix array. The pages with
 each substring are added up over all parts, so a page is compared with every page of its host.
 
 Repeats cannot reveal comments, nor anything on a host with very few pages. Markup settles those.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +29,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersentry.llm import batches
-from ordersentry.llm.batches import changes, offsets_of
+from ordersentry.llm.batches import changes, flat_bytes, offsets_of, scramble
 from ordersentry.llm.frames import join_groups, or_empty, shuffle_partitions, stored
-from ordersentry.llm.host_totals import TALLY_SCHEMA, added_up, tally, totals
+from ordersentry.llm.host_totals import ANSWER_SCHEMA, TALLY_SCHEMA, answer, tally, totals
 from ordersentry.llm.markup import ARTICLE, FURNITURE, HEADLINE, LINKS, MAIN, page_blocks
 from ordersentry.llm.suffixes import suffix_array
 from ordersentry.llm.urls import url_host
@@ -37,9 +42,8 @@ PART_PAGES = 64
 
 _ROW_BYTES = 256
 _BLOCKS_SCHEMA = "texts array<string>, flags array<tinyint>, depths array<int>, slots array<long>"
-# A finding is a substring or a slot of a host, with its totals.
-_FINDING = {"host": "string", "parts": "long", "host_pages": "long", "name": "long", "slot": "long"}
-_TOTALS = ("pages", "words", "unique_words", "unmarked_words")
+# The bucket in which the parts of a host report on the slots that most of its pages have.
+_COMMON_SLOTS = -1
 
 
 @dataclass(frozen=True)
@@ -48,11 +52,11 @@ class Template:
 
     Attributes:
         min_tokens: The shortest repeat, in words and block ends.
-        share: The share of the host's pages that must have it, and at least two.
+        share: The share of the host's or the slot's pages that must have it, and at least two.
         cover: The share of a block's words that such repeats must cover for the block to go.
         article_share: The stricter ``share`` for text that markup places in the article.
         article_cover: The stricter ``cover`` for such text.
-        article_pages: The least number of pages for such text, and for a slot.
+        article_pages: The least number of pages for such text, for a slot, and for a slot's text.
         novelty: A slot rotates if its share of unique words is below this part of the main slot's.
     """
 
@@ -74,26 +78,25 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
     without a host form one host. Repeated rows count as pages, but repeats never take all of a
     page's text. Other columns are ignored; an empty table gives no rows.
     """
-    parts = _host_parts(pages)
-    by_part = parts.groupBy("host", "part")
+    by_part = _host_parts(pages).groupBy("host", "part")
 
-    def told(findings: DataFrame):
-        copies = findings.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        return by_part.cogroup(copies.groupBy("host", "part"))
+    def answered(tallies: DataFrame) -> DataFrame:
+        buckets = tallies.groupBy("host", "bucket")
+        return buckets.applyInArrow(lambda bucket: _answer(bucket, template), ANSWER_SCHEMA)
 
-    def summed(findings: DataFrame) -> DataFrame:
-        return findings.groupBy(*_FINDING).agg(*(F.sum(name).alias(name) for name in _TOTALS))
+    def told(answers: DataFrame, work: Callable, schema: str) -> DataFrame:
+        both = by_part.cogroup(answers.groupBy("host", "part"))
+        return both.applyInArrow(lambda part, own: work(part, own, template), schema)
 
-    schema = ", ".join(map(" ".join, (_FINDING | dict.fromkeys(_TOTALS, "long")).items()))
-    is_common = F.col("pages") >= F.greatest(F.col("host_pages") * template.share, F.lit(2))
-    tallies = by_part.applyInArrow(lambda part: _tally_substrings(part, template), TALLY_SCHEMA)
-    counted = by_part.cogroup(added_up(tallies).groupBy("host", "part"))
-    found = counted.applyInArrow(lambda part, own: _find_repeats(part, own, template), schema)
-    common = summed(found).where(is_common)
+    counts = answered(by_part.applyInArrow(lambda part: _tally_pages(part, template), TALLY_SCHEMA))
+    layouts = answered(told(counts, _tally_layouts, TALLY_SCHEMA))
+    answers = counts.withColumn("on_layouts", F.lit(False))
+    answers = answers.unionByName(layouts.withColumn("on_layouts", F.lit(True)))
 
     identity = pages.select("page_id", "url").schema.toDDL()
-    return told(common).applyInArrow(
-        lambda part, own: _main_texts(part, own, template),
+    return told(
+        answers,
+        _main_texts,
         f"{identity}, text string, n_chars long, n_template_blocks long, n_marked_blocks long",
     )
 
@@ -145,8 +148,9 @@ class _Stream:
         self.symbols, hashes = np.zeros((2, len(self.pages) + width - 1), np.uint64)
         self.symbols[self.word_places], hashes[self.word_places] = words.ids + 1, words.hashes()
         # The substring that starts at each token, under a name that holds in all parts.
-        self.names = batches.window_hashes(hashes, width).view(np.int64)
+        self.names = batches.window_hashes(hashes, width)
         self.whole = np.arange(len(self.pages)) + width <= np.cumsum(lengths)[self.pages]
+        self.slots, self.slot_of_block = np.unique(self.per_block("slots"), return_inverse=True)
 
     def per_block(self, field: str) -> np.ndarray:
         return self.blocks.field(field).flatten().to_numpy()
@@ -158,12 +162,9 @@ class _Stream:
             covered[starts + offset] = True
         return np.bincount(self.block_of_word, covered[self.word_places])
 
-    def occurrences(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places where one of the sorted ``names`` starts, and which one it is."""
-        which = np.searchsorted(names, self.names)
-        places = np.flatnonzero(self.whole & (which < len(names)))
-        places = places[names[which[places]] == self.names[places]]
-        return places, which[places]
+    def slot_keys(self, count: int) -> np.ndarray:
+        """For each of ``count`` totals, a key per slot that holds in all parts."""
+        return scramble((self.slots << 8 | np.arange(1, count + 1)[:, None]).astype(np.uint64))
 
 
 def _distinct_pages(groups: np.ndarray, pages: np.ndarray, count: int) -> np.ndarray:
@@ -171,8 +172,16 @@ def _distinct_pages(groups: np.ndarray, pages: np.ndarray, count: int) -> np.nda
     return np.bincount(pairs[changes(pairs)] >> 32, minlength=count)
 
 
-def _tally_substrings(part: pa.Table, template: Template) -> pa.Table:
-    """The distinct pages in each interval of the part's suffix array."""
+def _medians(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """The lower median of each group, or 0 for an empty one."""
+    sizes, medians = np.bincount(groups, minlength=count), np.zeros(count, np.int64)
+    middles, span = offsets_of(sizes)[:-1] + (sizes - 1) // 2, values.max(initial=0) + 1
+    medians[sizes > 0] = np.sort(groups * span + values)[middles[sizes > 0]] % span
+    return medians
+
+
+def _tally_pages(part: pa.Table, template: Template) -> pa.Table:
+    """The distinct pages in each interval of the part's suffix array, and with each slot."""
     stream = _Stream(part, template.min_tokens)
     order = suffix_array(stream.symbols, template.min_tokens)
     order = order[order < len(stream.pages)]
@@ -180,72 +189,161 @@ def _tally_substrings(part: pa.Table, template: Template) -> pa.Table:
     heads = changes(stream.names[order])
     interval = np.cumsum(heads) - 1
     pages = _distinct_pages(interval, stream.pages[order], 0)
-    return tally(part, stream.names[order[heads]], pages)
-
-
-def _find_repeats(part: pa.Table, answers: pa.Table, template: Template) -> pa.Table:
-    """The part's pages with each substring that is common on the host, and each slot's totals."""
-    stream = _Stream(part, template.min_tokens)
-    starts = np.flatnonzero(stream.whole)
-    pages = totals(stream.names[starts], answers)
+    slot_pages = _distinct_pages(stream.slot_of_block, stream.page_of_block, 0)
+    keys = np.append(stream.names[order[heads]], stream.slot_keys(1))
+    return tally(part, keys, np.append(pages, slot_pages))
 
-    host_pages = part["host_pages"][0].as_py() or len(part)
-    common = starts[pages >= max(host_pages * template.share, 2)]
-    names, which = np.unique(stream.names[common], return_inverse=True)
-    repeats = {"name": names, "pages": _distinct_pages(which, stream.pages[common], 0)}
 
-    slots, slot = np.unique(stream.per_block("slots"), return_inverse=True)
-    unmarked = stream.per_block("flags") & (FURNITURE | LINKS) == 0
-    words = {
-        "words": stream.block_words,
-        "unique_words": stream.block_words - stream.covered_words(starts[pages > 1]),
-        "unmarked_words": stream.block_words * unmarked,
-    }
-    sums = {"slot": slots, "pages": _distinct_pages(slot, stream.page_of_block, 0)}
-    sums |= {name: np.bincount(slot, counts).astype(np.int64) for name, counts in words.items()}
-
-    findings = pa.concat_tables([pa.table(repeats), pa.table(sums)], promote_options="default")
-    host = {"host": part["host"][0], "parts": part["parts"][0], "host_pages": host_pages}
-    for name, value in reversed(host.items()):
-        findings = findings.add_column(0, name, pa.repeat(value, len(findings)))
-    return findings
+class _SlotTotals(NamedTuple):
+    """Sums over the pages with a slot. A page's main slot has most words that cannot be fixed text.
 
+    The ``main_`` sums are those of each page's main slot, whichever that is. The ``leading_`` sums
+    are over the pages on which it is this one.
+    """
 
-def _substrings_and_slots(findings: pa.Table) -> tuple[pa.Table, pa.Table]:
-    findings, is_slot = findings.drop_columns("part"), findings["slot"].is_valid()
-    return findings.filter(pc.invert(is_slot)).sort_by("name"), findings.filter(is_slot)
+    words: np.ndarray
+    unique_words: np.ndarray
+    main_words: np.ndarray
+    main_unique_words: np.ndarray
+    leading_pages: np.ndarray
+    leading_words: np.ndarray
+
+
+class _Repeats:
+    """A part, with the number of its host's pages that have each of its substrings and slots."""
+
+    def __init__(self, part: pa.Table, counts: pa.Table, template: Template):
+        self.part, self.template = part, template
+        self.stream = stream = _Stream(part, template.min_tokens)
+        self.host_pages = part["host_pages"][0].as_py() or len(part)
+        self.most_pages = max(self.host_pages * template.share, 2)
+        self.flags = stream.per_block("flags")
+        self.unmarked = self.flags & (FURNITURE | LINKS) == 0
+
+        starts = np.flatnonzero(stream.whole)
+        known = totals(np.append(stream.names[starts], stream.slot_keys(1)), counts)
+        self.pages = np.zeros(len(stream.pages), np.int64)
+        self.pages[starts], self.slot_pages = np.split(known, [len(starts)])
+
+        # A substring lies in the slot of its first word, and is no more common there than overall.
+        starts = starts[self.pages[starts] >= template.article_pages]
+        starts = starts[starts <= stream.word_places.max(initial=-1)]
+        blocks = stream.block_of_word[np.searchsorted(stream.word_places, starts)]
+        slot = stream.slot_of_block[blocks]
+        possible = self.pages[starts] >= template.share * self.slot_pages[slot]
+        self.nominees, self.peers = starts[possible], self.slot_pages[slot[possible]]
+        self.keys = scramble(stream.names[self.nominees]) + stream.slot_keys(1)[0, slot[possible]]
+        self.all_keys = np.append(self.keys, stream.slot_keys(len(_SlotTotals._fields)))
+
+    def tallies(self) -> pa.Table:
+        """The pages with each nominee in its slot, and what the part adds to each slot's totals."""
+        stream = self.stream
+        _, firsts, which = np.unique(self.keys, return_index=True, return_inverse=True)
+        pages = np.zeros(len(self.keys))
+        pages[firsts] = _distinct_pages(which, stream.pages[self.nominees], 0)
+
+        pairs = stream.page_of_block << 32 | stream.slot_of_block
+        pairs, pair = np.unique(pairs, return_inverse=True)
+        page, slot = np.divmod(pairs, 1 << 32)
+        of_blocks = (
+            stream.block_words,
+            stream.block_words - stream.covered_words(np.flatnonzero(self.pages > 1)),
+            stream.block_words * self.unmarked,
+            (stream.block_words - stream.covered_words(self.nominees)) * self.unmarked,
+        )
+        words, unique, unmarked, free = (np.bincount(pair, counts) for counts in of_blocks)
+        main = np.lexsort((-unmarked, -free, page))[np.searchsorted(page, page)]
+        leads = main == np.arange(len(pairs))
+        of_pairs = _SlotTotals(words, unique, words[main], unique[main], leads, words * leads)
+        counts = np.concatenate([pages, *(np.bincount(slot, own) for own in of_pairs)])
+
+        common = self.slot_pages >= max(self.most_pages, self.template.article_pages)
+        sums = np.column_stack([np.bincount(slot, own) for own in (words, unique, unmarked)])
+        report = {name: self.part[name][:1] for name in ("host", "part")}
+        report |= {"bucket": [_COMMON_SLOTS], "keys": [stream.slots[common].tobytes()]}
+        report["counts"] = [sums[common].astype(np.uint32).tobytes()]
+        return pa.concat_tables([tally(self.part, self.all_keys, counts), pa.table(report)])
+
+    def template_blocks(self, layouts: pa.Table) -> np.ndarray:
+        """Which blocks are the template of the whole host or of their own layout."""
+        stream, template = self.stream, self.template
+        is_common = layouts["bucket"].to_numpy() == _COMMON_SLOTS
+        pages, sums = np.split(totals(self.all_keys, layouts.filter(~is_common)), [len(self.keys)])
+        slots = _SlotTotals(*np.split(sums, len(_SlotTotals._fields)))
+        limit = template.novelty * slots.main_unique_words / slots.main_words
+        leading = np.maximum(
+            slots.leading_pages / self.slot_pages, slots.leading_words / slots.main_words
+        )
+        rotating = (slots.unique_words < limit * slots.words) & (leading < 0.5)
+        rotating_pages = (self.slot_pages * rotating)[stream.slot_of_block]
+
+        host_slots = flat_bytes(layouts.filter(is_common)["totals"])[0].view(np.int64)
+        rotates_on_host = np.isin(stream.slots, host_slots)[stream.slot_of_block]
+        nearly_all = max(self.host_pages * template.article_share, template.article_pages)
+        bars = ((self.most_pages, template.share), (nearly_all, template.article_share))
+
+        # A word is on as many pages as the most common substring that covers it.
+        padded = np.append(np.ones(stream.width - 1, np.int64), np.maximum(self.pages, 1))
+        word_pages = batches.slide(padded, stream.width, np.maximum)[stream.word_places]
+        block_pages = _medians(stream.block_of_word, word_pages, len(self.flags))
+
+        def judged(copies: np.ndarray) -> np.ndarray:
+            least = np.maximum(template.article_pages + copies - 1, 2 * copies)
+            enough = pages >= least[stream.pages[self.nominees]]
+            covers = []
+            for on_host, share in bars:
+                in_slot = self.nominees[enough & (pages >= share * self.peers)]
+                starts = np.append(np.flatnonzero(self.pages >= on_host), in_slot)
+                covers.append(stream.covered_words(starts) / stream.block_words)
+            fixed = np.where(
+                (self.flags & (ARTICLE | MAIN) > 0) & (self.flags & FURNITURE == 0),
+                covers[1] >= template.article_cover,
+                covers[0] >= template.cover,
+            )
+            copies, least = copies[stream.page_of_block], least[stream.page_of_block]
+            copied = (copies > 1) & (block_pages < 2 * copies)
+            rotates = rotates_on_host | (rotating_pages >= least) & ~copied
+            return fixed | rotates & (self.flags & (ARTICLE | HEADLINE) == 0)
+
+        # A page has as many copies as its own text has. If it has none, its rarest block tells.
+        count = len(self.part)
+        own = (self.unmarked & ~judged(np.ones(count)))[stream.block_of_word]
+        copies = _medians(stream.pages[stream.word_places[own]], word_pages[own], count)
+        rarest = np.full(count, self.host_pages)
+        np.minimum.at(rarest, stream.page_of_block[self.unmarked], block_pages[self.unmarked])
+        return judged(np.where(copies > 0, copies, rarest))
+
+
+def _tally_layouts(part: pa.Table, counts: pa.Table, template: Template) -> pa.Table:
+    return _Repeats(part, counts, template).tallies()
+
+
+def _rotating_slots(reports: pa.Table, template: Template) -> np.ndarray:
+    """Of the slots that most pages have, those with far less unique text than the main one."""
+    slots, slot = np.unique(flat_bytes(reports["keys"])[0].view(np.int64), return_inverse=True)
+    if not len(slots):
+        return slots
+    counts = flat_bytes(reports["counts"])[0].view(np.uint32).reshape(len(slot), -1)
+    words, unique, unmarked = (np.bincount(slot, own) for own in counts.T)
+    main = np.lexsort((slots, unmarked))[-1]
+    return slots[unique < template.novelty * unique[main] / words[main] * words]
 
 
-def _rotating_slots(slots: pa.Table, template: Template) -> list[int]:
-    """Of the slots that most pages have, those with far less unique text than the main one."""
-    common = [slot for slot in slots.to_pylist() if slot["pages"] >= template.article_pages]
-    if not common:
-        return []
-    main = max(common, key=lambda slot: (slot["unmarked_words"], slot["slot"]))
-    limit = template.novelty * main["unique_words"] / main["words"]
-    return [slot["slot"] for slot in common if slot["unique_words"] < limit * slot["words"]]
+def _answer(bucket: pa.Table, template: Template) -> pa.Table:
+    if bucket["bucket"][0].as_py() != _COMMON_SLOTS:
+        return answer(bucket)
+    slots = pa.repeat(_rotating_slots(bucket, template).tobytes(), len(bucket))
+    return bucket.select(["host", "part", "bucket"]).append_column("totals", slots)
 
 
-def _main_texts(part: pa.Table, findings: pa.Table, template: Template) -> pa.Table:
-    stream, (repeats, slots) = _Stream(part, template.min_tokens), _substrings_and_slots(findings)
-    places, which = stream.occurrences(repeats["name"].to_numpy())
-    pages, host_pages = repeats["pages"].to_numpy(), repeats["host_pages"].to_numpy()
-    everywhere = pages >= np.maximum(host_pages * template.article_share, template.article_pages)
+def _main_texts(part: pa.Table, answers: pa.Table, template: Template) -> pa.Table:
+    repeats = _Repeats(part, answers.filter(pc.invert(answers["on_layouts"])), template)
+    repeated = repeats.template_blocks(answers.filter(answers["on_layouts"]))
 
+    stream = repeats.stream
     texts = stream.blocks.field("texts").flatten()
     sizes = pc.utf8_length(texts).to_numpy()
     flags, depths = stream.per_block("flags"), stream.per_block("depths")
-    rotates = np.isin(stream.per_block("slots"), _rotating_slots(slots, template))
-    cover, strict_cover = (
-        stream.covered_words(starts) / stream.block_words
-        for starts in (places, places[everywhere[which]])
-    )
-    repeated = np.where(
-        (flags & (ARTICLE | MAIN) > 0) & (flags & FURNITURE == 0),
-        strict_cover >= template.article_cover,
-        cover >= template.cover,
-    )
-    repeated |= rotates & (flags & (ARTICLE | HEADLINE) == 0)
     bounds = offsets_of(stream.blocks.field("texts").value_lengths().to_numpy())
     kept = np.zeros(len(texts), bool)
     for page in map(slice, bounds, bounds[1:]):

@@ -73,6 +73,45 @@ def test_a_pool_larger_than_a_part_goes_however_the_host_is_dealt(spark, monkeyp
     assert texts(spark, pages) == in_one_part == articles
 
 
+def test_each_of_three_layouts_loses_its_own_template(spark, any_layout):
+    articles, pages = [prose(i % 84, 40) for i in range(90)], []
+    for i, article in enumerate(articles):
+        menu, notice, footer = (prose(f"{name} {i % 3}", 12) for name in ("menu", "notice", "end"))
+        blocks = [menu, notice, prose(f"advert {i % 15}", 9), article, footer]
+        body = "".join(f"<div class=k{k}>{block}</div>" for k, block in enumerate(blocks))
+        pages.append(("a", f"<div class=edition{i % 3}>{body}</div>"))
+    assert texts(spark, pages) == articles
+
+
+def test_a_layout_whose_template_outweighs_its_articles(spark):
+    articles, pages = [prose(i, 20) for i in range(45)], []
+    for i, article in enumerate(articles):
+        blocks = [prose(f"advert {i % 15}", 9), article, prose(f"terms {i % 3}", 60)]
+        body = "".join(f"<div class=k{k}>{block}</div>" for k, block in enumerate(blocks))
+        pages.append(("a", f"<div class=edition{i % 3}>{body}</div>"))
+    assert texts(spark, pages) == articles
+
+
+def test_a_notice_in_articles_goes_only_if_nearly_all_of_the_layout_has_it(spark):
+    pages, expected = [], []
+    for i in range(30):
+        article, notice, aside = prose(i, 60), prose(f"n{i % 3}", 10), prose(f"a{i % 3}", 10)
+        lines = [aside] * (i < 18) + [article]
+        pages.append(("a", f"<article class=s{i % 3}><p>{'<p>'.join(lines)}<p>{notice}</article>"))
+        expected.append("\n".join(lines))
+    assert texts(spark, pages) == expected
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_copies_of_an_article_do_not_make_a_layout(spark, tag):
+    copied, quotation = prose("copied", 40), prose("quotation", 12)
+    bodies = [f"<p>{prose(i, 40)}</p>" for i in range(20)]
+    bodies += [f"<p>{copied}</p><blockquote>{quotation}</blockquote>"] * 7
+    pages = [("a", f"<div class=k>{prose('top', 9)}</div><{tag}>{body}</{tag}>") for body in bodies]
+    expected = [prose(i, 40) for i in range(20)] + [f"{copied}\n{quotation}"] * 7
+    assert texts(spark, pages) == expected
+
+
 def test_repeats_alone_clean_a_large_sample_host(spark):
     pages = spark.read.parquet(f"{sample_dir('sf0.1')}/pages.parquet")
     largest = pages.groupBy(url_host("url")).count().orderBy(F.desc("count")).first()[0]
