@@ -96,7 +96,8 @@ def read_warc(spark: SparkSession, folder: str, max_record_bytes: int = 256 << 2
     Every row has its ``archive``, ``offset`` and ``length``. A gap has the failed check as
     ``damage`` and nothing else; the records after it are recovered. A response has its HTTP body as
     ``payload``, with length and SHA-1. A revisit has only the digest; see ``resolve_revisits``.
-    Records over ``max_record_bytes`` are gaps. Empty files and folders give no rows.
+    A record over ``max_record_bytes`` is checked as a stream, and has every column but ``payload``.
+    Empty files and folders give no rows.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
@@ -186,7 +187,8 @@ def _read_archive(uri: str, max_record_bytes: int) -> Iterator[list[dict]]:
         for found in salvage(io.BufferedReader(file, 1 << 20), file.size(), max_record_bytes):
             details = {"damage": found.reason} if isinstance(found, Gap) else _details(found)
             rows.append({"archive": uri, "offset": found.offset, "length": found.length, **details})
-            held += details.get("payload_bytes", 0) + _RECORD_OVERHEAD_BYTES
+            held += sum(len(details.get(name) or "") for name in ("url", "payload"))
+            held += _RECORD_OVERHEAD_BYTES
             if held >= _BATCH_BYTES:
                 yield rows
                 rows, held = [], 0
@@ -207,11 +209,8 @@ def _details(record: Record) -> dict:
         digest = fields.get("warc-payload-digest", "").rpartition(":")[2] or None
         original = fields.get("warc-refers-to")
         return details | {"refers_to_record": original, "payload_digest": digest}
-    payload = record.block
-    if fields.get("content-type", "").startswith("application/http"):
-        payload = b"".join(re.split(rb"\r?\n\r?\n", payload, maxsplit=1)[1:])
     return details | {
-        "payload_digest": sha1_base32(payload),
-        "payload_bytes": len(payload),
-        "payload": payload,
+        "payload_digest": record.payload_digest,
+        "payload_bytes": record.payload_bytes,
+        "payload": record.block and record.block[len(record.block) - record.payload_bytes :],
     }

@@ -3,28 +3,36 @@
 import base64
 import gzip
 import hashlib
-import io
 import re
 import zlib
 from collections.abc import Iterator
+from tempfile import SpooledTemporaryFile
 from typing import BinaryIO, NamedTuple
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + rb"|WARC/1\.[01]\r\n")
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]+\r\n)+)\r\n")
+# The empty line after a header, or something that no header holds.
+_HEADER_STOP = re.compile(rb"\r\n\r\n|\r[^\n]|[^\r]\n|\nWARC/1\.[01]\r")
+_HTTP_HEADER_END = re.compile(rb"\n\r?\n")
 _RECORD_END = b"\r\n\r\n"
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _READ_BYTES = 1 << 14
-_MAX_HEADER_BYTES = 1 << 20
 
 
 class Record(NamedTuple):
-    """A record that passed all checks, and the bytes of the archive that hold it."""
+    """A record that passed all checks, and the bytes of the archive that hold it.
+
+    The payload is the end of the block: its HTTP body, or else all of it. ``block`` is None if it
+    was too large to hold.
+    """
 
     offset: int
     length: int
     fields: dict[str, str]
-    block: bytes
+    block: bytes | None
+    payload_bytes: int
+    payload_digest: str
 
 
 class Gap(NamedTuple):
@@ -56,61 +64,71 @@ def salvage(
 ) -> Iterator[Record | Gap]:
     """Every record of an archive that can be recovered, and the gaps between them, in order.
 
-    After a failed check the reader searches for the next gzip member or version line. A member or
-    block over ``max_bytes`` is a gap too. Records and gaps within one member have its position.
+    After a failed check the reader searches for the next gzip member or version line. A member over
+    ``max_bytes`` is inflated into a temporary file, and a block over it is checked but not held.
+    Records and gaps within one member have its position.
     """
     position, damage = 0, None
     while position < size:
-        try:
-            file.seek(position)
-            compressed = not nested and file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
-            file.seek(position)
-            content, end = (_inflate if compressed else _plain_record)(file, max_bytes)
-        except _Damaged as error:
-            damage = damage or Gap(position, 0, str(error))
-            position = _next_start(file, position + 1, size)
-            continue
-        if damage:
-            yield damage._replace(length=position - damage.offset)
-            damage = None
-        if compressed:
-            for found in salvage(io.BytesIO(content), len(content), max_bytes, nested=True):
+        with SpooledTemporaryFile(max(max_bytes, 1)) as member:
+            try:
+                file.seek(position)
+                compressed = not nested and file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+                file.seek(position)
+                if compressed:
+                    end = _inflate(file, member)
+                    contents = salvage(member, member.tell(), max_bytes, nested=True)
+                else:
+                    contents, end = [_plain_record(file, size, max_bytes)], file.tell()
+            except _Damaged as error:
+                damage = damage or Gap(position, 0, str(error))
+                position = _search(file, _RECORD_START, position + 1, size)
+                continue
+            if damage:
+                yield damage._replace(length=position - damage.offset)
+                damage = None
+            for found in contents:
                 yield found._replace(offset=position, length=end - position)
-        else:
-            yield Record(position, end - position, *content)
         position = end
     if damage:
         yield damage._replace(length=size - damage.offset)
 
 
-def _next_start(file: BinaryIO, position: int, size: int) -> int:
+def _search(file: BinaryIO, pattern: re.Pattern, position: int, size: int) -> int:
     overlap = len(b"WARC/1.1\r\n")
     for start in range(position, size, _READ_BYTES):
         file.seek(start)
-        if found := _RECORD_START.search(file.read(_READ_BYTES + overlap)):
+        if found := pattern.search(file.read(_READ_BYTES + overlap)):
             return start + found.start()
     return size
 
 
-def _inflate(file: BinaryIO, max_bytes: int) -> tuple[bytes, int]:
-    inflater, content = zlib.decompressobj(wbits=31), bytearray()
+def _inflate(file: BinaryIO, content: BinaryIO) -> int:
+    inflater = zlib.decompressobj(wbits=31)
     while not inflater.eof:
         data = file.read(_READ_BYTES)
         if not data:
             raise _Damaged("truncated gzip member")
         try:
-            content += inflater.decompress(data)
+            content.write(inflater.decompress(data))
         except zlib.error:
             raise _Damaged("corrupt gzip member") from None
-        if len(content) > max_bytes:
-            raise _Damaged("oversized record")
-    return bytes(content), file.tell() - len(inflater.unused_data)
+    return file.tell() - len(inflater.unused_data)
 
 
-def _plain_record(file: BinaryIO, max_bytes: int) -> tuple[tuple[dict, bytes], int]:
+def _ends_at(file: BinaryIO, position: int, size: int) -> bool:
+    file.seek(min(position, size))
+    return file.read(len(_RECORD_END)) == _RECORD_END
+
+
+def _plain_record(file: BinaryIO, size: int, max_bytes: int) -> Record:
     start, head = file.tell(), file.read(_READ_BYTES)
     if head.startswith(b"WARC/") and _RECORD_END not in head:
-        head += file.read(_MAX_HEADER_BYTES)
+        # A long header is held only once it is known to end.
+        stop = _search(file, _HEADER_STOP, start, size)
+        if _ends_at(file, stop, size):
+            file.seek(start)
+            head = file.read(stop + len(_RECORD_END) - start)
     header = _HEADER.match(head)
     if not header:
         raise _Damaged("no version line and header")
@@ -124,23 +142,46 @@ def _plain_record(file: BinaryIO, max_bytes: int) -> tuple[tuple[dict, bytes], i
     fields = {name: value.strip() for name, (_, _, value) in zip(names, pairs)}
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damaged("malformed header")
-    if int(fields["content-length"]) > max_bytes:
-        raise _Damaged("oversized record")
 
-    file.seek(start + header.end())
-    block = file.read(int(fields["content-length"]))
-    if file.read(len(_RECORD_END)) != _RECORD_END:
+    length = int(fields["content-length"])
+    if not _ends_at(file, start + header.end() + length, size):
         raise _Damaged("wrong content length")
-    if not _digest_agrees(fields.get("warc-block-digest", ""), block):
+    file.seek(start + header.end())
+    content = _checked_block(file, fields, length, hold=length <= max_bytes)
+    file.read(len(_RECORD_END))
+    return Record(start, file.tell() - start, fields, *content)
+
+
+def _checked_block(
+    file: BinaryIO, fields: dict[str, str], length: int, hold: bool
+) -> tuple[bytes | None, int, str]:
+    """The block if it is to be held, and its payload's size and SHA-1, read a piece at a time.
+
+    Block digests of unknown algorithms cannot be checked.
+    """
+    algorithm, _, stated = fields.get("warc-block-digest", "").lower().partition(":")
+    known = algorithm in ("md5", "sha1", "sha256", "sha512")
+    block_hash, payload_hash = hashlib.new(algorithm) if known else None, hashlib.sha1()
+    in_http_header = fields.get("content-type", "").startswith("application/http")
+    pieces, tail, payload_bytes = [], b"", 0
+    for done in range(0, length, _READ_BYTES):
+        piece = file.read(min(_READ_BYTES, length - done))
+        if hold:
+            pieces.append(piece)
+        if known:
+            block_hash.update(piece)
+        if in_http_header:
+            header, *body = _HTTP_HEADER_END.split(tail + piece, maxsplit=1)
+            in_http_header, tail, piece = not body, header[-2:], b"".join(body)
+        payload_hash.update(piece)
+        payload_bytes += len(piece)
+    if known and not _digest_agrees(stated, block_hash.digest()):
         raise _Damaged("wrong block digest")
-    return (fields, block), file.tell()
+    block = b"".join(pieces) if hold else None
+    return block, payload_bytes, base64.b32encode(payload_hash.digest()).decode()
 
 
-def _digest_agrees(labelled: str, block: bytes) -> bool:
-    """Whether a digest, in base 32 or 16, is right. Unknown algorithms cannot be checked."""
-    algorithm, _, stated = labelled.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return True
-    digest = hashlib.new(algorithm, block).digest()
+def _digest_agrees(stated: str, digest: bytes) -> bool:
+    """Whether a lower-case digest, in base 32 or 16, is right."""
     in_base32 = base64.b32encode(digest).decode().lower()
     return stated.rstrip("=") in (in_base32.rstrip("="), digest.hex())

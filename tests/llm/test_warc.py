@@ -49,7 +49,37 @@ def test_every_untouched_record_survives_any_damage(compress, start, lost, junk)
 def test_one_member_for_all_records_and_oversized_ones():
     whole = gzip.compress(record(0, False) + b"junk" + record(1, False))
     assert [type(each) for each in read(whole)] == [Record, Gap, Record]
-    assert read(whole, max_bytes=100) == [Gap(0, len(whole), "oversized record")]
+    first, gap, last = read(whole)
+    streamed = [first._replace(block=None), gap, last._replace(block=None)]
+    assert read(whole, max_bytes=100) == streamed
+
+
+def test_an_oversized_record_is_a_gap_only_if_a_check_fails():
+    whole = record(0, False)
+    changed, shortened = whole[:-10] + b"#" + whole[-9:], whole[:-10] + whole[-9:]
+    assert read(changed, max_bytes=10) == [Gap(0, len(changed), "wrong block digest")]
+    assert read(shortened, max_bytes=10) == [Gap(0, len(shortened), "wrong content length")]
+
+
+@pytest.mark.parametrize("header_bytes", range(16_379, 16_386))
+def test_an_http_header_may_end_between_two_reads(header_bytes):
+    fields = {"WARC-Type": "response", "WARC-Record-ID": "<0>", "WARC-Date": "2020-01-01"}
+    body = "a\r\n\r\nb" * 9000
+    block = b"h" * header_bytes + b"\r\n\r\n" + body.encode()
+    (found,) = read(encode_record(fields | {"Content-Type": "application/http"}, block))
+    assert (found.payload_bytes, found.payload_digest) == (len(body), digest(body))
+
+
+def test_oversized_pages_and_long_headers_come_back(spark, tmp_path):
+    page, url = prose(0, 20_000), "x://" + "u" * (2 << 20)
+    rows = [(1, "x://a", page), (2, "x://b", page), (3, url, "short"), (4, "x://d", "short")]
+    write_warc(table(spark, rows, PAGES), str(tmp_path))
+    found = resolve_revisits(read_warc(spark, str(tmp_path), max_record_bytes=1000))
+    columns = ["page_id", "length(url)", "payload_bytes", "payload_digest", "refers_to", "damage"]
+    assert in_any_order(found.selectExpr(*columns).collect()) == [
+        (page_id, len(address), len(html), digest(html), original, None)
+        for (page_id, address, html), original in zip(rows, [None, 1, None, 3])
+    ]
 
 
 def test_gaps_are_logged_as_rows(spark, tmp_path):
