@@ -7,6 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from ordersentry.columns import TARGET
+from ordersentry.kernels.learners import Sample, TreeLimits, fit_forest
+from ordersentry.kernels.models import DecisionPaths
 from ordersentry.modeling.classifiers import Forest, TrainingSet, fit
 from ordersentry.sources.storage import read_bytes, write_bytes
 
@@ -41,3 +43,27 @@ def test_a_large_file_is_written_in_pieces(spark, tmp_path):
     _, writing = peak_bytes(lambda: write_bytes(spark, path, content))
     assert writing < len(content)
     assert read_bytes(spark, path) == content
+
+
+def random_sample(rows: int, width: int) -> tuple[np.ndarray, Sample]:
+    x = np.random.default_rng(0).integers(-8, 9, (rows, width)).astype(float)
+    return x, Sample(np.arange(rows) % 2, *np.nonzero(x), x[x != 0], width)
+
+
+def walked_by_hand(trees: DecisionPaths, row: np.ndarray) -> float:
+    def leaf(node: int) -> int:
+        while trees.left[node] >= 0:
+            goes_left = row[trees.feature[node]] <= trees.threshold[node]
+            node = trees.left[node] if goes_left else trees.right[node]
+        return node
+
+    return trees.value[[leaf(root) for root in trees.roots]].sum()
+
+
+def test_deep_trees_are_walked_a_few_at_a_time():
+    x, sample = random_sample(2000, 4)
+    trees = DecisionPaths.joined([fit_forest(sample, [1, 2, 3], 300, TreeLimits(None, 5))] * 100)
+    x[0], x[1] = np.nan, 0.5
+    output, walking = peak_bytes(lambda: trees.output(x))
+    assert output[:20].tolist() == [walked_by_hand(trees, row) for row in x[:20]]
+    assert walking < 3 * 2000 * 300 * 8
