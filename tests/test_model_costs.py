@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from ordersentry.columns import TARGET
-from ordersentry.kernels.learners import Sample, TreeLimits, fit_forest
+from ordersentry.kernels.learners import Sample, TreeGrower, TreeLimits, fit_forest
 from ordersentry.kernels.models import DecisionPaths
 from ordersentry.modeling.classifiers import Forest, TrainingSet, fit
 from ordersentry.sources.storage import read_bytes, write_bytes
@@ -67,3 +67,14 @@ def test_deep_trees_are_walked_a_few_at_a_time():
     output, walking = peak_bytes(lambda: trees.output(x))
     assert output[:20].tolist() == [walked_by_hand(trees, row) for row in x[:20]]
     assert walking < 3 * 2000 * 300 * 8
+
+
+def test_growing_a_tree_makes_no_copy_of_all_entries():
+    x, sample = random_sample(20_000, 50)
+    grower, pull, weight = TreeGrower(sample), 1.0 * (x[:, 7] > 2), np.ones(len(x))
+    every_input = np.ones(50, bool)
+    (_, output), growing = peak_bytes(
+        lambda: grower.grow(pull, weight, TreeLimits(2), lambda _: every_input)
+    )
+    assert output.tolist() == pull.tolist()
+    assert growing < x.nbytes
