@@ -3,12 +3,13 @@
 import tracemalloc
 
 import numpy as np
+import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from ordersentry.columns import TARGET
-from ordersentry.kernels.learners import Sample, TreeGrower, TreeLimits, fit_forest
-from ordersentry.kernels.models import DecisionPaths
+from ordersentry.kernels.learners import Sample, TreeGrower, TreeLimits, fit_boosted, fit_forest
+from ordersentry.kernels.models import DecisionPaths, SmallTrees, prepared
 from ordersentry.modeling.classifiers import Forest, TrainingSet, fit
 from ordersentry.sources.storage import read_bytes, write_bytes
 
@@ -78,3 +79,13 @@ def test_growing_a_tree_makes_no_copy_of_all_entries():
     )
     assert output.tolist() == pull.tolist()
     assert growing < x.nbytes
+
+
+@pytest.mark.parametrize("depth", [0, 1, 4, 7, 20])
+def test_small_trees_are_scored_by_bytes_with_the_same_result(depth):
+    x, sample = random_sample(3000, 6)
+    trees = fit_boosted(sample, 1, TreeLimits(depth), 12, 0.1, 0.8, 0.8, None)
+    x[0], x[1] = np.nan, 0.5
+    scorer = prepared(trees)
+    assert isinstance(scorer, SmallTrees) == (depth <= 7)
+    assert scorer.output(x[:50]).tolist() == [walked_by_hand(trees, row) for row in x[:50]]
