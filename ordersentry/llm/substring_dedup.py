@@ -19,13 +19,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersentry.llm import batches
 from ordersentry.llm.batches import changes, flat_bytes, offsets_of, packed, ranges, scramble
 from ordersentry.llm.census import Shards, Sightings, frequencies
-from ordersentry.llm.frames import evenly_grouped, join_groups, stored, stored_result
+from ordersentry.llm.frames import evenly_grouped, stored, stored_result
 from ordersentry.llm.suffixes import bounded_common_prefixes, burrows_wheeler, suffix_array
 
 # An anchor seen over 2 ** COMMON_LEVEL times is salted, so a home sends a block about 1 MB at most.
@@ -61,22 +62,24 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
 
 def _repeated_spans(shards: Shards, width: int) -> DataFrame:
-    """Ranges to remove, which may overlap, as offsets into the joined texts of their shard."""
+    """Ranges to remove, which may overlap: a length and its starts in a shard's joined texts."""
     blocks = max(math.ceil(shards.text_bytes / TEXT_BYTES_PER_BLOCK), shards.count)
     answers = shards.census(partial(_sight_anchors, width=width))
     route = partial(_route_pieces, width=width, blocks=blocks, common_level=COMMON_LEVEL)
     pieces = evenly_grouped(shards.revisit(answers, route, _PIECE_SCHEMA), "block")
     findings = stored(pieces.applyInArrow(lambda block: _search(block, width), _FINDING_SCHEMA))
 
+    # A block leaves a window open only in its smallest document. With that document's places in
+    # one row, a window has a row per block, however often it is copied.
     undecided = findings.where("undecided IS NOT NULL")
-    owners = undecided.groupBy("undecided").agg(
-        F.min("doc_id").alias("owner"), F.count("*").alias("copies")
+    places = undecided.groupBy("undecided", "doc_id", "shard").agg(
+        F.collect_list("start").alias("starts")
     )
-    shared = stored(owners.where("copies > 1"))
-    compared = join_groups(undecided, shared, "undecided", "copies", "start")
-    span = ("shard", "start", "end")
-    decided = findings.where("undecided IS NULL").select(*span)
-    return decided.union(compared.where("doc_id > owner").select(*span))
+    compared = places.withColumn("owner", F.min("doc_id").over(Window.partitionBy("undecided")))
+    beaten = compared.where("doc_id > owner").select("shard", "starts", F.lit(width))
+    decided = findings.where("undecided IS NULL")
+    length = (F.col("end") - F.col("start")).alias("length")
+    return decided.select("shard", F.array("start").alias("starts"), length).union(beaten)
 
 
 class _Runs(NamedTuple):
@@ -194,8 +197,11 @@ def _search(block: pa.Table, width: int) -> pa.Table:
 
 def _cut_spans(shard: pa.Table, spans: pa.Table) -> pa.Table:
     data, offsets = flat_bytes(shard["text"])
-    spans = spans.sort_by("start")
-    starts, reach = spans["start"].to_numpy(), np.maximum.accumulate(spans["end"].to_numpy())
+    places = spans["starts"].combine_chunks()
+    starts = places.flatten().to_numpy()
+    ends = starts + spans["length"].to_numpy()[pc.list_parent_indices(places).to_numpy()]
+    order = np.argsort(starts)
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
     row = np.searchsorted(offsets, starts, "right") - 1
     heads = np.flatnonzero(changes(row) | (starts > np.roll(reach, 1)))
     starts, ends, row = starts[heads], np.maximum.reduceat(reach, heads), row[heads]

@@ -9,7 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ordersentry.llm import queries
+from ordersentry.llm import queries, substring_dedup
+from ordersentry.llm.census import Shards
 from ordersentry.llm.substring_dedup import remove_repeats
 from ordersentry.llm.suffixes import bounded_common_prefixes, burrows_wheeler, suffix_array
 from tests.llm.corpora import edited, in_any_order, prose, sample_rows, table
@@ -81,3 +82,11 @@ def test_the_query_equals_brute_force(spark):
     ]
     found = queries.repeated_passages(spark, sample_dir("sf0.001")).collect()
     assert in_any_order(found) == in_any_order(expected)
+
+
+def test_a_common_passage_is_settled_across_blocks_without_a_join(spark, monkeypatch, capsys):
+    monkeypatch.setattr(substring_dedup, "COMMON_LEVEL", 1)
+    rows = [(i, f"{prose(i, 600)} {prose('common', 30) * 3}") for i in range(30)]
+    substring_dedup._repeated_spans(Shards.of(table(spark, rows)), 50).explain()
+    assert "Join" not in capsys.readouterr().out
+    assert_as_brute_force(spark, rows, 50)
