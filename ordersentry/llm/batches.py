@@ -39,8 +39,10 @@ def split_words(texts: pa.Array) -> Words:
     """The runs between ASCII white space. Texts must not be null."""
     lists = pc.ascii_split_whitespace(texts)
     encoded = lists.flatten().dictionary_encode()
-    parts = Words(encoded.dictionary, encoded.indices.to_numpy(), lists.value_lengths().to_numpy())
-    return parts.respelled(parts.vocabulary)
+    counts = lists.value_lengths().to_numpy().astype(int)
+    parts = Words(encoded.dictionary, encoded.indices.to_numpy().copy(), counts)
+    has_empty = pc.min(pc.binary_length(parts.vocabulary)).as_py() == 0
+    return parts.respelled(parts.vocabulary) if has_empty else parts
 
 
 def letters_only(words: Words) -> Words:
@@ -73,6 +75,16 @@ def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def compressed(data: bytes | pa.Buffer, level: int = 1) -> bytes:
+    """The data's length, and then the data in Zstandard's format."""
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", level).compress(data, asbytes=True)
+
+
+def decompressed(stored: bytes) -> pa.Buffer:
+    """The data that was given to ``compressed``."""
+    return pa.decompress(stored[8:], int.from_bytes(stored[:8], "little"), "zstd")
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs starts, and where the last ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

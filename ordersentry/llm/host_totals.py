@@ -5,6 +5,8 @@ adds up the counts and answers in the same order. A host has as many buckets as
 is about as large as a part. Unlike in ``census``, keys are compared whole and totals not rounded.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -14,13 +16,18 @@ TALLY_SCHEMA = "host string, part long, bucket long, keys binary, counts binary"
 ANSWER_SCHEMA = "host string, part long, bucket long, totals binary"
 
 
+def bucket_of(part: pa.Table, keys: np.ndarray) -> np.ndarray:
+    """The bucket in which the part's host adds up each key."""
+    buckets = np.uint64(part["parts"][0].as_py())
+    return ((keys.view(np.uint64) >> np.uint64(32)) * buckets >> np.uint64(32)).astype(int)
+
+
 def tally(part: pa.Table, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
     """What a part, whose rows have its ``host``, ``part`` and ``parts``, adds to each key."""
     order = np.argsort(keys.view(np.uint64))
     firsts = np.flatnonzero(changes(keys[order]))
     keys, counts = keys[order[firsts]].view(np.uint64), np.add.reduceat(counts[order], firsts)
-    buckets = np.uint64(part["parts"][0].as_py())
-    bucket = ((keys >> np.uint64(32)) * buckets >> np.uint64(32)).astype(int)
+    bucket = bucket_of(part, keys)
     offsets = np.append(np.flatnonzero(changes(bucket)), len(bucket))
     return pa.table(
         {
@@ -34,7 +41,9 @@ def tally(part: pa.Table, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
 
 def totals(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
     """The host's total for each of the same keys that a part reported, in any order and number."""
-    known = flat_bytes(answers.sort_by("bucket")["totals"])[0].view(np.int64)
+    raw, offsets = flat_bytes(answers.sort_by("bucket")["totals"])
+    known = [raw[start + 1 : end].view(f"u{raw[start]}") for start, end in pairwise(offsets)]
+    known = np.concatenate([np.empty(0, np.uint8), *known]).astype(np.int64)
     return known[np.unique(keys.view(np.uint64), return_inverse=True)[1]]
 
 
@@ -43,5 +52,8 @@ def answer(tallies: pa.Table) -> pa.Table:
     raw, offsets = flat_bytes(tallies["keys"])
     which = np.unique(raw.view(np.uint64), return_inverse=True)[1]
     sums = np.bincount(which, flat_bytes(tallies["counts"])[0].view(np.uint32)).astype(np.int64)
-    answers = tallies.select(["host", "part", "bucket"])
-    return answers.append_column("totals", packed(sums[which], offsets // 8))
+    # Nearly all totals are small, so an answer starts with the bytes that each of its totals takes.
+    own = (sums[which[start:end]] for start, end in pairwise(offsets // 8))
+    narrow = (each.astype(np.min_scalar_type(each.max())) for each in own)
+    told = pa.array([bytes([each.itemsize]) + each.tobytes() for each in narrow], pa.binary())
+    return tallies.select(["host", "part", "bucket"]).append_column("totals", told)

@@ -14,12 +14,17 @@ count as one page, or a quotation in a republished article would pass for a temp
 
 A large host is dealt into parts of bounded size, each with its own suffix array. The pages with
 each substring are added up over all parts, so a page is compared with every page of its host.
+The substrings' names outweigh the text, so the parts are stored compressed and the names are added
+up in a few passes, each of which frees its shuffle before the next.
 
 Repeats cannot reveal comments, nor anything on a host with very few pages. Markup settles those.
 """
 
+import marshal
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -31,17 +36,25 @@ from pyspark.sql import functions as F
 from ordersentry.llm import batches
 from ordersentry.llm.batches import changes, flat_bytes, offsets_of, scramble
 from ordersentry.llm.frames import join_groups, or_empty, shuffle_partitions, stored
-from ordersentry.llm.host_totals import ANSWER_SCHEMA, TALLY_SCHEMA, answer, tally, totals
+from ordersentry.llm.host_totals import (
+    ANSWER_SCHEMA,
+    TALLY_SCHEMA,
+    answer,
+    bucket_of,
+    tally,
+    totals,
+)
 from ordersentry.llm.markup import ARTICLE, FURNITURE, HEADLINE, LINKS, MAIN, page_blocks
-from ordersentry.llm.suffixes import suffix_array
+from ordersentry.llm.suffixes import sparse_suffix_array
 from ordersentry.llm.urls import url_host
 
 PART_BYTES = 2 << 20
 # Parts of large pages hold this many, since a part of a few would nominate all of their text.
 PART_PAGES = 64
+COUNTING_PASSES = 3
 
 _ROW_BYTES = 256
-_BLOCKS_SCHEMA = "texts array<string>, flags array<tinyint>, depths array<int>, slots array<long>"
+_BLOCK_FIELDS = dict(texts=pa.string(), flags=pa.int8(), depths=pa.int32(), slots=pa.int64())
 # The bucket in which the parts of a host report on the slots that most of its pages have.
 _COMMON_SLOTS = -1
 
@@ -78,7 +91,8 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
     without a host form one host. Repeated rows count as pages, but repeats never take all of a
     page's text. Other columns are ignored; an empty table gives no rows.
     """
-    by_part = _host_parts(pages).groupBy("host", "part")
+    parts, tasks = _host_parts(pages), shuffle_partitions(pages.sparkSession)
+    by_part = parts.repartition(tasks, "host", "part").groupBy("host", "part")
 
     def answered(tallies: DataFrame) -> DataFrame:
         buckets = tallies.groupBy("host", "bucket")
@@ -86,9 +100,13 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
 
     def told(answers: DataFrame, work: Callable, schema: str) -> DataFrame:
         both = by_part.cogroup(answers.groupBy("host", "part"))
-        return both.applyInArrow(lambda part, own: work(part, own, template), schema)
+        return both.applyInArrow(lambda part, own: work(_unpacked(part), own, template), schema)
 
-    counts = answered(by_part.applyInArrow(lambda part: _tally_pages(part, template), TALLY_SCHEMA))
+    def counted(turn: int) -> DataFrame:
+        tallies = parts.mapInArrow(lambda rows: _turn_tallies(rows, turn, template), TALLY_SCHEMA)
+        return stored(answered(tallies))
+
+    counts = reduce(DataFrame.union, map(counted, range(COUNTING_PASSES)))
     layouts = answered(told(counts, _tally_layouts, TALLY_SCHEMA))
     answers = counts.withColumn("on_layouts", F.lit(False))
     answers = answers.unionByName(layouts.withColumn("on_layouts", F.lit(True)))
@@ -102,7 +120,7 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
 
 
 def _host_parts(pages: DataFrame) -> DataFrame:
-    """The pages as blocks, partitioned by host and part. All passes read this one shuffle."""
+    """A stored row per ``host`` and ``part``, with the blocks of its ``pages`` compressed."""
     located = pages.select(
         "page_id", "url", url_host("url").alias("host"), or_empty("html").alias("html")
     )
@@ -111,11 +129,10 @@ def _host_parts(pages: DataFrame) -> DataFrame:
     count = F.ceil(F.least(F.col("bytes") / PART_BYTES, F.col("host_pages") / PART_PAGES))
     large = hosts.select("host", "host_pages", count.alias("parts"))
 
-    @F.arrow_udf(_BLOCKS_SCHEMA)
+    @F.arrow_udf("binary")
     def blocks(html: pa.Array) -> pa.Array:
-        kinds = dict(texts=pa.string(), flags=pa.int8(), depths=pa.int32(), slots=pa.int64())
-        parsed = [tuple(zip(*page_blocks(page.as_py()))) or ((),) * len(kinds) for page in html]
-        return pa.array(parsed, pa.struct({name: pa.list_(kind) for name, kind in kinds.items()}))
+        parsed = (tuple(zip(*page_blocks(page.as_py()))) for page in html)
+        return pa.array([batches.compressed(marshal.dumps(own)) for own in parsed], pa.binary())
 
     sized = join_groups(located, large.where("parts > 1"), "host", "host_pages", "page_id", "left")
     sized = sized.fillna({"parts": 1})
@@ -128,7 +145,37 @@ def _host_parts(pages: DataFrame) -> DataFrame:
         F.pmod(F.xxhash64("page_id", "url"), "parts").alias("part"),
         blocks(F.make_valid_utf8("html")).alias("blocks"),
     )
-    return dealt.repartition(shuffle_partitions(pages.sparkSession), "host", "part")
+    dealt = dealt.repartition(shuffle_partitions(pages.sparkSession), "host", "part")
+    schema = "host string, part long, pages binary"
+    return stored(dealt.groupBy("host", "part").applyInArrow(_packed, schema))
+
+
+def _packed(part: pa.Table) -> pa.Table:
+    """A part as one row. Compressed together, its pages hold their template only once."""
+    kind = pa.struct({name: pa.list_(field) for name, field in _BLOCK_FIELDS.items()})
+    parsed = (marshal.loads(batches.decompressed(own)) for own in part["blocks"].to_pylist())
+    blocks = pa.array([own or ((),) * len(_BLOCK_FIELDS) for own in parsed], kind)
+    part = part.drop_columns("blocks").append_column("blocks", blocks)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, part.schema) as writer:
+        writer.write_table(part)
+    content = pa.array([batches.compressed(sink.getvalue(), level=5)])
+    return part.select(["host", "part"])[:1].append_column("pages", content)
+
+
+def _unpacked(row: pa.Table | pa.RecordBatch) -> pa.Table:
+    return pa.ipc.open_stream(batches.decompressed(row["pages"][0].as_py())).read_all()
+
+
+def _turn_tallies(
+    parts: Iterator[pa.RecordBatch], turn: int, template: Template
+) -> Iterator[pa.RecordBatch]:
+    """The parts' tallies for the buckets of one counting pass. Each bucket is in exactly one."""
+    for row in (batch.slice(index, 1) for batch in parts for index in range(len(batch))):
+        part = _unpacked(row)
+        first = (zlib.crc32(row["host"][0].as_buffer()) + turn) % COUNTING_PASSES
+        if first < part["parts"][0].as_py():
+            yield from _tally_pages(part, first, template).to_batches()
 
 
 class _Stream:
@@ -180,18 +227,25 @@ def _medians(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     return medians
 
 
-def _tally_pages(part: pa.Table, template: Template) -> pa.Table:
-    """The distinct pages in each interval of the part's suffix array, and with each slot."""
+def _tally_pages(part: pa.Table, first_bucket: int, template: Template) -> pa.Table:
+    """The distinct pages in each interval of the part's suffix array, and with each slot.
+
+    Only the suffixes and slots of one counting pass are sorted and reported.
+    """
+
+    def is_due(keys: np.ndarray) -> np.ndarray:
+        return bucket_of(part, keys) % COUNTING_PASSES == first_bucket
+
     stream = _Stream(part, template.min_tokens)
-    order = suffix_array(stream.symbols, template.min_tokens)
-    order = order[order < len(stream.pages)]
-    order = order[stream.whole[order]]
+    starts = np.flatnonzero(stream.whole & is_due(stream.names))
+    order = sparse_suffix_array(stream.symbols, starts, template.min_tokens)
     heads = changes(stream.names[order])
     interval = np.cumsum(heads) - 1
     pages = _distinct_pages(interval, stream.pages[order], 0)
     slot_pages = _distinct_pages(stream.slot_of_block, stream.page_of_block, 0)
     keys = np.append(stream.names[order[heads]], stream.slot_keys(1))
-    return tally(part, keys, np.append(pages, slot_pages))
+    due = is_due(keys)
+    return tally(part, keys[due], np.append(pages, slot_pages)[due])
 
 
 class _SlotTotals(NamedTuple):

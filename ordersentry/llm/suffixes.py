@@ -29,6 +29,21 @@ def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
         ranks[order] = np.cumsum(changes(keys[order]), dtype=np.uint64)
 
 
+def sparse_suffix_array(symbols: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
+    """The entries of ``suffix_array`` that are among ``starts``, without sorting the others."""
+    bits = max(int(symbols.max()).bit_length(), 1)
+    keys, done = np.zeros(len(starts), np.uint64), 0
+    while True:
+        room = (64 - int(keys.max(initial=0)).bit_length()) // bits
+        for offset in range(done, done := min(done + room, depth)):
+            keys <<= np.uint64(bits)
+            keys |= symbols.take(starts + offset, mode="wrap").astype(np.uint64, copy=False)
+        order = np.argsort(keys)
+        if done == depth:
+            return starts[order]
+        keys[order] = np.cumsum(changes(keys[order]), dtype=np.uint64)
+
+
 def burrows_wheeler(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
     """The symbol before each sorted suffix."""
     return symbols[order - 1]

@@ -1,12 +1,14 @@
 """Main text extraction. The pages, some deliberately broken, are made up for the tests."""
 
 import html
+import marshal
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ordersentry.llm import html_extraction, queries
+from ordersentry.llm import batches, html_extraction, queries
 from ordersentry.llm.html_extraction import extract_main_text
 from ordersentry.llm.markup import page_blocks
 from ordersentry.llm.urls import url_host
@@ -159,3 +161,16 @@ def test_the_query_returns_each_article(spark):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         lines = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article))
         assert found[page["page_id"]].text == "\n".join(filter(None, lines))
+
+
+def test_the_counting_passes_share_the_substrings_and_lose_none():
+    blocks = tuple(zip(*page_blocks("<p>" + " ".join(f"w{i}" for i in range(3000)))))
+    page = {"host": "a", "part": 0, "parts": 6, "blocks": batches.compressed(marshal.dumps(blocks))}
+    part = html_extraction._packed(pa.Table.from_pylist([page])).to_batches()
+    sent = []
+    for turn in range(html_extraction.COUNTING_PASSES):
+        (tallies,) = html_extraction._turn_tallies(part, turn, html_extraction.Template())
+        sent.append(batches.flat_bytes(tallies["keys"])[0].view("u8").tolist())
+    windows, slots = 3002 - 5, 1
+    assert len(set().union(*sent)) == sum(map(len, sent)) == windows + slots
+    assert max(map(len, sent)) < 0.4 * windows
