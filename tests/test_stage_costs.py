@@ -25,3 +25,8 @@ def test_the_item_level_takes_its_customers_from_the_stored_orders(spark, awkwar
     items = grains.item_level(shop, orders=materialize(grains.order_level(shop)))
     assert not any("shop_customers" in name for name in items.inputFiles())
     assert_same_rows(items, grains.item_level(shop))
+
+
+def test_growing_tables_are_packed_tightly(spark, workspace):
+    workspace.append_table("log", spark.range(10, numPartitions=1))
+    assert codecs(workspace.appended_table("log")) == {"ZSTD"}
