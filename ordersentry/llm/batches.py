@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 import xxhash
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_WORDS_AT_ONCE = 2048
 
 
 class Words(NamedTuple):
@@ -58,6 +59,18 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string, summed over its bytes and their places. Fast for short ones."""
+    data, offsets = flat_bytes(words)
+    sums, lengths = np.zeros(len(words), np.uint64), np.diff(offsets)
+    for start in range(0, len(words), _WORDS_AT_ONCE):
+        some, own = slice(start, start + _WORDS_AT_ONCE), offsets[start:][: _WORDS_AT_ONCE + 1]
+        places = np.arange(own[0] + 1, own[-1] + 1) - np.repeat(own[:-1], lengths[some])
+        terms = scramble(scramble((places << 8 | data[own[0] : own[-1]]).view(np.uint64)))
+        sums[some] = np.diff(np.append(np.uint64(0), np.cumsum(terms))[own - own[0]])
+    return scramble(sums)
+
+
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values in a row, and the offset of each value and of the end."""
     values = values.cast(pa.large_binary())

@@ -193,7 +193,8 @@ class _Stream:
         self.pages = np.repeat(np.arange(len(part)), lengths)
 
         self.symbols, hashes = np.zeros((2, len(self.pages) + width - 1), np.uint64)
-        self.symbols[self.word_places], hashes[self.word_places] = words.ids + 1, words.hashes()
+        self.symbols[self.word_places] = words.ids + 1
+        hashes[self.word_places] = batches.hash_words(words.vocabulary)[words.ids]
         # The substring that starts at each token, under a name that holds in all parts.
         self.names = batches.window_hashes(hashes, width)
         self.whole = np.arange(len(self.pages)) + width <= np.cumsum(lengths)[self.pages]
