@@ -173,11 +173,12 @@ def variable_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns with nulls in the item-level, order-level and featured tables, ranked."""
     shop = Shop.from_parquet(spark, data_dir).validate()
+    orders, lines = grains.shared_joins(shop)
     return profile.missing_values(
         {
-            "item_level": grains.item_level(shop),
-            "order_level": grains.order_level(shop),
-            "featured": featured_orders(shop, reused=False),
+            "item_level": grains.item_level(shop, orders=orders, lines=lines),
+            "order_level": grains.order_level(shop, orders=orders),
+            "featured": featured_orders(shop, reused=False, orders=orders),
         }
     )
 
