@@ -31,3 +31,9 @@ def test_one_call_serves_a_probability(vectors, capsys):
     scored = classifiers.with_probability(vectors, MODEL).select("risk_probability")
     assert python_calls(scored, capsys) == [("score_batch", "encode_batch")]
     assert [score for (score,) in scored.collect()] == pytest.approx(EXPECTED)
+
+
+def test_one_call_serves_several_models(vectors, capsys):
+    scored = classifiers.score_table(vectors, {"a": MODEL, "b": MODEL}, "id")
+    assert python_calls(scored, capsys) == [("score_batch", "encode_batch")]
+    assert [row.y_proba for row in sorted(scored.collect())] == pytest.approx(EXPECTED * 2)
